@@ -1,8 +1 @@
 """Regression analytics for dwelling prices, run as Spark jobs."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with their jobs, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

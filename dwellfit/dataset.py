@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from dwellfit.functions.missing import is_present
 from dwellfit.functions.sql import ident
-from dwellfit.runtime import spread
+from dwellfit.runtime import ship_package, spread
 
 
 def split_by_type(fields: Sequence[StructField]) -> tuple[tuple[str, ...], tuple[str, ...]]:
@@ -31,7 +31,11 @@ class Dataset:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, label: str, ignore: Collection[str] = ()) -> Dataset:
-        """Take the roles from the schema: numbers are numeric predictors and text is categorical."""
+        """Take the roles from the schema: numbers are numeric predictors and text is categorical.
+
+        All work starts from a dataset, so this is also where the executors are given the package.
+        """
+        ship_package(rows.sparkSession)
         if not isinstance(rows.schema[key].dataType, IntegralType):
             raise TypeError(f"key column {key!r} must hold integers")
         fields = [field for field in rows.schema if field.name not in {key, label, *ignore}]

@@ -63,7 +63,7 @@ def permutation_drops(
 
     drawn = ticket(data.key, "permutation", seed)
     dealt = data.rows.selectExpr(*map(ident, data.values), f"{drawn} AS ticket", f"INT(pmod({drawn}, {groups})) AS dealt_to")
-    tasks = max(min(groups, task_slots(data.spark)), groups // GROUPS_PER_TASK)
+    tasks = max(task_slots(data.spark), groups // GROUPS_PER_TASK)
     scored = (
         dealt.repartitionById(tasks, "dealt_to")
         .groupBy("dealt_to")

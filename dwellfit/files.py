@@ -1,0 +1,35 @@
+"""Single files on whichever file system a path names. PySpark has no calls for this, so Hadoop is asked."""
+
+from __future__ import annotations
+
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """A glob that matches only the given path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob."""
+    file_system, glob = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file that does not exist yet, and return its full address."""
+    file_system, file = _resolve(spark, path)
+    stream = file_system.create(file, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system.makeQualified(file).toString()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved

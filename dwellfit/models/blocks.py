@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from dwellfit.functions.arrays import in_blocks
+from dwellfit.runtime import ship_package
 
 # No task, and not the Spark driver either, merges many more partial results than this.
 FAN_IN = 16
@@ -40,6 +41,7 @@ class Blocks:
     @classmethod
     def scan(cls, frame: DataFrame, tasks: int, width: int) -> Blocks:
         """Blocks that are Arrow tables, short enough to be widened to `width` numbers per row."""
+        ship_package(frame.sparkSession)
         return cls(frame, tasks, partial(in_blocks, width=width))
 
     def map(self, convert: Callable[[Any], Any]) -> Blocks:

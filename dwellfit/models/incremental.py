@@ -65,6 +65,11 @@ class RunningRegression:
     def columns(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    @property
+    def empty_columns(self) -> list[str]:
+        """The columns that have had no value yet. There can be no model until there are none."""
+        return [column for column, gaps in zip(self.columns, self.mean) if round(gaps * self.rows) == self.rows]
+
     def including(self, data: Dataset) -> RunningRegression:
         """The state after more labelled rows. A new level was zero in all earlier rows."""
         levels = category_cells(data).where("level IS NOT NULL").distinct()
@@ -80,8 +85,10 @@ class RunningRegression:
 
     def model(self, value_counts: DataFrame) -> LinearModel:
         """The preparation and fit that a batch job would learn from all rows so far."""
+        if self.empty_columns:
+            raise EmptyColumnError(self.empty_columns[0])
         distributions = order_statistics(value_counts, middle_ranks, FINE_SCALE)
-        numeric = [self._numeric_state(column, distributions.get(n)) for n, column in enumerate(self.numeric)]
+        numeric = [self._numeric_state(column, distributions[n]) for n, column in enumerate(self.numeric)]
         categorical = [CategoryState.of(column, self._level_counts(column)) for column in self.categorical]
 
         varying = [distributions[n].low[0] < distributions[n].high[-1] for n in range(len(numeric))]
@@ -99,9 +106,7 @@ class RunningRegression:
         weights[[self.columns.index(term.column), len(self.columns) + self.terms.index(term)]] = fill, 1.0
         return weights
 
-    def _numeric_state(self, column: str, present: Histogram | None) -> NumericState:
-        if present is None:
-            raise EmptyColumnError(column)
+    def _numeric_state(self, column: str, present: Histogram) -> NumericState:
         if present.low[0] == present.high[-1]:
             return NumericState(column, present.median, present.median, 1.0)
         filled = self._filled(Feature(column), present.median)

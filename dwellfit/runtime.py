@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dwellfit.files import write_new_file
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
@@ -27,6 +35,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = threading.Lock()
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 class TooLargeError(ValueError):
     """Something that has to be as small as a model is not."""
@@ -54,6 +65,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in tasks, once per application, so that executors need not install it."""
+    with _shipping:
+        if spark.sparkContext in _shipped_to:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as zipped:
+            for name, source in _sources(resources.files(__package__), __package__):
+                zipped.writestr(name, source)
+        path = f"{shared_folder(spark)}/dwellfit/package-{uuid.uuid4().hex}.zip"
+        spark.sparkContext.addPyFile(write_new_file(spark, path, archive.getvalue()))
+        _shipped_to.add(spark.sparkContext)
+
+
 def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     """Where a job writes: the folder that the caller chose, or else a new one in shared storage."""
     if output_dir is not None:
@@ -106,3 +131,11 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()

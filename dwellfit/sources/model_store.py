@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellfit.dataset import Dataset
+from dwellfit.files import matching_paths
 from dwellfit.models.incremental import RunningRegression
 from dwellfit.models.linear import LinearModel
 from dwellfit.models.mllib import MllibModel
@@ -26,7 +27,6 @@ from dwellfit.models.trees import Tree, TreeEnsemble
 from dwellfit.operators.neighbors import NeighborSearch
 from dwellfit.operators.preparation import CategoryState, Feature, NumericState, Preparation
 from dwellfit.runtime import small_table
-from dwellfit.sources.paths import matching_paths
 from dwellfit.sources.tables import write_table
 
 # The last file that `save` writes, relative to its path.

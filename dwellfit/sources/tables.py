@@ -83,7 +83,7 @@ def read_appraisals(spark: SparkSession, data_dir: str) -> Dataset:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return the stored rows."""
-    frame.write.mode("overwrite").parquet(path)
+    (frame.coalesce(1) if frame.isLocal() else frame).write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

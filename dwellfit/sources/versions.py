@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from dwellfit.files import matching_paths
 from dwellfit.operators.changes import latest_per_key
-from dwellfit.sources.paths import matching_paths
 from dwellfit.sources.tables import write_table
 
 CHANGES_PER_SNAPSHOT = 20

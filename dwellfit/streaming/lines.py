@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +30,14 @@ def stream_refit_linear(spark: SparkSession, data_dir: str, output_dir: str | No
     rows = accepted_rows(read_stream(spark, data_dir, "listing_lines"), DWELLING)
     catch_up({"refit": rows.writeStream.foreachBatch(partial(_refit, f"{folder}/versions"))}, folder)
 
-    fitted = complete_versions(spark, f"{folder}/versions", marker=f"model/{model_store.SAVED_MARKER}")
-    if not fitted:
-        raise ValueError("no model yet: some column has had no value in any priced line")
-    latest = f"{folder}/versions/{fitted[-1]}"
-    model, running = (model_store.load(spark, f"{latest}/{name}") for name in ("model", "moments"))
+    versions = complete_versions(spark, f"{folder}/versions", marker=f"moments/{model_store.SAVED_MARKER}")
+    if not versions:
+        raise ValueError("no lines have arrived yet")
+    latest = f"{folder}/versions/{versions[-1]}"
+    running = model_store.load(spark, f"{latest}/moments")
+    if running.empty_columns:
+        raise EmptyColumnError(running.empty_columns[0])
+    model = model_store.load(spark, f"{latest}/model")
     predicted = model.predict(read_appraisals(spark, data_dir))
     return predicted.selectExpr("appraisal_id", "prediction", f"{running.rows}L AS n_train")
 
@@ -54,5 +56,5 @@ def _refit(versions: str, rows: DataFrame, batch_id: int) -> None:
         batch.rows.unpersist()
     model_store.save(spark, running, f"{current}/moments")
     # Until every column has had a value there is no model, but the rows still count towards later ones.
-    with suppress(EmptyColumnError):
+    if not running.empty_columns:
         model_store.save(spark, running.model(counts), f"{current}/model")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellfit.sources.paths import escape_glob
+from dwellfit.files import escape_glob
 from dwellfit.sources.tables import SCHEMAS, table_path
 from dwellfit.sources.versions import KeyedTable
 

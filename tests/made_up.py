@@ -20,8 +20,8 @@ CITY_PREMIUMS = {
     "St. Y`s\\": 60_000,
     "d'Or ${x}": 150_000,
     "Élan": 30_000,
-    "Élan": 70_000,
-    "～": 15_000,
+    "E\u0301lan": 70_000,
+    "\uff5e": 15_000,
     "\U0001f3e0": 110_000,
     "two\r\nlines_": 0,
 }
@@ -52,7 +52,7 @@ DAMAGED_LINES = (
     "1e2,1,1,1990,Aube,Flat,No,No,NaN,1000",
     "50.,1,1,1990,Aube,Flat,No,No,.5,1000",
     "50,1.0,+1,1990,Aube,Flat,No,No,2.5,1000",
-    "50,١,1,1990,Aube,Flat,No,No,2.5, 1000",
+    "50,\u0661,1,1990,Aube,Flat,No,No,2.5, 1000",
     "50,1,1,1990,Aube,Flat,No,No,2.5," + "9" * 19,
     '50,1,1,1990,"' + 'x"",' * 6000 + '",Flat,No,No,2.5,',
 )
@@ -105,7 +105,7 @@ def random_tree(rng: random.Random, depth: int, scale: float, bushiness: float =
         *(("num__distance", threshold) for threshold in (0.0, 12.5)),
         ("num__bedrooms", 3.0),
         ("num__built", 1960.5),
-        *((f"cat__city_{city}", 0.5) for city in ("", "Aube ", "～", "\U0001f3e0", "two\r\nlines_", "Nowhere")),
+        *((f"cat__city_{city}", 0.5) for city in ("", "Aube ", "\uff5e", "\U0001f3e0", "two\r\nlines_", "Nowhere")),
         *(("cat__kind_Villa", threshold) for threshold in (0.0, 1.0, -0.5)),
         ("cat__garden_Yes", 0.5),
     ]
@@ -197,7 +197,7 @@ def _trees(rng: random.Random) -> list[dict]:
 def _guide() -> list[dict]:
     effects = {"Intercept": 1_000.0, "area": 2_500.0, "bedrooms": 9_000.0, "bathrooms": 0.0, "built": 1.5}
     effects |= {"distance": -3_000.0, **{f"city_{city}": float(premium) for city, premium in CITY_PREMIUMS.items()}}
-    effects |= {"city_aube": math.nan, "city_～": 1e30, "kind_Barn": -5.0, "kind_Flat": 0.0, "kind_House": 4e4}
+    effects |= {"city_aube": math.nan, "city_\uff5e": 1e30, "kind_Barn": -5.0, "kind_Flat": 0.0, "kind_House": 4e4}
     effects |= {"garage_No": 1.0, "garage_Yes": 2.0, "garden_No": 3.0, "garden_Yes": 4.0, "city_Elsewhere": 9.0}
     return [{"term": term, "effect": effect, "unit": "EUR" if effect else None} for term, effect in effects.items()]
 

@@ -14,6 +14,8 @@ from dwellfit.explain import permutation
 from dwellfit.models.linear import LeastSquares
 from dwellfit.plans import explanations
 from dwellfit.plans.shared_sql import COLUMNS
+from dwellfit.sources.tables import read_appraisals
+from dwellfit.sources.tree_tables import read_saved_trees
 from tests import brute_force
 from tests.brute_force import Encoder, StoredModel
 from tests.helpers import Tables, dataset, fetch
@@ -188,7 +190,18 @@ def test_permutation_importance_agrees_with_plain_shuffles(tables):
             drops = np.array([baseline - brute_force.metrics(test.price, each)[2] for each in predictions])
             assert row.baseline_r2 == approx(baseline)
             assert row.importance == approx(drops.mean(), abs=drops.std() + 1e-9)
-            assert row.std_importance == approx(drops.std(), abs=0.9 * drops.std() + 1e-9)
+            plausible = rng.choice(drops, (5_000, 20)).std(axis=1)
+            assert 0.8 * plausible.min() - 1e-9 <= row.std_importance <= 1.25 * plausible.max() + 1e-9
+
+
+def test_rescoring_only_the_affected_trees_equals_rescoring_all(tables):
+    appraisals = read_appraisals(tables.spark, tables.path)
+    batch, trees = appraisals.rows.toArrow(), tables.records("saved_trees")
+    rows, donors = batch.to_pandas(), np.random.default_rng(1).permutation(len(batch))
+    models = read_saved_trees(tables.spark, tables.path, appraisals).models
+    for column in PREDICTORS:
+        for name, literal in StoredModel.all_of(trees, rows.assign(**{column: rows[column].values[donors]})).items():
+            assert models[name].shuffled_predictor(batch, column)(donors[None])[0] == approx(literal.predictions())
 
 
 def test_permutation_importance_of_a_linear_model_over_many_groups(spark):
