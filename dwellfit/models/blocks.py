@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from dwellfit.functions.arrays import in_blocks
-from dwellfit.runtime import ship_package
+from dwellfit.runtime import ship_package, task_slots
 
 # No task, and not the Spark driver either, merges many more partial results than this.
 FAN_IN = 16
@@ -29,10 +30,7 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table as its tasks see it: a stream of blocks, each covering a bounded number of rows.
-
-    Blocks that are cached, and all statistics, must consist of plain containers and NumPy arrays.
-    """
+    """A table as its tasks see it: a stream of blocks, each covering a bounded number of rows."""
 
     frame: DataFrame
     tasks: int
@@ -44,6 +42,15 @@ class Blocks:
         ship_package(frame.sparkSession)
         return cls(frame, tasks, partial(in_blocks, width=width))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.frame.sparkSession
+
+    @property
+    def passes_at_once(self) -> int:
+        """How many passes must run side by side to keep every core busy."""
+        return math.ceil(task_slots(self.spark) / self.tasks)
+
     def map(self, convert: Callable[[Any], Any]) -> Blocks:
         """Convert each block as it is read."""
         read = self.read
@@ -84,12 +91,20 @@ class Blocks:
         read = self.read
 
         def combine_task(batches: Batches) -> Batches:
+            _settle_worker()
             if totals := _combine_all(read(batches), combine):
                 yield _pack(totals)
 
         return self.frame.mapInArrow(combine_task, _PACKED)
 
 
+@cache
+def _settle_worker() -> None:
+    """Spark collects garbage in a Python worker after every task, and scanning the imported libraries
+    takes longer than a short task does. Exempting what is loaded by now, once, ends that."""
+    gc.freeze()
+
+
 def _combine_all(statistics: Iterable[list], combine: Callable[[Any, Any], Any]) -> list:
     totals: list = []
     for items in statistics:

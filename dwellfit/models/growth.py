@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
 
 from dwellfit.functions.shapes import Shape
+from dwellfit.models.blocks import Blocks
 from dwellfit.models.splitting import seed_shape, with_splits
-from dwellfit.runtime import concurrently
+from dwellfit.runtime import MAX_CONCURRENT_JOBS, concurrently
 
-# One pass fills at most so many pairs of leaf and bin, for at most so many trees.
+# One pass fills at most so many pairs of leaf and bin.
 CELLS_PER_PASS = 2**20
-TREES_PER_PASS = 50
+
+# Every task returns a full set of histograms, so a small table is better shared out by trees than by rows.
+MIN_ROWS_PER_TASK = 2**17
 
 
 class Frontier(NamedTuple):
@@ -35,7 +38,7 @@ class Splits(NamedTuple):
 
 
 def grow(
-    spark: SparkSession,
+    blocks: Blocks,
     max_depths: Sequence[int],
     bins: int,
     find_splits: Callable[[list[Frontier]], list[Splits]],
@@ -50,19 +53,24 @@ def grow(
             if depth < max_depths[tree]
         ]
         first_open = [len(shape) for shape in shapes]
-        passes = list(_share_out(frontiers, max(CELLS_PER_PASS // bins, 1)))
-        for served, found in zip(passes, concurrently(spark, [partial(find_splits, each) for each in passes])):
+        passes = list(_share_out(frontiers, max(CELLS_PER_PASS // bins, 1), trees_per_pass(blocks, len(shapes))))
+        for served, found in zip(passes, concurrently(blocks.spark, [partial(find_splits, each) for each in passes])):
             for frontier, splits in zip(served, found):
                 shapes[frontier.tree] = with_splits(shapes[frontier.tree], *splits)
     return shapes
 
 
-def _share_out(frontiers: Sequence[Frontier], leaves_per_pass: int) -> Iterator[list[Frontier]]:
+def trees_per_pass(blocks: Blocks, trees: int) -> int:
+    """As many as possible, since every pass reads the table, but few enough to leave no core idle."""
+    return math.ceil(trees / min(blocks.passes_at_once, MAX_CONCURRENT_JOBS))
+
+
+def _share_out(frontiers: Sequence[Frontier], leaves_per_pass: int, max_trees: int) -> Iterator[list[Frontier]]:
     served, leaves = [], 0
     for frontier in frontiers:
         for start in range(0, len(frontier.leaves), leaves_per_pass):
             piece = frontier._replace(leaves=frontier.leaves[start : start + leaves_per_pass])
-            if leaves + len(piece.leaves) > leaves_per_pass or len(served) == TREES_PER_PASS:
+            if leaves + len(piece.leaves) > leaves_per_pass or len(served) == max_trees:
                 yield served
                 served, leaves = [], 0
             served.append(piece)

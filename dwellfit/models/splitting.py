@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -58,12 +59,12 @@ class Bins:
         """How many columns, and features, are numeric."""
         return len(self.preparation.numeric)
 
-    @property
+    @cached_property
     def spans(self) -> list[slice]:
         """Each column's bins."""
         return [slice(start, stop) for start, stop in pairwise(self.starts.tolist())]
 
-    @property
+    @cached_property
     def feature(self) -> np.ndarray:
         """The feature that each bin's split tests; a baseline level has none."""
         features, following = np.full(len(self), LEAF), self.numbers

@@ -9,9 +9,11 @@ rows (Williams and Seeger, 2001), so no kernel matrix over all rows exists, yet
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from functools import cached_property
+from typing import Literal, NamedTuple
 
 import numpy as np
 
@@ -29,11 +31,6 @@ from dwellfit.operators.preparation import Preparation
 
 MAX_PASSES = 200
 
-# A fit has converged when a pass lowers its objective by less than this share. The landmarks
-# cost more accuracy than the looser bound does, and their passes are the expensive ones.
-LINEAR_TOLERANCE = 2e-5
-KERNEL_TOLERANCE = 2e-3
-
 # Any step below twice the way to the bound's minimum still lowers the objective, and long steps converge faster.
 STEP_LENGTH = 1.8
 
@@ -45,9 +42,20 @@ KERNEL_ROWS = 1024
 KERNEL_JITTER = 1e-8
 
 
+class _StoppingRule(NamedTuple):
+    """A fit has converged once so many `passes` in a row have changed its objective by less than this `share`."""
+
+    share: float
+    passes: int
+
+
+# The landmarks cost more accuracy than the looser rule does, and their passes are the expensive ones.
+_STOPPING_RULES = {"linear": _StoppingRule(2e-5, passes=2), "rbf": _StoppingRule(2e-3, passes=1)}
+
+
 @dataclass(frozen=True)
 class LinearBasis:
-    """The prepared features as they are."""
+    """The prepared features as they are, followed by a 1 for the intercept."""
 
     preparation: Preparation
 
@@ -56,7 +64,7 @@ class LinearBasis:
         return np.eye(self.preparation.width)
 
     def expand(self, features: np.ndarray) -> np.ndarray:
-        return features
+        return np.column_stack([features, np.ones(len(features))])
 
     def model(self, weights: np.ndarray, intercept: float) -> Model:
         return LinearModel(self.preparation, weights, intercept)
@@ -64,7 +72,7 @@ class LinearBasis:
 
 @dataclass(frozen=True)
 class GaussianBasis:
-    """A row's similarity `exp(-gamma * distance²)` to each landmark."""
+    """A row's similarity `exp(-gamma * distance²)` to each landmark, followed by a 1 for the intercept."""
 
     preparation: Preparation
     landmarks: np.ndarray
@@ -72,18 +80,22 @@ class GaussianBasis:
 
     @property
     def penalty(self) -> np.ndarray:
-        return self.expand(self.landmarks) + KERNEL_JITTER * np.eye(len(self.landmarks))
+        return self.expand(self.landmarks)[:, :-1] + KERNEL_JITTER * np.eye(len(self.landmarks))
 
     def expand(self, features: np.ndarray) -> np.ndarray:
-        exponent = features @ (2 * self.gamma * self.landmarks.T)
-        exponent -= self.gamma * np.square(features).sum(axis=1)[:, None]
-        exponent -= self.gamma * np.square(self.landmarks).sum(axis=1)
+        exponent = np.column_stack([features, np.square(features).sum(axis=1), np.ones(len(features))]) @ self._factors
         # Similarities are kept above e^-100, because products of smaller ones are subnormal and slow.
         return np.exp(np.clip(exponent, -100.0, 0.0, out=exponent), out=exponent)
 
     def model(self, weights: np.ndarray, intercept: float) -> Model:
         return KernelModel(self, weights, intercept)
 
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """Turns a row's features, squared norm and a 1 into all exponents at once; the last one is zero."""
+        lines = [-2 * self.landmarks.T, np.ones(len(self.landmarks)), np.square(self.landmarks).sum(axis=1)]
+        return np.pad(-self.gamma * np.vstack(lines), [(0, 0), (0, 1)])
+
 
 Basis = LinearBasis | GaussianBasis
 
@@ -103,10 +115,10 @@ class KernelModel(RowModel):
     def predict_batch_many(cls, models: Sequence[KernelModel], batch: Batch) -> list[np.ndarray]:
         predictions = [np.empty(len(batch)) for _ in models]
         for basis in {id(model.basis): model.basis for model in models}.values():
-            for rows, similarities in _expanded(basis, basis.preparation.compact_columns(batch)):
+            for rows, terms in _expanded(basis, basis.preparation.compact_columns(batch)):
                 for model, predicted in zip(models, predictions):
                     if model.basis is basis:
-                        predicted[rows] = np.einsum("ij,j->i", similarities, model.weights) + model.intercept
+                        predicted[rows] = np.einsum("ij,j->i", terms, np.append(model.weights, model.intercept))
         return predictions
 
 
@@ -125,7 +137,7 @@ class SupportVectors(Learner):
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if self.kernel not in ("linear", "rbf"):
+        if self.kernel not in _STOPPING_RULES:
             raise ValueError(f"unknown kernel {self.kernel!r}")
 
     @property
@@ -136,9 +148,9 @@ class SupportVectors(Learner):
     def fit_many(cls, learners: Sequence[SupportVectors], training: TrainingSet) -> list[list[Model]]:
         moments = LinearStatistics(training).moments
         bases = learners[0]._bases(training, moments)
-        tolerance = LINEAR_TOLERANCE if learners[0].kernel == "linear" else KERNEL_TOLERANCE
+        rule = _STOPPING_RULES[learners[0].kernel]
         losses = list(dict.fromkeys((learner.cost, learner.epsilon) for learner in learners))
-        fits = [{loss: _Fit(basis, *loss, part, tolerance) for loss in losses} for basis, part in zip(bases, moments)]
+        fits = [{loss: _Fit(basis, *loss, part, rule) for loss in losses} for basis, part in zip(bases, moments)]
         with training.blocks().map(lambda block: [(part.columns, part.labels) for part in block]).cached() as blocks:
             _minimise(blocks, bases, [list(per_loss.values()) for per_loss in fits])
         return [[per_loss[learner.cost, learner.epsilon].best for per_loss in fits] for learner in learners]
@@ -171,8 +183,8 @@ class SupportVectors(Learner):
 class _Fit:
     """The progress of one minimisation. The last entry of `solution` is the intercept."""
 
-    def __init__(self, basis: Basis, cost: float, epsilon: float, moments: Moments, tolerance: float):
-        self.basis, self.cost, self.epsilon, self.rows, self.tolerance = basis, cost, epsilon, moments.rows, tolerance
+    def __init__(self, basis: Basis, cost: float, epsilon: float, moments: Moments, rule: _StoppingRule):
+        self.basis, self.cost, self.epsilon, self.rows, self.rule = basis, cost, epsilon, moments.rows, rule
         self.penalty = np.pad(basis.penalty, (0, 1))
         self.solution = np.append(np.zeros(len(self.penalty) - 1), moments.mean[-1])
         self.corner = math.sqrt(moments.scatter[-1, -1] / moments.rows) or 1.0
@@ -181,12 +193,12 @@ class _Fit:
 
     @property
     def converged(self) -> bool:
-        return self.calm_passes >= 2 or self.objective == 0
+        return self.calm_passes >= self.rule.passes or self.objective == 0
 
     def advance(self, curvature: np.ndarray, slope: np.ndarray, loss: float, absolute_error: float) -> None:
         """Take in the sums measured at the current solution, and move to the next one."""
         objective = self.solution @ self.penalty @ self.solution / 2 + self.cost * loss
-        calm = abs(self.objective - objective) <= self.tolerance * objective
+        calm = abs(self.objective - objective) <= self.rule.share * objective
         self.passes, self.calm_passes = self.passes + 1, self.calm_passes + 1 if calm else 0
         if objective < self.objective:
             self.objective, self.best = objective, self.basis.model(self.solution[:-1], float(self.solution[-1]))
@@ -206,6 +218,7 @@ def _minimise(blocks: Blocks, bases: Sequence[Basis], fits: Sequence[Sequence[_F
         for part, (curvature, slopes, losses, errors) in zip(states, _measure_bounds(blocks, bases, states)):
             for fit, *sums in zip(moving[part], slopes.T, losses, errors):
                 fit.advance(curvature, *sums)
+    warnings.warn(f"support vector regression was still improving after {MAX_PASSES} passes", stacklevel=2)
 
 
 def _measure_bounds(blocks: Blocks, bases: Sequence[Basis], states: dict[int, list[tuple]]) -> list[list[np.ndarray]]:
@@ -224,8 +237,7 @@ def _quadratic_bound(basis: Basis, columns: list[np.ndarray], labels: np.ndarray
     solutions, epsilon, corner = (np.array(values) for values in zip(*states))
     fits, width = solutions.shape
     curvature, slopes, losses, errors = np.zeros((width, width)), np.zeros((width, fits)), np.zeros(fits), np.zeros(fits)
-    for rows, expanded in _expanded(basis, columns):
-        terms = np.column_stack([expanded, np.ones(len(expanded))])
+    for rows, terms in _expanded(basis, columns):
         residuals = labels[rows, None] - terms @ solutions.T
         beyond = np.array([residuals - epsilon, residuals + epsilon])
         weights = 0.5 / np.maximum(np.abs(beyond), corner)

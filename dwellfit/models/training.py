@@ -80,7 +80,7 @@ class TrainingSet:
         held_out = self.held_out[index]
         return self.data if held_out is None else self.data.where(f"fold != {held_out}")
 
-    def blocks(self) -> Blocks:
+    def blocks(self, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> Blocks:
         """Blocks that each hold one `Examples` per part."""
         key, label, parts = self.data.key, self.data.label, list(zip(self.held_out, self.preparations))
         fold = ["fold"] if any(held_out is not None for held_out in self.held_out) else []
@@ -88,7 +88,7 @@ class TrainingSet:
 
         rows, slots = max(profile.rows for profile in self.profiles), task_slots(self.data.spark)
         if rows < slots * AMPLE_ROWS_PER_TASK:
-            tasks = min(slots, math.ceil(rows / MIN_ROWS_PER_TASK))
+            tasks = min(slots, math.ceil(rows / min_rows_per_task))
             frame = frame.repartition(tasks, ident(key))
         else:
             tasks = partition_count(frame)
