@@ -36,7 +36,7 @@ class KdTree:
         """Halve the places until the leaves are small. Each box fits its places tightly."""
         members, nodes, boxes = [np.arange(places.shape[1])], [], []
         for rows in members:
-            block = places[:, rows]
+            block = places.take(rows, axis=1)
             boxes.append((block.min(axis=1), block.max(axis=1)))
             split = _choose_split(block, *boxes[-1], numbers, min_leaf) if len(rows) > max_leaf else None
             if split is None:
@@ -75,10 +75,11 @@ class KdTree:
 class PointIndex:
     """Exact nearest-neighbour search among the bounded set of points that one task holds."""
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray, numbers: int, k: int):
-        self.points, self.ids, self.k = points, ids, k
-        self.tree = KdTree.build(points, numbers, max(POINTS_PER_LEAF, 4 * k), k)
-        self.members = dict(_grouped(self.tree.shape.route(points)))
+    def __init__(self, points: np.ndarray, ids: np.ndarray, labels: np.ndarray, numbers: int, k: int):
+        kept = _first_copies(points, ids, k)
+        self.points, self.ids, self.labels, self.k = points.take(kept, axis=1), ids[kept], labels[kept], k
+        self.tree = KdTree.build(self.points, numbers, max(POINTS_PER_LEAF, 4 * k), k)
+        self.members = dict(_grouped(self.tree.shape.route(self.points)))
 
     def search(self, places: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each place's k nearest points within its radius, as `(place, point, distance)` in rank order."""
@@ -131,6 +132,15 @@ def _choose_split(
     return None
 
 
+def _first_copies(points: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the points to keep. Of identical ones, only the k lowest ids can ever be neighbours."""
+    fingerprint = sum(line / (np.pi + axis) for axis, line in enumerate(points))
+    order = np.lexsort((ids, fingerprint))
+    differs = np.append(True, np.diff(points.take(order, axis=1)).any(axis=0))
+    positions = np.arange(len(order))
+    return order[positions - np.maximum.accumulate(positions * differs) < k]
+
+
 def _grouped(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)

@@ -5,22 +5,24 @@
 2. Each probe is shuffled to its own cell, where it finds k points and with them a search radius.
 3. A probe whose radius reaches other cells visits just those, and its findings are merged.
 
-Of identical points only the k lowest ids can ever be neighbours, so the others are set aside
-first. A cell that is still crowded is divided into shards of points and shares of probes, which
-bounds every task's group. Nothing that grows with the tables is broadcast.
+Of identical points only the k lowest ids can ever be neighbours, so a crowded cell first sheds the
+other copies. If it is still crowded, it is divided into shards of points and shares of probes,
+which bounds every task's group. Tasks receive only the cells, of which there is a fixed maximum.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dwellfit.dataset import Dataset
 from dwellfit.functions.arrays import MAX_BLOCK_ROWS, as_matrix
@@ -35,9 +37,21 @@ MAX_CELLS = 2**17
 SAMPLE_PER_CELL = 32
 MIN_SAMPLE = 2048
 
-_FINDINGS = (
-    "id bigint, neighbors array<struct<rounded double, id bigint, distance double, label double>>, "
-    "place array<double>, radius double, home_cell int, home_shard int, cells array<int>"
+_GROUP = ("cell", "shard", "share")
+_NEIGHBOR = pa.struct({"rounded": pa.float64(), "id": pa.int64(), "distance": pa.float64(), "label": pa.float64()})
+
+# A searched shard yields a row per probe, and may add one that holds only its `index`, for later visitors.
+_FINDINGS = pa.schema(
+    {
+        "cell": pa.int32(),
+        "shard": pa.int32(),
+        "index": pa.binary(),
+        "id": pa.int64(),
+        "place": pa.list_(pa.float64()),
+        "radius": pa.float64(),
+        "neighbors": pa.list_(_NEIGHBOR),
+        "to_visit": pa.list_(pa.int32()),
+    }
 )
 
 
@@ -56,28 +70,14 @@ class NeighborSearch:
         the visits to other cells are skipped if at least that share of the probes needs none; the
         rest then keep the best k points of their own cell.
         """
-        points, cells = self._placed(self.points, f"DOUBLE({ident(self.points.label)})"), self._cut_space()
+        routed, layout = self._route(probes, k)
+        searched = materialize(layout.search_at_home(routed))
+        indexes, found = searched.where("index IS NOT NULL"), searched.where("index IS NULL")
 
-        @F.arrow_udf("int")
-        def cell_of(places: pa.Array) -> pa.Array:
-            return pa.array(cells.shape.route(_coordinates(places, cells)), pa.int32())
-
-        copy_no = "row_number() OVER (PARTITION BY xxhash64(place), place ORDER BY id) AS copy_no"
-        eligible = points.selectExpr("*", copy_no).where(f"copy_no <= {k}").drop("copy_no")
-        both = eligible.selectExpr("*", "false AS is_probe").unionByName(
-            self._placed(probes, "DOUBLE(NULL)").selectExpr("*", "true AS is_probe")
-        )
-        routed = materialize(both.withColumn("cell", cell_of("place")))
-        point_counts, probe_counts = _count_by_cell(routed, cells, "NOT is_probe", "is_probe")
-        shards = np.ceil(point_counts / ROWS_PER_GROUP)
-
-        own_shard = f"INT(pmod(xxhash64(id), BIGINT({number_array(shards)}[cell]))) AS shard"
-        at_home = routed.selectExpr("*", own_shard, "DOUBLE('Infinity') AS radius")
-        found = materialize(_search_groups(at_home, cells, shards, probe_counts, k, plan_visits=True))
-        done = "size(cells) = 0"
+        done = "size(to_visit) = 0"
         if recall < 1 and (found.selectExpr(f"avg(DOUBLE({done}))").first()[0] or 0) >= recall:
             done += f" OR size(neighbors) = {k}"
-        merged = _visit_other_cells(found.where(f"NOT ({done})"), at_home.where("NOT is_probe"), cells, shards, k)
+        merged = layout.visit_other_cells(found.where(f"NOT ({done})"), indexes)
         return found.where(done).select("id", "neighbors").unionByName(merged)
 
     def pairs(self, probes: Dataset, k: int) -> DataFrame:
@@ -89,11 +89,29 @@ class NeighborSearch:
         others = f"slice(filter(neighbors, neighbor -> neighbor.id != id), 1, {k}) AS neighbors"
         return ranked_pairs(self.nearest(self.points, k + 1, recall).selectExpr("id", others))
 
-    def _placed(self, data: Dataset, label: str) -> DataFrame:
+    def _route(self, probes: Dataset, k: int) -> tuple[DataFrame, _Layout]:
+        """Both tables as one, each row with its `cell`, and the layout that their counts call for."""
+        cells = self._cut_space()
+
+        @F.arrow_udf("int")
+        def cell_of(places: pa.Array) -> pa.Array:
+            return pa.array(cells.shape.route(_coordinates(places, cells)), pa.int32())
+
+        points = self._placed(self.points, f"DOUBLE({ident(self.points.label)}) AS label", "false AS is_probe")
+        both = points.unionByName(self._placed(probes, "DOUBLE(NULL) AS label", "true AS is_probe"))
+        routed = materialize(both.withColumn("cell", cell_of("place")))
+        point_counts, probe_counts = _count_by_cell(routed, cells, "NOT is_probe", "is_probe")
+        if point_counts.max() > ROWS_PER_GROUP:
+            crowded = f"(NOT is_probe AND {number_array(point_counts)}[cell] > {ROWS_PER_GROUP})"
+            routed = routed.where(f"NOT {crowded}").unionByName(materialize(_first_copies(routed.where(crowded), k)))
+            (point_counts,) = _count_by_cell(routed, cells, "NOT is_probe")
+        return routed, _Layout(cells, np.ceil(point_counts / ROWS_PER_GROUP), probe_counts, k)
+
+    def _placed(self, data: Dataset, *more: str) -> DataFrame:
         coordinates = [state.z_score for state in self.preparation.numeric]
         coordinates += [f"DOUBLE({state.code})" for state in self.preparation.categorical]
         place = f"array({', '.join(coordinates)}) AS place"
-        return data.rows.selectExpr(f"BIGINT({ident(data.key)}) AS id", place, f"{label} AS label")
+        return data.rows.selectExpr(f"BIGINT({ident(data.key)}) AS id", place, *more)
 
     def _cut_space(self) -> KdTree:
         """Cells from a bounded sample of distinct places. Every cell holds at least one point."""
@@ -101,12 +119,12 @@ class NeighborSearch:
         cells = min(wanted, MAX_CELLS)
         size = max(cells * SAMPLE_PER_CELL, MIN_SAMPLE)
         drawn = f"shiftrightunsigned(xxhash64(place), 11) < {min(size / self.count, 1.0) * 2**53:.0f}L"
-        sample = self._placed(self.points, "NULL").where(drawn).select("place").distinct().toArrow()
+        sample = self._placed(self.points).where(drawn).select("place").distinct().toArrow()
         places = as_matrix(sample["place"], len(self.preparation.columns)).T
         if not places.size:
             places = np.zeros((len(places), 1))
         per_cell = size // cells
-        return KdTree.build(places, len(self.preparation.numeric), per_cell, per_cell // 8).covering_space()
+        return KdTree.build(places.copy(), len(self.preparation.numeric), per_cell, per_cell // 8).covering_space()
 
 
 def ranked_pairs(nearest: DataFrame, *carried: str) -> DataFrame:
@@ -116,22 +134,90 @@ def ranked_pairs(nearest: DataFrame, *carried: str) -> DataFrame:
     return listed.selectExpr("probe_id", *pair, *carried)
 
 
-def _visit_other_cells(unsure: DataFrame, points: DataFrame, cells: KdTree, shards: np.ndarray, k: int) -> DataFrame:
-    """Send probes to every shard within their radius but the one they have seen, and merge what they find."""
-    visits = (
-        unsure.selectExpr("*", "explode(cells) AS cell")
-        .selectExpr("*", f"explode(sequence(0, INT({number_array(shards)}[cell]) - 1)) AS shard")
-        .where("cell != home_cell OR shard != home_shard")
-        .selectExpr("id", "place", "DOUBLE(NULL) AS label", "true AS is_probe", "cell", "shard", "radius")
-    )
-    (visit_counts,) = _count_by_cell(visits, cells, "true")
-    known = unsure.select("id", "neighbors")
-    if not visit_counts.any():
-        return known
-    visited = points.where(f"{number_array(visit_counts)}[cell] > 0")
-    more = _search_groups(visited.unionByName(visits), cells, shards, visit_counts, k, plan_visits=False)
-    candidates = known.unionByName(more.where("size(neighbors) > 0").select("id", "neighbors"))
-    return candidates.groupBy("id").agg(*named(neighbors=f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k})"))
+@dataclass(frozen=True)
+class _Layout:
+    """The cells of one search, with each cell's number of shards and of probes that are at home in it."""
+
+    cells: KdTree
+    shards: np.ndarray
+    probe_counts: np.ndarray
+    k: int
+
+    def search_at_home(self, routed: DataFrame) -> DataFrame:
+        """Index every shard, and let each probe search one shard of its own cell."""
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            group = pa.Table.from_batches(batches)
+            points, (cell, shard, share) = _points_of(group), (group[name][0].as_py() for name in _GROUP)
+            index = self._index(points) if len(points) else None
+            if index is not None and share == 0:
+                yield _findings(cell=[cell], shard=[shard], index=[pickle.dumps(index)])
+            for probes in _probes_of(group):
+                places = _coordinates(probes["place"], self.cells)
+                neighbors, radius = _search(index, places, np.full(len(probes), np.inf))
+                kept = {name: probes[name] for name in ("cell", "shard", "id", "place")}
+                yield _findings(**kept, radius=radius, neighbors=neighbors, to_visit=self._reach(cell, places, radius))
+
+        sharded = routed.selectExpr("*", f"INT(pmod(xxhash64(id), {self._shard_count})) AS shard")
+        return self._in_groups(sharded, self.probe_counts).applyInArrow(search, from_arrow_schema(_FINDINGS))
+
+    def visit_other_cells(self, unsure: DataFrame, indexes: DataFrame) -> DataFrame:
+        """Send probes to every shard within their radius but the one they have seen, and merge what they find."""
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            group = pa.Table.from_batches(batches)
+            for index in (pickle.loads(stored.as_buffer()) for stored in _points_of(group)["index"]):
+                for probes in _probes_of(group):
+                    places, radius = _coordinates(probes["place"], self.cells), probes["radius"].to_numpy()
+                    yield _findings(id=probes["id"], neighbors=_search(index, places, radius)[0])
+
+        visits = (
+            unsure.selectExpr("id", "place", "radius", "cell AS home", "shard AS seen", "explode(to_visit) AS cell")
+            .selectExpr("*", f"explode(sequence(0, {self._shard_count} - 1)) AS shard")
+            .where("cell != home OR shard != seen")
+            .selectExpr("id", "place", "radius", "cell", "shard", "true AS is_probe")
+        )
+        (visit_counts,) = _count_by_cell(visits, self.cells, "true")
+        known = unsure.select("id", "neighbors")
+        if not visit_counts.any():
+            return known
+        hosts = indexes.where(f"{number_array(visit_counts)}[cell] > 0")
+        meeting = visits.unionByName(hosts.selectExpr("cell", "shard", "index", "false AS is_probe"), True)
+        more = self._in_groups(meeting, visit_counts).applyInArrow(search, from_arrow_schema(_FINDINGS))
+        candidates = known.unionByName(more.where("size(neighbors) > 0").select("id", "neighbors"))
+        best = f"slice(sort_array(flatten(collect_list(neighbors))), 1, {self.k})"
+        return candidates.groupBy("id").agg(*named(neighbors=best))
+
+    @property
+    def _shard_count(self) -> str:
+        return f"INT({number_array(self.shards)}[cell])"
+
+    def _in_groups(self, rows: DataFrame, probe_counts: np.ndarray) -> GroupedData:
+        """Bring each shard's points together with its probes; with many probes, with each share of them."""
+        shares = np.maximum(np.ceil(probe_counts / np.maximum(self.shards, 1) / ROWS_PER_GROUP), 1)
+        count = f"BIGINT({number_array(shares)}[cell])"
+        share = f"explode(IF(is_probe, array(pmod(xxhash64(id, cell), {count})), sequence(0L, {count} - 1))) AS share"
+        tasks = max(task_slots(rows.sparkSession), math.ceil((self.shards * shares).sum() / (2 * CELLS_PER_SLOT)))
+        return rows.selectExpr("*", share).repartition(tasks, *_GROUP).groupBy(*_GROUP)
+
+    def _index(self, points: pa.Table) -> PointIndex:
+        places = _coordinates(points["place"], self.cells)
+        return PointIndex(places, points["id"].to_numpy(), points["label"].to_numpy(), self.cells.numbers, self.k)
+
+    def _reach(self, home: int, places: np.ndarray, radius: np.ndarray) -> pa.ListArray:
+        """Inside a task: per place, the cells within its radius that have points it has not seen."""
+        visitors, visited = [np.zeros(0, int)], [np.zeros(0, np.int32)]
+        for cell, reaching in self.cells.leaves_within(places, radius):
+            if cell != home or self.shards[cell] > 1:
+                visitors.append(reaching)
+                visited.append(np.full(len(reaching), cell, np.int32))
+        return _lists_by_row(np.concatenate(visitors), pa.array(np.concatenate(visited)), len(radius))
+
+
+def _first_copies(points: DataFrame, k: int) -> DataFrame:
+    """Spark applies the limit in every task before it shuffles, so a much-copied place reaches no task whole."""
+    copy_no = "row_number() OVER (PARTITION BY xxhash64(place), place ORDER BY id) AS copy_no"
+    return points.selectExpr("*", copy_no).where(f"copy_no <= {k}").drop("copy_no")
 
 
 def _count_by_cell(rows: DataFrame, cells: KdTree, *conditions: str) -> np.ndarray:
@@ -141,46 +227,28 @@ def _count_by_cell(rows: DataFrame, cells: KdTree, *conditions: str) -> np.ndarr
     return counts
 
 
-def _search_groups(
-    rows: DataFrame, cells: KdTree, shards: np.ndarray, probe_counts: np.ndarray, k: int, plan_visits: bool
-) -> DataFrame:
-    """Bring each shard's points together with its probes; with many probes, with each share of them."""
-    shares = np.maximum(np.ceil(probe_counts / np.maximum(shards, 1) / ROWS_PER_GROUP), 1)
-    count = f"BIGINT({number_array(shares)}[cell])"
-    share = f"explode(IF(is_probe, array(pmod(xxhash64(id, cell), {count})), sequence(0L, {count} - 1))) AS share"
-    groups = int((shards * shares)[probe_counts > 0].sum())
-    tasks = max(task_slots(rows.sparkSession), math.ceil(groups / (2 * CELLS_PER_SLOT)))
-
-    def search(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search_group(pa.Table.from_batches(group), cells, shards if plan_visits else None, k)
-
-    identity = ("cell", "shard", "share")
-    return rows.selectExpr("*", share).repartition(tasks, *identity).groupBy(*identity).applyInArrow(search, _FINDINGS)
-
-
-def _search_group(group: pa.Table, cells: KdTree, shards: np.ndarray | None, k: int) -> Iterator[pa.RecordBatch]:
-    """Inside a task: search one group. Given the `shards`, also list the cells that each probe has yet to visit."""
-    points, probes = group.filter(pc.invert(group["is_probe"])), group.filter(group["is_probe"])
-    ids, labels = points["id"].to_numpy(), points["label"].to_numpy()
-    index = PointIndex(_coordinates(points["place"], cells), ids, cells.numbers, k) if len(probes) else None
-    for batch in filter(len, probes.combine_chunks().to_batches(MAX_BLOCK_ROWS)):
-        places = _coordinates(batch["place"], cells)
-        probe, point, distance = index.search(places, batch["radius"].to_numpy())
-        fields = {"rounded": distance.round(DECIMALS), "id": ids[point], "distance": distance, "label": labels[point]}
-        neighbors = _lists_by_row(probe, pa.record_batch(fields).to_struct_array(), len(batch))
-
-        radius = np.where(np.bincount(probe, minlength=len(batch)) < k, np.inf, 0.0)
-        np.maximum.at(radius, probe, distance)
-        visitors, visited = [np.zeros(0, int)], [np.zeros(0, np.int32)]
-        for cell, reaching in () if shards is None else cells.leaves_within(places, radius):
-            if cell != batch["cell"][0].as_py() or shards[cell] > 1:
-                visitors.append(reaching)
-                visited.append(np.full(len(reaching), cell, np.int32))
-        to_visit = _lists_by_row(np.concatenate(visitors), pa.array(np.concatenate(visited)), len(batch))
-        yield pa.record_batch(
-            [batch["id"], neighbors, batch["place"], pa.array(radius), batch["cell"], batch["shard"], to_visit],
-            names=["id", "neighbors", "place", "radius", "home_cell", "home_shard", "cells"],
-        )
+def _search(index: PointIndex | None, places: np.ndarray, radius: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Inside a task: each place's neighbours, and the distance of the k-th, which is infinite if there are fewer."""
+    if index is None:
+        return pa.array([[]] * len(radius), pa.list_(_NEIGHBOR)), radius
+    probe, point, distance = index.search(places, radius)
+    fields = [distance.round(DECIMALS), index.ids[point], distance, index.labels[point]]
+    farthest = np.where(np.bincount(probe, minlength=len(radius)) < index.k, np.inf, 0.0)
+    np.maximum.at(farthest, probe, distance)
+    return _lists_by_row(probe, pa.StructArray.from_arrays(fields, fields=list(_NEIGHBOR)), len(radius)), farthest
+
+
+def _points_of(group: pa.Table) -> pa.Table:
+    return group.filter(pc.invert(group["is_probe"]))
+
+
+def _probes_of(group: pa.Table) -> Iterator[pa.RecordBatch]:
+    return filter(len, group.filter(group["is_probe"]).combine_chunks().to_batches(MAX_BLOCK_ROWS))
+
+
+def _findings(**columns: object) -> pa.RecordBatch:
+    rows = len(next(iter(columns.values())))
+    return pa.record_batch({field.name: pa.nulls(rows, field.type) for field in _FINDINGS} | columns, schema=_FINDINGS)
 
 
 def _coordinates(places: pa.Array | pa.ChunkedArray, cells: KdTree) -> np.ndarray:

@@ -84,5 +84,6 @@ def test_the_index_inside_a_task_agrees_with_indicator_distances(seed, count, k,
     rng = np.random.default_rng(seed)
     places = np.vstack([rng.normal(size=(2, count + 40)).round(decimals), rng.geometric(0.4, (2, count + 40)) - 1])
     dense = np.vstack([places[:2], *(places[2:] == level for level in range(1, int(places[2:].max()) + 1))]).T
-    _, found, _ = PointIndex(places[:, 40:], np.arange(count), 2, k).search(places[:, :40], np.full(40, np.inf))
-    assert found.tolist() == brute_force.neighbors(dense[40:], dense[:40], k)[0].ravel().tolist()
+    index = PointIndex(places[:, 40:], np.arange(count), np.zeros(count), numbers=2, k=k)
+    _, found, _ = index.search(places[:, :40], np.full(40, np.inf))
+    assert index.ids[found].tolist() == brute_force.neighbors(dense[40:], dense[:40], k)[0].ravel().tolist()
