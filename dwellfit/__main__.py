@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
+from argparse import ArgumentParser, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -27,9 +27,21 @@ from dwellfit.sources.tables import write_table
 from dwellfit.streaming import feed, lines, valuations
 
 JOB_MODULES = (
-    *(ingest, quality, splits, known_truth, features),
-    *(linear_models, tree_models, comparables, tuning, valuers, explanations, study),
-    *(lines, feed, valuations),
+    ingest,
+    quality,
+    splits,
+    known_truth,
+    features,
+    linear_models,
+    tree_models,
+    comparables,
+    tuning,
+    valuers,
+    explanations,
+    study,
+    lines,
+    feed,
+    valuations,
 )
 
 
@@ -49,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Its result is shown, and with `--output` also stored as the table `result`."""
     known = jobs()
     listing = "\n".join(f"  {name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
-    parser = argparse.ArgumentParser("dwellfit", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    parser = ArgumentParser("dwellfit", epilog=f"jobs:\n{listing}", formatter_class=RawTextHelpFormatter)
     parser.add_argument("job", choices=known, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, metavar="DIR", help="the folder that holds the Parquet tables")
     parser.add_argument("--output", metavar="DIR", help="the folder for the result and all else that the job stores")

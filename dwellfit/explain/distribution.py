@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from dwellfit.explain.contributions import Contributions
 from dwellfit.explain.labels import feature_name, model_name
 from dwellfit.functions.sql import named, number_array
-from dwellfit.operators.histograms import middle_ranks, order_statistics
+from dwellfit.operators.histograms import FINE_SCALE, middle_ranks, order_statistics
 
 DEFAULT_BANDS = 10
 
@@ -31,7 +31,8 @@ def contribution_bands(contributions: Contributions, bands: int = DEFAULT_BANDS)
     def last_ranks(total: int) -> list[int]:
         return [(band * total - 1) // bands for band in range(1, bands)]
 
-    inputs = order_statistics(cells.selectExpr("feature_no AS series", "feature_value AS value"), last_ranks)
+    values = cells.selectExpr("feature_no AS series", "feature_value AS value")
+    inputs = order_statistics(values, last_ranks, FINE_SCALE)
     ends = [inputs[n].values_at(last_ranks(inputs[n].total)) if n in inputs else None for n in range(firsts[-1])]
     passed = (
         f"INT(feature_value > {number_array(own[band] if own else math.inf for own in ends)}[feature_no])"

@@ -1,26 +1,29 @@
 """Permutation importance: the R² that a model loses when one raw column is shuffled.
 
 A single shuffle deals the rows into random groups of bounded size. Every repeat of every column
-then permutes values within each group, which is a permutation of the whole column in which any
-row may receive any other row's value. Only sums of squared errors leave the tasks.
+then permutes values within each group. That is a permutation of the whole column, and since the
+groups are random, every other row is an equally likely donor.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from dwellfit.dataset import Dataset
 from dwellfit.explain.labels import model_name
 from dwellfit.functions.arrays import MAX_BLOCK_ROWS, as_floats
 from dwellfit.functions.draws import DEFAULT_SEED, ticket
+from dwellfit.functions.metrics import residual
 from dwellfit.functions.sql import ident, named, number, text_array
-from dwellfit.models.base import RowModel
-from dwellfit.runtime import task_slots
+from dwellfit.models.base import Model, RowModel
+from dwellfit.runtime import materialize, task_slots
 
 DEFAULT_REPEATS = 20
 
@@ -32,52 +35,91 @@ GROUPS_PER_TASK = 32
 
 
 def permutation_drops(
-    models: Mapping[str, RowModel], data: Dataset, repeats: int = DEFAULT_REPEATS, seed: int = DEFAULT_SEED
+    models: Mapping[str, Model], data: Dataset, repeats: int = DEFAULT_REPEATS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Per model and predictor: the baseline R², the mean and deviation of its drops, and their rank."""
-    data = data.labelled()
-    columns, label, scorers = data.predictors, data.label, list(models.values())
-    truth = ident(label)
+    data, truth = data.labelled(), ident(data.label)
     rows, variance = data.rows.selectExpr("count(*)", f"IF(min({truth}) < max({truth}), var_pop({truth}), 0D)").first()
-    group_rows = min(max(GROUP_ROWS_PER_ROOT * math.sqrt(rows), MIN_GROUP_ROWS), MAX_BLOCK_ROWS)
-    groups = max(round(rows / group_rows), 1)
+    groups, shuffles = _deal(data, rows, seed), _Shuffles(data.predictors, data.label, repeats, seed)
 
-    def shuffle_and_score(group: pa.Table) -> pa.Table:
-        group = group.sort_by("ticket")
-        labels, unshuffled = as_floats(group[label]), np.arange(len(group))[None]
-        random = np.random.default_rng([seed, group["dealt_to"][0].as_py()])
-        errors = np.empty((2, len(scorers), len(columns), repeats))
-        for column_no, column in enumerate(columns):
-            donors = np.vstack([unshuffled, random.permuted(unshuffled.repeat(repeats, axis=0), axis=1)])
-            pieces = np.array_split(donors, min(math.ceil(donors.size / MAX_BLOCK_ROWS), len(donors)))
-            for model_no, model in enumerate(scorers):
-                predictions = np.vstack(list(map(model.shuffled_predictor(group, column), pieces)))
-                baseline, *shuffled = np.square(labels - predictions).sum(axis=1)
-                errors[:, model_no, column_no] = [baseline] * repeats, shuffled
-        positions = np.indices(errors.shape[1:], np.int32).reshape(3, -1)
-        names = ["model_no", "column_no", "repeat", "baseline", "shuffled"]
-        return pa.table([*positions, *errors.reshape(2, -1)], names=names)
-
-    def r2(errors: str) -> str:
-        return f"1 - sum({errors}) / {number(rows * variance)}" if variance else f"DOUBLE(sum({errors}) = 0)"
-
-    drawn = ticket(data.key, "permutation", seed)
-    dealt = data.rows.selectExpr(*map(ident, data.values), f"{drawn} AS ticket", f"INT(pmod({drawn}, {groups})) AS dealt_to")
-    tasks = max(task_slots(data.spark), groups // GROUPS_PER_TASK)
-    scored = (
-        dealt.repartitionById(tasks, "dealt_to")
-        .groupBy("dealt_to")
-        .applyInArrow(shuffle_and_score, "model_no int, column_no int, repeat int, baseline double, shuffled double")
-    )
-    per_repeat = scored.groupBy("model_no", "column_no", "repeat").agg(*named(before=r2("baseline"), after=r2("shuffled")))
-    drops = per_repeat.groupBy("model_no", "column_no").agg(
-        *named(before="min(before)", importance="avg(before - after)", std_importance="stddev_pop(before - after)")
-    )
+    numbered = dict(enumerate(models.values()))
+    in_task = {model_no: model for model_no, model in numbered.items() if isinstance(model, RowModel)}
+    errors = [shuffles.errors_in_task(groups, in_task)]
+    if others := numbered.keys() - in_task.keys():
+        copies = data.with_rows(materialize(shuffles.copies(groups, data)))
+        errors += [_errors_of_copies(model_no, numbered[model_no], copies) for model_no in others]
+
+    r2 = f"1 - sum(error) / {number(rows * variance)}" if variance else "DOUBLE(sum(error) = 0)"
+    scores = reduce(DataFrame.unionByName, errors).groupBy("model_no", "column_no", "repeat").agg(*named(r2=r2))
+    unshuffled = "first(r2) OVER (PARTITION BY model_no, column_no ORDER BY repeat) AS before"
+    summary = named(before="min(before)", importance="avg(before - r2)", std_importance="stddev_pop(before - r2)")
+    paired = scores.repartition("model_no").selectExpr("*", unshuffled).where("repeat > 0")
+    drops = paired.groupBy("model_no", "column_no").agg(*summary)
     return drops.selectExpr(
         model_name(models),
-        f"{text_array(columns)}[column_no] AS column_name",
+        f"{text_array(data.predictors)}[column_no] AS column_name",
         "min(before) OVER (PARTITION BY model_no) AS baseline_r2",
         "importance",
         "std_importance",
         "row_number() OVER (PARTITION BY model_no ORDER BY importance DESC, column_no) AS rank",
     )
+
+
+def _deal(data: Dataset, rows: int, seed: int) -> GroupedData:
+    group_rows = min(max(GROUP_ROWS_PER_ROOT * math.sqrt(rows), MIN_GROUP_ROWS), MAX_BLOCK_ROWS)
+    groups = max(round(rows / group_rows), 1)
+    drawn = data.rows.selectExpr(*map(ident, data.values), f"{ticket(data.key, 'permutation', seed)} AS ticket")
+    dealt = drawn.selectExpr("*", f"INT(pmod(ticket, {groups})) AS dealt_to")
+    return dealt.repartitionById(max(task_slots(data.spark), groups // GROUPS_PER_TASK), "dealt_to").groupBy("dealt_to")
+
+
+@dataclass(frozen=True)
+class _Shuffles:
+    """The shuffles of every column within a group. Repeat 0 leaves the rows as they are."""
+
+    columns: tuple[str, ...]
+    label: str
+    repeats: int
+    seed: int
+
+    def errors_in_task(self, groups: GroupedData, models: Mapping[int, RowModel]) -> DataFrame:
+        """Score the shuffles where they are made, so that only sums of squared errors leave the tasks."""
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            group = pa.Table.from_batches(batches).sort_by("ticket")
+            labels = as_floats(group[self.label])
+            for column_no, column, donors in self._donors(group):
+                pieces = np.array_split(donors, min(math.ceil(donors.size / MAX_BLOCK_ROWS), len(donors)))
+                for model_no, model in models.items():
+                    predictions = np.vstack(list(map(model.shuffled_predictor(group, column), pieces)))
+                    which = np.broadcast_arrays(model_no, column_no, np.arange(len(donors)))
+                    errors = np.square(labels - predictions).sum(axis=1)
+                    yield pa.record_batch([*which, errors], names=["model_no", "column_no", "repeat", "error"])
+
+        return groups.applyInArrow(score, "model_no bigint, column_no bigint, repeat bigint, error double")
+
+    def copies(self, groups: GroupedData, data: Dataset) -> DataFrame:
+        """Every shuffle as rows with new keys, for models that need Spark in order to predict."""
+        values = list(data.values)
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            group = pa.Table.from_batches(batches).sort_by("ticket")
+            for column_no, column, donors in self._donors(group):
+                for repeat, donor in enumerate(donors):
+                    which = {"column_no": np.full(len(group), column_no), "repeat": np.full(len(group), repeat)}
+                    shuffled = {name: group[name].take(donor) if name == column else group[name] for name in values}
+                    yield from pa.table(shuffled | which).to_batches()
+
+        schema = data.rows.selectExpr(*map(ident, values), "0L AS column_no", "0L AS repeat").schema.toNullable()
+        return groups.applyInArrow(copy, schema).selectExpr(f"monotonically_increasing_id() AS {ident(data.key)}", "*")
+
+    def _donors(self, group: pa.Table) -> Iterator[tuple[int, str, np.ndarray]]:
+        """Inside a task: per column, a matrix that names each row's donor in every repeat."""
+        random, own = np.random.default_rng([self.seed, group["dealt_to"][0].as_py()]), np.arange(len(group))
+        for column_no, column in enumerate(self.columns):
+            yield column_no, column, np.array([own, *(random.permutation(own) for _ in range(self.repeats))])
+
+
+def _errors_of_copies(model_no: int, model: Model, copies: Dataset) -> DataFrame:
+    error = f"pow({residual(copies.label, 'prediction')}, 2) AS error"
+    return model.predict(copies).selectExpr(f"{model_no}L AS model_no", "column_no", "repeat", error)

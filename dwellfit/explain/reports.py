@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dwellfit.dataset import Dataset
 from dwellfit.explain.contributions import Contributions
@@ -30,9 +31,8 @@ def first_rows(data: Dataset, count: int = DEFAULT_PATHS) -> Dataset:
 def explanation_tables(models: NamedModels, data: Dataset, focus: Sequence[str]) -> dict[str, DataFrame]:
     """All Shapley reports by name, from one attribution of the rows. `focus` names the features to relate."""
     spread = data.spread()
-    contributions, strengths = concurrently(
-        data.spark, [Contributions.of(models, spread).materialized, InteractionStrengths.of(models, spread).materialized]
-    )
+    attributions = (Contributions.of(models, spread), InteractionStrengths.of(models, spread))
+    contributions, strengths = concurrently(data.spark, [each.materialized for each in attributions])
     predictions = predict_named(models, data).select("model_name", ident(data.key), ident(data.label), "prediction")
     return {
         "predictions": Errors(predictions, data.label).per_row(),
@@ -70,11 +70,11 @@ def worst_predictions(models: NamedModels, data: Dataset, count: int = DEFAULT_W
 
     Spark keeps only the top rows of each task before it shuffles, and only they are attributed.
     """
-    key = ident(data.key)
-    errors = Errors(predict_named(models, data.labelled()), data.label).per_row()
+    key, label = ident(data.key), ident(data.label)
+    predicted = predict_named(models, data.labelled().spread()).select("model_name", key, label, "prediction")
     rank = f"row_number() OVER (PARTITION BY model_name ORDER BY rint(abs(error) * 1e6) DESC, {key}) AS rank"
-    worst = materialize(errors.selectExpr("*", rank).where(f"rank <= {count}"))
-    explained = Contributions.of(models, data.with_rows(worst.dropDuplicates([data.key]))).top_feature()
-    return worst.join(explained, ["model_name", data.key]).select(
-        "model_name", "rank", key, ident(data.label), "prediction", "error", "top_feature", "top_shap"
-    )
+    ranked = Errors(predicted, data.label).per_row().selectExpr("*", rank)
+    top_per_model = F.broadcast(materialize(ranked.where(f"rank <= {count}")))
+    explained = Contributions.of(models, data.with_rows(data.rows.join(top_per_model, data.key, "left_semi")))
+    both = explained.top_feature().join(top_per_model, ["model_name", data.key])
+    return both.select("model_name", "rank", key, label, "prediction", "error", "top_feature", "top_shap")

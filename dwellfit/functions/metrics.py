@@ -10,20 +10,20 @@ def residual(actual: str, predicted: str) -> str:
     return f"(DOUBLE({ident(actual)}) - {ident(predicted)})"
 
 
-def error_metrics(actual: str, predicted: str) -> dict[str, str]:
-    """The row count, MAE, RMSE and R².
+def r_squared(mean_square: str, variance: str, constant: str) -> str:
+    """R², which has no meaning if the actual values are `constant`: it is then 1 without errors and else 0."""
+    return f"IF({constant}, DOUBLE({mean_square} = 0), 1 - try_divide({mean_square}, {variance}))"
+
 
-    R² has no meaning when all actual values are equal; it is then 1 for perfect predictions and
-    0 for any others.
-    """
+def error_metrics(actual: str, predicted: str) -> dict[str, str]:
+    """The row count, MAE, RMSE and R²."""
     truth, error = ident(actual), residual(actual, predicted)
     mean_square = f"avg({error} * {error})"
     return {
         "n": "count(*)",
         "mae": f"avg(abs({error}))",
         "rmse": f"sqrt({mean_square})",
-        "r2": f"""CASE WHEN min({truth}) = max({truth}) THEN DOUBLE(max(abs({error})) = 0)
-                       ELSE 1 - try_divide({mean_square}, var_pop({truth})) END""",
+        "r2": r_squared(mean_square, f"var_pop({truth})", constant=f"min({truth}) = max({truth})"),
     }
 
 
@@ -48,4 +48,4 @@ def joint_range(actual: str, predicted: str) -> dict[str, str]:
 def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
     """The bin, from 1, of a value in a range. The last bin is closed; a range of one point uses the middle."""
     position = f"try_divide({bins} * ({value} - {low}), {high} - {low})"
-    return f"INT(least(coalesce(floor({position}), {bins // 2}) + 1, {bins}))"
+    return f"INT(least(coalesce(floor({position}), {bins // 2}), {bins - 1})) + 1"

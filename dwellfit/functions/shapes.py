@@ -60,14 +60,29 @@ class Shape:
 
     def route(self, values: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, given a matrix with one line per feature."""
+        return self._sweep(values) if len(self) <= SMALL_TREE_NODES else self._descend(values)
+
+    def _sweep(self, values: np.ndarray) -> np.ndarray:
+        feature, threshold = self.feature.tolist(), self.threshold.astype(values.dtype)
+        left, right = self.left.tolist(), self.right.tolist()
+        pending, reached = [(0, False)], []
+        while pending:
+            node, children_done = pending.pop()
+            if feature[node] == LEAF:
+                reached.append(node)
+            elif not children_done:
+                pending += [(node, True), (left[node], False), (right[node], False)]
+            else:
+                # Choosing between two bytes by exclusive or is several times faster than `np.where`.
+                if_left, if_right = reached.pop(), reached.pop()
+                chosen = (values[feature[node]] > threshold[node]).view(np.uint8)
+                chosen *= if_left ^ if_right
+                chosen ^= if_left
+                reached.append(chosen)
+        return np.full(values.shape[1], reached.pop(), np.intp)
+
+    def _descend(self, values: np.ndarray) -> np.ndarray:
         threshold, rows = self.threshold.astype(values.dtype), values.shape[1]
-        if len(self) <= SMALL_TREE_NODES:
-            reached = [np.array([node], np.uint8) for node in range(len(self))]
-            for node in reversed([node for splits in self.levels() for node in splits.tolist()]):
-                left, right = reached[self.left[node]], reached[self.right[node]]
-                reached[node] = left + (values[self.feature[node]] > threshold[node]).view(np.uint8) * (right - left)
-            return np.broadcast_to(reached[0], rows).astype(np.intp)
-
         children = np.where(self.feature == LEAF, np.arange(len(self)), [self.left, self.right]).T.ravel()
         line_starts, row_numbers, nodes = np.maximum(self.feature, 0) * rows, np.arange(rows), np.zeros(rows, np.intp)
         for _ in self.levels():

@@ -37,8 +37,8 @@ from dwellfit.runtime import TooLargeError, collect_at_most, partition_count
 
 def count_values(data: Dataset, earlier: DataFrame | None = None) -> DataFrame:
     """How often each value of each numeric column occurs, added to any earlier counts. Medians follow from it."""
-    cells = ({"series": str(n), "value": finite_double(column), "weight": "1L"} for n, column in enumerate(data.numeric))
-    values = data.rows.selectExpr(one_row_each(cells)).where("value IS NOT NULL")
+    cells = ({"series": str(n), "value": finite_double(column)} for n, column in enumerate(data.numeric))
+    values = data.rows.selectExpr(one_row_each(cells), "1L AS weight").where("value IS NOT NULL")
     every = values if earlier is None else values.unionByName(earlier)
     return every.groupBy("series", "value").agg(*named(weight="sum(weight)"))
 

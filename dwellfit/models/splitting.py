@@ -85,12 +85,14 @@ class Bins:
     def widen(self, columns: np.ndarray) -> np.ndarray:
         """Inside a task: turn one line per column into one line per feature."""
         indicators = [
-            codes == np.arange(1, len(state.levels), dtype=columns.dtype)[:, None]
+            (codes == np.arange(1, len(state.levels), dtype=columns.dtype)[:, None]).view(np.uint8)
             for codes, state in zip(columns[self.numbers :], self.preparation.categorical)
         ]
         return np.concatenate([columns[: self.numbers], *indicators], dtype=columns.dtype)
 
-    def histogram(self, codes: np.ndarray, slot: np.ndarray, slots: int, amounts: Sequence[np.ndarray | None]) -> np.ndarray:
+    def histogram(
+        self, codes: np.ndarray, slot: np.ndarray, slots: int, amounts: Sequence[np.ndarray | None]
+    ) -> np.ndarray:
         """Inside a task: sums of each amount by slot and bin. An amount of None counts the rows."""
         sums = np.empty((len(amounts), slots, len(self)))
         for line, span in zip(codes, self.spans):
@@ -114,13 +116,13 @@ class Bins:
         feature = self.feature[chosen]
         return np.where(feature < self.numbers, chosen - self.starts[np.minimum(feature, self.numbers)], 0)
 
-    def value_thresholds(self, shape: Shape) -> np.ndarray:
-        """Restate thresholds on bin codes as thresholds on values, halfway between neighbouring bins."""
+    def finish_coded(self, shape: Shape, at_leaves: np.ndarray) -> Tree:
+        """`finish` a shape that splits on bin codes, with thresholds halfway between neighbouring bins."""
         thresholds = np.full(len(shape), 0.5)
         numeric = np.flatnonzero((shape.feature != LEAF) & (shape.feature < self.numbers))
         last_left = self.starts[shape.feature[numeric]] + shape.threshold[numeric].astype(int)
         thresholds[numeric] = midpoints(self.high[last_left], self.low[last_left + 1])
-        return thresholds
+        return self.finish(shape, thresholds, node_statistics.rolled_up(shape, at_leaves))
 
     def finish(self, shape: Shape, thresholds: np.ndarray, statistics: np.ndarray) -> Tree:
         """Make a tree that takes raw rows: missing values go where the training fill went."""
@@ -164,6 +166,12 @@ class Candidates(NamedTuple):
         tied = self.gain >= np.maximum(best_gain, 0)[:, None] * (1 - TIE_TOLERANCE)
         return np.where(tied.any(axis=1), tied.argmax(axis=1), -1)
 
+    def gainful(self) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the leaves that gain from a split, and the bin that each one chooses."""
+        best_gain = self.best_gain
+        split = np.flatnonzero(best_gain > 0)
+        return split, self.first_tied_with(best_gain)[split]
+
 
 def seed_shape() -> Shape:
     """A tree that is only its root."""

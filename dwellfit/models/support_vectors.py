@@ -175,7 +175,8 @@ class SupportVectors(Learner):
         for part, preparation in enumerate(training.preparations):
             drawn = f"{ticket(data.key, 'landmark', self.seed)} AS ticket"
             rows = training.part(part).rows.selectExpr(drawn, *map(ident, data.predictors))
-            features = preparation.design_matrix(preparation.compact_columns(rows.sort("ticket").limit(draws).toArrow()))
+            chosen = rows.sort("ticket").limit(draws).toArrow()
+            features = preparation.design_matrix(preparation.compact_columns(chosen))
             first_copies = np.sort(np.unique(features, axis=0, return_index=True)[1])
             yield features[first_copies[: self.landmarks]]
 
@@ -236,7 +237,8 @@ def _quadratic_bound(basis: Basis, columns: list[np.ndarray], labels: np.ndarray
     """
     solutions, epsilon, corner = (np.array(values) for values in zip(*states))
     fits, width = solutions.shape
-    curvature, slopes, losses, errors = np.zeros((width, width)), np.zeros((width, fits)), np.zeros(fits), np.zeros(fits)
+    curvature, slopes = np.zeros((width, width)), np.zeros((width, fits))
+    losses, errors = np.zeros(fits), np.zeros(fits)
     for rows, terms in _expanded(basis, columns):
         residuals = labels[rows, None] - terms @ solutions.T
         beyond = np.array([residuals - epsilon, residuals + epsilon])

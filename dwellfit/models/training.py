@@ -88,7 +88,7 @@ class TrainingSet:
 
         rows, slots = max(profile.rows for profile in self.profiles), task_slots(self.data.spark)
         if rows < slots * AMPLE_ROWS_PER_TASK:
-            tasks = min(slots, math.ceil(rows / min_rows_per_task))
+            tasks = min(slots, max(math.ceil(rows / min_rows_per_task), 2))
             frame = frame.repartition(tasks, ident(key))
         else:
             tasks = partition_count(frame)

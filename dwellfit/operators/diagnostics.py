@@ -48,6 +48,34 @@ class Errors:
         """The number of pairs, MAE, RMSE and R²."""
         return self._aggregate(metrics.error_metrics(*self._columns))
 
+    def running_metrics(self, earlier: DataFrame | None = None) -> DataFrame:
+        """`metrics` of the groups that have pairs here, counting in an `earlier` result of this method.
+
+        The mean, variance and range of the actual values are included, since R² cannot be merged without them.
+        """
+        truth = f"DOUBLE({ident(self.actual)})"
+        spread = {"mean": "avg", "variance": "var_pop", "low": "min", "high": "max"}
+        fresh = self._aggregate(metrics.error_metrics(*self._columns) | {n: f"{f}({truth})" for n, f in spread.items()})
+        if earlier is None:
+            return fresh
+
+        group = f"OVER (PARTITION BY struct({', '.join(self._groups)}))"
+        both = fresh.selectExpr("*", "true AS fresh").unionByName(earlier.selectExpr("*", "false AS fresh"))
+        centred = both.selectExpr("*", f"mean - sum(n * mean) {group} / sum(n) {group} AS shift")
+        mean_square, variance = "sum(n * rmse * rmse) / sum(n)", "sum(n * (variance + shift * shift)) / sum(n)"
+        merged = named(
+            n="sum(n)",
+            mae="sum(n * mae) / sum(n)",
+            rmse=f"sqrt({mean_square})",
+            r2=metrics.r_squared(mean_square, variance, constant="min(low) = max(high)"),
+            mean="sum(n * mean) / sum(n)",
+            variance=variance,
+            low="min(low)",
+            high="max(high)",
+            fresh="bool_or(fresh)",
+        )
+        return centred.groupBy(*self._groups).agg(*merged).where("fresh").drop("fresh")
+
     def summary(self) -> DataFrame:
         """The bias, spread and extremes of the residuals."""
         moments, extremes = metrics.residual_moments(*self._columns), metrics.residual_extremes(*self._columns)

@@ -1,4 +1,4 @@
-"""Jobs that explain tree models: the stored ones, and a freshly boosted one."""
+"""Jobs that explain models: the stored tree models, and freshly fitted ones."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from dwellfit.explain.labels import NamedModels
 from dwellfit.explain.permutation import permutation_drops
 from dwellfit.explain.reports import column_rankings, explanation_tables, first_rows, worst_predictions
 from dwellfit.models.boosting import GradientBoosting
+from dwellfit.models.linear import LeastSquares
 from dwellfit.models.selection import fit_named
 from dwellfit.models.training import TrainingSet
 from dwellfit.runtime import output_folder
@@ -98,10 +99,16 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_drops(read_saved_trees(spark, data_dir, appraisals).models, appraisals)
 
 
+def linear_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit least squares and measure the test R² that it loses per shuffled column, a category counting as one."""
+    models = {"ols": LeastSquares().fit(read_listings(spark, data_dir))}
+    return permutation_drops(models, read_appraisals(spark, data_dir)).drop("model_name")
+
+
 def worst_errors_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each stored model's hundred worst-priced listings, and the feature behind each prediction."""
     listings = read_listings(spark, data_dir)
-    return worst_predictions(read_saved_trees(spark, data_dir, listings).models, listings.spread())
+    return worst_predictions(read_saved_trees(spark, data_dir, listings).models, listings)
 
 
 def shap_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -61,9 +61,11 @@ UNSCALED_DESIGN_MATRIX = _design_matrix(scaled=False)
 
 NAMED_APPRAISAL_FEATURES = f"WITH {_state(PRICED_LISTINGS)} {_encoded('appraisals', 'appraisal_id', scaled=True)}"
 
+_APPRAISAL_LEVELS = f"SELECT appraisal_id, '{{c}}' AS column_name, {_FILLED_LEVEL} AS level FROM appraisals"
+
 HOT_INDICATORS = f"""
 WITH {_state("FROM listings")},
-cells AS ({stacked(CATEGORIES, f"SELECT appraisal_id, '{{c}}' AS column_name, {_FILLED_LEVEL} AS level FROM appraisals")}),
+cells AS ({stacked(CATEGORIES, _APPRAISAL_LEVELS)}),
 indicators AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY level) - 1 AS place FROM state)
 SELECT appraisal_id, column_name,
        (SELECT count(*) FROM state WHERE state.column_name = cells.column_name)::INTEGER AS width,

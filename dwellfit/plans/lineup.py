@@ -55,4 +55,5 @@ SUPPORT_VECTOR_GRID = parameter_grid(
 
 RIDGE_GRID = parameter_grid(Ridge(), alpha=(0.01, 0.1, 1, 10, 100, 1000, 10000))
 
-NEIGHBOR_GRID = parameter_grid(NearestNeighbors(), k=(1, 3, 5, 10, 20))
+NEIGHBOR_COUNTS = (1, 3, 5, 10, 20)
+NEIGHBOR_GRID = parameter_grid(NearestNeighbors(), k=NEIGHBOR_COUNTS)

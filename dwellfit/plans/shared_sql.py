@@ -30,7 +30,7 @@ def stacked(columns: Iterable[str], template: str) -> str:
 
 def cells_of(table: str, carried: str) -> str:
     """A query with one row per dwelling and column: its `level` if it is text, and whether it is `missing`."""
-    numbers = f"SELECT {carried}, '{{c}}' AS column_name, NULL::VARCHAR AS level, isfinite({{c}}) IS NOT TRUE AS missing"
+    numbers = f"SELECT {carried}, '{{c}}' AS column_name, NULL::TEXT AS level, isfinite({{c}}) IS NOT TRUE AS missing"
     texts = f"SELECT {carried}, '{{c}}', {{c}}, {{c}} IS NULL"
     both = (stacked((*NUMBERS, "price"), f"{numbers} FROM {table}"), stacked(CATEGORIES, f"{texts} FROM {table}"))
     return "\nUNION ALL\n".join(both)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellfit.models.boosting import GradientBoosting
 from dwellfit.models.decision_tree import DecisionTree
 from dwellfit.models.linear import LeastSquares
+from dwellfit.models.nearest_neighbors import NearestNeighbors
 from dwellfit.models.selection import (
     GridSearch,
     compare,
@@ -100,6 +101,12 @@ def validation_curve_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.withColumnRenamed("trees", "n_trees")
 
 
+def validation_curve_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the training and test error for more and more neighbours. A training row may be its own neighbour."""
+    train, test = read_listings(spark, data_dir), read_appraisals(spark, data_dir)
+    return validation_curve(NearestNeighbors(), "k", lineup.NEIGHBOR_COUNTS, train, test)
+
+
 def holdout_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit every model family on the listings, rank them on the priced appraisals, and store the best."""
     models = fit_named(lineup.MODEL_FAMILIES, TrainingSet.whole(read_listings(spark, data_dir)))

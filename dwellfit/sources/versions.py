@@ -6,6 +6,7 @@ folders older than the latest snapshot can be expired by the storage's retention
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -56,16 +57,17 @@ class KeyedTable:
         if len(self._live_folders()) > self.changes_per_snapshot:
             write_table(self._current(), f"{self.folder}/snapshots/{batch_id}")
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current().drop("batch_id")
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current row of every key, or the one that it had `before` a batch."""
+        return self._current(before).drop("batch_id")
 
-    def _current(self) -> DataFrame:
-        folders, schema = self._live_folders(), StructType([*self.schema, StructField("batch_id", LongType())])
+    def _current(self, before: float = math.inf) -> DataFrame:
+        folders, schema = self._live_folders(before), StructType([*self.schema, StructField("batch_id", LongType())])
         stored = self.spark.read.schema(schema).parquet(*folders)
         return latest_per_key(stored, self.keys, ["batch_id"]) if len(folders) > 1 else stored
 
-    def _live_folders(self) -> list[str]:
-        snapshot = complete_versions(self.spark, f"{self.folder}/snapshots")[-1:]
-        changes = [n for n in complete_versions(self.spark, f"{self.folder}/changes") if n > max(snapshot, default=-1)]
+    def _live_folders(self, before: float = math.inf) -> list[str]:
+        snapshot = [n for n in complete_versions(self.spark, f"{self.folder}/snapshots") if n < before][-1:]
+        covered = max(snapshot, default=-1)
+        changes = [n for n in complete_versions(self.spark, f"{self.folder}/changes") if covered < n < before]
         return [f"{self.folder}/snapshots/{n}" for n in snapshot] + [f"{self.folder}/changes/{n}" for n in changes]

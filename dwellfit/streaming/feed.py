@@ -17,16 +17,17 @@ from dwellfit.runtime import output_folder
 from dwellfit.sources import model_store
 from dwellfit.sources.tables import EVENT_ORDER, dwellings, read_listings, write_table
 from dwellfit.sources.tree_tables import read_saved_trees
-from dwellfit.streaming.runner import append_to, catch_up, keep_updated, read_stream
+from dwellfit.streaming.runner import append_to, catch_up, first_deliveries, keep_updated, read_stream
 
 
 def stream_score_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price each arriving event once. The linear model is fitted on the first run and kept for later ones."""
-    folder = output_folder(spark, "stream_score_linear", output_dir)
-    model = model_store.load_or_fit(spark, f"{folder}/model", lambda: LeastSquares().fit(read_listings(spark, data_dir)))
-    predicted = model.predict(dwellings(read_stream(spark, data_dir, "listing_feed"), "event_id"))
-    scored = predicted.select("event_id", "listing_id", "changed_at", "price", "prediction").dropDuplicates(["event_id"])
-    catch_up({"scored": append_to(scored, f"{folder}/scored")}, folder)
+    folder, listings = output_folder(spark, "stream_score_linear", output_dir), read_listings(spark, data_dir)
+    model = model_store.load_or_fit(spark, f"{folder}/model", lambda: LeastSquares().fit(listings))
+    events = dwellings(read_stream(spark, data_dir, "listing_feed"), "event_id")
+    predicted = model.predict(events).select("event_id", "listing_id", "changed_at", "price", "prediction")
+    scored = first_deliveries(predicted, "event_id")
+    catch_up(spark, {"scored": append_to(scored, f"{folder}/scored")}, folder)
     return spark.read.schema(scored.schema).parquet(f"{folder}/scored")
 
 
@@ -42,9 +43,10 @@ def stream_latest_tree_prices(spark: SparkSession, data_dir: str, output_dir: st
 
 def stream_input_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, per day and column, the events with a gap or with a level that no priced listing has."""
-    folder, training = output_folder(spark, "stream_input_profile", output_dir), read_listings(spark, data_dir).labelled()
+    folder = output_folder(spark, "stream_input_profile", output_dir)
+    training = read_listings(spark, data_dir).labelled()
     known = write_table(category_cells(training).distinct().selectExpr("*", "true AS known"), f"{folder}/known_levels")
-    events = read_stream(spark, data_dir, "listing_feed").dropDuplicates(["event_id"])
+    events = first_deliveries(read_stream(spark, data_dir, "listing_feed"), "event_id")
     per_column = (
         {
             "column_name": text(column),

@@ -20,7 +20,7 @@ def stream_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Append arriving CSV lines to the typed table, and the malformed ones to the quarantine."""
     folder, lines = output_folder(spark, "stream_load_csv", output_dir), read_stream(spark, data_dir, "listing_lines")
     streams = {"accepted": accepted_rows(lines, DWELLING), "quarantine": rejected_lines(lines, DWELLING)}
-    catch_up({name: append_to(stream, f"{folder}/{name}") for name, stream in streams.items()}, folder)
+    catch_up(spark, {name: append_to(stream, f"{folder}/{name}") for name, stream in streams.items()}, folder)
     return spark.read.schema(streams["accepted"].schema).parquet(f"{folder}/accepted")
 
 
@@ -28,7 +28,7 @@ def stream_refit_linear(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep the linear model exact for all priced lines so far, and price the appraisals with the latest one."""
     folder = output_folder(spark, "stream_refit_linear", output_dir)
     rows = accepted_rows(read_stream(spark, data_dir, "listing_lines"), DWELLING)
-    catch_up({"refit": rows.writeStream.foreachBatch(partial(_refit, f"{folder}/versions"))}, folder)
+    catch_up(spark, {"refit": rows.writeStream.foreachBatch(partial(_refit, f"{folder}/versions"))}, folder)
 
     versions = complete_versions(spark, f"{folder}/versions", marker=f"moments/{model_store.SAVED_MARKER}")
     if not versions:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,8 +14,16 @@ from dwellfit.files import escape_glob
 from dwellfit.sources.tables import SCHEMAS, table_path
 from dwellfit.sources.versions import KeyedTable
 
-# A backlog is worked off in batches of about this size, which also bounds what one hot key can pile on a task.
-MAX_BYTES_PER_BATCH = 8 * 2**30
+# A backlog is worked off in batches of about this size.
+MAX_BYTES_PER_BATCH = 64 * 2**30
+
+# State grows with the keys seen, so it is kept off the heap, unless the session has chosen otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,18 +37,31 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(f"{literal[:-1]}[{literal[-1]}]")
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Drop redelivered rows, however late they come.
+
+    Spark's streaming deduplication shuffles every row, so each task first drops its own repeats.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1]) for batch in batches)
+
+    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates([key])
+
+
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """A Parquet sink. Its commit log hides the files of unfinished batches from readers."""
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def catch_up(writers: Mapping[str, DataStreamWriter], folder: str) -> None:
+def catch_up(spark: SparkSession, writers: Mapping[str, DataStreamWriter], folder: str) -> None:
     """Run named streams until they have processed all input so far. Each keeps its progress under `folder`."""
     running = []
     try:
         for name, writer in writers.items():
             resumable = writer.option("checkpointLocation", f"{folder}/progress/{name}")
-            running.append(resumable.trigger(availableNow=True).start())
+            with _defaults(spark, STATE_SETTINGS):
+                running.append(resumable.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
     finally:
@@ -48,5 +72,18 @@ def catch_up(writers: Mapping[str, DataStreamWriter], folder: str) -> None:
 def keep_updated(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a stored table, and return the table."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
-    catch_up({"table": aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)}, folder)
+    catch_up(table.spark, {"table": aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)}, folder)
     return table.read()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply unset settings for a moment. A stream keeps the settings that it started with."""
+    supplied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in supplied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)

@@ -8,13 +8,16 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pytest import approx
 
 from dwellfit.explain import permutation
 from dwellfit.models.linear import LeastSquares
+from dwellfit.models.mllib import MllibRegressor
+from dwellfit.models.nearest_neighbors import NearestNeighbors
 from dwellfit.plans import explanations
 from dwellfit.plans.shared_sql import COLUMNS
-from dwellfit.sources.tables import read_appraisals
+from dwellfit.sources.tables import read_appraisals, read_listings
 from dwellfit.sources.tree_tables import read_saved_trees
 from tests import brute_force
 from tests.brute_force import Encoder, StoredModel
@@ -50,8 +53,8 @@ def truths(tables: Tables) -> list[Truth]:
 
 def assert_returns(tables: Tables, job, key_columns: int, rows: list[tuple]) -> None:
     found = tables.run(job)
-    key = list(found.columns[:key_columns])
-    found, expected = (f.sort_values(key, ignore_index=True) for f in (found, pd.DataFrame(rows, columns=found.columns)))
+    key, expected = list(found.columns[:key_columns]), pd.DataFrame(rows, columns=found.columns)
+    found, expected = (frame.sort_values(key, ignore_index=True) for frame in (found, expected))
     assert found[key].to_numpy(object).tolist() == expected[key].to_numpy(object).tolist()
     pd.testing.assert_frame_equal(found, expected, check_dtype=False, rtol=1e-9, atol=1e-6)
 
@@ -214,6 +217,15 @@ def test_permutation_importance_of_a_linear_model_over_many_groups(spark):
     assert again.importance.tolist() == approx(found.importance.tolist(), abs=1e-12)
 
 
+def test_models_that_predict_through_spark_get_the_same_shuffles(spark, awkward):
+    listings = read_listings(spark, awkward.path)
+    models = {"stock": MllibRegressor(LinearRegression()).fit(listings), "nearest": NearestNeighbors().fit(listings)}
+    found = fetch(permutation.permutation_drops(models, read_appraisals(spark, awkward.path)), "model_name", "rank")
+    stock = found[found.pop("model_name") == "stock"].reset_index(drop=True)
+    pd.testing.assert_frame_equal(stock, awkward.run(explanations.linear_permutation_importance, "rank"))
+    assert found.column_name[found["rank"] == 1].tolist() == ["area", "area"]
+
+
 def test_the_report_on_a_fresh_model_matches_its_stored_trees(tables, tmp_path):
     found, appraisals = tables.run(explanations.shap_report, output=tmp_path), tables.frame("appraisals")
     encode = Encoder(tables.priced(), scaled=False)

@@ -80,7 +80,8 @@ def test_ridge_penalty_is_chosen_by_leaving_out_each_row(tables, design, tmp_pat
     fits = [brute_force.ridge(x, y, alpha) for alpha in (0.1, 1, 10)]
     errors = [brute_force.leave_one_out_error(x, y, alpha) for alpha in (0.1, 1, 10)]
     assert found.loo_mse.tolist() == approx(errors, rel=1e-9)
-    assert found.test_rmse.tolist() == approx([brute_force.metrics(test.price, encode(test) @ w + b)[1] for w, b in fits])
+    test_errors = [brute_force.metrics(test.price, encode(test) @ weights + bias)[1] for weights, bias in fits]
+    assert found.test_rmse.tolist() == approx(test_errors)
     assert np.flatnonzero(found.chosen).tolist() == [np.argmin(errors)]
     assert model_store.load(tables.spark, f"{tmp_path}/model").coefficients == approx(fits[np.argmin(errors)][0])
 

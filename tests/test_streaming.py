@@ -51,7 +51,8 @@ def test_every_event_is_scored_once(tables, tmp_path):
 def test_the_running_model_equals_a_fit_to_all_rows(tables, tmp_path):
     found = fetch(in_instalments(lines.stream_refit_linear, tables, "listing_lines", tmp_path), "appraisal_id")
     train = tables.run(ingest.load_listings_csv).dropna(subset="price")
-    np.testing.assert_allclose(found.prediction, brute_force.linear_prices(train, tables.frame("appraisals")), atol=1e-4)
+    expected = brute_force.linear_prices(train, tables.frame("appraisals"))
+    np.testing.assert_allclose(found.prediction, expected, atol=1e-4)
     assert set(found.n_train) == {len(train)}
 
 
@@ -80,8 +81,9 @@ def test_rejected_lines_are_quarantined_once(spark, awkward, tmp_path):
     ],
     ids=["metrics", "refit"],
 )
-def test_a_batch_that_fails_after_writing_counts_once(spark, awkward, tmp_path, monkeypatch, job, streamed, owner, step):
-    tables = Tables.of(spark, tmp_path / "input", **{name: awkward.records(name) for name in ("listings", "appraisals")})
+def test_a_batch_stopped_after_writing_counts_once(spark, awkward, tmp_path, monkeypatch, job, streamed, owner, step):
+    fixed = {name: awkward.records(name) for name in ("listings", "appraisals")}
+    tables = Tables.of(spark, tmp_path / "input", **fixed)
     for start in range(4):
         tables.append(streamed, awkward.records(streamed)[start::4])
     write, calls = getattr(owner, step), []

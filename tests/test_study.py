@@ -35,7 +35,8 @@ def test_a_study_chooses_by_cross_validation_and_stores_every_result(spark, awkw
 
     train, test = (pd.read_parquet(tmp_path / "data" / side).sort_values("line_id") for side in ("train", "test"))
     expected = brute_force.linear_prices(train, test)
-    assert board.loc[0, ["test_mae", "test_rmse", "test_r2"]].tolist() == approx(brute_force.metrics(test.price, expected))
+    measured = board.loc[0, ["test_mae", "test_rmse", "test_r2"]]
+    assert measured.tolist() == approx(brute_force.metrics(test.price, expected))
     held_out = dwellings(spark.read.parquet(f"{tmp_path}/data/test"), "line_id")
     predicted = fetch(model_store.load(spark, f"{tmp_path}/model").predict(held_out), "line_id")
     np.testing.assert_allclose(predicted.prediction, expected, atol=1e-4)
@@ -47,7 +48,7 @@ def test_a_study_chooses_by_cross_validation_and_stores_every_result(spark, awkw
 def test_every_ensemble_beats_a_single_tree_on_shared_folds(sample):
     rows, found = sample.priced(), sample.run(tuning.compare_tree_ensembles, "rank", "fold")
     splits = [(rows.iloc[outside], rows.iloc[inside]) for outside, inside in brute_force.folds(len(rows))]
-    single = np.mean([brute_force.metrics(test.price, brute_force.tree_prices(train, test))[0] for train, test in splits])
+    single = np.mean([(test.price - brute_force.tree_prices(train, test)).abs().mean() for train, test in splits])
     assert found.mean_rmse.is_monotonic_increasing and (found.mean_mae < single).all()
     assert found.n.tolist() == [len(test) for _, test in splits] * 4
     np.testing.assert_allclose(found.r2, 1 - found.rmse**2 / ([np.var(test.price) for _, test in splits] * 4))

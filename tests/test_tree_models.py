@@ -37,7 +37,8 @@ def test_the_exported_tree_and_its_predictions_are_exact(tables):
     nodes = brute_force.grow_tree(encode(train), train.price.to_numpy(float), max_depth=6)
     assert_same_tree(tables.run(tree_models.decision_tree_nodes, "node_no"), nodes, encode.names)
 
-    found, appraisals = tables.run(tree_models.decision_tree_predict, "appraisal_id"), encode(tables.frame("appraisals"))
+    found = tables.run(tree_models.decision_tree_predict, "appraisal_id")
+    appraisals = encode(tables.frame("appraisals"))
     assert found.leaf_no.tolist() == brute_force.leaves_reached(nodes, appraisals)
     assert found.prediction.to_numpy() == approx(brute_force.tree_outputs(nodes, appraisals), rel=1e-12)
 
@@ -56,7 +57,8 @@ def test_splits_stay_exact_when_bins_windows_and_passes_are_tiny(spark, awkward,
 
 def test_a_split_without_gain_is_still_made_but_equal_labels_end_a_branch(spark):
     exclusive_or = [(a, b, c, 0.1 if a == b else 0.7) for a in (0, 1) for b in (0, 1) for c in (0, 1)]
-    nodes = fetch(describe_tree(spark, DecisionTree().fit(dataset(spark, "a int, b int, c int, y double", exclusive_or))))
+    model = DecisionTree().fit(dataset(spark, "a int, b int, c int, y double", exclusive_or))
+    nodes = fetch(describe_tree(spark, model))
     assert nodes.feature.tolist() == ["num__a", "num__b", None, None, "num__b", None, None]
 
 

@@ -57,14 +57,15 @@ LINEAR_PRICES = {
 
 def test_out_of_fold_predictions(tables):
     rows, found = tables.priced(), tables.run(tuning.out_of_fold_predictions, "listing_id")
-    assert found.fold.tolist() == [fold for fold, (_, inside) in enumerate(brute_force.folds(len(rows))) for _ in inside]
+    assert found.fold.tolist() == [n for n, (_, inside) in enumerate(brute_force.folds(len(rows))) for _ in inside]
     np.testing.assert_allclose(found.prediction, out_of_fold_prices(rows), atol=1e-4)
 
 
 def test_errors_by_missing_pattern(tables):
     rows = tables.priced()
     gaps = rows[list(COLUMNS[:-1])].replace([np.inf, -np.inf], np.nan).isna()
-    residuals = (rows.price - out_of_fold_prices(rows)).groupby([",".join(gaps.columns[g]) or "none" for g in gaps.values])
+    patterns = [",".join(gaps.columns[missing]) or "none" for missing in gaps.to_numpy()]
+    residuals = (rows.price - out_of_fold_prices(rows)).groupby(patterns)
     expected = residuals.agg(["size", lambda r: r.abs().mean(), lambda r: np.sqrt(np.square(r).mean()), "mean"])
     found = tables.run(tuning.error_by_missing_pattern, "missing_pattern").set_index("missing_pattern")
     assert found.index.tolist() == expected.index.tolist()
@@ -147,6 +148,13 @@ def test_depth_curve(tables):
         np.testing.assert_allclose(found[[f"{side}_rmse", f"{side}_r2"]], expected, rtol=1e-9)
 
 
+def test_neighbour_curve(awkward):
+    train, found = awkward.priced(), awkward.run(tuning.validation_curve_neighbors, "k")
+    for side, rows in (("train", train), ("test", awkward.priced("appraisals"))):
+        expected = [brute_force.metrics(rows.price, neighbor_prices(train, rows, k))[1:] for k in (1, 3, 5, 10, 20)]
+        np.testing.assert_allclose(found[[f"{side}_rmse", f"{side}_r2"]], expected, rtol=1e-9)
+
+
 def test_boosting_curve(sample):
     train, test = sample.priced(), sample.priced("appraisals")
     found = sample.run(tuning.validation_curve_boosting, "n_trees")
