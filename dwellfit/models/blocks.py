@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from dwellfit.functions.arrays import in_blocks
-from dwellfit.runtime import ship_package, task_slots
+from dwellfit.runtime import materialize, ship_package, task_slots
 
 # No task, and not the Spark driver either, merges many more partial results than this.
 FAN_IN = 16
@@ -63,13 +63,16 @@ class Blocks:
         A block is cached as one binary value, which reaches Python at the speed of a memory copy.
         The lineage is kept, so the blocks of a lost executor are rebuilt from the source.
         """
-        read = self.read
-        packed = self.frame.mapInArrow(lambda batches: map(_pack, read(batches)), _PACKED).persist()
+        packed = self._packed().persist()
         try:
             yield Blocks(packed, self.tasks, _unpack)
         finally:
             packed.unpersist()
 
+    def materialized(self) -> Blocks:
+        """Keep the converted blocks in shared storage, as a base from which caches can be rebuilt cheaply."""
+        return Blocks(materialize(self._packed()), self.tasks, _unpack)
+
     def total(self, measure: Callable[[Any], list], combine: Callable[[Any, Any], Any] = operator.add) -> list:
         """Measure every block and combine the lists of statistics item by item, in one job.
 
@@ -87,6 +90,10 @@ class Blocks:
         read = self.read
         return self.frame.mapInArrow(lambda batches: (out for block in read(batches) for out in emit(block)), schema)
 
+    def _packed(self) -> DataFrame:
+        read = self.read
+        return self.frame.mapInArrow(lambda batches: map(_pack, read(batches)), _PACKED)
+
     def _combined(self, combine: Callable[[Any, Any], Any]) -> DataFrame:
         read = self.read
 
