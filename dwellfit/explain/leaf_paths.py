@@ -19,8 +19,11 @@ from dwellfit.models.trees import TreeEnsemble
 
 
 class _Leaf(NamedTuple):
-    """A leaf's weighted value, and per feature on its path, ascending: the share of training rows and the rows of
-    the block that pass all of the path's splits on that feature."""
+    """A leaf's weighted value and the features on its path, ascending.
+
+    For each feature, `shares` and `passes` tell how much of the training rows, and which rows of
+    the block, get through all of the path's splits on it.
+    """
 
     value: float
     features: list[int]

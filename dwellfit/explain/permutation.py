@@ -27,6 +27,9 @@ from dwellfit.runtime import materialize, task_slots
 
 DEFAULT_REPEATS = 20
 
+# Later digits only reflect the order of summation, and would break the ties between unused columns.
+DROP_DECIMALS = 12
+
 # A row keeps its own value with a chance of one in the group size. Groups grow with the root of
 # the table, which holds this bias far below the spread between repeats.
 MIN_GROUP_ROWS = 1024
@@ -52,7 +55,8 @@ def permutation_drops(
     r2 = f"1 - sum(error) / {number(rows * variance)}" if variance else "DOUBLE(sum(error) = 0)"
     scores = reduce(DataFrame.unionByName, errors).groupBy("model_no", "column_no", "repeat").agg(*named(r2=r2))
     unshuffled = "first(r2) OVER (PARTITION BY model_no, column_no ORDER BY repeat) AS before"
-    summary = named(before="min(before)", importance="avg(before - r2)", std_importance="stddev_pop(before - r2)")
+    drop = f"round(before - r2, {DROP_DECIMALS})"
+    summary = named(before="min(before)", importance=f"avg({drop})", std_importance=f"stddev_pop({drop})")
     paired = scores.repartition("model_no").selectExpr("*", unshuffled).where("repeat > 0")
     drops = paired.groupBy("model_no", "column_no").agg(*summary)
     return drops.selectExpr(

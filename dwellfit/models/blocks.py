@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from dwellfit.functions.arrays import in_blocks
 from dwellfit.runtime import materialize, ship_package, task_slots
 
-# No task, and not the Spark driver either, merges many more partial results than this.
+# No single process merges many more partial results than this.
 FAN_IN = 16
 
 _PACKED = StructType([StructField("packed", BinaryType())])
@@ -107,8 +107,10 @@ class Blocks:
 
 @cache
 def _settle_worker() -> None:
-    """Spark collects garbage in a Python worker after every task, and scanning the imported libraries
-    takes longer than a short task does. Exempting what is loaded by now, once, ends that."""
+    """Exempt what a worker has loaded so far from garbage collection, once.
+
+    Spark collects after every task, and scanning the imported libraries takes longer than a short task does.
+    """
     gc.freeze()
 
 

@@ -21,7 +21,7 @@ from dwellfit.functions.missing import finite_double, is_present
 from dwellfit.functions.sql import ident, named, one_row_each
 from dwellfit.models.blocks import Blocks
 from dwellfit.models.linear import MAX_DENSE_FEATURES, LinearModel
-from dwellfit.models.moments import Moments, merge_moments
+from dwellfit.models.moments import Moments
 from dwellfit.models.trees import feature_values
 from dwellfit.operators.histograms import FINE_SCALE, Histogram, middle_ranks, order_statistics
 from dwellfit.operators.preparation import (
@@ -79,7 +79,7 @@ class RunningRegression:
             raise TooLargeError(f"more than {MAX_DENSE_FEATURES:,} encoded features")
         added = [len(self.mean) - 1] * (len(terms) - len(self.terms))
         scatter = np.insert(np.insert(self.scatter, added, 0.0, axis=0), added, 0.0, axis=1)
-        earlier = (self.rows, np.insert(self.mean, added, 0.0), scatter)
+        earlier = Moments(self.rows, np.insert(self.mean, added, 0.0), scatter)
         moments = Moments.pooled([earlier, *_measure(data, self.columns, terms)])
         return RunningRegression(self.numeric, self.categorical, terms, *moments)
 
@@ -118,14 +118,14 @@ class RunningRegression:
         return {term.level: round(share * self.rows) for term, share in shares if term.column == column}
 
 
-def _measure(data: Dataset, columns: Sequence[str], terms: Sequence[Feature]) -> list[tuple]:
+def _measure(data: Dataset, columns: Sequence[str], terms: Sequence[Feature]) -> list[Moments]:
     """The moments of some rows, as a list that is empty if there are none."""
     flags = ", ".join(f"DOUBLE(NOT {is_present(data.rows.schema[column])})" for column in columns)
     frame, label = data.rows.selectExpr(*map(ident, data.values), f"array({flags}) AS gap_flags"), data.label
 
-    def measure(table: pa.Table) -> list[tuple]:
+    def measure(table: pa.Table) -> list[Moments]:
         values = feature_values(table, terms, gaps=np.zeros(len(terms))).T
         matrix = np.hstack([as_matrix(table["gap_flags"], len(columns)), values])
-        return [tuple(Moments.of(matrix, as_floats(table[label])))]
+        return [Moments.of(matrix, as_floats(table[label]))]
 
-    return Blocks.scan(frame, partition_count(frame), len(terms)).total(measure, merge_moments)
+    return Blocks.scan(frame, partition_count(frame), len(terms)).total(measure, Moments.merge)

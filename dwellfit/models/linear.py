@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from dwellfit.dataset import Dataset
 from dwellfit.functions.arrays import Batch
 from dwellfit.functions.missing import finite_double
-from dwellfit.functions.sql import ident, number_array, text_array
+from dwellfit.functions.sql import ident, named, number_array
 from dwellfit.models.base import Learner, Model, RowModel
-from dwellfit.models.moments import Moments, merge_moments
+from dwellfit.models.moments import Moments
 from dwellfit.models.training import Examples, TrainingSet
 from dwellfit.operators.histograms import column_order_statistics
 from dwellfit.operators.ordering import DEFAULT_FOLDS, fold_starts
-from dwellfit.operators.preparation import Feature, Preparation
+from dwellfit.operators.preparation import Feature, Preparation, Vocabulary
 from dwellfit.runtime import TooLargeError
 
 # A matrix of cross products grows with the square of the features; at this width it takes 128 MiB.
@@ -49,35 +49,44 @@ class LinearModel(RowModel):
         return features @ self.coefficients + self.intercept
 
     def predict(self, data: Dataset) -> DataFrame:
-        return data.rows.withColumn("prediction", F.expr(_prediction([self], "0")))
+        positions = [vocabulary.position for vocabulary in Vocabulary.per_column([self.preparation])]
+        return data.rows.withColumn("prediction", F.expr(_prediction([self], "0", positions)))
 
     @classmethod
     def predict_many(cls, models: Sequence[Sequence[LinearModel]], data: Dataset) -> DataFrame:
+        """A row's levels are looked up once, before it is repeated for the candidates."""
         every = [model for per_fold in models for model in per_fold]
-        repeated = data.rows.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS candidate")
-        return repeated.withColumn("prediction", F.expr(_prediction(every, f"(candidate * {len(models[0])} + fold)")))
+        vocabularies = Vocabulary.per_column([model.preparation for model in every])
+        positions = {f"level_position_{n}": vocabulary.position for n, vocabulary in enumerate(vocabularies)}
+        located = data.rows.select("*", *named(positions))
+        repeated = located.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS candidate")
+        prediction = _prediction(every, f"(candidate * {len(models[0])} + fold)", list(positions))
+        return repeated.withColumn("prediction", F.expr(prediction)).drop(*positions)
 
 
-def _prediction(models: Sequence[LinearModel], which: str) -> str:
-    """The prediction of `models[which]`. Constants are looked up, so the code does not grow with the models."""
+def _prediction(models: Sequence[LinearModel], which: str, positions: Sequence[str]) -> str:
+    """The prediction of `models[which]`, given each category's position in the models' joint vocabulary.
+
+    Constants are looked up in arrays, so the generated code does not grow with the models or the levels.
+    """
 
     def pick(values: Iterable[float]) -> str:
         return f"{number_array(values)}[{which}]"
 
-    effects = [model.effects for model in models]
+    effects, preparations = [model.effects for model in models], [model.preparation for model in models]
     terms = [pick(model.intercept for model in models)]
-    for states in zip(*(model.preparation.numeric for model in models)):
+    for states in zip(*(preparation.numeric for preparation in preparations)):
         column = states[0].column
         filled = f"coalesce({finite_double(column)}, {pick(state.fill for state in states)})"
         slope = pick(effect[Feature(column)] / state.scale for effect, state in zip(effects, states))
         terms.append(f"({filled} - {pick(state.mean for state in states)}) * {slope}")
-    for states in zip(*(model.preparation.categorical for model in models)):
-        column, levels = states[0].column, sorted({level for state in states for level in state.levels})
-        premiums = []
-        for effect, state in zip(effects, states):
-            premiums += [0.0, *(effect.get(Feature(column, level), 0.0) for level in (*levels, state.fill))]
-        position = f"coalesce(INT(array_position({text_array(levels)}, {ident(column)})), {len(levels) + 1})"
-        terms.append(f"{number_array(premiums)}[{which} * {len(levels) + 2} + {position}]")
+    per_category = zip(*(preparation.categorical for preparation in preparations))
+    for states, vocabulary, position in zip(per_category, Vocabulary.per_column(preparations), positions):
+        premiums = [
+            np.take([0.0, *map(effect.get, state.features)], vocabulary.codes(state))
+            for effect, state in zip(effects, states)
+        ]
+        terms.append(f"{number_array(np.ravel(premiums))}[{which} * {len(premiums[0])} + {position}]")
     return " + ".join(terms)
 
 
@@ -117,7 +126,7 @@ class LinearStatistics:
         Leaving a row out divides its residual by one minus its leverage, so one pass is enough.
         """
         parts = list(zip(self.training.preparations, self.moments))
-        spectra = [tuple(np.linalg.eigh(moments.gram)) for moments in self.moments]
+        spectra = [np.linalg.eigh(moments.gram) for moments in self.moments]
 
         def measure(block: list[Examples]) -> list[np.ndarray]:
             errors = []
@@ -135,18 +144,17 @@ class LinearStatistics:
         """For each part, the moments of the key ranges between its boundaries."""
         preparations, pieces = self.training.preparations, len(boundaries[0]) + 1
 
-        def measure(block: list[Examples]) -> list[tuple]:
+        def measure(block: list[Examples]) -> list[Moments]:
             found = []
             for examples, preparation, starts in zip(block, preparations, boundaries):
                 piece_of_row = np.searchsorted(np.array(starts, np.int64), examples.keys, side="right")
                 for piece in range(pieces):
                     rows = np.flatnonzero(piece_of_row == piece)
                     features = preparation.design_matrix([column[rows] for column in examples.columns])
-                    found.append(tuple(Moments.of(features, examples.labels[rows])))
+                    found.append(Moments.of(features, examples.labels[rows]))
             return found
 
-        totals = map(Moments._make, self.training.blocks().total(measure, merge_moments))
-        return [list(per_part) for per_part in batched(totals, pieces)]
+        return [list(per_part) for per_part in batched(self.training.blocks().total(measure, Moments.merge), pieces)]
 
     def _fold_boundaries(self, folds: int) -> list[list[int]]:
         """For each part, the keys at which its second and later folds start."""

@@ -32,9 +32,16 @@ class Moments(NamedTuple):
         return cls(len(matrix), mean, matrix.T @ matrix)
 
     @classmethod
-    def pooled(cls, parts: Iterable[tuple]) -> Moments:
+    def pooled(cls, parts: Iterable[Moments]) -> Moments:
         """The moments of several disjoint sets of rows together."""
-        return cls(*reduce(merge_moments, parts))
+        return reduce(cls.merge, parts)
+
+    def merge(self, other: Moments) -> Moments:
+        """The moments of these rows and others together (Chan, Golub and LeVeque, 1983)."""
+        rows, shift = self.rows + other.rows, other.mean - self.mean
+        share = other.rows / max(rows, 1)
+        between = self.rows * share * np.outer(shift, shift)
+        return Moments(rows, self.mean + share * shift, self.scatter + other.scatter + between)
 
     @property
     def gram(self) -> np.ndarray:
@@ -85,13 +92,6 @@ class Moments(NamedTuple):
         return path[1:]
 
 
-def merge_moments(first: tuple, second: tuple) -> tuple:
-    """Combine the moments of two disjoint sets of rows (Chan, Golub and LeVeque, 1983)."""
-    (rows, mean, scatter), (more_rows, other_mean, other_scatter) = first, second
-    share, shift = more_rows / max(rows + more_rows, 1), other_mean - mean
-    return rows + more_rows, mean + share * shift, scatter + other_scatter + rows * share * np.outer(shift, shift)
-
-
 def _minimise_l1(curvature: np.ndarray, cross: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
     """Minimise a quadratic plus an L1 penalty exactly, by revising a guess of the solution's signs."""
     current, signs = start, np.sign(start)

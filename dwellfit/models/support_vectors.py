@@ -16,15 +16,16 @@ from functools import cached_property
 from typing import Literal, NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 
 from dwellfit.dataset import Dataset
 from dwellfit.functions.arrays import Batch
-from dwellfit.functions.draws import DEFAULT_SEED, ticket
+from dwellfit.functions.draws import DEFAULT_SEED, uniform
 from dwellfit.functions.metrics import residual
-from dwellfit.functions.sql import ident, number
+from dwellfit.functions.sql import number
 from dwellfit.models.base import Learner, Model, RowModel
 from dwellfit.models.blocks import Blocks
-from dwellfit.models.linear import LinearModel, LinearStatistics
+from dwellfit.models.linear import LinearModel, require_dense_width
 from dwellfit.models.moments import Moments
 from dwellfit.models.training import TrainingSet
 from dwellfit.operators.preparation import Preparation
@@ -40,6 +41,7 @@ NARROWEST_CORNER = 1e-4
 # Kernel values are computed for so many rows at a time, which keeps them in the processor's cache.
 KERNEL_ROWS = 1024
 KERNEL_JITTER = 1e-8
+DRAWS_PER_LANDMARK = 4
 
 
 class _StoppingRule(NamedTuple):
@@ -146,12 +148,13 @@ class SupportVectors(Learner):
 
     @classmethod
     def fit_many(cls, learners: Sequence[SupportVectors], training: TrainingSet) -> list[list[Model]]:
-        moments = LinearStatistics(training).moments
-        bases = learners[0]._bases(training, moments)
+        require_dense_width(training)
         rule = _STOPPING_RULES[learners[0].kernel]
         losses = list(dict.fromkeys((learner.cost, learner.epsilon) for learner in learners))
-        fits = [{loss: _Fit(basis, *loss, part, rule) for loss in losses} for basis, part in zip(bases, moments)]
         with training.blocks().map(lambda block: [(part.columns, part.labels) for part in block]).cached() as blocks:
+            moments = _measure_moments(blocks, training.preparations)
+            bases = learners[0]._bases(training, moments)
+            fits = [{loss: _Fit(basis, *loss, part, rule) for loss in losses} for basis, part in zip(bases, moments)]
             _minimise(blocks, bases, [list(per_loss.values()) for per_loss in fits])
         return [[per_loss[learner.cost, learner.epsilon].best for per_loss in fits] for learner in learners]
 
@@ -171,12 +174,12 @@ class SupportVectors(Learner):
 
     def _draw_landmarks(self, training: TrainingSet) -> Iterator[np.ndarray]:
         """For each part, distinct random rows of its own. Spare rows are drawn to make up for repeats."""
-        data, draws = training.data, 3 * self.landmarks
-        for part, preparation in enumerate(training.preparations):
-            drawn = f"{ticket(data.key, 'landmark', self.seed)} AS ticket"
-            rows = training.part(part).rows.selectExpr(drawn, *map(ident, data.predictors))
-            chosen = rows.sort("ticket").limit(draws).toArrow()
-            features = preparation.design_matrix(preparation.compact_columns(chosen))
+        share = DRAWS_PER_LANDMARK * self.landmarks / min(profile.rows for profile in training.profiles)
+        chances = training.data.rows.selectExpr("*", f"{uniform(training.data.key, 'landmark', self.seed)} AS chance")
+        drawn = chances.where(f"chance < {number(share)}").toArrow().sort_by("chance")
+        for held_out, preparation in zip(training.held_out, training.preparations):
+            own = drawn if held_out is None else drawn.filter(pc.not_equal(drawn["fold"], held_out))
+            features = preparation.design_matrix(preparation.compact_columns(own))
             first_copies = np.sort(np.unique(features, axis=0, return_index=True)[1])
             yield features[first_copies[: self.landmarks]]
 
@@ -209,6 +212,13 @@ class _Fit:
         self.corner = absolute_error / self.rows * max(0.5 ** (self.passes + 1), NARROWEST_CORNER) or self.corner
 
 
+def _measure_moments(blocks: Blocks, preparations: Sequence[Preparation]) -> list[Moments]:
+    def measure(block: list[tuple]) -> list[Moments]:
+        return [Moments.of(own.design_matrix(columns), labels) for own, (columns, labels) in zip(preparations, block)]
+
+    return blocks.total(measure, Moments.merge)
+
+
 def _minimise(blocks: Blocks, bases: Sequence[Basis], fits: Sequence[Sequence[_Fit]]) -> None:
     """Advance the fits of all parts together, one pass over the rows per step, until each has converged."""
     for _ in range(MAX_PASSES):

@@ -9,14 +9,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from dwellfit.dataset import Dataset
-from dwellfit.functions.arrays import as_floats
+from dwellfit.functions.arrays import as_matrix
 from dwellfit.functions.sql import ident
 from dwellfit.models.blocks import Blocks
 from dwellfit.operators.ordering import DEFAULT_FOLDS, Folds
-from dwellfit.operators.preparation import Preparation, Profile, profile_columns
+from dwellfit.operators.preparation import Preparation, Profile, Vocabulary, profile_columns
 from dwellfit.runtime import partition_count, task_slots
 
 # A task with fewer rows spends its time starting up. A table too small to give every core the
@@ -81,24 +80,45 @@ class TrainingSet:
         return self.data if held_out is None else self.data.where(f"fold != {held_out}")
 
     def blocks(self, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> Blocks:
-        """Blocks that each hold one `Examples` per part."""
-        key, label, parts = self.data.key, self.data.label, list(zip(self.held_out, self.preparations))
-        fold = ["fold"] if any(held_out is not None for held_out in self.held_out) else []
-        frame = self.data.rows.select(*map(ident, (key, label, *self.data.predictors, *fold)))
-
-        rows, slots = max(profile.rows for profile in self.profiles), task_slots(self.data.spark)
+        """Blocks that each hold one `Examples` per part.
+
+        A row crosses into Python as a single array of doubles, which costs less than a column each.
+        """
+        data, parts = self.data, list(zip(self.held_out, self.preparations))
+        vocabularies = Vocabulary.per_column(self.preparations)
+        cells = (
+            "fold" if any(held_out is not None for held_out in self.held_out) else "0",
+            f"DOUBLE({ident(data.label)})",
+            *(f"coalesce(DOUBLE({ident(column)}), DOUBLE('NaN'))" for column in data.numeric),
+            *(vocabulary.position for vocabulary in vocabularies),
+        )
+        frame = data.rows.selectExpr(f"BIGINT({ident(data.key)}) AS key", f"array({', '.join(cells)}) AS cells")
+
+        rows, slots = max(profile.rows for profile in self.profiles), task_slots(data.spark)
         if rows < slots * AMPLE_ROWS_PER_TASK:
             tasks = min(slots, max(math.ceil(rows / min_rows_per_task), 2))
-            frame = frame.repartition(tasks, ident(key))
+            frame = frame.repartition(tasks, "key")
         else:
             tasks = partition_count(frame)
 
         def encode(table: pa.Table) -> list[Examples]:
-            encoded = []
-            for held_out, preparation in parts:
-                kept = table if held_out is None else table.filter(pc.not_equal(table["fold"], held_out))
-                keys = kept[key].to_numpy().astype(np.int64)
-                encoded.append(Examples(keys, preparation.compact_columns(kept), as_floats(kept[label])))
-            return encoded
+            keys, lines = table["key"].to_numpy(), np.ascontiguousarray(as_matrix(table["cells"], len(cells)).T)
+            return [_examples(keys, lines, *part, vocabularies) for part in parts]
 
         return Blocks.scan(frame, tasks, max(preparation.width for preparation in self.preparations)).map(encode)
+
+
+def _examples(
+    keys: np.ndarray, lines: np.ndarray, held_out: int | None, preparation: Preparation, vocabularies: list[Vocabulary]
+) -> Examples:
+    """Inside a task: one part's rows of a block, filled and coded by that part's preparation."""
+    if held_out is not None:
+        kept = np.flatnonzero(lines[0] != held_out)
+        keys, lines = keys.take(kept), lines.take(kept, axis=1)
+    _, labels, *columns = lines
+    numbers = [np.where(np.isfinite(values), values, state.fill) for state, values in zip(preparation.numeric, columns)]
+    codes = [
+        vocabulary.codes(state).take(positions.astype(np.intp))
+        for vocabulary, state, positions in zip(vocabularies, preparation.categorical, columns[len(numbers) :])
+    ]
+    return Examples(keys, numbers + codes, labels)

@@ -125,6 +125,33 @@ class CategoryState:
         return f"slice(concat({zeros}, array(1D), {zeros}), {self.width + 2} - {self.code}, {self.width})"
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The levels that any of several preparations knows for a column, so that one lookup per row serves them all."""
+
+    column: str
+    levels: tuple[str, ...]
+
+    @classmethod
+    def per_column(cls, preparations: Sequence[Preparation]) -> list[Vocabulary]:
+        """One vocabulary for each category of the given preparations."""
+        return [
+            cls(states[0].column, tuple(sorted({level for state in states for level in state.levels})))
+            for states in zip(*(preparation.categorical for preparation in preparations))
+        ]
+
+    @property
+    def position(self) -> str:
+        """A row's position: 0 for an unknown level, then the levels from 1, and last null."""
+        found = f"INT(array_position({text_array(self.levels)}, {ident(self.column)}))"
+        return f"coalesce({found}, {len(self.levels) + 1})"
+
+    def codes(self, state: CategoryState) -> np.ndarray:
+        """The code that one of the preparations gives to each position."""
+        code_of = {level: code for code, level in enumerate(state.levels)}
+        return np.array([0, *(code_of.get(level, 0) for level in (*self.levels, state.fill))], np.int32)
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Everything needed to encode rows the way the training rows were: numbers first, then indicators."""
@@ -255,10 +282,10 @@ def profile_columns(data: Dataset, leave_out: Sequence[int | None] = (None,)) ->
     return profiles
 
 
-def category_cells(data: Dataset, *carried: str) -> DataFrame:
+def category_cells(data: Dataset) -> DataFrame:
     """One `(column_name, level)` row for each category cell, nulls included."""
     cells = one_row_each({"column_name": text(column), "level": ident(column)} for column in data.categorical)
-    return data.rows.selectExpr(*carried, cells)
+    return data.rows.selectExpr(cells)
 
 
 def _number_histograms(
@@ -270,8 +297,7 @@ def _number_histograms(
         crowded = np.flatnonzero(histogram.count > histogram.total / PROFILE_DETAIL)
         return np.union1d(crowded, histogram.holding(middle_ranks(histogram.total)))
 
-    series = enumerate([*map(finite_double, data.numeric), "0D"])
-    cells = one_row_each({"series": str(position), "value": value} for position, value in series)
+    cells = f"posexplode(array({', '.join([*map(finite_double, data.numeric), '0D'])})) AS (series, value)"
     return histograms(data.rows.selectExpr(f"{fold} AS stratum", cells), wanted, leave_out)
 
 
@@ -279,12 +305,12 @@ def _level_counts(data: Dataset, fold: str, leave_out: Sequence[int | None]) ->
     counts = {left_out: {column: Counter() for column in data.categorical} for left_out in leave_out}
     if not data.categorical:
         return counts
-    cells = category_cells(data, f"{fold} AS stratum").where("level IS NOT NULL")
-    per_fold = cells.groupBy("stratum", "column_name", "level").count()
-    for stratum, column, level, count in collect_at_most(per_fold, MAX_LEVELS * len(leave_out), "category levels"):
+    cells = data.rows.selectExpr(f"{fold} AS stratum", f"posexplode(array({', '.join(map(ident, data.categorical))}))")
+    per_fold = cells.where("col IS NOT NULL").groupBy("stratum", "pos", "col").count()
+    for stratum, position, level, count in collect_at_most(per_fold, MAX_LEVELS * len(leave_out), "category levels"):
         for left_out in leave_out:
             if stratum != left_out:
-                counts[left_out][column][level] += count
+                counts[left_out][data.categorical[position]][level] += count
     return counts
 
 

@@ -29,7 +29,7 @@ SELECT column_name, level, count(*) AS n_rows, count(*) / (SELECT count(*) FROM
 FROM ({cells_of("appraisals", "price")}) AS tested ANTI JOIN known USING (column_name, level)
 WHERE level IS NOT NULL GROUP BY column_name, level"""
 
-PREVIEW_ROWS = """
+ROWS_AT_POSITIONS = """
 SELECT row_number() OVER (ORDER BY listing_id) - 1 AS row_no, * FROM listings
 QUALIFY row_no < 5 OR row_no = count(*) OVER () - 1
      OR row_no IN (SELECT (SELECT count(*) FROM listings) * tenth // 10 FROM range(1, 10) AS tenths(tenth))"""

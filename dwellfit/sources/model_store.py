@@ -1,15 +1,16 @@
 """Saving and loading fitted state on any file system that Spark can write to.
 
-The state is one JSON document. Tables and MLlib models that it refers to are stored beside it.
-Loading constructs only the classes listed here and runs no stored code.
+The state is one JSON document. Tables and MLlib models that it refers to are stored beside it,
+under new names, so an earlier model stays whole until the document is replaced. Loading constructs
+only the classes listed here and runs no stored code.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import fields, is_dataclass
-from itertools import count
 from typing import Any
 
 import numpy as np
@@ -27,7 +28,7 @@ from dwellfit.models.trees import Tree, TreeEnsemble
 from dwellfit.operators.neighbors import NeighborSearch
 from dwellfit.operators.preparation import CategoryState, Feature, NumericState, Preparation
 from dwellfit.runtime import small_table
-from dwellfit.sources.tables import write_table
+from dwellfit.sources.tables import replacing, write_table
 
 # The last file that `save` writes, relative to its path.
 SAVED_MARKER = "state/_SUCCESS"
@@ -55,23 +56,24 @@ _STORABLE = {
 
 def save(spark: SparkSession, fitted: Any, path: str) -> None:
     """Store a preparation or a model in place of any earlier one at `path`."""
-    attachments = (f"attachment_{number}" for number in count())
 
     def encode(value: Any) -> dict:
         if isinstance(value, np.ndarray):
             return {"type": "array", "dtype": value.dtype.name, "values": value.tolist()}
         if isinstance(value, DataFrame):
-            write_table(value, f"{path}/{(name := next(attachments))}")
+            name = f"rows-{uuid.uuid4().hex}"
+            write_table(value, f"{path}/{name}")
             return {"type": "table", "name": name}
         if isinstance(value, PipelineModel):
-            value.write().overwrite().save(f"{path}/{(name := next(attachments))}")
+            name = f"mllib-{uuid.uuid4().hex}"
+            value.save(f"{path}/{name}")
             return {"type": "mllib", "name": name}
         if is_dataclass(value) and type(value).__name__ in _STORABLE:
             return {"type": type(value).__name__, **{field.name: getattr(value, field.name) for field in fields(value)}}
         raise TypeError(f"cannot store a {type(value).__name__}")
 
     document = small_table(spark, [(json.dumps(fitted, default=encode),)], "value string")
-    document.write.mode("overwrite").text(f"{path}/state")
+    replacing(document, f"{path}/state").save(format="text")
 
 
 def load(spark: SparkSession, path: str) -> Any:

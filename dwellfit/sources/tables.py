@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from dwellfit.dataset import Dataset, split_by_type
+from dwellfit.files import matching_paths
 from dwellfit.runtime import concurrently
 
 LABEL = "price"
@@ -50,6 +51,9 @@ SCHEMAS = {
     "price_guide": "term string, effect double, unit string",
 }
 
+# A glob for the names that start with none of "part-", "_" and ".".
+_NOT_FROM_SPARK = "{[!p_.],p[!a],pa[!r],par[!t],part[!-]}*"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. The path may be one Parquet file or a folder of them."""
@@ -81,9 +85,16 @@ def read_appraisals(spark: SparkSession, data_dir: str) -> Dataset:
     return dwellings(read_table(spark, data_dir, "appraisals"), "appraisal_id")
 
 
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at `path`. A folder that holds anything else is refused."""
+    if foreign := matching_paths(frame.sparkSession, path, _NOT_FROM_SPARK):
+        raise FileExistsError(f"will not replace {path}, which holds {foreign[0]}")
+    return (frame.coalesce(1) if frame.isLocal() else frame).write.mode("overwrite").option("path", path)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return the stored rows."""
-    (frame.coalesce(1) if frame.isLocal() else frame).write.mode("overwrite").parquet(path)
+    replacing(frame, path).save(format="parquet")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

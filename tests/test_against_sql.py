@@ -31,7 +31,7 @@ SQL_OF = {
     quality.column_roles: quality_sql.ROLES_AND_WIDTHS,
     quality.table_diff: quality_sql.SURPLUS_ROWS,
     quality.unseen_levels: quality_sql.UNSEEN_LEVELS,
-    quality.row_lookup: quality_sql.PREVIEW_ROWS,
+    quality.row_lookup: quality_sql.ROWS_AT_POSITIONS,
     splits.feature_label_split: splits_sql.PRICED_LISTINGS,
     splits.kfold_assign: splits_sql.CONTIGUOUS_FOLDS,
     features.impute_median: features_sql.MEDIAN_FILLED,
