@@ -182,7 +182,12 @@ def with_splits(shape: Shape, leaves: np.ndarray, feature: np.ndarray, threshold
     """Split the given leaves. All new left children are appended first, then all right ones."""
     count = len(leaves)
     children = np.full(2 * count, LEAF)
-    grown = Shape(*(np.append(each, children) for each in (shape.feature, shape.threshold, shape.left, shape.right)))
+    grown = Shape(
+        np.append(shape.feature, children),
+        np.append(shape.threshold, np.zeros(2 * count)),
+        np.append(shape.left, children),
+        np.append(shape.right, children),
+    )
     grown.feature[leaves], grown.threshold[leaves] = feature, threshold
     grown.left[leaves] = len(shape) + np.arange(count)
     grown.right[leaves] = grown.left[leaves] + count

@@ -152,14 +152,16 @@ def _merge_strata(
 ) -> Histogram:
     starts = np.flatnonzero(np.diff(cell, prepend=-1))
     mean = np.clip(mean, low, high)
-    overall_mean = np.average(mean, weights=count)
+    with np.errstate(over="ignore"):
+        overall_mean = np.average(mean, weights=count)
+        overall_variance = np.average(variance + (mean - overall_mean) ** 2, weights=count)
     return Histogram(
         cell=cell[starts],
         low=low[starts],
         high=np.maximum.reduceat(high, starts),
         count=np.add.reduceat(count, starts),
         mean=float(overall_mean),
-        variance=float(np.average(variance + (mean - overall_mean) ** 2, weights=count)),
+        variance=float(overall_variance),
     )
 
 

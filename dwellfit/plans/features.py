@@ -50,16 +50,16 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return Preparation.learn(categories).hot_indicators(read_appraisals(spark, data_dir))
 
 
-def prepare_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the design matrix for linear and distance models. The column's metadata names the features."""
-    listings = read_listings(spark, data_dir)
-    return Preparation.learn(listings).transform(listings, scaled=True)
+def prepare_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the design matrix for linear and distance models, and store its feature names in order."""
+    folder = output_folder(spark, "prepare_linear", output_dir)
+    return _design_matrix(read_listings(spark, data_dir), folder, scaled=True)
 
 
-def prepare_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the unscaled design matrix for tree models. The column's metadata names the features."""
-    listings = read_listings(spark, data_dir)
-    return Preparation.learn(listings).transform(listings, scaled=False)
+def prepare_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the unscaled design matrix for tree models, and store its feature names in order."""
+    folder = output_folder(spark, "prepare_tree", output_dir)
+    return _design_matrix(read_listings(spark, data_dir), folder, scaled=False)
 
 
 def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,5 +75,12 @@ def named_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.transform_long(read_appraisals(spark, data_dir), scaled=True)
 
 
+def _design_matrix(data: Dataset, folder: str, scaled: bool) -> DataFrame:
+    preparation = Preparation.learn(data)
+    names = small_table(data.spark, enumerate(preparation.feature_names), "feature_no int, feature string")
+    write_table(names, f"{folder}/feature_names")
+    return preparation.transform(data, scaled)
+
+
 def _numbers_only(data: Dataset) -> Dataset:
     return replace(data, rows=data.rows.select(data.key, *data.numeric), categorical=())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from dwellfit.operators.sampling import mark_test_rows, train_and_test
 from dwellfit.operators.validation import run_checks
 from dwellfit.plans.explanations import DEPENDENCE_FEATURES
 from dwellfit.plans.lineup import MODEL_FAMILIES, TREE_GRID
-from dwellfit.runtime import output_folder, small_table
+from dwellfit.runtime import concurrently, output_folder, small_table
 from dwellfit.sources import model_store
 from dwellfit.sources.csv_lines import audit_lines, load_lines
 from dwellfit.sources.tables import DWELLING, dwellings, read_table, write_table, write_tables
@@ -66,14 +67,14 @@ def run_study(lines: DataFrame, learners: Mapping[str, Learner], grid: Sequence[
     models = {name: fitted[entrants[name]][-1] for name in ranking}
 
     model_store.save(test.spark, models[ranking[0]], f"{folder}/model")
-    tables = {
-        "leaderboard": _leaderboard(scores, models, test),
-        "cross_validation": comparison_table(test.spark, scores),
-        "tuning": search.results(),
-        **_error_tables(models[ranking[0]], test, folder),
-        **_explanations(models, test),
-    }
-    return write_tables(tables, folder)["leaderboard"]
+    reports = (
+        partial(_leaderboard, scores, models, test),
+        partial(_error_tables, models[ranking[0]], test, folder),
+        partial(_explanations, models, test),
+    )
+    board, errors, explained = concurrently(test.spark, reports)
+    choices = {"cross_validation": comparison_table(test.spark, scores), "tuning": search.results()}
+    return write_tables({"leaderboard": board, **choices, **errors, **explained}, folder)["leaderboard"]
 
 
 def _load_and_split(lines: DataFrame, folder: str) -> tuple[Dataset, Dataset]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import threading
 import uuid
@@ -12,16 +11,15 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dwellfit.files import write_new_file
-
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
@@ -66,16 +64,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks, once per application, so that executors need not install it."""
+    """Make this package importable in tasks, once per application, so that executors need not install it.
+
+    The archive is put among the application's own files, from where Spark serves it to every executor.
+    """
     with _shipping:
         if spark.sparkContext in _shipped_to:
             return
-        archive = io.BytesIO()
+        archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{__package__}-{uuid.uuid4().hex}.zip")
+        archive.parent.mkdir(exist_ok=True)
         with zipfile.ZipFile(archive, "w") as zipped:
             for name, source in _sources(resources.files(__package__), __package__):
                 zipped.writestr(name, source)
-        path = f"{shared_folder(spark)}/dwellfit/package-{uuid.uuid4().hex}.zip"
-        spark.sparkContext.addPyFile(write_new_file(spark, path, archive.getvalue()))
+        spark.sparkContext.addPyFile(str(archive))
         _shipped_to.add(spark.sparkContext)
 
 

@@ -93,8 +93,10 @@ def test_every_fold_is_prepared_without_its_own_rows(spark, awkward):
 
 
 @pytest.mark.parametrize("job", [features.prepare_linear, features.prepare_tree])
-def test_design_matrices_carry_their_feature_names(spark, awkward, job):
-    assert job(spark, awkward.path).schema["features"].metadata["names"] == Encoder(awkward.frame("listings")).names
+def test_design_matrices_carry_and_store_their_feature_names(spark, awkward, tmp_path, job):
+    names = Encoder(awkward.frame("listings")).names
+    assert job(spark, awkward.path, str(tmp_path)).schema["features"].metadata["names"] == names
+    assert pd.read_parquet(tmp_path / "feature_names").sort_values("feature_no").feature.tolist() == names
 
 
 def test_approximate_medians_fill_only_the_gaps(tables, tmp_path):

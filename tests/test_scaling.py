@@ -92,6 +92,21 @@ def test_fits_do_not_depend_on_how_rows_fall_into_tasks_and_blocks(spark, awkwar
         assert found.rmse == approx(wanted.rmse, rel=1e-7)
 
 
+@pytest.mark.parametrize("learner", [RandomForest(trees=2, max_depth=3), GradientBoosting(trees=3, subsample=0.7)])
+def test_losing_all_cached_blocks_before_every_pass_changes_nothing(spark, awkward, monkeypatch, learner):
+    listings = read_listings(spark, awkward.path)
+    rows, total = listings.rows.toArrow(), Blocks.total
+    expected = learner.fit(listings).predict_batch(rows)
+
+    def lose_caches_then_total(*arguments):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        return total(*arguments)
+
+    monkeypatch.setattr(Blocks, "total", lose_caches_then_total)
+    assert learner.fit(listings).predict_batch(rows) == approx(expected, rel=1e-9)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
