@@ -13,8 +13,9 @@ from dwellfit.dataset import Dataset
 from dwellfit.functions.sql import ident, one_row_each
 from dwellfit.models.base import Learner, Model
 from dwellfit.models.training import TrainingSet
+from dwellfit.operators.joins import salted_join
 from dwellfit.operators.neighbors import NeighborSearch, ranked_pairs
-from dwellfit.runtime import concurrently
+from dwellfit.runtime import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ class NeighborModel(Model):
         actual = ident(f"actual_{data.label}")
         labels = data.rows.selectExpr(f"{ident(data.key)} AS id", f"{ident(data.label)} AS {actual}")
         traits = points.rows.selectExpr(f"{ident(points.key)} AS neighbor_id", *map(ident, points.values))
-        pairs = ranked_pairs(nearest.join(labels, "id"), actual, "prediction").join(traits, "neighbor_id")
-        return pairs.select(
+        pairs = ranked_pairs(materialize(nearest.join(labels, "id")), actual, "prediction")
+        return salted_join(pairs, traits, "neighbor_id", spread_by="probe_id").select(
             "probe_id", "rank", "neighbor_id", "feature_distance", *map(ident, points.values), actual, "prediction"
         )
 

@@ -14,20 +14,19 @@ from dwellfit.dataset import Dataset
 from dwellfit.functions import metrics
 from dwellfit.functions.missing import is_present
 from dwellfit.functions.sql import ident, named, text
+from dwellfit.operators.joins import broadcast_if_small, salted_join
 
 DEFAULT_BINS = 20
 DEFAULT_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 SKETCH_ACCURACY = 10_000
 
 
-def pair_with_labels(estimates: DataFrame, predicted: str, truth: Dataset, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Join separately stored predictions to the labels that they estimate, leaving out missing ones.
-
-    Keys are unique in `truth`, so the join never multiplies rows. Spark broadcasts a side only if
-    it measures as small, and adaptive execution splits the partition of a much-estimated key.
-    """
+def pair_with_labels(
+    estimates: DataFrame, estimate_key: str, predicted: str, truth: Dataset, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Join separately stored predictions to the labels that they estimate, leaving out missing ones."""
     labels = truth.labelled().rows.select(*map(ident, (truth.key, truth.label, *carry)))
-    return estimates.where(is_present(estimates.schema[predicted])).join(labels, truth.key)
+    return salted_join(estimates.where(is_present(estimates.schema[predicted])), labels, truth.key, estimate_key)
 
 
 @dataclass(frozen=True)
@@ -106,7 +105,7 @@ class Errors:
         """Counts of the residuals in bins of equal width, empty bins included."""
         ranges = self._ranges(_widened_range(self._residual))
         placed = named(bin=metrics.equal_width_bin(self._residual, "low", "high", bins))
-        counts = self._with(ranges).groupBy("grouping", *placed).agg(*named(n="count(*)"))
+        counts = self._keyed(self._with(ranges).groupBy(*self._groups, *placed).agg(*named(n="count(*)")))
         every_bin = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin")
         return every_bin.join(counts, ["grouping", "bin"], "left").selectExpr(
             *(f"grouping.{column}" for column in self._groups),
@@ -146,23 +145,23 @@ class Errors:
     def _groups(self) -> list[str]:
         return [ident(column) for column in self.by]
 
-    @property
-    def _keyed(self) -> DataFrame:
-        """The pairs with their group as one struct, which joins on equality even where it holds nulls."""
-        return self.pairs.selectExpr("*", f"struct({', '.join(self._groups)}) AS grouping")
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Add the group as one struct, which joins on equality even where it holds nulls."""
+        return rows.selectExpr("*", f"struct({', '.join(self._groups)}) AS grouping")
 
     def _aggregate(self, aggregates: dict[str, str]) -> DataFrame:
         return self.pairs.groupBy(*self._groups).agg(*named(aggregates))
 
     def _ranges(self, ends: dict[str, str]) -> DataFrame:
-        return self._keyed.groupBy("grouping").agg(*named(ends))
+        ranges = self._keyed(self._aggregate({**ends, "n": "count(*)"})).where("n > 0").select("grouping", *ends)
+        return broadcast_if_small(ranges) if self.by else ranges
 
     def _with(self, ranges: DataFrame) -> DataFrame:
         """The pairs beside their group's range. Without groups, the one range is a scalar subquery."""
         if self.by:
-            return self._keyed.join(ranges, "grouping")
+            return self._keyed(self.pairs).join(ranges, "grouping")
         ends = ranges.drop("grouping").selectExpr("struct(*)").scalar()
-        return self._keyed.withColumn("ends", ends).select("*", "ends.*")
+        return self.pairs.withColumn("ends", ends).select("*", "ends.*")
 
 
 def errors_by_missing_pattern(predicted: Dataset) -> DataFrame:

@@ -13,6 +13,7 @@ from dwellfit.dataset import Dataset
 from dwellfit.functions.draws import DEFAULT_SEED, gaussian, uniform
 from dwellfit.functions.missing import finite_double, is_finite
 from dwellfit.functions.sql import ident, named, number, text, text_array
+from dwellfit.operators.joins import broadcast_if_small
 from dwellfit.operators.preparation import Feature, profile_columns
 
 INTERCEPT = "Intercept"
@@ -75,9 +76,9 @@ def add_guide_label(data: Dataset, guide: DataFrame, noise: float, seed: int = D
     """Add `guide_price`, the sum of a row's known effects, and `label`, that sum plus Gaussian noise, rounded.
 
     `guide` has one `(term, effect)` row per term. Both results are null if a value or an effect is
-    missing. Premiums are joined, so Spark broadcasts the guide only while it is small.
+    missing.
     """
-    effects = guide.where(is_finite("effect")).select("term", "effect")
+    effects = broadcast_if_small(guide.where(is_finite("effect")).select("term", "effect"))
     slopes = dict(effects.where(F.col("term").isin(INTERCEPT, *data.numeric)).collect())
 
     def effect_of(term: str) -> str:

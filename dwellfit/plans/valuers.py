@@ -53,6 +53,6 @@ def metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valuer_errors(spark: SparkSession, data_dir: str) -> Errors:
-    listings = read_listings(spark, data_dir)
-    pairs = pair_with_labels(read_table(spark, data_dir, "valuations"), "estimate", listings, carry=("city",))
+    listings, valuations = read_listings(spark, data_dir), read_table(spark, data_dir, "valuations")
+    pairs = pair_with_labels(valuations, "valuation_id", "estimate", listings, carry=("city",))
     return Errors(pairs, listings.label, "estimate", by=("valuer",))

@@ -12,10 +12,11 @@ from dwellfit.functions.sql import ident, named, one_row_each, text, text_array,
 from dwellfit.models.base import predict_named
 from dwellfit.models.linear import LeastSquares
 from dwellfit.operators.changes import latest_per_key
+from dwellfit.operators.joins import broadcast_if_small
 from dwellfit.operators.preparation import category_cells
 from dwellfit.runtime import output_folder
 from dwellfit.sources import model_store
-from dwellfit.sources.tables import EVENT_ORDER, dwellings, read_listings, write_table
+from dwellfit.sources.tables import EVENT_ORDER, dwellings, read_listings
 from dwellfit.sources.tree_tables import read_saved_trees
 from dwellfit.streaming.runner import append_to, catch_up, first_deliveries, keep_updated, read_stream
 
@@ -45,7 +46,7 @@ def stream_input_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     """Count, per day and column, the events with a gap or with a level that no priced listing has."""
     folder = output_folder(spark, "stream_input_profile", output_dir)
     training = read_listings(spark, data_dir).labelled()
-    known = write_table(category_cells(training).distinct().selectExpr("*", "true AS known"), f"{folder}/known_levels")
+    known = broadcast_if_small(category_cells(training).distinct().selectExpr("*", "true AS known"))
     events = first_deliveries(read_stream(spark, data_dir, "listing_feed"), "event_id")
     per_column = (
         {

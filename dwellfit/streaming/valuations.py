@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellfit.functions.sql import utc_date
 from dwellfit.operators.diagnostics import Errors, pair_with_labels
-from dwellfit.runtime import output_folder
-from dwellfit.sources.tables import read_listings
+from dwellfit.runtime import output_folder, small_table
+from dwellfit.sources.tables import SCHEMAS, read_listings
 from dwellfit.sources.versions import KeyedTable
 from dwellfit.streaming.runner import catch_up, read_stream
 
@@ -17,19 +17,20 @@ _KEYS = ("made_on", "valuer")
 def stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each valuer's daily MAE, RMSE and R² current. Every day stays open for late estimates.
 
-    Each batch is measured as a batch job and added to the stored rows. A stateful aggregate would
-    turn off adaptive execution, which is what splits the join of a much-estimated listing.
+    Each batch is measured as a batch job and added to the stored rows, so that its join can be
+    salted for whichever listings are much estimated at the time.
     """
     folder, listings = output_folder(spark, "stream_daily_metrics", output_dir), read_listings(spark, data_dir)
 
     def errors(estimates: DataFrame) -> Errors:
-        pairs = pair_with_labels(estimates, "estimate", listings)
+        pairs = pair_with_labels(estimates, "valuation_id", "estimate", listings)
         return Errors(pairs.selectExpr("*", f"{utc_date('made_at')} AS made_on"), listings.label, "estimate", _KEYS)
 
     def add_batch(estimates: DataFrame, batch_id: int) -> None:
         table.upsert(errors(estimates).running_metrics(table.read(before=batch_id)), batch_id)
 
     log = read_stream(spark, data_dir, "valuations")
-    table = KeyedTable(spark, f"{folder}/table", errors(log).running_metrics().schema, _KEYS)
+    no_rows = errors(small_table(spark, [], SCHEMAS["valuations"])).running_metrics()
+    table = KeyedTable(spark, f"{folder}/table", no_rows.schema, _KEYS)
     catch_up(spark, {"table": log.writeStream.foreachBatch(add_batch)}, folder)
     return table.read().select(*_KEYS, "n", "mae", "rmse", "r2")

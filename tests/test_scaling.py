@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pytest import approx
 
 from dwellfit.dataset import Dataset
@@ -18,11 +19,23 @@ from dwellfit.models.forest import RandomForest
 from dwellfit.models.linear import TunedLasso, TunedRidge
 from dwellfit.models.selection import cross_validate
 from dwellfit.models.support_vectors import SupportVectors
+from dwellfit.operators import joins
 from dwellfit.operators.diagnostics import pair_with_labels
-from dwellfit.plans import comparables, explanations, features, known_truth, linear_models, splits, tuning, valuers
+from dwellfit.plans import (
+    comparables,
+    explanations,
+    features,
+    known_truth,
+    linear_models,
+    splits,
+    tuning,
+    valuers,
+    valuers_sql,
+)
 from dwellfit.runtime import shared_folder
 from dwellfit.sources.tables import read_listings
-from tests.helpers import settings
+from dwellfit.streaming import feed, feed_sql
+from tests.helpers import assert_same_rows, fetch, settings
 
 
 def plan_of(frame: DataFrame, capsys) -> str:
@@ -57,18 +70,31 @@ def test_scans_are_pruned_and_filtered(spark, sample, capsys):
     assert "ReadSchema: struct<listing_id:bigint,price:bigint>" in plan and "IsNotNull(price)" in plan
 
 
-def test_a_listing_with_a_third_of_all_estimates_is_split_across_tasks(spark, capsys):
+def test_a_listing_with_a_third_of_all_estimates_is_split_across_tasks(spark):
     truth = Dataset.of(spark.range(100_000).selectExpr("id", "id AS y"), "id", "y")
-    estimates = spark.range(0, 300_000, 1, 16).selectExpr("IF(id % 3 = 0, 7, id % 100000) AS id", "sin(id) AS estimate")
-    as_if_large = {
+    estimates = spark.range(300_000).selectExpr("id AS n", "IF(id % 3 = 0, 7, id % 100000) AS id", "1D AS estimate")
+    without_help = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
     }
-    with settings(spark, as_if_large):
-        pairs = pair_with_labels(estimates, "estimate", truth)
-        assert len(pairs.toArrow()) == 300_000 and "skew=true" in plan_of(pairs, capsys)
+    with settings(spark, without_help):
+        per_task = fetch(pair_with_labels(estimates, "n", "estimate", truth).groupBy(F.spark_partition_id()).count())
+    assert per_task["count"].sum() == 300_000 and per_task["count"].max() < 60_000
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (valuers.residual_histogram, valuers_sql.RESIDUAL_BINS),
+        (feed.stream_input_profile, feed_sql.DAILY_INPUT_PROFILE),
+    ],
+    ids=["histogram", "profile"],
+)
+def test_a_lookup_too_large_to_broadcast_is_joined_whole(spark, awkward, monkeypatch, job, sql):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(job(spark, awkward.path).toArrow(), awkward.sql(sql))
 
 
 def test_many_partial_results_are_merged_through_a_tree(spark, monkeypatch):
