@@ -12,7 +12,6 @@ which bounds every task's group. Tasks receive only the cells, of which there is
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +32,7 @@ from dwellfit.runtime import materialize, task_slots
 
 ROWS_PER_GROUP = 2**19
 CELLS_PER_SLOT = 2
+GROUPS_PER_TASK = 4
 MAX_CELLS = 2**17
 SAMPLE_PER_CELL = 32
 MIN_SAMPLE = 2048
@@ -193,12 +193,20 @@ class _Layout:
         return f"INT({number_array(self.shards)}[cell])"
 
     def _in_groups(self, rows: DataFrame, probe_counts: np.ndarray) -> GroupedData:
-        """Bring each shard's points together with its probes; with many probes, with each share of them."""
-        shares = np.maximum(np.ceil(probe_counts / np.maximum(self.shards, 1) / ROWS_PER_GROUP), 1)
+        """Bring each shard's points together with its probes; with many probes, with each share of them.
+
+        Groups are numbered through and dealt to the tasks in turn, which is more even than hashing.
+        """
+        slots, probes = task_slots(rows.sparkSession), probe_counts.sum()
+        per_share = min(max(probes / slots, MAX_BLOCK_ROWS), ROWS_PER_GROUP)
+        shares = np.maximum(np.ceil(probe_counts / np.maximum(self.shards, 1) / per_share), 1)
         count = f"BIGINT({number_array(shares)}[cell])"
         share = f"explode(IF(is_probe, array(pmod(xxhash64(id, cell), {count})), sequence(0L, {count} - 1))) AS share"
-        tasks = max(task_slots(rows.sparkSession), math.ceil((self.shards * shares).sum() / (2 * CELLS_PER_SLOT)))
-        return rows.selectExpr("*", share).repartition(tasks, *_GROUP).groupBy(*_GROUP)
+
+        firsts = np.cumsum([0, *(self.shards * shares)])
+        group_no = f"INT({number_array(firsts)}[cell] + shard * {count} + share) AS group_no"
+        numbered = rows.selectExpr("*", share).selectExpr("*", group_no)
+        return numbered.repartitionById(max(slots, int(firsts[-1]) // GROUPS_PER_TASK), "group_no").groupBy("group_no")
 
     def _index(self, points: pa.Table) -> PointIndex:
         places = _coordinates(points["place"], self.cells)
