@@ -30,10 +30,15 @@ def at_leaves(
 
     count = np.bincount(reached, weights, len(shape))
     mean = summed(target) / np.maximum(count, 1)
-    maxima = np.full((len(maxima_of), len(shape)), -np.inf)
-    for line, values in zip(maxima, maxima_of):
+    return np.vstack([count, mean, summed(np.square(target - mean.take(reached))), maxima(shape, reached, maxima_of)])
+
+
+def maxima(shape: Shape, reached: np.ndarray, quantities: Sequence[np.ndarray]) -> np.ndarray:
+    """The largest value of each quantity at each leaf, or minus infinity where no row is."""
+    largest = np.full((len(quantities), len(shape)), -np.inf)
+    for line, values in zip(largest, quantities):
         np.maximum.at(line, reached, values)
-    return np.vstack([count, mean, summed(np.square(target - mean.take(reached))), maxima])
+    return largest
 
 
 def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:

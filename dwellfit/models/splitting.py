@@ -59,6 +59,11 @@ class Bins:
         """How many columns, and features, are numeric."""
         return len(self.preparation.numeric)
 
+    @cached_property
+    def lossless(self) -> bool:
+        """Whether every bin holds a single value."""
+        return bool(np.all(self.low == self.high))
+
     @cached_property
     def spans(self) -> list[slice]:
         """Each column's bins."""
