@@ -83,7 +83,7 @@ def ship_package(spark: SparkSession) -> None:
 def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     """Where a job writes: the folder that the caller chose, or else a new one in shared storage."""
     if output_dir is not None:
-        return output_dir.rstrip("/")
+        return str(output_dir).rstrip("/")
     return f"{shared_folder(spark)}/dwellfit/{job}-{uuid.uuid4().hex}"
 
 

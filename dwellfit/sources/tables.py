@@ -57,7 +57,7 @@ _NOT_FROM_SPARK = "{[!p_.],p[!a],pa[!r],par[!t],part[!-]}*"
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. The path may be one Parquet file or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
