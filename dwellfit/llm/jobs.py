@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellfit.llm import sentence_pieces
+from dwellfit.llm.chat import ChatFormat, read_loss_text, read_turns
 from dwellfit.llm.jaccard import JaccardJoin
+from dwellfit.llm.language import LanguageLearner
+from dwellfit.llm.near_vectors import near_duplicate_vectors
+from dwellfit.llm.nn_descent import NeighbourDescent
 from dwellfit.llm.packing import pack
+from dwellfit.llm.piece_model import PieceModel
+from dwellfit.llm.quality import QualityLearner
+from dwellfit.llm.samples import is_held_out
 from dwellfit.llm.sharding import ShardTable
 from dwellfit.llm.tables import read_corpus_table, tokenizer_file
+from dwellfit.llm.token_counts import count_tokens
 from dwellfit.llm.tokenizing import TokenEncoder, token_pieces
+from dwellfit.llm.top_k import TopKSearch, quantized
 from dwellfit.runtime import output_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 SHARDS = 64
@@ -40,3 +51,84 @@ def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the documents in 64 even shards that stay put as the corpus grows, and read them back."""
     path = f"{output_folder(spark, 'shard_documents', output_dir)}/shards"
     return ShardTable.fill(range(SHARDS)).write(read_corpus_table(spark, data_dir, "documents"), "doc_id", path)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, having learned from two thirds of them."""
+    return language_predictions(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_predictions(documents: DataFrame) -> DataFrame:
+    """Each document's language, and in how many stretches it changes; `held_out` rows were not learned from."""
+    model = LanguageLearner().fit(documents.where(~is_held_out("doc_id")))
+    held_out, stretches = is_held_out("doc_id").alias("held_out"), F.size("spans").alias("n_spans")
+    return model.identify(documents).select("doc_id", held_out, "lang_pred", "score", stretches)
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count the tokens of every document, with the SentencePiece vocabulary read as a unigram model."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)).as_unigram()
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"), model)
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and decode them again to see that nothing is lost."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    encoded = sentence_pieces.encode(read_corpus_table(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trips")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document, having learned from two thirds of the labels."""
+    return quality_scores(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's chance of being good; the labels of `held_out` rows were not learned from."""
+    model = QualityLearner().fit(documents, labels.where(~is_held_out("doc_id")))
+    return model.score(documents).select("doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations as training text, with the spans of the assistant's words."""
+    return ChatFormat().format(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def formatting_audit(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and give checksums of their turns and of the text under the loss mask.
+
+    A checksum needs its whole conversation, so the segments, which are formatted and read apart, meet in the last step.
+    """
+    formatted = F.col("formatted")
+    read = ChatFormat().format(turns).withColumn("turns", read_turns(formatted))
+    segment = F.struct(
+        F.isnull("segment"),
+        "segment",
+        F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')").alias("listing"),
+        read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    )
+    whole = read.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sort_array(F.collect_list(segment)).alias("segments"),
+    )
+    return whole.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(segments.listing, ''), 256) AS turns_sha256",
+        "BIGINT(length(array_join(segments.loss, ''))) AS loss_chars",
+        "sha2(array_join(segments.loss, ''), 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 largest inner products of every twentieth embedding among all the others, exactly."""
+    vectors = quantized(read_corpus_table(spark, data_dir, "embeddings"), scale=64)
+    return TopKSearch(k=20).search(vectors.where("id % 20 = 0"), vectors).withColumnRenamed("id", "vec_id")
+
+
+def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.93 or more, and mark one of each to keep."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(embeddings, NeighbourDescent(threshold=0.93), within="label")
