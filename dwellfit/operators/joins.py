@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellfit.functions.sql import ident
-from dwellfit.runtime import task_slots
+from dwellfit.runtime import materialize, task_slots
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -17,11 +17,21 @@ SALTS_PER_SLOT = 4
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """The lookup table, computed once and marked for broadcast if it measures as small, and else as it is."""
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    """The lookup table, computed once and marked for broadcast if it measures as small, and else as it is.
+
+    It is measured on the executors, so nothing is fetched that has not been found to fit.
+    """
+    head = materialize(lookup.limit(MAX_BROADCAST_ROWS + 1))
+    rows, size = head.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(head) if rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else lookup
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """An inner join of rows with an aggregate that has one row per key.
+
+    Spark splits the task of a hot key only if neither side is aggregated in it, so the aggregate is stored first.
+    """
+    return rows.join(materialize(summary), key)
 
 
 def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:

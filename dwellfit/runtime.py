@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -9,6 +10,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -33,6 +35,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_log = logging.getLogger(__package__)
 _shipping = threading.Lock()
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -47,6 +50,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a while, supply those of the settings that the session has not chosen itself."""
+    supplied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in supplied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which `spark.checkpoint.dir` names.
 
@@ -81,10 +97,12 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
-    """Where a job writes: the folder that the caller chose, or else a new one in shared storage."""
+    """Where a job writes: the folder that the caller chose, or else a new one in shared storage, which is logged."""
     if output_dir is not None:
         return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/dwellfit/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/dwellfit/{job}-{uuid.uuid4().hex}"
+    _log.warning("%s was given no output folder and writes to %s", job, folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -106,7 +124,9 @@ def partition_count(frame: DataFrame) -> int:
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a large scan is left alone."""
     slots = task_slots(frame.sparkSession)
-    return frame.repartition(slots, key) if partition_count(frame) < slots else frame
+    # Counting partitions runs any shuffles of the plan, so a table of many files is not even asked.
+    is_small = len(frame.inputFiles()) < slots and partition_count(frame) < slots
+    return frame.repartition(slots, key) if is_small else frame
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

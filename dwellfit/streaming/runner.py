@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from dwellfit.runtime import temporary_defaults
 from dwellfit.sources.paths import escape_glob
 from dwellfit.sources.tables import SCHEMAS, table_path
 from dwellfit.sources.versions import KeyedTable
@@ -60,7 +60,8 @@ def catch_up(spark: SparkSession, writers: Mapping[str, DataStreamWriter], folde
     try:
         for name, writer in writers.items():
             resumable = writer.option("checkpointLocation", f"{folder}/progress/{name}")
-            with _defaults(spark, STATE_SETTINGS):
+            # A stream keeps the settings that it started with.
+            with temporary_defaults(spark, STATE_SETTINGS):
                 running.append(resumable.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
@@ -74,16 +75,3 @@ def keep_updated(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Data
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
     catch_up(table.spark, {"table": aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)}, folder)
     return table.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply unset settings for a moment. A stream keeps the settings that it started with."""
-    supplied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in supplied:
-            spark.conf.unset(name)
