@@ -26,14 +26,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     ship_package(edges.sparkSession)
     merge = partial(_merge_batches, edges_per_task, depth)
     trees = materialize(edges.select("a", "b").mapInArrow(merge, "node bigint, root bigint, priority bigint"))
-    parents = trees.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
+    parents = materialize(trees.groupBy("node").agg(F.min_by("root", "priority").alias("component")))
     disputed = trees.join(parents, "node").where("root != component")
     between_roots = materialize(disputed.selectExpr("root AS a", "component AS b").distinct())
     if not (count := between_roots.count()):
         return parents
     dealt = between_roots.repartition(-(-count // edges_per_task))
     merged = connected_components(dealt, edges_per_task, depth + 1).toDF("component", "merged")
-    return parents.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
+    renamed = parents.join(merged, "component", "left")
+    return materialize(renamed.selectExpr("node", "coalesce(merged, component) AS component"))
 
 
 def _merge_batches(limit: int, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,13 +112,15 @@ class LanguageLearner:
         sample, sizes = labelled_sample(keyed_texts(documents, key, text), labels, self.documents_per_language)
         drawn = f"transform(regexp_extract_all(text, r'{_PASSAGE}', 0), part -> struct(xxhash64(key, part), part))"
         chosen = f"explode(slice(sort_array({drawn}).part, 1, {self.passages_per_document})) AS passage"
-        passages = sample.selectExpr("label", chosen).toArrow().sort_by([("label", "ascending"), ("passage", "ascending")])
+        passages = sample.selectExpr("label", chosen).toArrow()
+        passages = passages.sort_by([("label", "ascending"), ("passage", "ascending")])
 
         sizes = sizes or {UNDETERMINED: 1}
         words, bounds = _words(passages["passage"].cast(pa.large_string()).combine_chunks())
         languages = pc.index_in(passages["label"], pa.array(list(sizes), passages["label"].type)).to_numpy()
         shares = np.array(list(sizes.values())) / sum(sizes.values())
-        return LanguageModel(tuple(sizes), shares, *self._learn(words, np.repeat(languages, np.diff(bounds)), len(sizes)))
+        learned = self._learn(words, np.repeat(languages, np.diff(bounds)), len(sizes))
+        return LanguageModel(tuple(sizes), shares, *learned)
 
     def _learn(self, words: pa.Array, labels: np.ndarray, languages: int) -> tuple[Lexicon, np.ndarray, np.ndarray]:
         coded = words.dictionary_encode()

@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellfit.functions.sql import ident, number
+from dwellfit.functions.sql import ident, named, number
 from dwellfit.llm.components import connected_components
 from dwellfit.llm.nn_descent import NeighbourDescent
 from dwellfit.llm.vectors import IS_FINITE, map_tiles, unit_matrix
+from dwellfit.operators.joins import join_summary
 from dwellfit.runtime import materialize, ship_package
 
 TILE_ROWS = 2048
@@ -22,7 +23,11 @@ _NORM = "sqrt(aggregate({0}, 0D, (total, x) -> total + DOUBLE(x) * x))"
 
 
 def near_duplicate_vectors(
-    rows: DataFrame, descent: NeighbourDescent, key: str = "vec_id", vector: str = "embedding", within: str | None = None
+    rows: DataFrame,
+    descent: NeighbourDescent,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    within: str | None = None,
 ) -> DataFrame:
     """Per key: `n_links`, `component_id` (the smallest key it reaches), `kept` (it is that key) and `audited_recall`.
 
@@ -34,21 +39,15 @@ def near_duplicate_vectors(
     ship_package(rows.sparkSession)
     vectors = materialize(_usable_vectors(rows, key, vector, within))
     # Exact copies are searched as one node.
-    alike = vectors.where("usable").groupBy("scope", "digest")
-    nodes = materialize(alike.agg(F.min("key").alias("node"), F.count("*").alias("copies"), F.expr("min(vector) AS vector")))
+    merged = named(node="min(key)", copies="count(*)", vector="min(vector)")
+    nodes = materialize(vectors.where("usable").groupBy("scope", "digest").agg(*merged))
     width = nodes.selectExpr("coalesce(max(size(vector)), 1)").first()[0]
     graph = descent.run(nodes.select("node", "scope", "vector"), width)
 
-    edges = materialize(graph.links.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct())
-    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)").join(nodes.selectExpr("node AS other", "copies"), "other")
-    listed = ends.groupBy("node").agg(F.sum("copies").alias("listed"))
-    members = connected_components(edges).join(graph.links.where("saturated").groupBy("node").count(), "node", "left")
-    groups = members.groupBy("component").agg(F.min("node").alias("component_id"), F.expr("count(count) > 0 AS crowded"))
-    nodes = materialize(nodes.join(members.join(groups, "component").join(listed, "node"), "node", "left"))
-
-    counted = nodes.join(_exact_link_counts(nodes.where("crowded"), descent.threshold, width), "node", "left").selectExpr(
-        "scope", "digest", "copies - 1 + coalesce(counted, listed, 0) AS n_links", "coalesce(component_id, node) AS first"
-    )
+    nodes = materialize(nodes.join(_linked_nodes(graph.links, nodes), "node", "left"))
+    exact = _exact_link_counts(nodes.where("crowded"), descent.threshold, width)
+    outcome = named(n_links="copies - 1 + coalesce(counted, listed, 0)", first="coalesce(component_id, node)")
+    counted = nodes.join(exact, "node", "left").select("scope", "digest", *outcome)
     return vectors.join(counted, ["scope", "digest"], "left").selectExpr(
         f"key AS {ident(key)}",
         "coalesce(n_links, 0) AS n_links",
@@ -76,12 +75,24 @@ def _usable_vectors(rows: DataFrame, key: str, vector: str, within: str | None)
     )
 
 
+def _linked_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node with links: the copies that it is `listed` with, and its component, `crowded` if a list overflowed."""
+    edges = materialize(links.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct())
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    listed = ends.join(nodes.selectExpr("node AS other", "copies"), "other").groupBy("node")
+    members = connected_components(edges).join(links.select("node", "saturated").distinct(), "node", "left")
+    groups = members.groupBy("component").agg(*named(component_id="min(node)", crowded="bool_or(saturated)"))
+    return join_summary(members, groups, "component").join(listed.agg(*named(listed="sum(copies)")), "node")
+
+
 def _exact_link_counts(members: DataFrame, threshold: float, width: int) -> DataFrame:
     """For components in which some list overflowed: the copies of all other nodes that each node links with.
 
     Nodes within half the threshold's angle of the component's centre, its core, all link with each other, so they
     are only counted. The rest are compared with every member, tile by tile, and no pair leaves a task.
     """
+    if members.isEmpty():
+        return members.selectExpr("node", "0L AS counted")
     members = members.selectExpr("node", "component", "copies", "vector", f"{_NORM.format('vector')} AS norm")
     sums = members.select("component", "norm", F.posexplode("vector")).groupBy("component", "pos")
     sums = sums.agg(F.expr("sum(try_divide(col, norm)) AS total")).groupBy("component")
@@ -89,14 +100,15 @@ def _exact_link_counts(members: DataFrame, threshold: float, width: int) -> Data
     product = "aggregate(zip_with(vector, centre, (x, y) -> coalesce(x * y, 0)), 0D, (total, x) -> total + x)"
     least_cosine = number(math.sqrt((1 + threshold) / 2) + 1e-9)
     is_core = f"{product} > {least_cosine} * norm * {_NORM.format('centre')} AND norm > 0 AS core"
-    members = materialize(members.join(centres, "component").selectExpr("node", "component", "copies", "vector", is_core))
+    members = join_summary(members, centres, "component")
+    members = materialize(members.selectExpr("node", "component", "copies", "vector", is_core))
 
     sizes = members.groupBy("component").agg(
         F.expr("sum(IF(core, copies, 0)) AS core_copies"),
         F.expr(f"ceil(count_if(NOT core) / {TILE_ROWS}) AS rows"),
         F.expr(f"ceil(count(*) / {TILE_ROWS}) AS columns"),
     )
-    members = materialize(members.join(sizes, "component"))
+    members = materialize(join_summary(members, sizes, "component"))
     fringe = members.where("NOT core").selectExpr(
         "*", "pmod(xxhash64(node), rows) AS row", "explode(sequence(0L, columns - 1)) AS column"
     )

@@ -22,6 +22,7 @@ from dwellfit.functions.arrays import as_lists
 from dwellfit.functions.draws import DEFAULT_SEED, ticket
 from dwellfit.llm.ragged import run_starts
 from dwellfit.llm.vectors import unit_matrix, whole_groups
+from dwellfit.operators.joins import join_summary
 from dwellfit.runtime import materialize
 
 _log = logging.getLogger(__name__)
@@ -74,7 +75,8 @@ class NeighbourDescent:
         panel = nodes.sparkSession.sparkContext.broadcast(_Panel.of(panel, width))
         expected = materialize(self._true_link_counts(nodes, panel))
         bits = F.ceil(F.log2(F.greatest(F.count("*") / self.bucket_rows, F.lit(1)))).alias("bits")
-        nodes = materialize(nodes.join(nodes.groupBy("scope").agg(bits), "scope").select("node", "scope", "bits", "vector"))
+        nodes = join_summary(nodes, nodes.groupBy("scope").agg(bits), "scope")
+        nodes = materialize(nodes.select("node", "scope", "bits", "vector"))
 
         lists = nodes.selectExpr("node", "node AS other", "0D AS cosine", "false AS joined", "0D AS bar").limit(0)
         found = 0
@@ -111,22 +113,24 @@ class NeighbourDescent:
             .join(lists.select("node", "bar").distinct(), "node", "left")
         )
         compare = partial(self._compare_cells, panel.value.vectors.shape[1])
-        offers = members.repartition("cell").sortWithinPartitions("cell", "node")
-        offers = offers.mapInArrow(compare, "node bigint, other bigint, cosine double").withColumn("joined", F.lit(False))
-        return self._shortlisted(lists.selectExpr("node", "other", "cosine", "joined OR chosen AS joined").union(offers))
+        cells = members.repartition("cell").sortWithinPartitions("cell", "node")
+        offers = cells.mapInArrow(compare, "node bigint, other bigint, cosine double")
+        known = lists.selectExpr("node", "other", "cosine", "joined OR chosen AS joined")
+        return self._shortlisted(known.union(offers.withColumn("joined", F.lit(False))))
 
     def _buckets(self, nodes: DataFrame, panel: Broadcast[_Panel], done: int) -> DataFrame:
         sign = partial(_sign_patterns, panel, self.seed_tables, (self.seed, done))
         signed = nodes.mapInArrow(sign, "node bigint, scope bigint, bits bigint, patterns array<bigint>")
-        return signed.select("*", F.posexplode("patterns").alias("table", "pattern")).selectExpr(
-            "xxhash64(scope, IF(bits > 0, table, 0), pattern % shiftleft(1L, INT(bits))) AS cell", "node", "true AS fresh"
-        )
+        cell = "xxhash64(scope, table, pattern % shiftleft(1L, INT(bits))) AS cell"
+        patterns = signed.select("*", F.posexplode("patterns").alias("table", "pattern"))
+        return patterns.where("bits > 0 OR table = 0").selectExpr(cell, "node", "true AS fresh")
 
     def _in_small_cells(self, places: DataFrame, done: int) -> DataFrame:
         """Keep the cells that have something new to compare, and deal a large one out anew in every round."""
         cells = places.groupBy("cell").agg(F.count("*").alias("size"), F.bool_or("fresh").alias("live"))
         part = f"pmod(xxhash64(node, cell, {done}), ceil(size / {self.cell_rows}))"
-        return places.join(cells.where("live AND size > 1"), "cell").selectExpr(f"xxhash64(cell, {part}) AS cell", "node")
+        in_use = join_summary(places, cells.where("live AND size > 1"), "cell")
+        return in_use.selectExpr(f"xxhash64(cell, {part}) AS cell", "node")
 
     def _compare_cells(self, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Offer each member the others of its cell that could enter its list. Cells of one size are stacked."""
@@ -140,7 +144,7 @@ class NeighbourDescent:
                 cosines = vectors[rows] @ vectors[rows].mT
                 cosines[node[rows][:, :, None] == node[rows][:, None, :]] = -np.inf
                 ranked = np.sort(cosines, axis=2)
-                near, farthest = (ranked[:, :, [-min(places, size)]] for places in (self.neighbours, self.max_neighbours))
+                near, farthest = (ranked[:, :, [-min(last, size)]] for last in (self.neighbours, self.max_neighbours))
                 wanted = cosines >= np.clip(self.threshold, farthest, near)
                 cell, one, other = np.nonzero(wanted & (cosines > bar[rows][:, :, None]))
                 offers.append((node[rows[cell, one]], node[rows[cell, other]], cosines[cell, one, other]))

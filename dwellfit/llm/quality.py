@@ -95,7 +95,8 @@ class QualityLearner:
         marks = marks.selectExpr(f"BIGINT({ident(key)}) AS key", f"INT({ident(label)}) AS label")
         sample, sizes = labelled_sample(keyed_texts(documents, key, text), marks, self.documents_per_label)
         # The label takes the key's place, as nothing else about a voter matters.
-        rows = map_texts(keyed_texts(sample, "label", "text"), _term_block, "label bigint, terms array<float>").toArrow()
+        voters = keyed_texts(sample, "label", "text")
+        rows = map_texts(voters, _term_block, "label bigint, terms array<float>", block_bytes=2**20).toArrow()
         terms, marks = as_matrix(rows["terms"], TERMS), rows["label"].to_numpy()
         order = sorted(range(len(rows)), key=lambda row: (marks[row], terms[row].tobytes()))
         terms, marks = terms[order], marks[order]

@@ -52,7 +52,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
 def map_tiles(
     left: DataFrame, right: DataFrame, tile: Sequence[str], work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Hand both sides of each tile to `work`. Tiles cost more than their bytes suggest, so Spark may not merge tasks."""
+    """Hand both sides of each tile to `work`. Tiles cost more than their bytes suggest, so tasks are not merged."""
     tasks = TASKS_PER_SLOT * task_slots(left.sparkSession)
     left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (left, right))
     return left.cogroup(right).applyInArrow(lambda one, other: work(one, other), schema)
