@@ -1,8 +1,8 @@
 """Permutation importance: the R² that a model loses when one raw column is shuffled.
 
-A single shuffle deals the rows into random groups of bounded size. Every repeat of every column
-then permutes values within each group. That is a permutation of the whole column, and since the
-groups are random, every other row is an equally likely donor.
+Every repeat deals the rows anew into random groups of bounded size, and permutes each column within
+the groups. That is a permutation of the whole column in which every other row is an equally likely
+donor, and the repeats are independent. One shuffle serves them all.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 from dwellfit.dataset import Dataset
 from dwellfit.explain.labels import model_name
-from dwellfit.functions.arrays import MAX_BLOCK_ROWS, as_floats
+from dwellfit.functions.arrays import as_floats
 from dwellfit.functions.draws import DEFAULT_SEED, ticket
 from dwellfit.functions.metrics import residual
 from dwellfit.functions.sql import ident, named, number, text_array
@@ -30,10 +30,7 @@ DEFAULT_REPEATS = 20
 # Later digits only reflect the order of summation, and would break the ties between unused columns.
 DROP_DECIMALS = 12
 
-# A row keeps its own value with a chance of one in the group size. Groups grow with the root of
-# the table, which holds this bias far below the spread between repeats.
-MIN_GROUP_ROWS = 1024
-GROUP_ROWS_PER_ROOT = 12
+GROUP_ROWS = 2**15
 GROUPS_PER_TASK = 32
 
 
@@ -43,7 +40,7 @@ def permutation_drops(
     """Per model and predictor: the baseline R², the mean and deviation of its drops, and their rank."""
     data, truth = data.labelled(), ident(data.label)
     rows, variance = data.rows.selectExpr("count(*)", f"IF(min({truth}) < max({truth}), var_pop({truth}), 0D)").first()
-    groups, shuffles = _deal(data, rows, seed), _Shuffles(data.predictors, data.label, repeats, seed)
+    groups, shuffles = _deal(data, rows, repeats, seed), _Shuffles(data.predictors, data.label, seed)
 
     numbered = dict(enumerate(models.values()))
     in_task = {model_no: model for model_no, model in numbered.items() if isinstance(model, RowModel)}
@@ -69,12 +66,14 @@ def permutation_drops(
     )
 
 
-def _deal(data: Dataset, rows: int, seed: int) -> GroupedData:
-    group_rows = min(max(GROUP_ROWS_PER_ROOT * math.sqrt(rows), MIN_GROUP_ROWS), MAX_BLOCK_ROWS)
-    groups = max(round(rows / group_rows), 1)
+def _deal(data: Dataset, rows: int, repeats: int, seed: int) -> GroupedData:
+    """A copy of the rows per repeat, each divided into groups of its own."""
+    groups = max(math.ceil(rows / GROUP_ROWS), 1)
     drawn = data.rows.selectExpr(*map(ident, data.values), f"{ticket(data.key, 'permutation', seed)} AS ticket")
-    dealt = drawn.selectExpr("*", f"INT(pmod(ticket, {groups})) AS dealt_to")
-    return dealt.repartitionById(max(task_slots(data.spark), groups // GROUPS_PER_TASK), "dealt_to").groupBy("dealt_to")
+    repeated = drawn.selectExpr("*", f"explode(sequence(1L, {repeats})) AS repeat")
+    dealt = repeated.selectExpr("*", f"INT(repeat * {groups} + pmod(xxhash64(ticket, repeat), {groups})) AS dealt_to")
+    tasks = max(task_slots(data.spark), repeats * groups // GROUPS_PER_TASK)
+    return dealt.repartitionById(tasks, "dealt_to").groupBy("dealt_to")
 
 
 @dataclass(frozen=True)
@@ -83,7 +82,6 @@ class _Shuffles:
 
     columns: tuple[str, ...]
     label: str
-    repeats: int
     seed: int
 
     def errors_in_task(self, groups: GroupedData, models: Mapping[int, RowModel]) -> DataFrame:
@@ -91,14 +89,14 @@ class _Shuffles:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             group = pa.Table.from_batches(batches).sort_by("ticket")
-            labels = as_floats(group[self.label])
-            for column_no, column, donors in self._donors(group):
-                pieces = np.array_split(donors, min(math.ceil(donors.size / MAX_BLOCK_ROWS), len(donors)))
-                for model_no, model in models.items():
-                    predictions = np.vstack(list(map(model.shuffled_predictor(group, column), pieces)))
-                    which = np.broadcast_arrays(model_no, column_no, np.arange(len(donors)))
-                    errors = np.square(labels - predictions).sum(axis=1)
-                    yield pa.record_batch([*which, errors], names=["model_no", "column_no", "repeat", "error"])
+            labels, shuffles = as_floats(group[self.label]), list(self._donors(group))
+            for model_no, model in models.items():
+                predict = model.shuffled_predictor(group.select(self.columns))
+                errors = [
+                    (model_no, column_no, repeat, np.square(labels - predict(self.columns[column_no], donors)).sum())
+                    for column_no, repeat, donors in shuffles
+                ]
+                yield pa.record_batch(list(zip(*errors)), names=["model_no", "column_no", "repeat", "error"])
 
         return groups.applyInArrow(score, "model_no bigint, column_no bigint, repeat bigint, error double")
 
@@ -108,20 +106,21 @@ class _Shuffles:
 
         def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             group = pa.Table.from_batches(batches).sort_by("ticket")
-            for column_no, column, donors in self._donors(group):
-                for repeat, donor in enumerate(donors):
-                    which = {"column_no": np.full(len(group), column_no), "repeat": np.full(len(group), repeat)}
-                    shuffled = {name: group[name].take(donor) if name == column else group[name] for name in values}
-                    yield from pa.table(shuffled | which).to_batches()
+            for column_no, repeat, donors in self._donors(group):
+                which = {"column_no": np.full(len(group), column_no), "repeat": np.full(len(group), repeat)}
+                shuffled = {self.columns[column_no]: group[self.columns[column_no]].take(donors)}
+                yield from pa.table({name: group[name] for name in values} | shuffled | which).to_batches()
 
         schema = data.rows.selectExpr(*map(ident, values), "0L AS column_no", "0L AS repeat").schema.toNullable()
         return groups.applyInArrow(copy, schema).selectExpr(f"monotonically_increasing_id() AS {ident(data.key)}", "*")
 
-    def _donors(self, group: pa.Table) -> Iterator[tuple[int, str, np.ndarray]]:
-        """Inside a task: per column, a matrix that names each row's donor in every repeat."""
-        random, own = np.random.default_rng([self.seed, group["dealt_to"][0].as_py()]), np.arange(len(group))
-        for column_no, column in enumerate(self.columns):
-            yield column_no, column, np.array([own, *(random.permutation(own) for _ in range(self.repeats))])
+    def _donors(self, group: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Inside a task: per column, the repeat and each row's donor. The groups of repeat 1 also serve repeat 0."""
+        random, repeat = np.random.default_rng([self.seed, group["dealt_to"][0].as_py()]), group["repeat"][0].as_py()
+        for column_no in range(len(self.columns)):
+            if repeat == 1:
+                yield column_no, 0, np.arange(len(group))
+            yield column_no, repeat, random.permutation(len(group))
 
 
 def _errors_of_copies(model_no: int, model: Model, copies: Dataset) -> DataFrame:

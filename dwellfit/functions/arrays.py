@@ -43,6 +43,11 @@ def level_positions(column: ArrowColumn, levels: Sequence[str], unknown: int, nu
     return np.append(np.arange(len(levels)), [null, unknown])[positions]
 
 
+def sums_by_code(codes: np.ndarray, matrix: np.ndarray, size: int) -> np.ndarray:
+    """For each code below `size`, the sum of the matrix rows that have it."""
+    return np.column_stack([np.bincount(codes, column, size) for column in matrix.T])
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an array column, with null in place of NaN."""
     count, width = matrix.shape

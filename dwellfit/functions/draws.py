@@ -5,6 +5,8 @@ Unlike `rand`, they come out the same after a task retry, a repartitioning or a
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from dwellfit.functions.sql import ident, text
@@ -14,6 +16,13 @@ DEFAULT_SEED = 42
 # The increment and the two multipliers of SplitMix64 (Steele, Lea and Flood, 2014).
 _INCREMENT, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+# A 53-bit draw from which on a Poisson count of mean 1 exceeds 0, 1, 2 and so on.
+_POISSON_LIMITS = (np.cumsum([1 / (math.e * math.factorial(count)) for count in range(19)]) * 2**53).astype(np.int64)
+
+# The count that the first 12 bits of a draw decide, or -1 where they do not.
+_POISSON_BY_HEAD = _POISSON_LIMITS.searchsorted(np.arange(2**12 + 1) << 41, side="right")
+_POISSON_BY_HEAD = np.where(np.diff(_POISSON_BY_HEAD), -1.0, _POISSON_BY_HEAD[:-1])
+
 
 def ticket(key: str, purpose: str, seed: int) -> str:
     """A random 64-bit number per row. XXH64 permutes the 64-bit integers, so distinct keys never tie."""
@@ -40,3 +49,12 @@ def random_bits(keys: np.ndarray, seed: int, draw: int, bits: int) -> np.ndarray
     state *= np.uint64(_SECOND_MULTIPLIER)
     state >>= np.uint64(64 - bits)
     return state.view(np.int64)
+
+
+def poisson_counts(keys: np.ndarray, seed: int, draw: int) -> np.ndarray:
+    """Inside a task: the `draw`-th Poisson count of mean 1 for each 64-bit key."""
+    bits = random_bits(keys, seed, draw, 53)
+    counts = _POISSON_BY_HEAD.take(bits >> 41)
+    undecided = np.flatnonzero(counts < 0)
+    counts[undecided] = _POISSON_LIMITS.searchsorted(bits[undecided], side="right")
+    return counts

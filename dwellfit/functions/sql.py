@@ -5,8 +5,10 @@ Fitted state is embedded in expressions as literals, which Catalyst folds into g
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Mapping
+import zlib
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +38,20 @@ def text_array(values: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(text, values))}) AS ARRAY<STRING>)"
 
 
+def position_in(values: Sequence[str], wanted: str) -> str:
+    """Where a text stands among distinct values, from 1; 0 if it is not among them, and null if it is null.
+
+    The values become a constant hash table, so a row costs the same however many there are.
+    """
+    buckets = [[] for _ in range(len(values) // 2 + 1)]
+    for position, value in enumerate(values, start=1):
+        buckets[zlib.crc32(value.encode()) % len(buckets)].append(position)
+    texts = _from_json([[values[position - 1] for position in bucket] for bucket in buckets], "array<array<string>>")
+    positions = _from_json([[0, *bucket] for bucket in buckets], "array<array<int>>")
+    bucket = f"crc32({wanted}) % {len(buckets)}"
+    return f"{positions}[{bucket}][array_position({texts}[{bucket}], {wanted})]"
+
+
 def number_array(values: Iterable[float]) -> str:
     """A literal array of doubles, written as one token so that a long one parses quickly."""
     listed = ",".join(repr(float(value)) for value in values)
@@ -56,3 +72,7 @@ def one_row_each(rows: Iterable[Mapping[str, str]]) -> str:
 def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
     """Columns from SQL expressions, each named by its key."""
     return [F.expr(f"{value} AS {ident(name)}") for name, value in {**(expressions or {}), **more}.items()]
+
+
+def _from_json(value: list, kind: str) -> str:
+    return f"from_json({text(json.dumps(value, separators=(',', ':')))}, '{kind}')"

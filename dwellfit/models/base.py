@@ -56,16 +56,11 @@ class RowModel(Model):
         """Inside a task: the predictions of several models, which may share work."""
         return [model.predict_batch(batch) for model in models]
 
-    def shuffled_predictor(self, batch: pa.Table, column: str) -> Callable[[np.ndarray], np.ndarray]:
-        """Inside a task: a function that predicts the batch with `column` taken from other rows.
+    def shuffled_predictor(self, batch: pa.Table) -> Callable[[str, np.ndarray], np.ndarray]:
+        """Inside a task: a function that predicts the batch with one column taken from the given donor rows."""
 
-        It takes a matrix of donor rows, one line per shuffle, and returns predictions of that shape.
-        """
-
-        def predict(donors: np.ndarray) -> np.ndarray:
-            repeated = pa.concat_tables([batch.drop_columns(column)] * len(donors))
-            shuffled = repeated.append_column(column, batch[column].take(donors.ravel()))
-            return self.predict_batch(shuffled).reshape(donors.shape)
+        def predict(column: str, donors: np.ndarray) -> np.ndarray:
+            return self.predict_batch(batch.drop_columns(column).append_column(column, batch[column].take(donors)))
 
         return predict
 

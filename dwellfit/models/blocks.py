@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import gc
 import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +22,9 @@ from dwellfit.runtime import materialize, ship_package, task_slots
 # No single process merges many more partial results than this.
 FAN_IN = 16
 
+# Several partial results are fetched unmerged only if they are known to take no more than this together.
+MAX_FETCHED_BYTES = 64 * 2**20
+
 _PACKED = StructType([StructField("packed", BinaryType())])
 
 Batches = Iterator[pa.RecordBatch]
@@ -73,13 +75,17 @@ class Blocks:
         """Keep the converted blocks in shared storage, as a base from which caches can be rebuilt cheaply."""
         return Blocks(materialize(self._packed()), self.tasks, _unpack)
 
-    def total(self, measure: Callable[[Any], list], combine: Callable[[Any, Any], Any] = operator.add) -> list:
+    def total(
+        self, measure: Callable[[Any], list], combine: Callable[[Any, Any], Any] = operator.add, size: int | None = None
+    ) -> list:
         """Measure every block and combine the lists of statistics item by item, in one job.
 
-        Each task combines its own blocks. Many tasks are then merged through a tree of shuffles.
+        Each task combines its own blocks, and a tree of shuffles merges the tasks' results into the one that is
+        fetched. The last shuffle is spared if their `size` in bytes is given and a few of them are small together.
         """
         partials, tasks = self.map(measure)._combined(combine), self.tasks
-        while tasks > FAN_IN:
+        fetched = min(max(MAX_FETCHED_BYTES // size, 1), FAN_IN) if size else 1
+        while tasks > fetched:
             tasks = math.ceil(tasks / FAN_IN)
             gathered = partials.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
             partials = Blocks(gathered, tasks, _unpack)._combined(combine)
@@ -98,22 +104,12 @@ class Blocks:
         read = self.read
 
         def combine_task(batches: Batches) -> Batches:
-            _settle_worker()
             if totals := _combine_all(read(batches), combine):
                 yield _pack(totals)
 
         return self.frame.mapInArrow(combine_task, _PACKED)
 
 
-@cache
-def _settle_worker() -> None:
-    """Exempt what a worker has loaded so far from garbage collection, once.
-
-    Spark collects after every task, and scanning the imported libraries takes longer than a short task does.
-    """
-    gc.freeze()
-
-
 def _combine_all(statistics: Iterable[list], combine: Callable[[Any, Any], Any]) -> list:
     totals: list = []
     for items in statistics:

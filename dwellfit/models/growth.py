@@ -19,6 +19,7 @@ CELLS_PER_PASS = 2**20
 
 # Every task returns a full set of histograms, so a small table is better shared out by trees than by rows.
 MIN_ROWS_PER_TASK = 2**17
+MIN_TREES_PER_PASS = 10
 
 
 class Frontier(NamedTuple):
@@ -60,9 +61,14 @@ def grow(
     return shapes
 
 
+def histogram_bytes(frontiers: Sequence[Frontier], bins: int, amounts: int = 2) -> int:
+    """The size of the histograms that a pass over the frontiers fills."""
+    return 8 * amounts * bins * sum(len(frontier.leaves) for frontier in frontiers)
+
+
 def trees_per_pass(blocks: Blocks, trees: int) -> int:
     """As many as possible, since every pass reads the table, but few enough to leave no core idle."""
-    return math.ceil(trees / min(blocks.passes_at_once, MAX_CONCURRENT_JOBS))
+    return max(math.ceil(trees / min(blocks.passes_at_once, MAX_CONCURRENT_JOBS)), MIN_TREES_PER_PASS)
 
 
 def _share_out(frontiers: Sequence[Frontier], leaves_per_pass: int, max_trees: int) -> Iterator[list[Frontier]]:

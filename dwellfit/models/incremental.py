@@ -1,38 +1,30 @@
 """Least squares that follows a growing table without reading earlier rows again.
 
-New rows shift the medians and modes, which changes how the earlier rows are filled. So the moments
-are kept over terms that no fill affects: each number with zero in its gaps, an indicator for every
-level, and a gap flag per column. The prepared features are linear in these terms, whatever the fills.
+New rows shift the medians and modes, which changes how the earlier rows are filled. So sums are kept over terms
+that no fill affects: each number with zero in its gaps, a gap flag per column, and the label. The filled numbers
+are linear in these terms, whatever the fills. Indicators are the same for all rows with the same raw categories, so
+their products with the terms follow from a table that holds the terms' sums per combination of categories.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dwellfit.dataset import Dataset
-from dwellfit.functions.arrays import as_floats, as_matrix
+from dwellfit.functions.arrays import as_matrix
 from dwellfit.functions.missing import finite_double, is_present
 from dwellfit.functions.sql import ident, named, one_row_each
 from dwellfit.models.blocks import Blocks
-from dwellfit.models.linear import MAX_DENSE_FEATURES, LinearModel
+from dwellfit.models.linear import LinearModel
 from dwellfit.models.moments import Moments
-from dwellfit.models.trees import feature_values
 from dwellfit.operators.histograms import FINE_SCALE, Histogram, middle_ranks, order_statistics
-from dwellfit.operators.preparation import (
-    CategoryState,
-    EmptyColumnError,
-    Feature,
-    NumericState,
-    Preparation,
-    category_cells,
-)
-from dwellfit.runtime import TooLargeError, collect_at_most, partition_count
+from dwellfit.operators.preparation import CategoryState, EmptyColumnError, NumericState, Preparation
+from dwellfit.runtime import materialize, partition_count
 
 
 def count_values(data: Dataset, earlier: DataFrame | None = None) -> DataFrame:
@@ -45,21 +37,20 @@ def count_values(data: Dataset, earlier: DataFrame | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class RunningRegression:
-    """The moments of all rows so far, over the gap flags, then the `terms`, then the label."""
+    """The moments of all rows so far over the gap flags, the numbers and the label, and the sums of their `groups`."""
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
-    terms: tuple[Feature, ...]
     rows: int
     mean: np.ndarray
     scatter: np.ndarray
+    groups: DataFrame | None
 
     @classmethod
     def empty(cls, data: Dataset) -> RunningRegression:
         """The state before any row, for the columns of `data`."""
         size = 2 * len(data.numeric) + len(data.categorical) + 1
-        terms = tuple(map(Feature, data.numeric))
-        return cls(data.numeric, data.categorical, terms, 0, np.zeros(size), np.zeros((size, size)))
+        return cls(data.numeric, data.categorical, 0, np.zeros(size), np.zeros((size, size)), None)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -71,61 +62,78 @@ class RunningRegression:
         return [column for column, gaps in zip(self.columns, self.mean) if round(gaps * self.rows) == self.rows]
 
     def including(self, data: Dataset) -> RunningRegression:
-        """The state after more labelled rows. A new level was zero in all earlier rows."""
-        levels = category_cells(data).where("level IS NOT NULL").distinct()
-        seen = sorted(collect_at_most(levels, MAX_DENSE_FEATURES, "category levels"))
-        terms = tuple(dict.fromkeys([*self.terms, *(Feature(*level) for level in seen)]))
-        if len(terms) > MAX_DENSE_FEATURES:
-            raise TooLargeError(f"more than {MAX_DENSE_FEATURES:,} encoded features")
-        added = [len(self.mean) - 1] * (len(terms) - len(self.terms))
-        scatter = np.insert(np.insert(self.scatter, added, 0.0, axis=0), added, 0.0, axis=1)
-        earlier = Moments(self.rows, np.insert(self.mean, added, 0.0), scatter)
-        moments = Moments.pooled([earlier, *_measure(data, self.columns, terms)])
-        return RunningRegression(self.numeric, self.categorical, terms, *moments)
+        """The state after more labelled rows."""
+        flags = (f"DOUBLE(NOT {is_present(data.rows.schema[column])})" for column in self.columns)
+        values = (f"coalesce({finite_double(column)}, 0D)" for column in (*self.numeric, data.label))
+        categories, size = list(map(ident, self.categorical)), len(self.mean)
+        new = data.rows.select(*categories, *named(group_rows="1L", term_sums=f"array({', '.join([*flags, *values])})"))
+
+        def measure(table: pa.Table) -> list[Moments]:
+            terms = as_matrix(table["term_sums"], size)
+            centred = terms - terms.mean(axis=0)
+            return [_ungrouped(len(terms), terms.mean(axis=0), centred.T @ centred)]
+
+        measured = Blocks.scan(new.select("term_sums"), partition_count(new), size).total(measure, Moments.merge)
+        moments = Moments.pooled([_ungrouped(self.rows, self.mean, self.scatter), *measured])
+        sums = ", ".join(f"sum(term_sums[{term}])" for term in range(size))
+        every = new if self.groups is None else new.unionByName(self.groups)
+        groups = every.groupBy(*categories).agg(*named(group_rows="sum(group_rows)", term_sums=f"array({sums})"))
+        return replace(
+            self, rows=moments.rows, mean=moments.means[0], scatter=moments.within, groups=materialize(groups)
+        )
 
     def model(self, value_counts: DataFrame) -> LinearModel:
         """The preparation and fit that a batch job would learn from all rows so far."""
         if self.empty_columns:
             raise EmptyColumnError(self.empty_columns[0])
-        distributions = order_statistics(value_counts, middle_ranks, FINE_SCALE)
-        numeric = [self._numeric_state(column, distributions[n]) for n, column in enumerate(self.numeric)]
-        categorical = [CategoryState.of(column, self._level_counts(column)) for column in self.categorical]
-
-        varying = [distributions[n].low[0] < distributions[n].high[-1] for n in range(len(numeric))]
-        mapping = [self._filled(Feature(s.column), s.fill) / s.scale * varies for s, varies in zip(numeric, varying)]
-        mapping += [self._filled(each, each.level == state.fill) for state in categorical for each in state.features]
-        to_prepared = np.array([*mapping, np.eye(len(self.mean))[-1]])
-        moments = Moments(self.rows, to_prepared @ self.mean, to_prepared @ self.scatter @ to_prepared.T)
-        moments.mean[: len(numeric)] = 0.0
+        distributions, numbers = order_statistics(value_counts, middle_ranks, FINE_SCALE), len(self.numeric)
+        preparation = Preparation(
+            tuple(self._numeric_state(position, distributions[position]) for position in range(numbers)),
+            tuple(CategoryState.of(column, self._level_counts(column)) for column in self.categorical),
+        )
+        # What each term adds to a filled number's distance from its mean, and to the label's.
+        to_values = np.array([*(self._filled(n, distributions[n]) for n in range(numbers)), np.eye(len(self.mean))[-1]])
+        moments = self._moments_of_group_means(preparation, to_values)
+
+        # Numbers and label also vary inside the groups, by what the groups' means leave of their whole scatter.
+        to_scores = to_values / np.array([*(state.scale for state in preparation.numeric), 1.0])[:, None]
+        varying = [*range(numbers), -1]
+        offsets = moments.means[:, varying] - moments.mean[varying]
+        between_levels = (offsets.T * moments.counts) @ offsets
+        moments.within[np.ix_(varying, varying)] = to_scores @ self.scatter @ to_scores.T - between_levels
         fit = moments.least_squares()
-        return LinearModel(Preparation(tuple(numeric), tuple(categorical)), fit, moments.intercept(fit))
+        return LinearModel(preparation, fit, moments.intercept(fit))
 
-    def _filled(self, term: Feature, fill: float) -> np.ndarray:
-        """The weights that give a term with `fill` in its gaps."""
+    def _moments_of_group_means(self, preparation: Preparation, to_values: np.ndarray) -> Moments:
+        mean, centres = self.mean, np.array([*(state.mean for state in preparation.numeric), self.mean[-1]])
+        categories = replace(preparation, numeric=())
+
+        def measure(table: pa.Table) -> list[Moments]:
+            copies = table["group_rows"].to_numpy()
+            terms = as_matrix(table["term_sums"], len(mean)) / copies[:, None]
+            *numbers, labels = ((terms - mean) @ to_values.T + centres).T
+            return [Moments.of(preparation, numbers + categories.compact_columns(table), labels, copies)]
+
+        width = len(mean) + preparation.width - len(preparation.widest_span)
+        return Blocks.scan(self.groups, partition_count(self.groups), width).total(measure, Moments.merge)[0]
+
+    def _filled(self, position: int, present: Histogram) -> np.ndarray:
+        """The weights of the terms in a filled numeric column; zeros if it is constant."""
         weights = np.zeros(len(self.mean))
-        weights[[self.columns.index(term.column), len(self.columns) + self.terms.index(term)]] = fill, 1.0
+        if present.low[0] < present.high[-1]:
+            weights[[position, len(self.columns) + position]] = present.median, 1.0
         return weights
 
-    def _numeric_state(self, column: str, present: Histogram) -> NumericState:
-        if present.low[0] == present.high[-1]:
-            return NumericState(column, present.median, present.median, 1.0)
-        filled = self._filled(Feature(column), present.median)
+    def _numeric_state(self, position: int, present: Histogram) -> NumericState:
+        filled = self._filled(position, present)
+        mean = float(filled @ self.mean) if filled.any() else present.median
         variance = max(filled @ self.scatter @ filled / self.rows, 0.0)
-        return NumericState(column, present.median, float(filled @ self.mean), math.sqrt(variance) or 1.0)
+        return NumericState(self.numeric[position], present.median, mean, math.sqrt(variance) or 1.0)
 
     def _level_counts(self, column: str) -> dict[str, int]:
-        shares = zip(self.terms, self.mean[len(self.columns) :])
-        return {term.level: round(share * self.rows) for term, share in shares if term.column == column}
-
-
-def _measure(data: Dataset, columns: Sequence[str], terms: Sequence[Feature]) -> list[Moments]:
-    """The moments of some rows, as a list that is empty if there are none."""
-    flags = ", ".join(f"DOUBLE(NOT {is_present(data.rows.schema[column])})" for column in columns)
-    frame, label = data.rows.selectExpr(*map(ident, data.values), f"array({flags}) AS gap_flags"), data.label
+        present = self.groups.where(f"{ident(column)} IS NOT NULL")
+        return dict(present.groupBy(ident(column)).sum("group_rows").collect())
 
-    def measure(table: pa.Table) -> list[Moments]:
-        values = feature_values(table, terms, gaps=np.zeros(len(terms))).T
-        matrix = np.hstack([as_matrix(table["gap_flags"], len(columns)), values])
-        return [Moments.of(matrix, as_floats(table[label]))]
 
-    return Blocks.scan(frame, partition_count(frame), len(terms)).total(measure, Moments.merge)
+def _ungrouped(rows: int, mean: np.ndarray, scatter: np.ndarray) -> Moments:
+    return Moments(np.array([rows]), mean[None], scatter, start=0)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import batched
 
 import numpy as np
@@ -21,15 +21,12 @@ from dwellfit.functions.arrays import Batch
 from dwellfit.functions.missing import finite_double
 from dwellfit.functions.sql import ident, named, number_array
 from dwellfit.models.base import Learner, Model, RowModel
+from dwellfit.models.blocks import Blocks
 from dwellfit.models.moments import Moments
-from dwellfit.models.training import Examples, TrainingSet
+from dwellfit.models.training import Rows, TrainingSet
 from dwellfit.operators.histograms import column_order_statistics
 from dwellfit.operators.ordering import DEFAULT_FOLDS, fold_starts
 from dwellfit.operators.preparation import Feature, Preparation, Vocabulary
-from dwellfit.runtime import TooLargeError
-
-# A matrix of cross products grows with the square of the features; at this width it takes 128 MiB.
-MAX_DENSE_FEATURES = 4096
 
 
 @dataclass(frozen=True)
@@ -44,9 +41,16 @@ class LinearModel(RowModel):
     def effects(self) -> dict[Feature, float]:
         return dict(zip(self.preparation.features, self.coefficients.tolist()))
 
+    def premiums(self, category: int) -> np.ndarray:
+        """What each code of one of the categories adds to a prediction."""
+        span = self.preparation.indicator_spans[category]
+        return np.append(0.0, self.coefficients[span.start : span.stop])
+
     def predict_batch(self, batch: Batch) -> np.ndarray:
-        features = self.preparation.design_matrix(self.preparation.compact_columns(batch))
-        return features @ self.coefficients + self.intercept
+        numeric, columns = self.preparation.numeric, self.preparation.compact_columns(batch)
+        terms = [(values - s.mean) / s.scale * slope for s, values, slope in zip(numeric, columns, self.coefficients)]
+        terms += [self.premiums(category).take(codes) for category, codes in enumerate(columns[len(numeric) :])]
+        return sum(terms, self.intercept)
 
     def predict(self, data: Dataset) -> DataFrame:
         positions = [vocabulary.position for vocabulary in Vocabulary.per_column([self.preparation])]
@@ -73,34 +77,40 @@ def _prediction(models: Sequence[LinearModel], which: str, positions: Sequence[s
     def pick(values: Iterable[float]) -> str:
         return f"{number_array(values)}[{which}]"
 
-    effects, preparations = [model.effects for model in models], [model.preparation for model in models]
-    terms = [pick(model.intercept for model in models)]
-    for states in zip(*(preparation.numeric for preparation in preparations)):
-        column = states[0].column
-        filled = f"coalesce({finite_double(column)}, {pick(state.fill for state in states)})"
-        slope = pick(effect[Feature(column)] / state.scale for effect, state in zip(effects, states))
+    preparations, terms = [model.preparation for model in models], [pick(model.intercept for model in models)]
+    for position, states in enumerate(zip(*(preparation.numeric for preparation in preparations))):
+        filled = f"coalesce({finite_double(states[0].column)}, {pick(state.fill for state in states)})"
+        slope = pick(model.coefficients[position] / state.scale for model, state in zip(models, states))
         terms.append(f"({filled} - {pick(state.mean for state in states)}) * {slope}")
-    per_category = zip(*(preparation.categorical for preparation in preparations))
-    for states, vocabulary, position in zip(per_category, Vocabulary.per_column(preparations), positions):
-        premiums = [
-            np.take([0.0, *map(effect.get, state.features)], vocabulary.codes(state))
-            for effect, state in zip(effects, states)
-        ]
+    for category, (vocabulary, position) in enumerate(zip(Vocabulary.per_column(preparations), positions)):
+        codes = cache(vocabulary.codes)
+        premiums = [model.premiums(category).take(codes(model.preparation.categorical[category])) for model in models]
         terms.append(f"{number_array(np.ravel(premiums))}[{which} * {len(premiums[0])} + {position}]")
     return " + ".join(terms)
 
 
-def require_dense_width(training: TrainingSet) -> None:
-    """Refuse a design matrix whose cross products would not fit in a task."""
-    if any(preparation.width > MAX_DENSE_FEATURES for preparation in training.preparations):
-        raise TooLargeError(f"more than {MAX_DENSE_FEATURES:,} encoded features")
+def measure_moments(training: TrainingSet, blocks: Blocks, boundaries: Sequence[Sequence[int]]) -> list[list[Moments]]:
+    """For each part, the moments of the key ranges between its boundaries."""
+    parts, pieces = list(zip(training.readers, training.preparations, boundaries)), len(boundaries[0]) + 1
+
+    def measure(rows: Rows) -> list[Moments]:
+        found = []
+        for reader, preparation, starts in parts:
+            keys, columns, labels = reader.examples(rows)
+            piece_of_row = np.searchsorted(np.array(starts, np.int64), keys, side="right")
+            for piece in range(pieces):
+                own = np.flatnonzero(piece_of_row == piece)
+                found.append(Moments.of(preparation, [column[own] for column in columns], labels[own]))
+        return found
+
+    size = 8 * pieces * sum((training.narrow_width + 2) * (each.width + 2) for each in training.preparations)
+    return [list(per_part) for per_part in batched(blocks.total(measure, Moments.merge, size), pieces)]
 
 
 class LinearStatistics:
     """The passes over a training set that linear learners need, each made at most once."""
 
     def __init__(self, training: TrainingSet):
-        require_dense_width(training)
         self.training = training
         self._by_fold: dict[int, list[list[Moments]]] = {}
 
@@ -121,40 +131,23 @@ class LinearStatistics:
         return LinearModel(self.training.preparations[part], coefficients, self.moments[part].intercept(coefficients))
 
     def leave_one_out_errors(self, alphas: Sequence[float]) -> list[np.ndarray]:
-        """For each part, the exact leave-one-out mean squared error of each ridge penalty.
-
-        Leaving a row out divides its residual by one minus its leverage, so one pass is enough.
-        """
-        parts = list(zip(self.training.preparations, self.moments))
-        spectra = [np.linalg.eigh(moments.gram) for moments in self.moments]
+        """For each part, the exact leave-one-out mean squared error of each ridge penalty, from one pass."""
+        parts = list(zip(self.training.readers, self.training.preparations, self.moments))
 
-        def measure(block: list[Examples]) -> list[np.ndarray]:
+        def measure(rows: Rows) -> list[np.ndarray]:
             errors = []
-            for examples, (preparation, moments), (strengths, directions) in zip(block, parts, spectra):
-                rotated = (preparation.design_matrix(examples.columns) - moments.mean[:-1]) @ directions
-                damping = 1 / np.add.outer(strengths, alphas)
-                fitted = rotated @ (damping * (directions.T @ moments.cross)[:, None]) + moments.mean[-1]
-                leverage = 1 / moments.rows + np.square(rotated) @ damping
-                errors.append(np.square((examples.labels[:, None] - fitted) / (1 - leverage)).sum(axis=0))
+            for reader, preparation, moments in parts:
+                _, columns, labels = reader.examples(rows)
+                design = preparation.narrow_design(columns)
+                residuals = [moments.left_out_residuals(alpha)(*design, labels) for alpha in alphas]
+                errors.append(np.square(residuals).sum(axis=1))
             return errors
 
-        return [errors / moments.rows for errors, moments in zip(self.training.blocks().total(measure), self.moments)]
+        summed = self.training.blocks(self.training.narrow_width).total(measure, size=8 * len(parts) * len(alphas))
+        return [errors / moments.rows for errors, moments in zip(summed, self.moments)]
 
     def _measure(self, boundaries: Sequence[Sequence[int]]) -> list[list[Moments]]:
-        """For each part, the moments of the key ranges between its boundaries."""
-        preparations, pieces = self.training.preparations, len(boundaries[0]) + 1
-
-        def measure(block: list[Examples]) -> list[Moments]:
-            found = []
-            for examples, preparation, starts in zip(block, preparations, boundaries):
-                piece_of_row = np.searchsorted(np.array(starts, np.int64), examples.keys, side="right")
-                for piece in range(pieces):
-                    rows = np.flatnonzero(piece_of_row == piece)
-                    features = preparation.design_matrix([column[rows] for column in examples.columns])
-                    found.append(Moments.of(features, examples.labels[rows]))
-            return found
-
-        return [list(per_part) for per_part in batched(self.training.blocks().total(measure, Moments.merge), pieces)]
+        return measure_moments(self.training, self.training.blocks(self.training.narrow_width), boundaries)
 
     def _fold_boundaries(self, folds: int) -> list[list[int]]:
         """For each part, the keys at which its second and later folds start."""
@@ -284,7 +277,7 @@ class TunedElasticNet(SelfTuningLearner):
         paths = []
         for part, per_fold in enumerate(statistics.fold_moments(self.folds)):
             moments = statistics.moments[part]
-            top = np.abs(moments.cross).max(initial=0.0) / moments.rows / self.l1_ratio
+            top = np.abs(moments.slope(0 * moments.mean[:-1])).max(initial=0.0) / moments.rows / self.l1_ratio
             alphas = (top * self.lowest_share ** np.linspace(0, 1, self.steps)).tolist()
             errors = np.mean([self._fold_errors(per_fold, fold, alphas) for fold in range(self.folds)], axis=0)
             models = [statistics.model(part, fit) for fit in moments.elastic_net_path(alphas, self.l1_ratio)]

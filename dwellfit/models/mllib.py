@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -49,16 +49,23 @@ class MllibRegressor(Learner):
         scaled = bool(settings.pop("scaled", self.scaled))
         return MllibRegressor(self.estimator.copy({self.estimator.getParam(n): v for n, v in settings.items()}), scaled)
 
+    @property
+    def family(self) -> Hashable:
+        return MllibRegressor, self.scaled
+
     @classmethod
     def fit_many(cls, learners: Sequence[MllibRegressor], training: TrainingSet) -> list[list[Model]]:
-        parts = enumerate(training.preparations)
-        fits = [partial(learners[0]._fit, training.part(part), preparation) for part, preparation in parts]
-        return [concurrently(training.data.spark, fits)] * len(learners)
-
-    def _fit(self, data: Dataset, preparation: Preparation) -> MllibModel:
-        examples = _with_features(data, preparation, self.scaled)
-        fitted = self.estimator.copy().fit(examples.selectExpr("features", f"DOUBLE({ident(data.label)}) AS label"))
-        return MllibModel(preparation, self.scaled, PipelineModel([fitted]))
+        """One part at a time is prepared and cached, and all candidates are fitted on it side by side."""
+        scaled, label, models = learners[0].scaled, f"DOUBLE({ident(training.data.label)}) AS label", []
+        for part, preparation in enumerate(training.preparations):
+            examples = _with_features(training.part(part), preparation, scaled).selectExpr("features", label).persist()
+            try:
+                fits = [partial(learner.estimator.copy().fit, examples) for learner in learners]
+                fitted = concurrently(training.data.spark, fits)
+            finally:
+                examples.unpersist()
+            models.append([MllibModel(preparation, scaled, PipelineModel([each])) for each in fitted])
+        return list(map(list, zip(*models)))
 
 
 def _with_features(data: Dataset, preparation: Preparation, scaled: bool) -> DataFrame:

@@ -1,14 +1,22 @@
-"""The sufficient statistics of linear regression, and the fits that they determine."""
+"""The sufficient statistics of linear regression, and the fits that they determine.
+
+A row sets at most one indicator of the widest category, so that category needs no cross products with itself. Each
+of its levels keeps a count and the means of the other features, and is eliminated from the equations in closed
+form. Time and memory therefore grow with the number of its levels, not with their square.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 
-# Eigenvalues of the correlation matrix below this share of the largest mean collinear features.
+from dwellfit.functions.arrays import sums_by_code
+from dwellfit.operators.preparation import Preparation
+
+# Eigenvalues of the correlation matrix below this mean collinear features.
 RANK_TOLERANCE = 1e-12
 
 # How far, relative to the L1 penalty, a zero coefficient's slope may exceed it at the optimum.
@@ -16,20 +24,31 @@ OPTIMALITY_TOLERANCE = 1e-9
 MAX_STEPS_PER_FEATURE = 50
 
 
-class Moments(NamedTuple):
-    """The row count, means and centred cross products of the features and, last, the label."""
+@dataclass(frozen=True)
+class Moments:
+    """Per level of the widest category, its `counts` and the `means` of the other features and, last, the label.
+
+    `within` sums the cross products of the rows' deviations from those means. Level 0 is the baseline, and the
+    indicators of the others stand among the features from `start` on.
+    """
 
-    rows: int
-    mean: np.ndarray
-    scatter: np.ndarray
+    counts: np.ndarray
+    means: np.ndarray
+    within: np.ndarray
+    start: int
 
     @classmethod
-    def of(cls, features: np.ndarray, labels: np.ndarray) -> Moments:
-        """The moments of a block of rows."""
-        matrix = np.column_stack([features, labels])
-        mean = matrix.sum(axis=0) / max(len(matrix), 1)
-        matrix -= mean
-        return cls(len(matrix), mean, matrix.T @ matrix)
+    def of(
+        cls, preparation: Preparation, columns: Sequence[np.ndarray], labels: np.ndarray, copies: np.ndarray | int = 1
+    ) -> Moments:
+        """The moments of a block of compact rows, each of which may stand for several `copies`."""
+        (features, levels), span = preparation.narrow_design(columns), preparation.widest_span
+        matrix, copies = np.column_stack([features, labels]), np.broadcast_to(copies, len(labels))
+        counts = np.bincount(levels, copies, len(span) + 1)
+        means = sums_by_code(levels, matrix * copies[:, None], len(counts)) / np.maximum(counts, 1)[:, None]
+        matrix -= means[levels]
+        matrix *= np.sqrt(copies)[:, None]
+        return cls(counts, means, matrix.T @ matrix, span.start)
 
     @classmethod
     def pooled(cls, parts: Iterable[Moments]) -> Moments:
@@ -38,18 +57,31 @@ class Moments(NamedTuple):
 
     def merge(self, other: Moments) -> Moments:
         """The moments of these rows and others together (Chan, Golub and LeVeque, 1983)."""
-        rows, shift = self.rows + other.rows, other.mean - self.mean
-        share = other.rows / max(rows, 1)
-        between = self.rows * share * np.outer(shift, shift)
-        return Moments(rows, self.mean + share * shift, self.scatter + other.scatter + between)
-
-    @property
-    def gram(self) -> np.ndarray:
-        return self.scatter[:-1, :-1]
-
-    @property
-    def cross(self) -> np.ndarray:
-        return self.scatter[:-1, -1]
+        counts, shifts = self.counts + other.counts, other.means - self.means
+        moved = shifts * (other.counts / np.maximum(counts, 1))[:, None]
+        between = (shifts.T * self.counts) @ moved
+        return Moments(counts, self.means + moved, self.within + other.within + between, self.start)
+
+    @cached_property
+    def rows(self) -> int:
+        return int(self.counts.sum())
+
+    @cached_property
+    def mean(self) -> np.ndarray:
+        """The mean of every feature and, last, of the label."""
+        return self._joined(self._centre, self.counts / self.rows)
+
+    @cached_property
+    def spread(self) -> np.ndarray:
+        """The summed squared deviation of every feature and, last, of the label."""
+        others = np.diag(self.within) + self.counts @ np.square(self._offsets)
+        return self._joined(others, self.counts * (1 - self.counts / self.rows))
+
+    def slope(self, coefficients: np.ndarray) -> np.ndarray:
+        """Each centred feature's product with the residuals that the coefficients leave."""
+        to_residual, residuals = self._level_residuals(coefficients)
+        summed = self.counts * (residuals - self.counts @ residuals / self.rows)
+        return self._joined((self.within @ to_residual + summed @ self._offsets)[:-1], summed)
 
     def intercept(self, coefficients: np.ndarray) -> float:
         """The unpenalised intercept that goes with the coefficients."""
@@ -57,58 +89,113 @@ class Moments(NamedTuple):
 
     def mean_squared_error(self, coefficients: np.ndarray, intercept: float) -> float:
         """The error of any linear model on these rows, without another look at them."""
-        to_residual = np.append(-coefficients, 1.0)
-        spread = max(to_residual @ self.scatter @ to_residual / self.rows, 0.0)
-        return float(spread + (self.mean @ to_residual - intercept) ** 2)
+        to_residual, residuals = self._level_residuals(coefficients)
+        between = self.counts @ np.square(residuals + self._centre @ to_residual - intercept)
+        return float(max(to_residual @ self.within @ to_residual, 0.0) + between) / self.rows
 
     def least_squares(self) -> np.ndarray:
-        """The least-squares coefficients, of smallest norm if there are several.
+        """The least-squares coefficients, of smallest norm if there are several. Every level must have a row.
 
         Collinearity is judged on correlations, so that a very rare level is not mistaken for it.
         """
-        norms = np.sqrt(np.diag(self.gram))
+        norms = np.sqrt(self._split(self.spread[:-1])[0])
         norms[norms == 0] = 1.0
-        strengths, directions = np.linalg.eigh(self.gram / np.outer(norms, norms))
+        strengths, directions = np.linalg.eigh(self.within[:-1, :-1] / np.outer(norms, norms))
         directions /= norms[:, None]
-        real = strengths > RANK_TOLERANCE * strengths.max(initial=0.0)
-        solution = directions[:, real] @ (directions[:, real].T @ self.cross / strengths[real])
-        free = np.linalg.qr(directions[:, ~real]).Q
+        real, above_baseline = strengths > RANK_TOLERANCE * strengths.max(initial=1.0), self.means - self.means[0]
+        weights = directions[:, real] @ (directions[:, real].T @ self.within[:-1, -1] / strengths[real])
+        solution = self._joined(weights, above_baseline @ np.append(-weights, 1.0))
+        free = np.linalg.qr(self._joined(directions[:, ~real], -above_baseline[:, :-1] @ directions[:, ~real])).Q
         return solution - free @ (free.T @ solution)
 
     def ridge(self, alpha: float) -> np.ndarray:
         """Minimise the summed squared error plus `alpha` times the squared norm."""
-        if alpha == 0:
-            return self.least_squares()
-        return np.linalg.solve(self.gram + alpha * np.eye(len(self.gram)), self.cross)
+        every = np.ones(len(self.mean) - 1)
+        return self._solve(alpha * every, 0 * every, every > 0) if alpha else self.least_squares()
+
+    def left_out_residuals(self, alpha: float) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        """For a positive ridge penalty: from a narrow design and labels, each row's residual had it been left out.
+
+        Leaving a row out divides its residual by one minus its leverage.
+        """
+        free = np.arange(len(self.counts)) > 0
+        slack = np.where(free, alpha / (self.counts + alpha), 1.0)
+        centre, offsets, scatter = self._reduced(slack)
+        inverse = np.linalg.inv(scatter[:-1, :-1] + alpha * np.eye(len(scatter) - 1))
+        weights, anchors = inverse @ scatter[:-1, -1], centre + (1 - slack)[:, None] * offsets
+        of_level = free / (self.counts + alpha) + np.square(slack) / (self.counts @ slack)
+
+        def residuals(features: np.ndarray, levels: np.ndarray, labels: np.ndarray) -> np.ndarray:
+            away = features - anchors[levels, :-1]
+            leverage = of_level[levels] + np.einsum("ij,ij->i", away @ inverse, away)
+            return (labels - anchors[levels, -1] - away @ weights) / (1 - leverage)
+
+        return residuals
 
     def elastic_net_path(self, alphas: Iterable[float], l1_ratio: float) -> list[np.ndarray]:
         """For each alpha, minimise half the mean squared error plus the elastic-net penalty."""
-        gram, cross = self.gram / self.rows, self.cross / self.rows
-        path = [np.zeros(len(cross))]
+        path = [np.zeros(len(self.mean) - 1)]
         for alpha in alphas:
-            # The small extra diagonal picks one minimiser where collinear features allow several.
-            curvature = gram + np.diag(alpha * (1 - l1_ratio) + RANK_TOLERANCE * np.diag(gram))
-            path.append(_minimise_l1(curvature, cross, alpha * l1_ratio, start=path[-1]))
+            # The small extra ridge picks one minimiser where collinear features allow several.
+            ridge = self.rows * alpha * (1 - l1_ratio) + RANK_TOLERANCE * self.spread[:-1]
+            path.append(self._minimise_l1(ridge, self.rows * alpha * l1_ratio, start=path[-1]))
         return path[1:]
 
-
-def _minimise_l1(curvature: np.ndarray, cross: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
-    """Minimise a quadratic plus an L1 penalty exactly, by revising a guess of the solution's signs."""
-    current, signs = start, np.sign(start)
-    for _ in range(MAX_STEPS_PER_FEATURE * (len(cross) + 1)):
-        active = np.flatnonzero(signs)
-        target = np.zeros(len(cross))
-        target[active] = np.linalg.solve(curvature[np.ix_(active, active)], cross[active] - penalty * signs[active])
-        flipped = np.flatnonzero(target * signs < 0)
-        if len(flipped):
-            steps = current[flipped] / (current[flipped] - target[flipped])
-            signs[flipped[steps.argmin()]] = 0
-            current = (current + steps.min() * (target - current)) * np.abs(signs)
-            continue
-        current = target
-        slope = (cross - curvature @ current) * (signs == 0)
-        if np.abs(slope).max(initial=0.0) <= penalty * (1 + OPTIMALITY_TOLERANCE):
-            return current
-        steepest = np.abs(slope).argmax()
-        signs[steepest] = np.sign(slope[steepest])
-    raise ArithmeticError("the L1-penalised fit did not converge")
+    def _minimise_l1(self, ridge: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
+        """Minimise a quadratic plus an L1 penalty exactly, by revising a guess of the solution's signs."""
+        current, signs = start, np.sign(start)
+        for _ in range(MAX_STEPS_PER_FEATURE * (len(start) + 1)):
+            target = self._solve(ridge, -penalty * signs, signs != 0)
+            flipped = np.flatnonzero(target * signs < 0)
+            if len(flipped):
+                steps = current[flipped] / (current[flipped] - target[flipped])
+                signs[flipped[steps == steps.min()]] = 0
+                current = (current + steps.min() * (target - current)) * np.abs(signs)
+                continue
+            current, slope = target, self.slope(target)
+            entering = (signs == 0) & (ridge > 0) & (np.abs(slope) > penalty * (1 + OPTIMALITY_TOLERANCE))
+            if not entering.any():
+                return current
+            signs[entering] = np.sign(slope[entering])
+        raise ArithmeticError("the L1-penalised fit did not converge")
+
+    def _solve(self, ridge: np.ndarray, pull: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """Minimise `(squared error + ridge @ w²) / 2 - pull @ w` over the `free` coefficients; the rest are zero."""
+        (ridge, level_ridge), (pull, level_pull), (free, level_free) = map(self._split, (ridge, pull, free))
+        stiffness = np.where(level_free, self.counts + level_ridge, np.inf)
+        slack, follows = np.where(level_free, level_ridge / stiffness, 1.0), self.counts / stiffness
+        _, offsets, scatter = self._reduced(slack)
+
+        chosen, weights = np.flatnonzero(free), np.zeros(len(free))
+        wanted = scatter[:-1, -1] + pull - (follows * level_pull) @ offsets[:, :-1]
+        weights[chosen] = np.linalg.solve(scatter[np.ix_(chosen, chosen)] + np.diag(ridge[chosen]), wanted[chosen])
+        residuals = offsets @ np.append(-weights, 1.0) + follows @ level_pull / (self.counts @ slack)
+        return self._joined(weights, follows * residuals + level_pull / stiffness)
+
+    def _reduced(self, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The problem that is left once each level's coefficient takes up all but `slack` of its mean residual."""
+        weights = self.counts * slack
+        centre = weights @ self._offsets / weights.sum()
+        offsets = self._offsets - centre
+        return self._centre + centre, offsets, self.within + (offsets.T * weights) @ offsets
+
+    def _level_residuals(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights, premiums = self._split(coefficients)
+        to_residual = np.append(-weights, 1.0)
+        return to_residual, self._offsets @ to_residual - premiums
+
+    @cached_property
+    def _centre(self) -> np.ndarray:
+        return self.counts @ self.means / self.rows
+
+    @cached_property
+    def _offsets(self) -> np.ndarray:
+        return self.means - self._centre
+
+    def _split(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A value per feature as the values of the other features, and a value per level with zero for the baseline."""
+        before, levels, after = np.split(values, [self.start, self.start + len(self.counts) - 1])
+        return np.append(before, after), np.append(0, levels)
+
+    def _joined(self, others: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        return np.concatenate([others[: self.start], levels[1:], others[self.start :]])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, product
 from statistics import fmean, pstdev, stdev
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from dwellfit.functions.sql import named
 from dwellfit.models.base import Learner, Model, fit_all, predict_all, predict_held_out
 from dwellfit.models.training import TrainingSet
 from dwellfit.operators.diagnostics import Errors
-from dwellfit.runtime import small_table
+from dwellfit.runtime import concurrently, small_table
 
 # Scores this close differ only in the order in which tasks added them up.
 SUMMATION_NOISE = 1e-13
@@ -109,12 +110,20 @@ class GridSearch:
     training: TrainingSet
     candidates: Sequence[Learner]
     scores: Sequence[FoldScores]
+    refits: Sequence[Model] = ()
 
     @classmethod
     def run(cls, candidates: Sequence[Learner], training: TrainingSet) -> GridSearch:
         """Score the candidates on a folded training set."""
         return cls(training, candidates, cross_validate(candidates, training))
 
+    @classmethod
+    def run_with_refits(cls, candidates: Sequence[Learner], training: TrainingSet) -> GridSearch:
+        """Also fit every candidate on all rows, in the same passes."""
+        fitted = fit_all(candidates, training)
+        scores = score_folds([per_part[:-1] for per_part in fitted], training.data)
+        return cls(training, candidates, scores, [per_part[-1] for per_part in fitted])
+
     @property
     def chosen(self) -> int:
         return int(np.argmin([scores.mean_rmse for scores in self.scores]))
@@ -124,8 +133,16 @@ class GridSearch:
         return self.candidates[self.chosen]
 
     def refit(self) -> Model:
-        """Fit the winner, and its preparation, on all training rows."""
-        return fit_all([self.winner], self.training.for_refit)[0][0]
+        """The winner, and its preparation, fitted on all training rows."""
+        return self.refits[self.chosen] if self.refits else fit_all([self.winner], self.training.for_refit)[0][0]
+
+    def curves(self, test: Dataset) -> DataFrame:
+        """Per `candidate`, the RMSE and R² of its refit on the training rows and on the labelled test rows."""
+        spark, sides = test.spark, (self.training.data.spread(), test)
+        measured = zip(*concurrently(spark, [partial(holdout_metrics, self.refits, side) for side in sides]))
+        rows = ((n, seen.rmse, unseen.rmse, seen.r2, unseen.r2) for n, (seen, unseen) in enumerate(measured, start=1))
+        schema = "candidate int, train_rmse double, test_rmse double, train_r2 double, test_r2 double"
+        return small_table(spark, rows, schema)
 
     def results(self) -> DataFrame:
         """One row per `candidate`, from 1: its `parameters`, fold RMSEs, their mean and deviation, and its rank."""

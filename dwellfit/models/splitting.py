@@ -82,18 +82,20 @@ class Bins:
                 following += indicators
         return features
 
-    def encode(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """Inside a task: each value's bin within its column, one line per column."""
-        codes = [self.high[span].searchsorted(values) for span, values in zip(self.spans[: self.numbers], columns)]
-        return np.array([*codes, *columns[self.numbers :]], np.min_scalar_type(np.diff(self.starts).max() - 1))
-
-    def widen(self, columns: np.ndarray) -> np.ndarray:
-        """Inside a task: turn one line per column into one line per feature."""
-        indicators = [
-            (codes == np.arange(1, len(state.levels), dtype=columns.dtype)[:, None]).view(np.uint8)
-            for codes, state in zip(columns[self.numbers :], self.preparation.categorical)
-        ]
-        return np.concatenate([columns[: self.numbers], *indicators], dtype=columns.dtype)
+    @cached_property
+    def _sources(self) -> tuple[np.ndarray, np.ndarray]:
+        """The column of every feature, and the code that it indicates, or 0 for a number."""
+        levels = [[0]] * self.numbers + [range(1, len(state.levels)) for state in self.preparation.categorical]
+        return np.repeat(np.arange(len(levels)), list(map(len, levels))), np.concatenate(levels)
+
+    def route(self, shape: Shape, columns: np.ndarray) -> np.ndarray:
+        """Inside a task: each row's leaf, given one line per column. Only the indicators in use are spelt out."""
+        used = np.unique(shape.feature)[1:]
+        column, level = (source[used] for source in self._sources)
+        lines, indicators = columns[column], slice(used.searchsorted(self.numbers), None)
+        lines[indicators] = lines[indicators] == level[indicators, None].astype(columns.dtype)
+        line = used.searchsorted(shape.feature, side="right") - 1
+        return Shape(line, shape.threshold, shape.left, shape.right).route(lines)
 
     def histogram(
         self, codes: np.ndarray, slot: np.ndarray, slots: int, amounts: Sequence[np.ndarray | None]

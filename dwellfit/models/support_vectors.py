@@ -9,32 +9,37 @@ rows (Williams and Seeger, 2001), so no kernel matrix over all rows exists, yet
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Literal, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from dwellfit.dataset import Dataset
-from dwellfit.functions.arrays import Batch
+from dwellfit.functions.arrays import Batch, sums_by_code
 from dwellfit.functions.draws import DEFAULT_SEED, uniform
 from dwellfit.functions.metrics import residual
 from dwellfit.functions.sql import number
 from dwellfit.models.base import Learner, Model, RowModel
 from dwellfit.models.blocks import Blocks
-from dwellfit.models.linear import LinearModel, require_dense_width
+from dwellfit.models.linear import LinearModel, measure_moments
 from dwellfit.models.moments import Moments
-from dwellfit.models.training import TrainingSet
+from dwellfit.models.training import PartReader, Rows, TrainingSet
 from dwellfit.operators.preparation import Preparation
 
-MAX_PASSES = 200
+# A fit has converged once so many passes in a row have changed its objective by less than this share.
+CALM_PASSES, CALM_SHARE = 2, 2e-5
+MAX_PASSES = 1000
 
 # Any step below twice the way to the bound's minimum still lowers the objective, and long steps converge faster.
 STEP_LENGTH = 1.8
 
+# Extra curvature, which keeps rounding from driving steps where landmarks nearly coincide. It moves no minimum.
+DAMPING = 1e-12
+
 # The corners of the loss are rounded over a width that halves every pass, down to this share of the mean error.
 NARROWEST_CORNER = 1e-4
 
@@ -44,54 +49,72 @@ KERNEL_JITTER = 1e-8
 DRAWS_PER_LANDMARK = 4
 
 
-class _StoppingRule(NamedTuple):
-    """A fit has converged once so many `passes` in a row have changed its objective by less than this `share`."""
-
-    share: float
-    passes: int
-
+class _Terms(NamedTuple):
+    """Some rows of a block, their dense terms, the last of which is a 1, and the code of their level, if any."""
 
-# The landmarks cost more accuracy than the looser rule does, and their passes are the expensive ones.
-_STOPPING_RULES = {"linear": _StoppingRule(2e-5, passes=2), "rbf": _StoppingRule(2e-3, passes=1)}
+    rows: slice
+    dense: np.ndarray
+    levels: np.ndarray | None = None
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LinearBasis:
-    """The prepared features as they are, followed by a 1 for the intercept."""
+    """The prepared features as they are. The widest category is one term per level, of which a row has one at most."""
 
     preparation: Preparation
 
+    @property
+    def levels(self) -> int:
+        return len(self.preparation.widest_span)
+
     @property
     def penalty(self) -> np.ndarray:
-        return np.eye(self.preparation.width)
+        return np.eye(self.preparation.width - self.levels)
 
-    def expand(self, features: np.ndarray) -> np.ndarray:
-        return np.column_stack([features, np.ones(len(features))])
+    def expand(self, columns: Sequence[np.ndarray]) -> Iterator[_Terms]:
+        features, codes = self.preparation.narrow_design(columns)
+        yield _Terms(slice(None), np.column_stack([features, np.ones(len(features))]), codes)
 
-    def model(self, weights: np.ndarray, intercept: float) -> Model:
-        return LinearModel(self.preparation, weights, intercept)
+    def model(self, dense: np.ndarray, premiums: np.ndarray) -> Model:
+        coefficients = np.insert(dense[:-1], self.preparation.widest_span.start, premiums)
+        return LinearModel(self.preparation, coefficients, float(dense[-1]))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class GaussianBasis:
-    """A row's similarity `exp(-gamma * distance²)` to each landmark, followed by a 1 for the intercept."""
+    """A row's similarity `exp(-gamma * distance²)` to each landmark.
+
+    Of the indicators, the landmarks keep only those that one of them has set. Any other adds 1 to all distances².
+    """
 
     preparation: Preparation
+    indicators: np.ndarray
     landmarks: np.ndarray
     gamma: float
 
+    levels = 0
+
     @property
     def penalty(self) -> np.ndarray:
-        return self.expand(self.landmarks)[:, :-1] + KERNEL_JITTER * np.eye(len(self.landmarks))
-
-    def expand(self, features: np.ndarray) -> np.ndarray:
-        exponent = np.column_stack([features, np.square(features).sum(axis=1), np.ones(len(features))]) @ self._factors
+        similarities = self._similarities(self.landmarks, np.square(self.landmarks).sum(axis=1))
+        return similarities[:, :-1] + KERNEL_JITTER * np.eye(len(self.landmarks))
+
+    def expand(self, columns: Sequence[np.ndarray]) -> Iterator[_Terms]:
+        numbers = len(self.preparation.numeric)
+        for start in range(0, len(columns[0]), KERNEL_ROWS):
+            rows = slice(start, start + KERNEL_ROWS)
+            features = self.preparation.design_matrix([column[rows] for column in columns], self.indicators)
+            norms = sum((codes[rows] > 0 for codes in columns[numbers:]), np.square(features[:, :numbers]).sum(axis=1))
+            yield _Terms(rows, self._similarities(features, norms))
+
+    def model(self, dense: np.ndarray, premiums: np.ndarray) -> Model:
+        return KernelModel(self, dense[:-1], float(dense[-1]))
+
+    def _similarities(self, features: np.ndarray, squared_norms: np.ndarray) -> np.ndarray:
+        exponent = np.column_stack([features, squared_norms, np.ones(len(features))]) @ self._factors
         # Similarities are kept above e^-100, because products of smaller ones are subnormal and slow.
         return np.exp(np.clip(exponent, -100.0, 0.0, out=exponent), out=exponent)
 
-    def model(self, weights: np.ndarray, intercept: float) -> Model:
-        return KernelModel(self, weights, intercept)
-
     @cached_property
     def _factors(self) -> np.ndarray:
         """Turns a row's features, squared norm and a 1 into all exponents at once; the last one is zero."""
@@ -116,8 +139,8 @@ class KernelModel(RowModel):
     @classmethod
     def predict_batch_many(cls, models: Sequence[KernelModel], batch: Batch) -> list[np.ndarray]:
         predictions = [np.empty(len(batch)) for _ in models]
-        for basis in {id(model.basis): model.basis for model in models}.values():
-            for rows, terms in _expanded(basis, basis.preparation.compact_columns(batch)):
+        for basis in {model.basis for model in models}:
+            for rows, terms, _ in basis.expand(basis.preparation.compact_columns(batch)):
                 for model, predicted in zip(models, predictions):
                     if model.basis is basis:
                         predicted[rows] = np.einsum("ij,j->i", terms, np.append(model.weights, model.intercept))
@@ -139,24 +162,36 @@ class SupportVectors(Learner):
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if self.kernel not in _STOPPING_RULES:
+        if self.kernel not in ("linear", "rbf"):
             raise ValueError(f"unknown kernel {self.kernel!r}")
 
     @property
     def family(self) -> Hashable:
-        return (SupportVectors, "linear" if self.kernel == "linear" else (self.gamma, self.landmarks, self.seed))
+        return SupportVectors
 
     @classmethod
     def fit_many(cls, learners: Sequence[SupportVectors], training: TrainingSet) -> list[list[Model]]:
-        require_dense_width(training)
-        rule = _STOPPING_RULES[learners[0].kernel]
-        losses = list(dict.fromkeys((learner.cost, learner.epsilon) for learner in learners))
-        with training.blocks().map(lambda block: [(part.columns, part.labels) for part in block]).cached() as blocks:
-            moments = _measure_moments(blocks, training.preparations)
-            bases = learners[0]._bases(training, moments)
-            fits = [{loss: _Fit(basis, *loss, part, rule) for loss in losses} for basis, part in zip(bases, moments)]
-            _minimise(blocks, bases, [list(per_loss.values()) for per_loss in fits])
-        return [[per_loss[learner.cost, learner.epsilon].best for per_loss in fits] for learner in learners]
+        """All kernels, losses and parts share one cached copy of the rows, one draw of landmarks and every pass."""
+        with training.blocks(training.narrow_width).cached() as blocks:
+            moments = [whole for (whole,) in measure_moments(training, blocks, [[]] * len(training.profiles))]
+            drawn = cache(lambda count, seed: _draw_rows(training, count, seed))
+
+            @cache
+            def basis_of(part: int, kernel: tuple | None) -> Basis:
+                if kernel is None:
+                    return LinearBasis(training.preparations[part])
+                gamma, count, seed = kernel
+                gamma = _scaled_gamma(moments[part]) if gamma == "scale" else float(gamma)
+                return _gaussian_basis(training, part, drawn(count, seed), count, gamma)
+
+            @cache
+            def fit_of(part: int, kernel: tuple | None, cost: float, epsilon: float) -> _Fit:
+                return _Fit(training.readers[part], basis_of(part, kernel), cost, epsilon, moments[part])
+
+            parts = range(len(moments))
+            fits = [[fit_of(part, each._kernel, each.cost, each.epsilon) for part in parts] for each in learners]
+            _minimise(blocks, list(dict.fromkeys(fit for per_part in fits for fit in per_part)))
+        return [[fit.best for fit in per_part] for per_part in fits]
 
     def linear_objective(self, model: LinearModel, data: Dataset) -> tuple[int, float]:
         """The number of labelled rows, and the objective that a linear model reaches on them."""
@@ -164,109 +199,134 @@ class SupportVectors(Learner):
         rows, loss = model.predict(data.labelled()).selectExpr("count(*)", f"coalesce(sum({excess}), 0D)").first()
         return rows, float(model.coefficients @ model.coefficients / 2 + self.cost * loss)
 
-    def _bases(self, training: TrainingSet, moments: Sequence[Moments]) -> list[Basis]:
-        if self.kernel == "linear":
-            return [LinearBasis(preparation) for preparation in training.preparations]
-        return [
-            GaussianBasis(preparation, landmarks, _scaled_gamma(part) if self.gamma == "scale" else float(self.gamma))
-            for preparation, landmarks, part in zip(training.preparations, self._draw_landmarks(training), moments)
-        ]
-
-    def _draw_landmarks(self, training: TrainingSet) -> Iterator[np.ndarray]:
-        """For each part, distinct random rows of its own. Spare rows are drawn to make up for repeats."""
-        share = DRAWS_PER_LANDMARK * self.landmarks / min(profile.rows for profile in training.profiles)
-        chances = training.data.rows.selectExpr("*", f"{uniform(training.data.key, 'landmark', self.seed)} AS chance")
-        drawn = chances.where(f"chance < {number(share)}").toArrow().sort_by("chance")
-        for held_out, preparation in zip(training.held_out, training.preparations):
-            own = drawn if held_out is None else drawn.filter(pc.not_equal(drawn["fold"], held_out))
-            features = preparation.design_matrix(preparation.compact_columns(own))
-            first_copies = np.sort(np.unique(features, axis=0, return_index=True)[1])
-            yield features[first_copies[: self.landmarks]]
+    @property
+    def _kernel(self) -> tuple | None:
+        return None if self.kernel == "linear" else (self.gamma, self.landmarks, self.seed)
 
 
 class _Fit:
-    """The progress of one minimisation. The last entry of `solution` is the intercept."""
+    """The progress of one minimisation. `solution` has the dense terms, ending in the intercept, then the levels."""
 
-    def __init__(self, basis: Basis, cost: float, epsilon: float, moments: Moments, rule: _StoppingRule):
-        self.basis, self.cost, self.epsilon, self.rows, self.rule = basis, cost, epsilon, moments.rows, rule
+    def __init__(self, reader: PartReader, basis: Basis, cost: float, epsilon: float, moments: Moments):
+        self.reader, self.basis, self.cost, self.epsilon, self.rows = reader, basis, cost, epsilon, moments.rows
         self.penalty = np.pad(basis.penalty, (0, 1))
-        self.solution = np.append(np.zeros(len(self.penalty) - 1), moments.mean[-1])
-        self.corner = math.sqrt(moments.scatter[-1, -1] / moments.rows) or 1.0
-        self.best = basis.model(self.solution[:-1], float(self.solution[-1]))
-        self.objective, self.passes, self.calm_passes = math.inf, 0, 0
+        self.solution = np.zeros(len(self.penalty) + basis.levels)
+        self.solution[len(self.penalty) - 1] = moments.mean[-1]
+        self.corner = math.sqrt(moments.spread[-1] / moments.rows) or 1.0
+        self.best: Model | None = None
+        self.objective, self.lowest, self.passes, self.calm_passes = math.inf, math.inf, 0, 0
 
     @property
     def converged(self) -> bool:
-        return self.calm_passes >= self.rule.passes or self.objective == 0
+        return self.calm_passes >= CALM_PASSES or self.objective == 0
 
-    def advance(self, curvature: np.ndarray, slope: np.ndarray, loss: float, absolute_error: float) -> None:
+    def advance(self, curvature: np.ndarray, levels: np.ndarray, slope: np.ndarray, loss: float, error: float) -> None:
         """Take in the sums measured at the current solution, and move to the next one."""
-        objective = self.solution @ self.penalty @ self.solution / 2 + self.cost * loss
-        calm = abs(self.objective - objective) <= self.rule.share * objective
-        self.passes, self.calm_passes = self.passes + 1, self.calm_passes + 1 if calm else 0
-        if objective < self.objective:
-            self.objective, self.best = objective, self.basis.model(self.solution[:-1], float(self.solution[-1]))
-
-        step = np.linalg.solve(self.cost * curvature + self.penalty, self.cost * slope - self.penalty @ self.solution)
+        dense, premiums = np.split(self.solution, [len(self.penalty)])
+        objective = (dense @ self.penalty @ dense + premiums @ premiums) / 2 + self.cost * loss
+        calm = abs(self.objective - objective) <= CALM_SHARE * objective
+        self.objective, self.passes, self.calm_passes = objective, self.passes + 1, self.calm_passes + 1 if calm else 0
+        if objective < self.lowest:
+            self.lowest, self.best = objective, self.basis.model(dense, premiums)
+
+        # Two levels never meet in a row, so each is eliminated by itself before the dense terms are solved for.
+        pull, level_pull = np.split(self.cost * slope - np.append(self.penalty @ dense, premiums), [len(dense)])
+        coupling = self.cost * levels
+        stiffness = coupling[:, -1] + 1
+        passed_on = coupling.T / stiffness
+        reduced = self.cost * curvature + self.penalty - passed_on @ coupling
+        step = np.linalg.solve(reduced + DAMPING * np.diag(np.diag(reduced)), pull - passed_on @ level_pull)
+        step = np.append(step, (level_pull - coupling @ step) / stiffness)
         self.solution = self.solution + step * (STEP_LENGTH if self.passes > 1 else 1.0)
-        self.corner = absolute_error / self.rows * max(0.5 ** (self.passes + 1), NARROWEST_CORNER) or self.corner
-
+        self.corner = error / self.rows * max(0.5 ** (self.passes + 1), NARROWEST_CORNER) or self.corner
 
-def _measure_moments(blocks: Blocks, preparations: Sequence[Preparation]) -> list[Moments]:
-    def measure(block: list[tuple]) -> list[Moments]:
-        return [Moments.of(own.design_matrix(columns), labels) for own, (columns, labels) in zip(preparations, block)]
 
-    return blocks.total(measure, Moments.merge)
+class _Bound(NamedTuple):
+    """The current fits on one basis, as a task needs them. `solutions` has one column per fit."""
 
+    reader: PartReader
+    basis: Basis
+    solutions: np.ndarray
+    epsilon: np.ndarray
+    corner: np.ndarray
 
-def _minimise(blocks: Blocks, bases: Sequence[Basis], fits: Sequence[Sequence[_Fit]]) -> None:
-    """Advance the fits of all parts together, one pass over the rows per step, until each has converged."""
-    for _ in range(MAX_PASSES):
-        moving = {part: [fit for fit in per_loss if not fit.converged] for part, per_loss in enumerate(fits)}
-        states = {part: [(f.solution, f.epsilon, f.corner) for f in group] for part, group in moving.items() if group}
-        if not states:
-            return
-        for part, (curvature, slopes, losses, errors) in zip(states, _measure_bounds(blocks, bases, states)):
-            for fit, *sums in zip(moving[part], slopes.T, losses, errors):
-                fit.advance(curvature, *sums)
-    warnings.warn(f"support vector regression was still improving after {MAX_PASSES} passes", stacklevel=2)
-
+    @classmethod
+    def of(cls, fits: Sequence[_Fit]) -> _Bound:
+        solutions, epsilon, corner = map(np.array, zip(*((fit.solution, fit.epsilon, fit.corner) for fit in fits)))
+        return cls(fits[0].reader, fits[0].basis, solutions.T, epsilon, corner)
 
-def _measure_bounds(blocks: Blocks, bases: Sequence[Basis], states: dict[int, list[tuple]]) -> list[list[np.ndarray]]:
+    @property
+    def dense_terms(self) -> int:
+        return len(self.solutions) - self.basis.levels
+
+    def measure(self, block: Rows) -> list[np.ndarray]:
+        """Inside a task: the curvature of the dense terms and of the levels, and each fit's slope, loss and error.
+
+        The loss is the mean of two absolute values, at plus and minus epsilon, less a constant. The fits share the
+        largest of their curvatures, which bounds every one of them.
+        """
+        _, columns, labels = self.reader.examples(block)
+        width, levels = self.dense_terms, self.basis.levels
+        dense, premiums = self.solutions[:width], np.pad(self.solutions[width:], [(1, 0), (0, 0)])
+        curvature, of_levels, slopes = np.zeros((width, width)), np.zeros((levels, width)), 0 * self.solutions
+        losses, errors = np.zeros((2, len(self.epsilon)))
+        for rows, terms, codes in self.basis.expand(columns):
+            residuals = labels[rows, None] - terms @ dense - (premiums[codes] if levels else 0)
+            beyond = np.array([residuals - self.epsilon, residuals + self.epsilon])
+            weights = 0.5 / np.maximum(np.abs(beyond), self.corner)
+            pulls, shared = (weights * beyond).sum(axis=0), weights.sum(axis=0).max(axis=1, keepdims=True)
+            slopes[:width] += terms.T @ pulls
+            losses += np.maximum(np.abs(residuals) - self.epsilon, 0).sum(axis=0)
+            errors += np.abs(residuals).sum(axis=0)
+            if levels:
+                slopes[width:] += sums_by_code(codes, pulls, levels + 1)[1:]
+                of_levels += sums_by_code(codes, terms * shared, levels + 1)[1:]
+            terms *= np.sqrt(shared)
+            curvature += terms.T @ terms
+        return [curvature, of_levels, slopes, losses, errors]
+
+
+def _minimise(blocks: Blocks, fits: Sequence[_Fit]) -> None:
+    """Advance all fits together, one pass over the rows per step, until each has converged."""
+    while moving := [fit for fit in fits if not fit.converged]:
+        if moving[0].passes == MAX_PASSES:
+            raise ArithmeticError(f"support vector regression did not converge in {MAX_PASSES} passes")
+        bases = dict.fromkeys(fit.basis for fit in moving)
+        groups = [[fit for fit in moving if fit.basis is basis] for basis in bases]
+        measured = _measure_bounds(blocks, list(map(_Bound.of, groups)))
+        for group, (curvature, of_levels, slopes, losses, errors) in zip(groups, measured):
+            for fit, *sums in zip(group, slopes.T, losses, errors):
+                fit.advance(curvature, of_levels, *sums)
+
+
+def _measure_bounds(blocks: Blocks, bounds: Sequence[_Bound]) -> list[list[np.ndarray]]:
     return blocks.total(
-        lambda block: [_quadratic_bound(bases[part], *block[part], state) for part, state in states.items()],
+        lambda block: [bound.measure(block) for bound in bounds],
         combine=lambda first, second: list(map(np.add, first, second)),
+        size=8 * sum(len(bound.solutions) * bound.dense_terms + bound.solutions.size for bound in bounds),
     )
 
 
-def _quadratic_bound(basis: Basis, columns: list[np.ndarray], labels: np.ndarray, states: list[tuple]) -> list:
-    """Sum the bound's curvature, and each fit's slope, loss and absolute error, over a block.
+def _draw_rows(training: TrainingSet, count: int, seed: int) -> pa.Table:
+    """Random rows from which every part can take `count` landmarks. Spare ones make up for repeats."""
+    share = DRAWS_PER_LANDMARK * count / min(profile.rows for profile in training.profiles)
+    chances = training.data.rows.selectExpr("*", f"{uniform(training.data.key, 'landmark', seed)} AS chance")
+    return chances.where(f"chance < {number(share)}").toArrow().sort_by("chance")
 
-    The loss is the mean of two absolute values, at plus and minus epsilon, less a constant. Fits
-    on the same basis share the largest of their curvatures, which bounds every one of them.
-    """
-    solutions, epsilon, corner = (np.array(values) for values in zip(*states))
-    fits, width = solutions.shape
-    curvature, slopes = np.zeros((width, width)), np.zeros((width, fits))
-    losses, errors = np.zeros(fits), np.zeros(fits)
-    for rows, terms in _expanded(basis, columns):
-        residuals = labels[rows, None] - terms @ solutions.T
-        beyond = np.array([residuals - epsilon, residuals + epsilon])
-        weights = 0.5 / np.maximum(np.abs(beyond), corner)
-        slopes += terms.T @ (weights * beyond).sum(axis=0)
-        losses += np.maximum(np.abs(residuals) - epsilon, 0).sum(axis=0)
-        errors += np.abs(residuals).sum(axis=0)
-        terms *= np.sqrt(weights.sum(axis=0).max(axis=1))[:, None]
-        curvature += terms.T @ terms
-    return [curvature, slopes, losses, errors]
-
-
-def _expanded(basis: Basis, columns: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
-    for start in range(0, len(columns[0]), KERNEL_ROWS):
-        rows = slice(start, start + KERNEL_ROWS)
-        yield rows, basis.expand(basis.preparation.design_matrix([column[rows] for column in columns]))
+
+def _gaussian_basis(training: TrainingSet, part: int, drawn: pa.Table, count: int, gamma: float) -> GaussianBasis:
+    """The landmarks are the first distinct drawn rows that belong to the part."""
+    held_out, preparation = training.held_out[part], training.preparations[part]
+    own = drawn if held_out is None else drawn.filter(pc.not_equal(drawn["fold"], held_out))
+    columns = preparation.compact_columns(own)
+    chosen = np.sort(np.unique(np.array(columns), axis=1, return_index=True)[1])[:count]
+    columns = [column[chosen] for column in columns]
+    per_category = zip(preparation.indicator_spans, columns[len(preparation.numeric) :])
+    indicators = np.array(sorted({span[code - 1] for span, codes in per_category for code in codes if code}), np.intp)
+    return GaussianBasis(preparation, indicators, preparation.design_matrix(columns, indicators), gamma)
 
 
 def _scaled_gamma(moments: Moments) -> float:
-    summed_variance = np.trace(moments.gram) / moments.rows + len(moments.gram) * np.var(moments.mean[:-1])
+    means = moments.mean[:-1]
+    summed_variance = moments.spread[:-1].sum() / moments.rows + len(means) * np.var(means)
     return float(1 / summed_variance) if summed_variance > 0 else 1.0

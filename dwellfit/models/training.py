@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,16 @@ MIN_ROWS_PER_TASK = 2**15
 AMPLE_ROWS_PER_TASK = 2**20
 
 
+class Rows(NamedTuple):
+    """A block of labelled rows as all parts share it: numbers with their gaps, and positions in the vocabularies."""
+
+    keys: np.ndarray
+    folds: np.ndarray
+    labels: np.ndarray
+    numbers: np.ndarray
+    positions: np.ndarray
+
+
 class Examples(NamedTuple):
     """A block of training rows: their keys, their compact prepared columns and their labels."""
 
@@ -32,13 +43,36 @@ class Examples(NamedTuple):
     labels: np.ndarray
 
 
+@dataclass(frozen=True)
+class PartReader:
+    """How one part reads the shared rows: the fold that it skips, its fills, and its code for each position."""
+
+    held_out: int | None
+    fills: list[float]
+    codes: list[np.ndarray]
+
+    def own(self, folds: np.ndarray) -> np.ndarray | slice:
+        """Inside a task: which rows of a block belong to the part."""
+        return slice(None) if self.held_out is None else np.flatnonzero(folds != self.held_out)
+
+    def filled(self, numbers: np.ndarray) -> list[np.ndarray]:
+        """Inside a task: the numeric columns without gaps."""
+        return [np.where(np.isfinite(values), values, fill) for fill, values in zip(self.fills, numbers)]
+
+    def examples(self, rows: Rows) -> Examples:
+        """Inside a task: the part's rows of a block, filled and coded."""
+        own = self.own(rows.folds)
+        codes = [table.take(positions[own]) for table, positions in zip(self.codes, rows.positions)]
+        return Examples(rows.keys[own], self.filled(rows.numbers[:, own]) + codes, rows.labels[own])
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Labelled rows and the parts of them that each get a model of their own.
 
     A part is all rows outside one fold, or all rows if its `held_out` entry is None. Each part has
-    its own preparation. Learners serve all parts in the same passes, so cross-validation reads the
-    table as often as a single fit does.
+    its own preparation. Learners serve all parts in the same passes and from one copy of the rows, so
+    cross-validation reads and caches as much as a single fit does.
     """
 
     data: Dataset
@@ -79,46 +113,51 @@ class TrainingSet:
         held_out = self.held_out[index]
         return self.data if held_out is None else self.data.where(f"fold != {held_out}")
 
-    def blocks(self, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> Blocks:
-        """Blocks that each hold one `Examples` per part.
+    @cached_property
+    def readers(self) -> list[PartReader]:
+        """One reader per part."""
+        return [
+            PartReader(
+                held_out,
+                [state.fill for state in preparation.numeric],
+                list(map(Vocabulary.codes, self._vocabularies, preparation.categorical)),
+            )
+            for held_out, preparation in zip(self.held_out, self.preparations)
+        ]
+
+    def blocks(self, width: int, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> Blocks:
+        """Blocks of `Rows`, short enough for a learner to widen each row to `width` numbers.
 
         A row crosses into Python as a single array of doubles, which costs less than a column each.
         """
-        data, parts = self.data, list(zip(self.held_out, self.preparations))
-        vocabularies = Vocabulary.per_column(self.preparations)
+        data, numbers = self.data, len(self.data.numeric)
         cells = (
             "fold" if any(held_out is not None for held_out in self.held_out) else "0",
             f"DOUBLE({ident(data.label)})",
             *(f"coalesce(DOUBLE({ident(column)}), DOUBLE('NaN'))" for column in data.numeric),
-            *(vocabulary.position for vocabulary in vocabularies),
+            *(vocabulary.position for vocabulary in self._vocabularies),
         )
         frame = data.rows.selectExpr(f"BIGINT({ident(data.key)}) AS key", f"array({', '.join(cells)}) AS cells")
 
-        rows, slots = max(profile.rows for profile in self.profiles), task_slots(data.spark)
+        rows, slots, count = max(profile.rows for profile in self.profiles), task_slots(data.spark), len(cells)
         if rows < slots * AMPLE_ROWS_PER_TASK:
             tasks = min(slots, max(math.ceil(rows / min_rows_per_task), 2))
             frame = frame.repartition(tasks, "key")
         else:
             tasks = partition_count(frame)
 
-        def encode(table: pa.Table) -> list[Examples]:
-            keys, lines = table["key"].to_numpy(), np.ascontiguousarray(as_matrix(table["cells"], len(cells)).T)
-            return [_examples(keys, lines, *part, vocabularies) for part in parts]
-
-        return Blocks.scan(frame, tasks, max(preparation.width for preparation in self.preparations)).map(encode)
-
-
-def _examples(
-    keys: np.ndarray, lines: np.ndarray, held_out: int | None, preparation: Preparation, vocabularies: list[Vocabulary]
-) -> Examples:
-    """Inside a task: one part's rows of a block, filled and coded by that part's preparation."""
-    if held_out is not None:
-        kept = np.flatnonzero(lines[0] != held_out)
-        keys, lines = keys.take(kept), lines.take(kept, axis=1)
-    _, labels, *columns = lines
-    numbers = [np.where(np.isfinite(values), values, state.fill) for state, values in zip(preparation.numeric, columns)]
-    codes = [
-        vocabulary.codes(state).take(positions.astype(np.intp))
-        for vocabulary, state, positions in zip(vocabularies, preparation.categorical, columns[len(numbers) :])
-    ]
-    return Examples(keys, numbers + codes, labels)
+        def unpack(table: pa.Table) -> Rows:
+            lines = np.ascontiguousarray(as_matrix(table["cells"], count).T)
+            folds, positions = lines[0].astype(np.int16), lines[2 + numbers :].astype(np.int32)
+            return Rows(table["key"].to_numpy(), folds, lines[1], lines[2 : 2 + numbers], positions)
+
+        return Blocks.scan(frame, tasks, width).map(unpack)
+
+    @property
+    def narrow_width(self) -> int:
+        """The most features that any part has outside its widest category."""
+        return max(preparation.width - len(preparation.widest_span) for preparation in self.preparations)
+
+    @cached_property
+    def _vocabularies(self) -> list[Vocabulary]:
+        return Vocabulary.per_column(self.preparations)

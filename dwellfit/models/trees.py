@@ -121,18 +121,20 @@ class TreeEnsemble(RowModel):
                 totals[stage] = total
         return [totals[stage] if stage else model.predict_batch(batch) for model, stage in zip(models, stages)]
 
-    def shuffled_predictor(self, batch: pa.Table, column: str) -> Callable[[np.ndarray], np.ndarray]:
+    def shuffled_predictor(self, batch: pa.Table) -> Callable[[str, np.ndarray], np.ndarray]:
         """Only the trees that split on the column are evaluated again."""
-        values = self.split_values(batch)
-        lines = [line for line, feature in enumerate(self.split_features) if feature.column == column]
-        affected = np.array([np.isin(shape.feature, lines).any() for shape in self.shapes])
-        unaffected = sum(self.outputs(values, np.flatnonzero(~affected)))
-
-        def predict(donors: np.ndarray) -> np.ndarray:
-            shuffled = np.tile(values, len(donors))
-            shuffled[lines] = values[lines].take(donors.ravel(), axis=1)
-            changed = sum(self.outputs(shuffled, np.flatnonzero(affected)), np.zeros(donors.size))
-            return changed.reshape(donors.shape) + unaffected
+        values, owners = self.split_values(batch), [feature.column for feature in self.split_features]
+        tested = [{owners[line] for line in shape.feature[shape.splits]} for shape in self.shapes]
+        unaffected = {column: np.zeros(len(batch)) for column in batch.column_names}
+        for columns, output in zip(tested, self.outputs(values)):
+            for column in unaffected.keys() - columns:
+                unaffected[column] += output
+
+        def predict(column: str, donors: np.ndarray) -> np.ndarray:
+            shuffled, lines = values.copy(), [line for line, owner in enumerate(owners) if owner == column]
+            shuffled[lines] = values[lines].take(donors, axis=1)
+            affected = [position for position, columns in enumerate(tested) if column in columns]
+            return sum(self.outputs(shuffled, affected), unaffected[column])
 
         return predict
 

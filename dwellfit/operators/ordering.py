@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellfit.dataset import Dataset
-from dwellfit.functions.sql import ident
+from dwellfit.functions.sql import ident, named
 from dwellfit.operators.histograms import column_order_statistics
-from dwellfit.runtime import partition_count, small_table, task_slots
+from dwellfit.runtime import materialize, partition_count, small_table, task_slots
 
 DEFAULT_FOLDS = 5
 RANGES_PER_TASK = 4
@@ -70,6 +70,28 @@ def number_rows(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     return numbered, sum(sizes.values())
 
 
+def number_sorted(rows: DataFrame, group: str, order: str) -> DataFrame:
+    """`number_runs` in the order of two columns of any type, which together tell the rows apart. Groups are few."""
+    ordered = rows.sort(ident(group), ident(order)).selectExpr("*", "spark_partition_id() AS sorted_part")
+    return number_runs(ordered, group, "sorted_part").drop("sorted_part")
+
+
+def number_runs(rows: DataFrame, group: str, run: str) -> DataFrame:
+    """Add `row_no` and `group_row_no`, the positions from 0 among all rows and within the row's group.
+
+    Each group must reach the tasks in unbroken runs, which the `run` column puts in order. A task numbers its own
+    rows, and only one count per run takes part in the running totals.
+    """
+    serial, keys = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS serial")), [group, run]
+    runs = serial.groupBy(*map(ident, keys)).agg(*named(size="count(*)", first="min(serial)"))
+    shifts = named(
+        overall=f"sum(size) OVER (ORDER BY {ident(group)}, {ident(run)}) - size - first",
+        in_group=f"sum(size) OVER (PARTITION BY {ident(group)} ORDER BY {ident(run)}) - size - first",
+    )
+    positions = named(row_no="serial + overall", group_row_no="serial + in_group")
+    return serial.join(runs.select(*map(ident, keys), *shifts), keys).select(*map(ident, rows.columns), *positions)
+
+
 def number_into_folds(rows: DataFrame, key: str, folds: int = DEFAULT_FOLDS) -> DataFrame:
     """Add `row_no` and `fold`. With fewer rows than folds, the last folds stay empty."""
     numbered, total = number_rows(rows, key)

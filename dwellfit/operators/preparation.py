@@ -10,20 +10,18 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from dwellfit.dataset import Dataset
 from dwellfit.functions.arrays import Batch, as_floats, level_positions
 from dwellfit.functions.missing import finite_double
-from dwellfit.functions.sql import ident, named, number, one_row_each, text, text_array
+from dwellfit.functions.sql import ident, named, number, one_row_each, position_in, text, text_array
 from dwellfit.operators.histograms import Histogram, histograms, middle_ranks
-from dwellfit.runtime import collect_at_most, concurrently, small_table
-
-# Every level becomes a feature. A table with more holds identifiers or free text, not categories.
-MAX_LEVELS = 100_000
+from dwellfit.runtime import concurrently
 
 # No range of a profiled column holds more than one part in this many, unless it is a single value.
 PROFILE_DETAIL = 1024
@@ -116,7 +114,7 @@ class CategoryState:
     @property
     def code(self) -> str:
         """The indicator that is set, from 1, or 0 if none is."""
-        return f"INT(array_position({text_array(self.levels[1:])}, {self.filled}))"
+        return position_in(self.levels[1:], self.filled)
 
     @property
     def indicators(self) -> str:
@@ -143,8 +141,7 @@ class Vocabulary:
     @property
     def position(self) -> str:
         """A row's position: 0 for an unknown level, then the levels from 1, and last null."""
-        found = f"INT(array_position({text_array(self.levels)}, {ident(self.column)}))"
-        return f"coalesce({found}, {len(self.levels) + 1})"
+        return f"coalesce({position_in(self.levels, ident(self.column))}, {len(self.levels) + 1})"
 
     def codes(self, state: CategoryState) -> np.ndarray:
         """The code that one of the preparations gives to each position."""
@@ -181,6 +178,17 @@ class Preparation:
     def width(self) -> int:
         return len(self.numeric) + sum(state.width for state in self.categorical)
 
+    @cached_property
+    def indicator_spans(self) -> list[range]:
+        """The positions of each category's indicators among the features."""
+        ends = accumulate((state.width for state in self.categorical), initial=len(self.numeric))
+        return [range(start, stop) for start, stop in pairwise(ends)]
+
+    @property
+    def widest_span(self) -> range:
+        """The indicators of the category with the most levels. Learners work with its code and never spell them out."""
+        return max(self.indicator_spans, key=len, default=range(0))
+
     def fill(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps in place. Numeric columns become doubles."""
         return _replace_columns(rows, {state.column: state.filled for state in (*self.numeric, *self.categorical)})
@@ -206,31 +214,6 @@ class Preparation:
         names = text_array(self.feature_names)
         return cells.selectExpr(key, "feature_no", f"{names}[feature_no] AS feature", "feature_value")
 
-    def hot_indicators(self, data: Dataset) -> DataFrame:
-        """The sparse one-hot form: per row and category, the indicator that is set, or nulls if none is."""
-        per_category = (
-            {
-                "column_name": text(state.column),
-                "width": str(state.width),
-                "hot_index": f"nullif({state.code}, 0) - 1",
-                "feature": f"get({text_array(feature.name for feature in state.features)}, {state.code} - 1)",
-            }
-            for state in self.categorical
-        )
-        return data.rows.selectExpr(ident(data.key), one_row_each(per_category))
-
-    def describe(self, spark: SparkSession) -> DataFrame:
-        """The learned state as a table with one row per feature."""
-        states = [(state.fill, state.mean, state.scale, None, None, None) for state in self.numeric]
-        for state in self.categorical:
-            states += [(None, None, None, level, state.fill, state.levels[0]) for level in state.levels[1:]]
-        return small_table(
-            spark,
-            ((n, feature.name, feature.column, *states[n]) for n, feature in enumerate(self.features)),
-            "feature_no int, feature string, column_name string, fill_number double, mean double, scale double, "
-            "level string, fill_level string, dropped_level string",
-        )
-
     def compact_columns(self, batch: Batch) -> list[np.ndarray]:
         """Inside a task: the filled numbers, then the code of each category."""
         numbers = [as_floats(batch[state.column], missing=state.fill) for state in self.numeric]
@@ -239,18 +222,29 @@ class Preparation:
             for state in self.categorical
         ]
 
-    def design_matrix(self, compact: Sequence[np.ndarray]) -> np.ndarray:
-        """Inside a task: widen compact columns into the scaled design matrix."""
-        matrix = np.zeros((len(compact[0]), self.width))
+    def design_matrix(self, compact: Sequence[np.ndarray], indicators: np.ndarray | None = None) -> np.ndarray:
+        """Inside a task: the z-scores, then all indicators or only those at the given feature positions."""
+        numbers = len(self.numeric)
+        indicators = np.arange(numbers, self.width) if indicators is None else indicators
+        place = np.full(self.width, -1)
+        place[indicators] = numbers + np.arange(len(indicators))
+        matrix = np.zeros((len(compact[0]), numbers + len(indicators)))
         for position, state in enumerate(self.numeric):
             matrix[:, position] = (compact[position] - state.mean) / state.scale
-        start = len(self.numeric)
-        for state, codes in zip(self.categorical, compact[len(self.numeric) :]):
-            hot = np.flatnonzero(codes)
-            matrix[hot, start + codes[hot] - 1] = 1.0
-            start += state.width
+        for span, codes in zip(self.indicator_spans, compact[numbers:]):
+            places = np.append(-1, place[span.start : span.stop]).take(codes)
+            hot = np.flatnonzero(places >= 0)
+            matrix[hot, places[hot]] = 1.0
         return matrix
 
+    def narrow_design(self, compact: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Inside a task: the design matrix without the widest category, and that category's codes."""
+        numbers, widest = len(self.numeric), self.widest_span
+        if not widest:
+            return self.design_matrix(compact), np.zeros(len(compact[0]), np.intp)
+        others = np.r_[numbers : widest.start, widest.stop : self.width]
+        return self.design_matrix(compact, others), compact[numbers + self.indicator_spans.index(widest)]
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -307,7 +301,7 @@ def _level_counts(data: Dataset, fold: str, leave_out: Sequence[int | None]) ->
         return counts
     cells = data.rows.selectExpr(f"{fold} AS stratum", f"posexplode(array({', '.join(map(ident, data.categorical))}))")
     per_fold = cells.where("col IS NOT NULL").groupBy("stratum", "pos", "col").count()
-    for stratum, position, level, count in collect_at_most(per_fold, MAX_LEVELS * len(leave_out), "category levels"):
+    for stratum, position, level, count in zip(*per_fold.toArrow().to_pydict().values()):
         for left_out in leave_out:
             if stratum != left_out:
                 counts[left_out][data.categorical[position]][level] += count

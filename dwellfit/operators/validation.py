@@ -44,13 +44,13 @@ def _check_prepared_forms(data: Dataset) -> DataFrame:
         return _count_violations(data.rows, dict.fromkeys(PREPARED_CHECKS, "false"))
 
     key = f"{ident(data.key)} AS row_key"
-    # Looking for an absent value yields null exactly when the array holds a null.
-    whole = f"""size(features) = {preparation.width} AND NOT array_contains(features, DOUBLE('NaN'))
-                AND {is_finite('array_min(features)')} AND {is_finite('array_max(features)')}"""
-    forms = [data.rows.selectExpr(key, "'source' AS form", "false AS gaps")] + [
-        preparation.transform(data, scaled).selectExpr(key, f"'{form}' AS form", f"({whole}) IS NOT TRUE AS gaps")
-        for form, scaled in (("linear", True), ("tree", False))
-    ]
+    # A category is checked by its code, which stands for all its indicators, so the work does not grow with them.
+    coded = [f"{state.code} BETWEEN 0 AND {state.width}" for state in preparation.categorical]
+    forms = [data.rows.selectExpr(key, "'source' AS form", "false AS gaps")]
+    for form, scaled in (("linear", True), ("tree", False)):
+        finite = [is_finite(f"({state.z_score if scaled else state.filled})") for state in preparation.numeric]
+        gaps = f"({' AND '.join([*finite, *coded, 'true'])}) IS NOT TRUE AS gaps"
+        forms.append(data.rows.selectExpr(key, f"'{form}' AS form", gaps))
     conditions = (
         "NOT bool_or(gaps AND form = 'linear')",
         "NOT bool_or(gaps AND form = 'tree')",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellfit.dataset import Dataset
 from dwellfit.operators.imputation import approximate_medians, fill_gaps, most_frequent_levels
+from dwellfit.operators.levels import PreparationTable
 from dwellfit.operators.preparation import Preparation
 from dwellfit.runtime import output_folder, small_table
 from dwellfit.sources import model_store
@@ -47,7 +48,7 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the appraisals' categories with the levels of the listings; first and unknown levels set nothing."""
     categories = replace(read_listings(spark, data_dir), numeric=())
-    return Preparation.learn(categories).hot_indicators(read_appraisals(spark, data_dir))
+    return PreparationTable.learn(categories).hot_indicators(read_appraisals(spark, data_dir))
 
 
 def prepare_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,8 +66,8 @@ def prepare_tree(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the preparation from all listings, store it for later jobs, and list the stored state."""
     path = f"{output_folder(spark, 'fit_preprocessor', output_dir)}/preparation"
-    model_store.save(spark, Preparation.learn(read_listings(spark, data_dir)), path)
-    return model_store.load(spark, path).describe(spark)
+    model_store.save(spark, PreparationTable.learn(read_listings(spark, data_dir)), path)
+    return model_store.load(spark, path).describe()
 
 
 def named_features(spark: SparkSession, data_dir: str) -> DataFrame:

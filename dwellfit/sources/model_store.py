@@ -24,6 +24,7 @@ from dwellfit.models.mllib import MllibModel
 from dwellfit.models.nearest_neighbors import NeighborModel
 from dwellfit.models.support_vectors import GaussianBasis, KernelModel
 from dwellfit.models.trees import Tree, TreeEnsemble
+from dwellfit.operators.levels import CategorySummary, PreparationTable
 from dwellfit.operators.neighbors import NeighborSearch
 from dwellfit.operators.preparation import CategoryState, Feature, NumericState, Preparation
 from dwellfit.runtime import small_table
@@ -37,6 +38,7 @@ _STORABLE = {
     storable.__name__: storable
     for storable in (
         CategoryState,
+        CategorySummary,
         Dataset,
         Feature,
         GaussianBasis,
@@ -47,6 +49,7 @@ _STORABLE = {
         NeighborSearch,
         NumericState,
         Preparation,
+        PreparationTable,
         RunningRegression,
         Tree,
         TreeEnsemble,

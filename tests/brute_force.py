@@ -154,6 +154,15 @@ def grow_tree(x: np.ndarray, y: np.ndarray, max_depth: int, min_leaf: int = 1) -
     return nodes
 
 
+def boosted_trees(x: np.ndarray, y: np.ndarray, trees: int, max_depth: int, rate: float) -> list[list[dict]]:
+    """One tree after another, each grown on what the mean and all earlier trees leave."""
+    grown, left = [], y - y.mean()
+    for _ in range(trees):
+        grown.append(grow_tree(x, left, max_depth))
+        left = left - rate * tree_outputs(grown[-1], x)
+    return grown
+
+
 def leaves_reached(nodes: list[dict], x: np.ndarray, max_depth: float = math.inf) -> list[int]:
     reached = []
     for row in x.tolist():

@@ -16,6 +16,12 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the subfolder of TEST_DATA_DIR that holds the sample tables")
 
 
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -34,7 +40,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(spark, request) -> Tables:
     """The sample tables."""
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+    return Tables(spark, data_folder() / request.config.getoption("--tables"))
+
+
+@pytest.fixture(scope="session")
+def large(spark) -> Tables:
+    """Sample tables with more than 10,000 priced listings."""
+    return Tables(spark, data_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

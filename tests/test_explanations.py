@@ -204,10 +204,18 @@ def test_rescoring_only_the_affected_trees_equals_rescoring_all(tables):
     models = read_saved_trees(tables.spark, tables.path, appraisals).models
     for column in PREDICTORS:
         for name, literal in StoredModel.all_of(trees, rows.assign(**{column: rows[column].values[donors]})).items():
-            assert models[name].shuffled_predictor(batch, column)(donors[None])[0] == approx(literal.predictions())
+            assert models[name].shuffled_predictor(batch)(column, donors) == approx(literal.predictions())
 
 
-def test_permutation_importance_of_a_linear_model_over_many_groups(spark):
+def test_every_repeat_deals_the_rows_into_groups_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(permutation, "GROUP_ROWS", 50)
+    data = dataset(spark, "x int, y double", [(n, 0.0) for n in range(200)])
+    groups = permutation._deal(data, rows=200, repeats=3, seed=0).agg({"x": "collect_list"}).collect()
+    assert len({frozenset(members) for _, members in groups}) == 12 and sum(len(row[1]) for row in groups) == 600
+
+
+def test_permutation_importance_of_a_linear_model_over_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(permutation, "GROUP_ROWS", 2000)
     x = np.random.default_rng(3).normal(size=(20_000, 3))
     data = dataset(spark, "a double, b double, c double, y double", np.column_stack([x, x @ [2.0, 1.0, 0.0]]))
     models = {"linear": LeastSquares().fit(data)}

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from dwellfit.models import support_vectors
 from dwellfit.models.linear import ElasticNet, LeastSquares, TunedLasso
 from dwellfit.models.support_vectors import SupportVectors
 from dwellfit.plans import linear_models
@@ -143,6 +144,21 @@ def test_the_gaussian_kernel_follows_a_curve(spark):
     assert predicted.prediction.to_numpy() == approx(predicted.y.to_numpy(), abs=0.5)
 
 
+def test_an_unconverged_fit_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(support_vectors, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        SupportVectors("linear").fit(dataset(spark, "x double, y double", [(n, n**2) for n in range(20)]))
+
+
+def test_features_that_the_widest_category_determines_get_the_smallest_solution(spark):
+    rng = np.random.default_rng(0)
+    town, y = rng.permutation(60) % 6, rng.normal(size=60)
+    rows = [(float(code**2), f"t{code}", f"r{code // 3}", label) for code, label in zip(town, y)]
+    x = np.column_stack([(town**2 - np.mean(town**2)) / np.std(town**2), town[:, None] == np.arange(1, 6), town >= 3])
+    model = LeastSquares().fit(dataset(spark, "altitude double, town string, region string, y double", rows))
+    assert model.coefficients == approx(brute_force.ridge(x, y)[0], abs=1e-9)
+
+
 def test_collinear_features_share_their_effect_equally(spark):
     rows = [(n, 10 * n, 7.0, 3.0 * n + 1) for n in range(6)]
     data = dataset(spark, "a bigint, b bigint, constant double, y double", rows)

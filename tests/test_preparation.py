@@ -9,13 +9,12 @@ from pytest import approx
 
 from dwellfit.dataset import Dataset
 from dwellfit.models.training import TrainingSet
-from dwellfit.operators import preparation
 from dwellfit.operators.imputation import approximate_medians, most_frequent_levels
+from dwellfit.operators.levels import PreparationTable
 from dwellfit.operators.preparation import EmptyColumnError, Preparation
 from dwellfit.operators.profiling import diff_tables, missing_counts
 from dwellfit.operators.validation import run_checks
 from dwellfit.plans import features, quality
-from dwellfit.runtime import TooLargeError
 from dwellfit.sources.tables import read_appraisals, read_listings
 from tests import brute_force
 from tests.brute_force import NUMBERS, Encoder
@@ -71,10 +70,9 @@ def test_a_wholly_missing_column_is_an_error_that_names_it(spark, learn, rows, c
         learn(dataset(spark, "x double, c string, y int", rows))
 
 
-def test_too_many_levels_are_refused_rather_than_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(preparation, "MAX_LEVELS", 3)
-    with pytest.raises(TooLargeError):
-        Preparation.learn(dataset(spark, "c string, y int", [(level, 0) for level in "abcd"]))
+def test_levels_kept_as_a_table_give_the_same_preparation(spark, awkward):
+    listings = read_listings(spark, awkward.path)
+    assert PreparationTable.learn(listings).fetch() == Preparation.learn(listings)
 
 
 def test_sql_and_arrays_encode_alike(spark, awkward):

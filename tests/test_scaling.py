@@ -47,7 +47,7 @@ def plan_of(frame: DataFrame, capsys) -> str:
     "job", [features.prepare_linear, features.one_hot, known_truth.inject_nulls, tuning.out_of_fold_predictions]
 )
 def test_applying_learned_state_needs_no_shuffle_and_no_python(spark, sample, capsys, job):
-    assert not re.search("Exchange|Python|Arrow", plan_of(job(spark, sample.path), capsys))
+    assert not re.search(r"\bExchange|Python|Arrow", plan_of(job(spark, sample.path), capsys))
 
 
 @pytest.mark.parametrize(
@@ -104,6 +104,19 @@ def test_many_partial_results_are_merged_through_a_tree(spark, monkeypatch):
     assert (rows, total) == (80_000, np.arange(80_000).sum())
 
 
+@pytest.mark.parametrize("size, merges_here", [(None, 0), (blocks.MAX_FETCHED_BYTES, 0), (8, 3)])
+def test_only_results_known_to_be_small_are_fetched_unmerged(spark, size, merges_here):
+    merges, numbers = [], Blocks.scan(spark.range(0, 100, 1, 4), tasks=4, width=1)
+    assert numbers.total(lambda table: [len(table)], lambda a, b: merges.append(a) or a + b, size) == [100]
+    assert len(merges) == merges_here
+
+
+def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    lookup = spark.range(2).selectExpr("repeat('x', 600) AS text")
+    assert joins.broadcast_if_small(lookup) is lookup
+
+
 def test_fits_do_not_depend_on_how_rows_fall_into_tasks_and_blocks(spark, awkward, monkeypatch):
     """With rows in key order and tiny blocks, most blocks hold nothing at all of some fold."""
     linear = [TunedRidge(), TunedLasso(steps=5), SupportVectors(landmarks=10)]

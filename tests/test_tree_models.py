@@ -1,15 +1,21 @@
 """Trees against an exhaustive search, and ensembles by their held-out accuracy."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 from pytest import approx
 
 from dwellfit.explain.nodes import describe_tree
-from dwellfit.models import decision_tree, growth, inner_splits
+from dwellfit.functions.draws import poisson_counts
+from dwellfit.models import boosting, decision_tree, growth, inner_splits
+from dwellfit.models.base import fit_all
 from dwellfit.models.boosting import GradientBoosting
 from dwellfit.models.decision_tree import DecisionTree
 from dwellfit.models.forest import RandomForest
+from dwellfit.models.splitting import Bins
+from dwellfit.models.training import TrainingSet
 from dwellfit.plans import tree_models
 from dwellfit.sources.tables import read_appraisals, read_listings
 from tests import brute_force
@@ -94,17 +100,56 @@ def test_boosting_variants_report_the_errors_of_their_own_predictions(tables):
         assert own.mae.iloc[0] < limit
 
 
-def test_boosting_without_overlap_is_the_textbook_algorithm(spark, awkward):
+def test_boosting_on_lossless_bins_is_the_textbook_algorithm(spark, awkward):
     train, listings = awkward.priced(), read_listings(spark, awkward.path).labelled()
     x, y = Encoder(train, scaled=False)(train), train.price.to_numpy(float)
     expected = np.full(len(y), y.mean())
     for _ in range(8):
         expected += 0.1 * brute_force.tree_outputs(brute_force.grow_tree(x, y - expected, 3), x)
-    model = GradientBoosting(trees=8, max_bins=1000, overlap=False).fit(listings)
+    model = GradientBoosting(trees=8, max_bins=1000).fit(listings)
     assert fetch(model.predict(listings), "listing_id").prediction.to_numpy() == approx(expected, rel=1e-9)
 
 
-def test_overlapping_trees_still_fit_their_leaves_to_the_exact_residuals(spark, awkward):
+def test_default_boosting_equals_a_sequential_fit_tree_by_tree(spark, sample):
+    training, train = TrainingSet.whole(read_listings(spark, sample.path)), sample.priced()
+    x, bins = Encoder(train, scaled=False)(train), Bins.of(training.profiles[0], GradientBoosting().max_bins)
+    for column in range(bins.numbers):
+        x[:, column] = bins.high[bins.spans[column]].searchsorted(x[:, column])
+    expected = brute_force.boosted_trees(x, train.price.to_numpy(float), trees=100, max_depth=3, rate=0.1)
+    ((model,),) = fit_all([GradientBoosting()], training)
+    for tree, nodes in zip((tree.cut_at(3) for tree in model.trees[1:]), expected, strict=True):
+        assert list(zip(tree.feature, tree.samples)) == [(node.get("feature", -1), node["samples"]) for node in nodes]
+        assert tree.value == approx([node["mean"] for node in nodes], abs=1e-6)
+
+
+def test_learners_that_share_rows_and_passes_fit_as_they_would_alone(spark, awkward, monkeypatch):
+    learners = [
+        GradientBoosting(trees=5, max_depth=2, max_bins=16, subsample=0.7),
+        GradientBoosting(trees=2, max_depth=4, learning_rate=0.5),
+        GradientBoosting(trees=1, max_depth=14),
+        RandomForest(trees=2, max_depth=4),
+        RandomForest(trees=3, max_depth=2),
+    ]
+    training = TrainingSet.folded(read_listings(spark, awkward.path), folds=2)
+    rows, one_part = training.data.rows.toArrow(), TrainingSet.whole(training.part(1))
+    alone = [fit_all([learner], one_part)[0][0].predict_batch(rows) for learner in learners]
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(growth, "CELLS_PER_PASS", 20_000)
+    for per_part, expected in zip(fit_all(learners, training), alone):
+        assert per_part[1].predict_batch(rows) == approx(expected, rel=1e-9)
+
+
+def test_a_forest_has_all_its_trees_however_few_the_rows(spark):
+    model = RandomForest().fit(dataset(spark, "x double, y double", [(1.0, 4.0), (2.0, 6.0)]))
+    assert len(model.trees) == 100 and all(tree.samples.min() > 0 for tree in model.trees)
+
+
+def test_bootstrap_counts_follow_the_poisson_law_into_its_tail():
+    shares = np.bincount(poisson_counts(np.arange(10**7), seed=0, draw=0).astype(int)) / 10**7
+    assert shares[:9] == approx([1 / (math.e * math.factorial(count)) for count in range(9)], rel=0.3)
+
+
+def test_boosted_leaves_are_the_means_of_the_exact_residuals(spark, awkward):
     listings = read_listings(spark, awkward.path).labelled()
     model, rows = GradientBoosting(trees=30).fit(listings), listings.rows.toArrow()
     values, residuals = model.split_values(rows), pd.Series(rows["price"].to_numpy(), dtype=float)
