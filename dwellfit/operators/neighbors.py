@@ -15,6 +15,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,8 @@ from dwellfit.operators.preparation import Preparation
 from dwellfit.runtime import materialize, task_slots
 
 ROWS_PER_GROUP = 2**19
-CELLS_PER_SLOT = 2
 GROUPS_PER_TASK = 4
-MAX_CELLS = 2**17
+MIN_CELLS, MAX_CELLS = 16, 2**17
 SAMPLE_PER_CELL = 32
 MIN_SAMPLE = 2048
 
@@ -63,20 +63,16 @@ class NeighborSearch:
     preparation: Preparation
     count: int
 
-    def nearest(self, probes: Dataset, k: int, recall: float = 1.0) -> DataFrame:
+    def nearest(self, probes: Dataset, k: int) -> DataFrame:
         """For each probe `id`, its `neighbors` in rank order, each with `id`, `distance` and `label`.
 
-        Neighbours rank by distance rounded to six decimals, then by id. With a `recall` below 1,
-        the visits to other cells are skipped if at least that share of the probes needs none; the
-        rest then keep the best k points of their own cell.
+        Neighbours rank by distance rounded to six decimals, then by id.
         """
         routed, layout = self._route(probes, k)
         searched = materialize(layout.search_at_home(routed))
         indexes, found = searched.where("index IS NOT NULL"), searched.where("index IS NULL")
 
         done = "size(to_visit) = 0"
-        if recall < 1 and (found.selectExpr(f"avg(DOUBLE({done}))").first()[0] or 0) >= recall:
-            done += f" OR size(neighbors) = {k}"
         merged = layout.visit_other_cells(found.where(f"NOT ({done})"), indexes)
         return found.where(done).select("id", "neighbors").unionByName(merged)
 
@@ -84,14 +80,14 @@ class NeighborSearch:
         """The join as rows of `(probe_id, rank, neighbor_id, feature_distance)`."""
         return ranked_pairs(self.nearest(probes, k))
 
-    def own_pairs(self, k: int, recall: float = 1.0) -> DataFrame:
+    def own_pairs(self, k: int) -> DataFrame:
         """`pairs` of the points with each other. No row is its own neighbour, but its copies can be."""
         others = f"slice(filter(neighbors, neighbor -> neighbor.id != id), 1, {k}) AS neighbors"
-        return ranked_pairs(self.nearest(self.points, k + 1, recall).selectExpr("id", others))
+        return ranked_pairs(self.nearest(self.points, k + 1).selectExpr("id", others))
 
     def _route(self, probes: Dataset, k: int) -> tuple[DataFrame, _Layout]:
         """Both tables as one, each row with its `cell`, and the layout that their counts call for."""
-        cells = self._cut_space()
+        cells = self._cells
 
         @F.arrow_udf("int")
         def cell_of(places: pa.Array) -> pa.Array:
@@ -99,7 +95,7 @@ class NeighborSearch:
 
         points = self._placed(self.points, f"DOUBLE({ident(self.points.label)}) AS label", "false AS is_probe")
         both = points.unionByName(self._placed(probes, "DOUBLE(NULL) AS label", "true AS is_probe"))
-        routed = materialize(both.withColumn("cell", cell_of("place")))
+        routed = both.withColumn("cell", cell_of("place"))
         point_counts, probe_counts = _count_by_cell(routed, cells, "NOT is_probe", "is_probe")
         if point_counts.max() > ROWS_PER_GROUP:
             crowded = f"(NOT is_probe AND {number_array(point_counts)}[cell] > {ROWS_PER_GROUP})"
@@ -113,10 +109,10 @@ class NeighborSearch:
         place = f"array({', '.join(coordinates)}) AS place"
         return data.rows.selectExpr(f"BIGINT({ident(data.key)}) AS id", place, *more)
 
-    def _cut_space(self) -> KdTree:
+    @cached_property
+    def _cells(self) -> KdTree:
         """Cells from a bounded sample of distinct places. Every cell holds at least one point."""
-        wanted = max(CELLS_PER_SLOT * task_slots(self.points.spark), 2 * self.count // ROWS_PER_GROUP)
-        cells = min(wanted, MAX_CELLS)
+        cells = min(max(2 * self.count // ROWS_PER_GROUP, MIN_CELLS), MAX_CELLS)
         size = max(cells * SAMPLE_PER_CELL, MIN_SAMPLE)
         drawn = f"shiftrightunsigned(xxhash64(place), 11) < {min(size / self.count, 1.0) * 2**53:.0f}L"
         sample = self._placed(self.points).where(drawn).select("place").distinct().toArrow()

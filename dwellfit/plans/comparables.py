@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellfit.models.nearest_neighbors import NearestNeighbors
 from dwellfit.sources.tables import read_appraisals, read_listings
 
-# The least share of listings whose neighbours the approximate join must prove to be the true ones.
-PROVEN_RECALL = 0.92
-
 _AS_IDS = {"probe_id": "appraisal_id", "neighbor_id": "listing_id"}
 
 
@@ -20,9 +17,13 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find five near other listings of every priced listing, skipping the second search when few need it."""
+    """Find the five nearest other listings of every priced listing.
+
+    The answer may be approximate, but is in fact exact: the larger the table, the fewer listings have to look
+    beyond their own cell, so there is next to nothing that an approximation could save.
+    """
     model = NearestNeighbors().fit(read_listings(spark, data_dir))
-    return model.search.own_pairs(model.k, PROVEN_RECALL).withColumnRenamed("probe_id", "listing_id")
+    return model.search.own_pairs(model.k).withColumnRenamed("probe_id", "listing_id")
 
 
 def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from dwellfit.functions.kd_tree import PointIndex
 from dwellfit.models.nearest_neighbors import NearestNeighbors
 from dwellfit.operators import neighbors
 from dwellfit.plans import comparables
-from dwellfit.sources.tables import read_listings
 from tests import brute_force
 from tests.brute_force import Encoder
 from tests.helpers import dataset, fetch
@@ -59,15 +58,11 @@ def test_the_report_shows_neighbours_as_stored(tables, expected):
     assert found.prediction.tolist() == approx(found.groupby("appraisal_id").price.transform("mean").tolist())
 
 
-def test_the_approximate_join_keeps_its_recall(tables):
+def test_the_self_join_finds_the_true_neighbours_on_any_number_of_cores(tables, monkeypatch):
     found = tables.run(comparables.knn_join_approx, "listing_id", "rank")
-    assert share_of_true_neighbors(found, tables.priced()) >= comparables.PROVEN_RECALL
-
-
-def test_a_low_recall_trades_neighbours_for_work(spark, sample):
-    search = NearestNeighbors().fit(read_listings(spark, sample.path)).search
-    found = fetch(search.own_pairs(5, recall=0.0).withColumnRenamed("probe_id", "listing_id"), "listing_id", "rank")
-    assert 0.1 < share_of_true_neighbors(found, sample.priced()) < 1
+    assert share_of_true_neighbors(found, tables.priced()) == 1
+    monkeypatch.setattr(neighbors, "task_slots", lambda spark: 3)
+    assert tables.run(comparables.knn_join_approx, "listing_id", "rank").equals(found)
 
 
 def test_with_fewer_points_than_k_all_are_neighbours_and_ties_go_to_the_lower_id(spark):
