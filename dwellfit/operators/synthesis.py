@@ -13,11 +13,15 @@ from dwellfit.dataset import Dataset
 from dwellfit.functions.draws import DEFAULT_SEED, gaussian, uniform
 from dwellfit.functions.missing import finite_double, is_finite
 from dwellfit.functions.sql import ident, named, number, text, text_array
+from dwellfit.operators.histograms import FINE_SCALE, order_statistics
 from dwellfit.operators.joins import broadcast_if_small
-from dwellfit.operators.preparation import Feature, profile_columns
+from dwellfit.operators.preparation import EmptyColumnError, Feature, category_cells
 
 INTERCEPT = "Intercept"
 
+# A larger effect is no price: sums with it would not be exact to the euro.
+MAX_EFFECT = 1e15
+
 
 @dataclass(frozen=True)
 class Integers:
@@ -55,14 +59,21 @@ class Levels:
 Domain = Integers | Reals | Levels
 
 
-def observed_domains(data: Dataset) -> dict[str, Domain]:
-    """Each predictor's range or levels, as they occur in `data`."""
-    (profile,) = profile_columns(data)
-    domains: dict[str, Domain] = {state.column: Levels(state.levels) for state in profile.preparation.categorical}
-    for column, distribution in zip(data.numeric, profile.distributions):
-        low, high = distribution.low[0], distribution.high[-1]
+def typical_domains(data: Dataset, guide: DataFrame) -> dict[str, Domain]:
+    """Each number's range without its outer twentieths, and those of each category's levels that the guide prices."""
+    numbers = f"posexplode(array({', '.join(map(finite_double, data.numeric))})) AS (series, value)"
+    distributions, domains = order_statistics(data.rows.selectExpr(numbers), _inner_ranks, FINE_SCALE), {}
+    for series, distribution in distributions.items():
+        column, (low, high) = data.numeric[series], distribution.values_at(_inner_ranks(distribution.total))
         whole = isinstance(data.rows.schema[column].dataType, IntegralType)
         domains[column] = Integers(int(low), int(high)) if whole else Reals(low, high)
+
+    levels = category_cells(data).distinct().selectExpr("*", "column_name || '_' || level AS term")
+    priced = levels.join(guide.where(f"abs(effect) < {number(MAX_EFFECT)}"), "term", "left_semi")
+    for column, own in priced.groupBy("column_name").agg(F.sort_array(F.collect_list("level"))).collect():
+        domains[column] = Levels(tuple(own))
+    if unusable := [column for column in data.predictors if column not in domains]:
+        raise EmptyColumnError(unusable[0])
     return {column: domains[column] for column in data.predictors}
 
 
@@ -93,3 +104,7 @@ def add_guide_label(data: Dataset, guide: DataFrame, noise: float, seed: int = D
     priced = rows.selectExpr(*map(ident, data.rows.columns), f"{' + '.join(terms)} AS guide_price")
     noisy = f"guide_price + {number(noise)} * {gaussian(data.key, 'noise', seed)}"
     return priced.selectExpr("*", f"try_cast(rint({noisy}) AS BIGINT) AS label")
+
+
+def _inner_ranks(total: int) -> list[int]:
+    return [total // 20, total - 1 - total // 20]

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellfit.operators.sampling import blank_cells
-from dwellfit.operators.synthesis import add_guide_label, draw_columns, observed_domains
+from dwellfit.operators.synthesis import add_guide_label, draw_columns, typical_domains
 from dwellfit.sources.tables import read_listings, read_table
 
 # The standard deviation, in euros, of the noise in a derived price.
@@ -35,12 +35,12 @@ def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthetic_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace every listing by a random dwelling within the observed ranges and levels, priced by the guide.
+    """Replace every listing by a random dwelling of typical size and known levels, priced by the guide plus noise.
 
-    The traits are independent of each other and of the real row, so the table can be shared or
-    used for load tests. A dwelling with a level that the guide lacks has no price.
+    The traits are independent of each other and of the real row, so the table can be shared, or used to see whether
+    a model finds the guide's effects. The rare price that the noise would take below one euro is one euro.
     """
-    listings = read_listings(spark, data_dir)
-    drawn = listings.with_rows(draw_columns(listings.rows, listings.key, observed_domains(listings)))
-    priced = add_guide_label(drawn, read_table(spark, data_dir, "price_guide"), PRICE_NOISE)
-    return priced.withColumnRenamed("label", listings.label).to(listings.rows.schema)
+    listings, guide = read_listings(spark, data_dir), read_table(spark, data_dir, "price_guide")
+    drawn = listings.with_rows(draw_columns(listings.rows, listings.key, typical_domains(listings, guide)))
+    priced = add_guide_label(drawn, guide, PRICE_NOISE).selectExpr("*", "IF(label < 1, 1, label) AS price")
+    return priced.to(listings.rows.schema)

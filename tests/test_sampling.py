@@ -16,6 +16,7 @@ from dwellfit.operators.sampling import blank_cells, mark_test_rows
 from dwellfit.operators.synthesis import Integers, Levels, Reals, add_guide_label, draw_columns
 from dwellfit.plans import known_truth, splits
 from dwellfit.runtime import small_table
+from dwellfit.sources.tables import read_table
 from tests.brute_force import CATEGORIES, NUMBERS
 from tests.helpers import dataset, fetch
 
@@ -73,7 +74,15 @@ def test_synthetic_listings_stay_within_what_was_observed(tables):
         observed = listings[column][np.isfinite(listings[column])]
         assert found[column].between(observed.min() - 0.05, observed.max() + 0.05).all()
     assert all(set(found[column]) <= set(listings[column].dropna()) for column in CATEGORIES)
-    assert found.price.notna().any()
+    assert (found.price > 0).all()
+
+
+def test_a_fit_to_synthetic_listings_recovers_the_guide(large):
+    drawn = Dataset.of(known_truth.synthetic_listings(large.spark, large.path), "listing_id", "price")
+    guide = read_table(large.spark, large.path, "price_guide")
+    found = fetch(compare_with_guide(LeastSquares().fit(drawn), guide)).set_index("term").drop("Intercept")
+    assert found.fitted[NUMBERS].tolist() == approx(found.expected[NUMBERS].tolist(), rel=0.15)
+    assert (found["difference"].abs() < 7_000).all()
 
 
 def test_draws_ignore_the_partitioning(spark):
