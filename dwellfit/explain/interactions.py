@@ -19,6 +19,8 @@ from dwellfit.runtime import materialize
 
 DEFAULT_TOP_PAIRS = 15
 
+_STRENGTH_COLUMNS = ("model_no", "a", "b", "strength")
+
 Pairs = list[tuple[int, int]]
 
 
@@ -65,23 +67,27 @@ class InteractionStrengths:
 
     @classmethod
     def of(cls, models: NamedModels, data: Dataset) -> InteractionStrengths:
-        """Each task adds up its own rows, so only one matrix per task and model is shuffled."""
+        """Each task adds up its own rows, for the pairs that share a path. All other pairs get their zero once."""
         ensembles = list(models.values())
         pairs = [interacting_pairs(model) for model in ensembles]
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals, rows = [np.zeros((len(model.features),) * 2) for model in ensembles], [0] * len(ensembles)
+            totals = [np.zeros(len(own) + 1) for own in pairs]
             for block, model_no, _, joint in _attributed(batches, ensembles, pairs):
-                first, second = np.array(pairs[model_no], int).reshape(-1, 2).T
-                totals[model_no][first, second] += np.abs(joint).sum(axis=1)
-                rows[model_no] += len(block)
-            for model_no, (total, count) in enumerate(zip(totals, rows)):
-                a, b = np.indices(total.shape, np.int32).reshape(2, -1)
-                constants = {"model_no": np.full(len(a), model_no, np.int32), "n": np.full(len(a), count)}
-                yield pa.record_batch({**constants, "a": a, "b": b, "total": (total + total.T).ravel()})
-
-        sums = _inputs(data).mapInArrow(add_up, "model_no int, n bigint, a int, b int, total double").where("n > 0")
-        return cls(sums.groupBy("model_no", "a", "b").agg(*named(strength="sum(total) / sum(n)")), models)
+                totals[model_no] += np.append(np.abs(joint).sum(axis=1), len(block))
+            for model_no, (own, total) in enumerate(zip(pairs, totals)):
+                # The number of rows travels as the total of the pair (-1, -1).
+                a, b = np.array([*own, (-1, -1)], np.int32).T
+                yield pa.record_batch({"model_no": np.full(len(a), model_no, np.int32), "a": a, "b": b, "total": total})
+
+        partial_sums = _inputs(data).mapInArrow(add_up, "model_no int, a int, b int, total double").where("total > 0")
+        sums = partial_sums.groupBy("model_no", "a", "b").agg(*named(total="sum(total)"))
+        features = f"INT({number_array(len(model.features) for model in ensembles)}[model_no])"
+        every = f"slice(sequence(0, {features}), 1, {features})"
+        cells = sums.selectExpr("*", f"explode(IF(a < 0, {every}, array(a, b))) AS one")
+        cells = cells.selectExpr("*", f"explode(IF(a < 0, {every}, array(a + b - one))) AS other")
+        strength = named(strength="sum(IF(a < 0, 0, total)) / sum(IF(a < 0, total, 0))")
+        return cls(cells.groupBy("model_no", "one", "other").agg(*strength).toDF(*_STRENGTH_COLUMNS), models)
 
     def materialized(self) -> InteractionStrengths:
         """The same strengths, computed once for use by several reports."""

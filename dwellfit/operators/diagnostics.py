@@ -6,7 +6,7 @@ rows costs no more than the others.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, replace, replace
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ from dwellfit.functions import metrics
 from dwellfit.functions.missing import is_present
 from dwellfit.functions.sql import ident, named, text
 from dwellfit.operators.joins import broadcast_if_small, salted_join
+from dwellfit.runtime import materialize
 
 DEFAULT_BINS = 20
 DEFAULT_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -38,6 +39,10 @@ class Errors:
     predicted: str = "prediction"
     by: tuple[str, ...] = ()
 
+    def materialized(self) -> Errors:
+        """Only the columns that reports read, computed once, for those that need to know the ranges first."""
+        return replace(self, pairs=materialize(self.pairs.select(*map(ident, (*self.by, self.actual, self.predicted)))))
+
     def per_row(self) -> DataFrame:
         """The pairs with both signed errors: `residual` is actual minus predicted, `error` the reverse."""
         reverse = f"{ident(self.predicted)} - DOUBLE({ident(self.actual)})"

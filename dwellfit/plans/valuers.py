@@ -29,7 +29,7 @@ def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each valuer's residuals in twenty bins of equal width."""
-    return _valuer_errors(spark, data_dir).histogram()
+    return _valuer_errors(spark, data_dir).materialized().histogram()
 
 
 def residual_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +39,12 @@ def residual_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_vs_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each valuer's bias and spread change with the size of the estimate."""
-    return _valuer_errors(spark, data_dir).against_fitted()
+    return _valuer_errors(spark, data_dir).materialized().against_fitted()
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count prices against each valuer's estimates on a grid whose diagonal is a perfect estimate."""
-    return _valuer_errors(spark, data_dir).grid()
+    return _valuer_errors(spark, data_dir).materialized().grid()
 
 
 def metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
