@@ -6,7 +6,9 @@ Events count however late they come, so no watermark limits the state. Spark par
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from dwellfit.dataset import Dataset
 from dwellfit.functions.missing import is_present
 from dwellfit.functions.sql import ident, named, one_row_each, text, text_array, utc_date
 from dwellfit.models.base import predict_named
@@ -16,9 +18,13 @@ from dwellfit.operators.joins import broadcast_if_small
 from dwellfit.operators.preparation import category_cells
 from dwellfit.runtime import output_folder
 from dwellfit.sources import model_store
-from dwellfit.sources.tables import EVENT_ORDER, dwellings, read_listings
+from dwellfit.sources.tables import EVENT_ORDER, dwellings, read_listings, write_table
 from dwellfit.sources.tree_tables import read_saved_trees
-from dwellfit.streaming.runner import append_to, catch_up, first_deliveries, keep_updated, read_stream
+from dwellfit.sources.versions import KeyedTable, complete_versions
+from dwellfit.streaming.runner import catch_up, first_deliveries, keep_updated, read_stream
+
+_PROFILE = "changed_on date, column_name string, n_events bigint, n_missing bigint, n_unseen bigint"
+_PROFILE_KEYS = ("changed_on", "column_name")
 
 
 def stream_score_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,9 +33,13 @@ def stream_score_linear(spark: SparkSession, data_dir: str, output_dir: str | No
     model = model_store.load_or_fit(spark, f"{folder}/model", lambda: LeastSquares().fit(listings))
     events = dwellings(read_stream(spark, data_dir, "listing_feed"), "event_id")
     predicted = model.predict(events).select("event_id", "listing_id", "changed_at", "price", "prediction")
-    scored = first_deliveries(predicted, "event_id")
-    catch_up(spark, {"scored": append_to(scored, f"{folder}/scored")}, folder)
-    return spark.read.schema(scored.schema).parquet(f"{folder}/scored")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, f"{folder}/scored/{batch_id}")
+
+    catch_up(spark, {"scored": first_deliveries(predicted, "event_id").foreachBatch(store)}, folder)
+    batches = (f"{folder}/scored/{batch_id}" for batch_id in complete_versions(spark, f"{folder}/scored"))
+    return spark.read.schema(predicted.schema).parquet(*batches)
 
 
 def stream_latest_tree_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,21 +57,33 @@ def stream_input_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, "stream_input_profile", output_dir)
     training = read_listings(spark, data_dir).labelled()
     known = broadcast_if_small(category_cells(training).distinct().selectExpr("*", "true AS known"))
-    events = first_deliveries(read_stream(spark, data_dir, "listing_feed"), "event_id")
+    table = KeyedTable(spark, f"{folder}/table", StructType.fromDDL(_PROFILE), _PROFILE_KEYS)
+
+    def add_batch(events: DataFrame, batch_id: int) -> None:
+        new = _daily_profile(training.with_rows(events), known).selectExpr("*", "true AS changed")
+        both = new.unionByName(table.read(before=batch_id), allowMissingColumns=True).groupBy(*_PROFILE_KEYS)
+        sums = named({count: f"sum({count})" for count in table.schema.names[2:]}, changed="bool_or(changed)")
+        table.upsert(both.agg(*sums).where("changed").drop("changed"), batch_id)
+
+    deliveries = first_deliveries(read_stream(spark, data_dir, "listing_feed"), "event_id")
+    catch_up(spark, {"table": deliveries.foreachBatch(add_batch)}, folder)
+    return table.read()
+
+
+def _daily_profile(events: Dataset, known: DataFrame) -> DataFrame:
     per_column = (
         {
             "column_name": text(column),
-            "present": is_present(events.schema[column]),
-            "level": ident(column) if column in training.categorical else "STRING(NULL)",
+            "present": is_present(events.rows.schema[column]),
+            "level": ident(column) if column in events.categorical else "STRING(NULL)",
         }
-        for column in training.values
+        for column in events.values
     )
-    cells = events.selectExpr(f"{utc_date('changed_at')} AS changed_on", one_row_each(per_column))
-    is_category = f"array_contains({text_array(training.categorical)}, column_name)"
+    cells = events.rows.selectExpr(f"{utc_date('changed_at')} AS changed_on", one_row_each(per_column))
+    is_category = f"array_contains({text_array(events.categorical)}, column_name)"
     counts = named(
         n_events="count(*)",
         n_missing="count_if(NOT present)",
         n_unseen=f"IF({is_category}, count_if(present AND known IS NULL), NULL)",
     )
-    daily = cells.join(known, ["column_name", "level"], "left").groupBy("changed_on", "column_name").agg(*counts)
-    return keep_updated(daily, ["changed_on", "column_name"], folder)
+    return cells.join(known, ["column_name", "level"], "left").groupBy(*_PROFILE_KEYS).agg(*counts)

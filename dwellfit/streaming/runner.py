@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from dwellfit.functions.sql import ident, named
 from dwellfit.runtime import temporary_defaults
 from dwellfit.sources.paths import escape_glob
 from dwellfit.sources.tables import SCHEMAS, table_path
@@ -37,16 +36,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(f"{literal[:-1]}[{literal[-1]}]")
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Drop redelivered rows, however late they come.
+def first_deliveries(stream: DataFrame, key: str) -> DataStreamWriter:
+    """A writer whose batches hold each row once, however often and however late it is delivered.
 
-    Spark's streaming deduplication shuffles every row, so each task first drops its own repeats.
+    Spark's own deduplication shuffles every copy, whereas an aggregate first merges the copies within each task. A
+    row is new if the first and the last batch that brought it are the same; in a stream, `now()` is the batch's time.
     """
-
-    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1]) for batch in batches)
-
-    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates([key])
+    values = named({column: f"first({ident(column)})" for column in stream.columns if column != key})
+    merged = stream.selectExpr("*", "now() AS delivered_at").groupBy(ident(key))
+    flagged = merged.agg(*values, *named(is_new="min(delivered_at) = max(delivered_at)"))
+    return flagged.where("is_new").select(*map(ident, stream.columns)).writeStream.outputMode("update")
 
 
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
