@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from dwellfit.plans import (
     known_truth,
     linear_models,
     quality,
+    saved_models,
     splits,
     study,
     tree_models,
@@ -38,6 +40,7 @@ JOB_MODULES = (
     tuning,
     valuers,
     explanations,
+    saved_models,
     study,
     lines,
     feed,
@@ -45,11 +48,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a folder of tables."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -57,19 +60,27 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job. Its result is shown, and with `--output` also stored as the table `result`."""
-    known = jobs()
+    known = jobs(modules)
     listing = "\n".join(f"  {name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
     parser = ArgumentParser("dwellfit", epilog=f"jobs:\n{listing}", formatter_class=RawTextHelpFormatter)
     parser.add_argument("job", choices=known, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, metavar="DIR", help="the folder that holds the Parquet tables")
     parser.add_argument("--output", metavar="DIR", help="the folder for the result and all else that the job stores")
+    parser.add_argument("--model", nargs=2, action="append", metavar=("NAME", "DIR"), help="a saved model to use")
+    parser.add_argument("--ids", nargs="+", type=int, metavar="ID", help="the dwellings to explain")
     options = parser.parse_args(arguments)
 
-    job = known[options.job]
-    stores = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(build_session(), options.data, **stores)
+    job, given = known[options.job], {"models": dict(options.model or ()), "ids": options.ids}
+    more = {name: value for name, value in given.items() if value}
+    if "output_dir" in inspect.signature(job).parameters:
+        more["output_dir"] = options.output
+    try:
+        inspect.signature(job).bind(None, options.data, **more)
+    except TypeError as mismatch:
+        parser.error(f"{options.job}: {mismatch}")
+    result = job(build_session(), options.data, **more)
     if options.output:
         result = write_table(result, f"{options.output}/result")
     result.show(truncate=40)

@@ -77,15 +77,16 @@ class Contributions:
 
     def column_importance(self, columns: Sequence[str]) -> DataFrame:
         """Each raw column's `mean_abs_shap`. Its features are added up within a row, where they may cancel."""
-        owners = [[feature.column for feature in model.features] for model in self.models.values()]
-        starts = number_array(own.index(column) + 1 if column in own else 1 for own in owners for column in columns)
-        counts = number_array(own.count(column) for own in owners for column in columns)
-        entry = f"model_no * {len(columns)} + column_no"
-        joint = _total(f"slice(shaps, INT({starts}[{entry}]), INT({counts}[{entry}]))", "shap")
+        joint = self._column_total(columns)
         per_column = self.frame.selectExpr("*", f"posexplode({text_array(columns)}) AS (column_no, column_name)")
         means = per_column.groupBy("model_no", "column_no", "column_name").agg(*named(found=f"avg(abs({joint}))"))
         return means.selectExpr(model_name(self.models), "column_name", "found AS mean_abs_shap")
 
+    def per_column(self, columns: Sequence[str]) -> DataFrame:
+        """One row per model and row, with its `base`, its `prediction` and the `contributions` of the raw columns."""
+        totals = f"transform(sequence(0, {len(columns) - 1}), column_no -> {self._column_total(columns)})"
+        return self.frame.selectExpr(*self._identity, "base", "prediction", f"{totals} AS contributions")
+
     def waterfall(self) -> DataFrame:
         """Each row's walk from the base to its prediction, largest contribution first."""
         ordered = self.frame.selectExpr("model_no", "row_key", "base", f"sort_array({_ranked('abs(shap)')}) AS steps")
@@ -144,6 +145,14 @@ class Contributions:
             "inputs[partner_position] AS partner_value",
         )
 
+    def _column_total(self, columns: Sequence[str]) -> str:
+        """The sum of a row's contributions over the features of the column numbered `column_no`."""
+        owners = [[feature.column for feature in model.features] for model in self.models.values()]
+        starts = number_array(own.index(column) + 1 if column in own else 1 for own in owners for column in columns)
+        counts = number_array(own.count(column) for own in owners for column in columns)
+        entry = f"model_no * {len(columns)} + column_no"
+        return _total(f"slice(shaps, INT({starts}[{entry}]), INT({counts}[{entry}]))", "shap")
+
     @property
     def _identity(self) -> tuple[str, str]:
         return model_name(self.models), f"row_key AS {ident(self.key)}"

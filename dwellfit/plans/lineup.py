@@ -57,3 +57,8 @@ RIDGE_GRID = parameter_grid(Ridge(), alpha=(0.01, 0.1, 1, 10, 100, 1000, 10000))
 
 NEIGHBOR_COUNTS = (1, 3, 5, 10, 20)
 NEIGHBOR_GRID = parameter_grid(NearestNeighbors(), k=NEIGHBOR_COUNTS)
+
+BOOSTING_GRID = parameter_grid(GradientBoosting(), learning_rate=(0.1, 0.3), max_depth=(2, 3, 4), trees=(50, 100))
+
+# Deep trees need finer bins than the default to stay as good as exact ones.
+FOREST_GRID = parameter_grid(RandomForest(max_bins=64), max_depth=(4, 6, 8, 10), trees=(25, 50, 100))

@@ -16,7 +16,7 @@ from dwellfit.models.training import TrainingSet
 from dwellfit.plans.lineup import BOOSTING_VARIANTS
 from dwellfit.runtime import output_folder, small_table
 from dwellfit.sources.tables import read_appraisals, read_listings, write_table
-from dwellfit.sources.tree_tables import read_saved_trees
+from dwellfit.sources.tree_tables import publish_models, read_saved_trees
 
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,6 +76,16 @@ def tree_node_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.withColumnRenamed("mean_label", "mean_price")
 
 
+def refresh_saved_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain the three stored tree models on today's listings, publish them as a new version, and list its nodes."""
+    learners = {"single_tree": DecisionTree(), "forest": RandomForest(), "boosted": GradientBoosting()}
+    models = fit_named(learners, TrainingSet.whole(read_listings(spark, data_dir)))
+    trees = publish_models(spark, models, output_folder(spark, "refresh_saved_trees", output_dir))
+    numbered = trees.selectExpr("*", "row_number() OVER (PARTITION BY model_name ORDER BY tree_id) - 1 AS tree_no")
+    nodes = numbered.selectExpr("model_name", "tree_no", "weight", "inline(nodes)")
+    return nodes.select("model_name", "tree_no", "node_no", "weight", *nodes.columns[4:])
+
+
 def _price_appraisals(learner: Learner, spark: SparkSession, data_dir: str) -> DataFrame:
     model = learner.fit(read_listings(spark, data_dir))
     return model.predict(read_appraisals(spark, data_dir)).select("appraisal_id", "price", "prediction")

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+from itertools import product
+
+from pyspark.ml import Estimator
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellfit.functions.sql import named
+from dwellfit.models.base import Learner
 from dwellfit.models.boosting import GradientBoosting
 from dwellfit.models.decision_tree import DecisionTree
 from dwellfit.models.linear import LeastSquares
+from dwellfit.models.mllib import MllibRegressor
 from dwellfit.models.nearest_neighbors import NearestNeighbors
 from dwellfit.models.selection import (
     GridSearch,
@@ -88,6 +97,57 @@ def tune_and_refit_tree(spark: SparkSession, data_dir: str, output_dir: str | No
     return predicted.withColumns({name: F.lit(value) for name, value in outcome.items()})
 
 
+def grid_search_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune the learning rate, depth and length of boosting by five-fold error; test and store the refitted winner."""
+    search = GridSearch.run_with_refits(lineup.BOOSTING_GRID, _folds(spark, data_dir))
+    model_store.save(spark, search.refit(), f"{output_folder(spark, 'grid_search_boosting', output_dir)}/model")
+    (tested,) = holdout_metrics([search.refit()], read_appraisals(spark, data_dir))
+    results = search.results()
+    settings = named(
+        learning_rate="DOUBLE(parameters.learning_rate)",
+        max_depth="INT(parameters.max_depth)",
+        n_trees="INT(parameters.trees)",
+    )
+    test_rmse = F.when(F.col("chosen"), F.lit(tested.rmse).cast("double")).alias("test_rmse")
+    return results.select("candidate", *settings, *results.drop("candidate", "parameters").columns, test_rmse)
+
+
+def tune_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune the forest's depth and size by five-fold error, beside its training and test errors; store the winner."""
+    search = GridSearch.run_with_refits(lineup.FOREST_GRID, _folds(spark, data_dir))
+    results = _stored_with_curves(search, data_dir, output_folder(spark, "tune_random_forest", output_dir))
+    order = sorted(range(1, len(search.scores) + 1), key=lambda candidate: search.scores[candidate - 1].mean_rmse)
+    ranked = results.withColumn("rank", F.array_position(F.lit(order), F.col("candidate")).cast("int"))
+    settings = named(max_depth="INT(parameters.max_depth)", n_trees="INT(parameters.trees)")
+    return ranked.select(*settings, *_STANDING, "train_rmse", "test_rmse", "train_r2", "test_r2")
+
+
+def tune_supplied_regressor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    regressor: Estimator | Learner | None = None,
+    grid: Mapping[str, Sequence] | None = None,
+) -> DataFrame:
+    """Tune any regressor on the listings with a positive price, test every candidate, and store the winner.
+
+    `regressor` is an MLlib estimator or one of this library's learners, and `grid` lists values by parameter name;
+    each parameter becomes a column. By default a log-linear Tweedie model is tried at three variance powers.
+    """
+    if regressor is None:
+        regressor = GeneralizedLinearRegression(family="tweedie", linkPower=0.0, tol=1e-8, maxIter=200)
+        grid = grid or {"variancePower": (1.0, 1.5, 2.0)}
+    learner, grid = regressor if isinstance(regressor, Learner) else MllibRegressor(regressor), grid or {}
+    training = TrainingSet.folded(read_listings(spark, data_dir).where("price > 0"))
+    search = GridSearch.run_with_refits(parameter_grid(learner, **grid), training)
+    results = _stored_with_curves(search, data_dir, output_folder(spark, "tune_supplied_regressor", output_dir))
+    settings = (
+        F.lit(list(values))[F.col("candidate") - 1].alias(re.sub("(?=[A-Z])", "_", name).lower())
+        for name, values in zip(grid, zip(*product(*grid.values())))
+    )
+    return results.select(*settings, *_STANDING, "train_rmse", "test_rmse")
+
+
 def validation_curve_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show a tree's training and test error at each depth, from underfitting to overfitting."""
     train, test = read_listings(spark, data_dir), read_appraisals(spark, data_dir)
@@ -117,3 +177,11 @@ def holdout_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _folds(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.folded(read_listings(spark, data_dir))
+
+
+def _stored_with_curves(search: GridSearch, data_dir: str, folder: str) -> DataFrame:
+    """Store the winner as `model`, and every candidate's fold, training and test scores as `candidates`."""
+    spark = search.training.data.spark
+    model_store.save(spark, search.refit(), f"{folder}/model")
+    curves = search.curves(read_appraisals(spark, data_dir))
+    return write_table(search.results().join(curves, "candidate"), f"{folder}/candidates")

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellfit.dataset import Dataset
 from dwellfit.functions.shapes import LEAF
 from dwellfit.models.trees import Tree, TreeEnsemble
 from dwellfit.operators.preparation import Feature
-from dwellfit.runtime import TooLargeError, small_table
-from dwellfit.sources.tables import SCHEMAS, read_table
+from dwellfit.runtime import small_table
+from dwellfit.sources.tables import SCHEMAS, read_table, table_path, write_table
+from dwellfit.sources.versions import complete_versions
 
-# Every task receives the models. At this many nodes they take about 120 MB.
-MAX_NODES = 2_000_000
+# Trees are fetched about this many nodes at a time, and kept as arrays of 60 bytes a node.
+NODES_PER_FETCH = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -35,19 +36,33 @@ def read_saved_trees(spark: SparkSession, data_dir: str, data: Dataset) -> Store
 
 def models_from_table(table: DataFrame, data: Dataset) -> StoredTrees:
     """Fetch the models of a tree table. A model's features are those it splits on, in feature order."""
-    nodes = table.selectExpr("tree_id", "model_name", "weight", "inline(nodes)").limit(MAX_NODES + 1).toArrow()
-    if len(nodes) > MAX_NODES:
-        raise TooLargeError(f"more than {MAX_NODES:,} tree nodes; select fewer models at a time")
-    models, tree_ids = {}, {}
-    for name, own in nodes.to_pandas().sort_values(["tree_id", "node_no"]).groupby("model_name"):
-        models[name], tree_ids[name] = _ensemble(own, data), own["tree_id"].unique().tolist()
+    columns, numbers, by_model = data.numeric + data.categorical, {}, defaultdict(dict)
+    for name, tree_id, weight, tree in _fetch_trees(table, numbers):
+        by_model[name][tree_id] = tree, weight
+    features = [parse_feature(name, data) for name in numbers]
+
+    models, tree_ids = {}, {name: sorted(by_model[name]) for name in sorted(by_model)}
+    for name, ids in tree_ids.items():
+        trees, weights = zip(*(by_model[name][tree_id] for tree_id in ids))
+        used = np.unique(np.concatenate([tree.feature[tree.splits] for tree in trees])).tolist()
+        used.sort(key=lambda number: (columns.index(features[number].column), features[number].level))
+        positions = np.full(len(features) + 1, LEAF)
+        positions[used] = range(len(used))
+        renumbered = tuple(replace(tree, feature=positions[tree.feature]) for tree in trees)
+        models[name] = TreeEnsemble(tuple(features[number] for number in used), renumbered, weights)
     return StoredTrees(models, tree_ids)
 
 
+def publish_models(spark: SparkSession, models: Mapping[str, TreeEnsemble], folder: str) -> DataFrame:
+    """Write `<folder>/<version>/saved_trees.parquet`, and return it as stored. Earlier versions stay whole."""
+    version = max(complete_versions(spark, folder, marker="saved_trees.parquet/_SUCCESS"), default=-1) + 1
+    return write_table(models_to_table(spark, models), table_path(f"{folder}/{version}", "saved_trees"))
+
+
 def models_to_table(spark: SparkSession, models: Mapping[str, TreeEnsemble]) -> DataFrame:
-    """Lay out named models as a tree table, numbering the trees from 1."""
+    """Lay out named models as a tree table, numbering the trees from 1 and their nodes in preorder."""
     trees = (
-        (name, weight, list(_node_records(tree, model)))
+        (name, weight, list(_node_records(tree.cut_at(len(tree)), model)))
         for name, model in models.items()
         for tree, weight in zip(model.trees, model.weights)
     )
@@ -65,24 +80,26 @@ def parse_feature(name: str, data: Dataset) -> Feature:
     raise ValueError(f"feature {name!r} belongs to no column")
 
 
-def _ensemble(nodes: pd.DataFrame, data: Dataset) -> TreeEnsemble:
-    columns = data.numeric + data.categorical
-    features = sorted(
-        (parse_feature(name, data) for name in nodes["feature"].dropna().unique()),
-        key=lambda feature: (columns.index(feature.column), feature.level),
-    )
-    positions = {feature.name: position for position, feature in enumerate(features)}
-    arrays = (
-        nodes["feature"].map(positions).to_numpy(np.intp, na_value=LEAF),
-        nodes["threshold"].to_numpy(float, na_value=0.0),
-        nodes["left_child"].to_numpy(np.intp, na_value=LEAF),
-        nodes["right_child"].to_numpy(np.intp, na_value=LEAF),
-        nodes["missing_left"].to_numpy(bool, na_value=True),
-        *(nodes[name].to_numpy() for name in ("samples", "node_value", "squared_error")),
-    )
-    roots = np.flatnonzero(nodes["node_no"] == 0)
-    trees = map(Tree, *(np.split(array, roots[1:]) for array in arrays))
-    return TreeEnsemble(tuple(features), tuple(trees), tuple(nodes["weight"].iloc[roots].tolist()))
+def _fetch_trees(table: DataFrame, numbers: dict[str, int]) -> Iterator[tuple[str, int, float, Tree]]:
+    """Each tree with its model's name, its id and its weight. `numbers` gains a number for each new feature name."""
+    batches = table.selectExpr(f"coalesce(ceil(sum(size(nodes)) / {NODES_PER_FETCH}), 0)").first()[0]
+    for batch in range(batches):
+        share = table.where(f"pmod(xxhash64(tree_id), {batches}) = {batch}")
+        nodes = share.selectExpr("tree_id", "model_name", "weight", "inline(nodes)").toArrow().to_pandas()
+        nodes = nodes.sort_values(["tree_id", "node_no"])
+        for name in nodes["feature"].dropna().unique():
+            numbers.setdefault(name, len(numbers))
+        arrays = (
+            nodes["feature"].map(numbers).to_numpy(np.intp, na_value=LEAF),
+            nodes["threshold"].to_numpy(float, na_value=0.0),
+            nodes["left_child"].to_numpy(np.intp, na_value=LEAF),
+            nodes["right_child"].to_numpy(np.intp, na_value=LEAF),
+            nodes["missing_left"].to_numpy(bool, na_value=True),
+            *(nodes[name].to_numpy() for name in ("samples", "node_value", "squared_error")),
+        )
+        roots = np.flatnonzero(nodes["node_no"] == 0)
+        heads = (nodes[name].iloc[roots].tolist() for name in ("model_name", "tree_id", "weight"))
+        yield from zip(*heads, map(Tree, *(np.split(array, roots[1:]) for array in arrays)))
 
 
 def _node_records(tree: Tree, model: TreeEnsemble) -> Iterator[tuple]:

@@ -14,7 +14,7 @@ from dwellfit.models.nearest_neighbors import NearestNeighbors
 from dwellfit.models.support_vectors import SupportVectors
 from dwellfit.operators.preparation import Preparation
 from dwellfit.plans import ingest
-from dwellfit.runtime import TooLargeError, small_table
+from dwellfit.runtime import small_table
 from dwellfit.sources import model_store, tree_tables
 from dwellfit.sources.csv_files import read_csv, read_lines, write_csv
 from dwellfit.sources.tables import read_appraisals, read_listings
@@ -88,11 +88,11 @@ def test_trees_survive_a_trip_through_a_table(spark, awkward, monkeypatch):
     appraisals = read_appraisals(spark, awkward.path)
     models, batch = tree_tables.read_saved_trees(spark, awkward.path, appraisals).models, appraisals.rows.toArrow()
     table = tree_tables.models_to_table(spark, models)
-    for name, model in tree_tables.models_from_table(table, appraisals).models.items():
-        assert model.predict_batch(batch).tolist() == models[name].predict_batch(batch).tolist()
-    monkeypatch.setattr(tree_tables, "MAX_NODES", 10)
-    with pytest.raises(TooLargeError):
-        tree_tables.models_from_table(table, appraisals)
+    monkeypatch.setattr(tree_tables, "NODES_PER_FETCH", 50)
+    fetched = tree_tables.models_from_table(table, appraisals).models
+    for name, model in models.items():
+        assert fetched[name].features == model.features
+        assert fetched[name].predict_batch(batch).tolist() == model.predict_batch(batch).tolist()
 
 
 def test_a_keyed_table_survives_replays_and_unfinished_writes(spark, tmp_path):
@@ -111,11 +111,12 @@ def test_a_keyed_table_survives_replays_and_unfinished_writes(spark, tmp_path):
 
 
 def test_merging_again_or_merging_older_events_changes_no_listing(spark, awkward, tmp_path):
-    first = awkward.run(ingest.merge_feed_into_listings, "listing_id", output=tmp_path).drop(columns="outcome")
+    first = awkward.run(ingest.merge_feed_into_listings, "listing_id", output=tmp_path)
     (tmp_path / "listings" / "1").mkdir()
     (tmp_path / "listings" / "1" / "part-0.parquet").write_text("left behind by a run that was stopped")
     assert read_latest(spark, f"{tmp_path}/listings").count() == len(first)
-    stale = Tables.of(spark, tmp_path / "stale", listings=[], listing_feed=awkward.records("listing_feed")[:50])
+    older = awkward.records("listing_feed")[:50]
+    stale = Tables.of(spark, tmp_path / "stale", listings=awkward.records("listings"), listing_feed=older)
     for tables in (awkward, stale):
         again = tables.run(ingest.merge_feed_into_listings, "listing_id", output=tmp_path)
-        pd.testing.assert_frame_equal(again.drop(columns="outcome"), first)
+        pd.testing.assert_frame_equal(again, first)
