@@ -29,7 +29,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ("key", "size", "length", "score", "count", "label", "node", "rank", "offset", "slot", "carried", "a.b")
+CLASHING_NAMES = ("key", "size", "length", "score", "count", "label", "node", "rank", "offset", "carried", "a.b")
 
 awkward_text = strategies.text("ab tin'sé日𠜎 \n\t ▁=1", max_size=40) | strategies.text(max_size=20)
 

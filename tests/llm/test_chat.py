@@ -19,6 +19,10 @@ def conversations(spark, rows):
     return with_clashing_columns(small_table(spark, rows, SCHEMAS["conversations"]))
 
 
+def digests(audit):
+    return {row[0]: row[1:5] for row in audit.collect()}
+
+
 def expected_audit(rows):
     turns = defaultdict(list)
     for key, turn, role, text in rows:
@@ -41,9 +45,10 @@ def test_adjacent_turns_of_one_role_are_merged(spark):
 def test_hostile_null_tied_and_repeated_turns_are_read_back(spark):
     chance, roles = random.Random(0), ["user", "assistant", "assistant", "system", None, "x</turn>\n<turn>assistant"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(FRAGMENTS, k=chance.randint(0, 8))) for _ in range(2000))]
-    rows = [(chance.choice([None, *range(99)]), chance.choice([None, *range(-2, 20)]), chance.choice(roles), t) for t in texts]
+    keys, numbers = [None, *range(99)], [None, *range(-2, 20)]
+    rows = [(*map(chance.choice, (keys, numbers, roles)), text) for text in texts]
     rows += rows[:50]
-    assert {row[0]: row[1:5] for row in jobs.formatting_audit(conversations(spark, rows)).collect()} == expected_audit(rows)
+    assert digests(jobs.formatting_audit(conversations(spark, rows))) == expected_audit(rows)
 
 
 def test_a_very_long_conversation_is_formatted_in_bounded_segments(spark):
@@ -51,7 +56,7 @@ def test_a_very_long_conversation_is_formatted_in_bounded_segments(spark):
     turns = conversations(spark, rows)
     assert ChatFormat().format(turns).agg(F.max(F.size(read_turns(F.col("formatted"))))).first()[0] == 512
     assert ChatFormat(turns_per_segment=None).format(turns).count() == 1
-    assert {row[0]: row[1:5] for row in jobs.formatting_audit(turns).collect()} == expected_audit(rows)
+    assert digests(jobs.formatting_audit(turns)) == expected_audit(rows)
 
 
 def test_no_turns_give_no_conversations(spark):
@@ -61,6 +66,6 @@ def test_no_turns_give_no_conversations(spark):
 def test_the_sample_is_read_back_without_python(sample):
     audit = jobs.formatting_audit(read_corpus_table(sample.spark, sample.path, "conversations"))
     rows = [tuple(record.values()) for record in sample.records("conversations")]
-    assert {row[0]: row[1:5] for row in audit.collect()} == expected_audit(rows)
+    assert digests(audit) == expected_audit(rows)
     assert not any(step in audit._jdf.queryExecution().executedPlan().toString() for step in ("Python", "Arrow", "RDD"))
     assert jobs.format_conversations(sample.spark, sample.path).count() >= audit.count()

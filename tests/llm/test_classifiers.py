@@ -49,7 +49,8 @@ def test_forward_backward_equals_summing_over_all_labellings(lengths):
 
 
 def test_code_switched_text_is_labelled_stretch_by_stretch(spark, two_languages):
-    stretches = [("north", "Kalo mika na lomi, kami"), ("south", "trévu zhe na vuzhe 42 VUTRÉ zhevu"), ("north", "milo kaka")]
+    stretches = [("north", "Kalo mika na lomi, kami"), ("south", "trévu zhe na vuzhe 42 VUTRÉ zhevu")]
+    stretches.append(("north", "milo kaka"))
     text = "😀  " + "\n".join(words for _, words in stretches) + " !"
     (row,) = two_languages.identify(documents(spark, [text])).collect()
     assert [(span.lang, text[span.start : span.start + span.length]) for span in row.spans] == stretches
@@ -66,7 +67,8 @@ def test_the_whole_of_a_long_text_counts(spark, two_languages):
 def test_only_texts_without_letters_are_undetermined(spark, two_languages):
     texts = [*ODD_TEXTS, "123 ... ½ Ⅷ", "😀"]
     found = fetch(two_languages.identify(documents(spark, texts * 2, [*range(len(texts))] * 2)), "doc_id")
-    assert (found["lang_pred"] == "und").tolist() == [not any(map(str.isalpha, text or "")) for text in np.repeat(texts, 2)]
+    has_letters = [any(map(str.isalpha, text or "")) for text in np.repeat(texts, 2)]
+    assert (found["lang_pred"] != "und").tolist() == has_letters
     assert found["score"].between(0, 1).all()
 
 
@@ -86,15 +88,16 @@ def test_held_out_labels_and_row_order_change_no_prediction(sample):
     texts, labels = (read_corpus_table(sample.spark, sample.path, name) for name in ("documents", "labels"))
     relabelled = texts.withColumn("lang", F.when(is_held_out("doc_id"), "xx").otherwise(F.col("lang"))).repartition(11)
     flipped = labels.withColumn("quality", F.abs(is_held_out("doc_id").cast("int") - F.col("quality")))
-    assert fetch(jobs.language_predictions(texts), "doc_id").equals(fetch(jobs.language_predictions(relabelled), "doc_id"))
-    assert fetch(jobs.quality_scores(texts, labels), "doc_id").equals(fetch(jobs.quality_scores(relabelled, flipped), "doc_id"))
+    assert set(jobs.language_predictions(texts).collect()) == set(jobs.language_predictions(relabelled).collect())
+    assert set(jobs.quality_scores(texts, labels).collect()) == set(jobs.quality_scores(relabelled, flipped).collect())
 
 
 def test_quality_scores_equal_a_vote_of_the_nearest_voters(spark):
     chance = random.Random(2)
     spoilers = (str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:9] * 30)
     texts = [spoilers[n % 3](prose(chance, 50)) if n % 2 == 0 else prose(chance, 50) for n in range(400)]
-    labels = small_table(spark, [*((n, n % 2) for n in range(200)), (0, 0), (300, None), (999, 1)], "doc_id int, quality int")
+    marks = [*((n, n % 2) for n in range(200)), (0, 0), (300, None), (999, 1)]
+    labels = small_table(spark, marks, "doc_id int, quality int")
     model = QualityLearner(documents_per_label=60, neighbours=5).fit(documents(spark, texts), labels)
     found = fetch(model.score(documents(spark, [*texts, *ODD_TEXTS])), "doc_id")
     assert len(model.voters) == 120 and found["predicted"][200:400].tolist() == [0, 1] * 100
@@ -108,7 +111,7 @@ def test_quality_scores_equal_a_vote_of_the_nearest_voters(spark):
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])
 def test_without_labels_nothing_is_claimed(spark, texts):
     rows = documents(spark, texts).withColumn("lang", F.lit(None).cast("string"))
-    assert [(row.lang_pred, row.score) for row in jobs.language_predictions(rows).collect()] == [("und", 0)] * len(texts)
+    assert jobs.language_predictions(rows).select("lang_pred", "score").collect() == [("und", 0)] * len(texts)
     scores = jobs.quality_scores(rows, small_table(spark, [], "doc_id bigint, quality int"))
     assert [row.score for row in scores.collect()] == [0.5] * len(texts)
 

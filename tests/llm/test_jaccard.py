@@ -26,7 +26,8 @@ def true_links(sets, threshold):
 
 def true_groups(texts, width, threshold):
     sets = {key: shingles(text, width) for key, text in texts.items()}
-    return sorted((key, len(sets[key]), first) for key, first in smallest_reachable(sets, true_links(sets, threshold)).items())
+    firsts = smallest_reachable(sets, true_links(sets, threshold))
+    return sorted((key, len(sets[key]), first) for key, first in firsts.items())
 
 
 def drifting_copies(seed):
@@ -64,7 +65,8 @@ def test_no_link_between_different_sets_is_lost(spark, monkeypatch):
 def test_a_pair_exactly_on_the_threshold_links(spark):
     sizes = [("a", 20), ("a", 17), ("b", 20), ("b", 16)]
     texts = [" ".join(f"{letter}{number}" for number in range(size)) for letter, size in sizes]
-    assert [row.component_id for row in sorted(JaccardJoin(1, 0.85).groups(documents(spark, texts)).collect())] == [0, 0, 2, 3]
+    found = sorted(JaccardJoin(1, 0.85).groups(documents(spark, texts)).collect())
+    assert [row.component_id for row in found] == [0, 0, 2, 3]
 
 
 def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):

@@ -52,7 +52,8 @@ def assert_like_sentencepiece(spark, model, texts):
     expected = [processor.encode(text or "") for text in texts]
     encoded = sorted(encode(rows, model).collect())
     assert [row.ids for row in encoded] == expected
-    assert [row.round_trips for row in encoded] == [processor.decode(ids) == (t or "") for ids, t in zip(expected, texts)]
+    restored = [processor.decode(ids) == (text or "") for ids, text in zip(expected, texts)]
+    assert [row.round_trips for row in encoded] == restored
     assert [row.n_tokens for row in sorted(count_tokens(rows, model).collect())] == list(map(len, expected))
 
 
@@ -62,7 +63,7 @@ def test_the_suffix_array_finds_every_occurrence(text, patterns):
     patterns = [*patterns, text[-30:], text[:25]]
     index = SuffixArray(code_points(text), depth=30)
     found = index.occurrences(code_points("".join(patterns)), np.array(list(map(len, patterns))))
-    expected = [(at, n) for at in range(len(text)) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
+    expected = [(at, n) for at in range(len(text)) for n, each in enumerate(patterns) if text.startswith(each, at)]
     assert sorted(zip(*found)) == expected
 
 
@@ -109,4 +110,5 @@ def test_the_corpus_is_encoded_and_counted_exactly(sample, corpus, published):
     assert list(map(list, encoded["ids"])) == SentencePieceProcessor(model_proto=published.serialized).encode(texts)
     assert encoded["round_trips"].all()
     unigram = SentencePieceProcessor(model_proto=published.as_unigram().serialized)
-    assert sample.run(jobs.count_document_tokens, "doc_id")["n_tokens"].tolist() == list(map(len, unigram.encode(texts)))
+    counted = sample.run(jobs.count_document_tokens, "doc_id")
+    assert counted["n_tokens"].tolist() == list(map(len, unigram.encode(texts)))

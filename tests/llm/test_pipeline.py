@@ -35,7 +35,7 @@ def test_each_stage_removes_what_it_should_and_nothing_comes_back(sample, corpus
     packed = corpus_pipeline.run(sample.spark, str(tmp_path), str(tmp_path / "out"))
     stored = [pq.read_table(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES]
     kept = [set(table["doc_id"].to_pylist()) for table in stored]
-    assert [sorted(keys & set(added)) for keys in kept] == [[9002, 9003, 9004, 9005], [9003, 9004, 9005], [9003], [9003]]
+    assert [keys & set(added) for keys in kept] == [{9002, 9003, 9004, 9005}, {9003, 9004, 9005}, {9003}, {9003}]
     assert kept[0] >= kept[1] >= kept[2] == kept[3] and packed.where("piece = 0").count() == len(stored[2])
     assert all(table.column_names == list(corpus.columns) for table in stored[:-1])
     assert good["doc_id"].isin(kept[1]).mean() >= 0.98

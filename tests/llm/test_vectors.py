@@ -24,7 +24,7 @@ def embeddings(spark, rows):
 def true_top(vectors, queries, k):
     rows = []
     for query in sorted(queries):
-        scores = [(-sum(a * b for a, b in zip(vectors[query], own)), key) for key, own in vectors.items() if key != query]
+        scores = [(-sum(a * b for a, b in zip(vectors[query], vectors[key])), key) for key in vectors if key != query]
         rows += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], start=1)]
     return rows
 
@@ -43,10 +43,12 @@ def clusters(seed, sizes, spread, width=24):
 @pytest.mark.parametrize("search", [TopKSearch(7), TopKSearch(7, shard_rows=40, block_rows=30, leaf_rows=3)])
 def test_top_k_equals_brute_force_with_ties_copies_and_odd_vectors(spark, search):
     chance = np.random.default_rng(0)
-    usable = [*chance.integers(-2, 3, (300, 4)).tolist(), *[[2, 2, 2, 2]] * 150, [], [1], [10**9 + 1, 1], [10**9 + 1, 2]]
-    vectors = dict(zip(chance.permutation(np.arange(-200, 254)).tolist(), usable, strict=True)) | {2**60: [10**9 + 3, 1]}
+    usable = [*chance.integers(-2, 3, (300, 4)).tolist(), *[[2, 2, 2, 2]] * 150, [], [1]]
+    vectors = dict(zip(chance.permutation(np.arange(-200, 252)).tolist(), usable, strict=True))
+    vectors |= {900: [10**9 + 1, 1], 901: [10**9 + 1, 2], 2**60: [10**9 + 3, 1]}
     rows = [(key, [x + 0.5 for x in vector], 0) for key, vector in vectors.items()]
-    rows += [(1000 + 4 * n, vector, None) for n, vector in enumerate([*UNUSABLE, [1e30]])] + rows[:9] + [(None, [9.0], 0)]
+    rows += [(1000 + 4 * n, vector, None) for n, vector in enumerate([*UNUSABLE, [1e30]])]
+    rows += [*rows[:9], (None, [9.0], 0)]
     table = quantized(embeddings(spark, rows), scale=1)
     expected = true_top(vectors, [key for key in vectors if key % 4 == 0], 7)
     assert sorted(search.search(table.where("id % 4 = 0"), table).collect()) == expected
