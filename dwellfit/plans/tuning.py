@@ -22,8 +22,10 @@ from dwellfit.models.selection import (
     GridSearch,
     compare,
     fit_named,
+    holdout_metrics,
     leaderboard,
     out_of_fold,
+    parameter_grid,
     validation_curve,
     without_folds,
 )
