@@ -77,4 +77,5 @@ def test_another_regressor_needs_only_other_arguments(spark, awkward):
     grid = {"regParam": (0.0, 1e6)}
     found = fetch(tuning.tune_supplied_regressor(spark, awkward.path, None, LinearRegression(), grid), "reg_param")
     assert found.chosen.tolist() == [True, False]
-    assert found.mean_rmse[0] == approx(awkward.run(tuning.cross_validate_linear).mean_rmse[0])
+    train, test = awkward.priced().query("price > 0"), awkward.priced("appraisals")
+    assert found.test_rmse[0] == approx(brute_force.metrics(test.price, brute_force.linear_prices(train, test))[1])
