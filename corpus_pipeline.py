@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: language, quality, near duplicates, packing.
 
 Every stage takes the session, the documents that the stage before kept, and the folder of tables. Its result is
-written as Parquet and read again, so a lost executor never costs more than the stage that is running.
+written as Parquet and read again, so a lost executor never costs more than the stage that is running. The
+filtering stages return all columns that they are given, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -9,33 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellfit.llm.jaccard import JaccardJoin
-from dwellfit.llm.jobs import language_predictions, packing_manifest, quality_scores
+from dwellfit.llm.jobs import language_model, packing_manifest, quality_model
 from dwellfit.llm.selecting import one_row_per_key, without_keys
 from dwellfit.llm.tables import read_corpus_table
 from dwellfit.runtime import output_folder
 from dwellfit.sources.tables import write_table
 
-# A text in two languages has at least half of its letters in one of them, and stays.
-MIN_LANGUAGE_SHARE = 0.4
+# Texts that switch between known languages lie far above this, and texts in an unknown script far below.
+MIN_LANGUAGE_CERTAINTY = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no learned language prevails.
-
-    Documents are known by `doc_id` from here on, so rows without one go, and of rows that share one, one stays.
-    """
-    docs = one_row_per_key(docs, "doc_id")
-    return without_keys(docs, language_predictions(docs).where(f"score < {MIN_LANGUAGE_SHARE}"), "doc_id")
+    """Drop documents whose text is null or has no letter, and those whose words fit no learned language."""
+    return language_model(docs).keep(docs, MIN_LANGUAGE_CERTAINTY)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose labelled neighbours are mostly bad. Without labels, all stay."""
-    scores = quality_scores(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return without_keys(docs, scores.where("predicted = 0"), "doc_id")
+    return quality_model(docs, read_corpus_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are linked by sharing 80% of their five-word shingles."""
+    """Keep the first of each group of documents that are linked by sharing 80% of their five-word shingles.
+
+    Rows that share a `doc_id` are taken for copies of one document. A row without one cannot be named, and stays.
+    """
+    docs = one_row_per_key(docs, "doc_id")
     groups = JaccardJoin(shingle_words=5, threshold=0.8).groups(docs)
     return without_keys(docs, groups.where("doc_id != component_id"), "doc_id")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -23,22 +23,18 @@ def forward_backward(
     source = np.empty_like(place)
     source[place] = np.arange(len(place))
     evidence = potentials.take(source, axis=0).astype(np.float64, copy=False)
-    steps = [
-        (slice(before, before + count), slice(now, now + count))
-        for (before, now), count in zip(pairwise(bounds.tolist()), running[1:].tolist())
-    ]
     total = np.ones_like(transitions)
 
     belief = evidence.copy()
     belief[: running[0]] *= initial
-    for before, now in steps:
+    for before, now in _steps(bounds, range(1, len(running))):
         reached = belief[now]
         reached *= belief[before] @ transitions
         reached /= reached @ total
 
     # Going back, `evidence` takes in all that follows a position, and `belief` turns from filtered into smoothed.
     expected = np.zeros_like(transitions)
-    for before, now in reversed(steps):
+    for before, now in _steps(bounds, reversed(range(1, len(running)))):
         ahead, earlier = evidence[now], belief[before]
         support = ahead @ transitions.T
         scale = (earlier * support) @ total
@@ -48,3 +44,10 @@ def forward_backward(
         evidence[before] *= support
     belief[: running[0]] /= belief[: running[0]] @ total
     return belief.take(place, axis=0), expected * transitions
+
+
+def _steps(bounds: np.ndarray, times: Iterable[int]) -> Iterator[tuple[slice, slice]]:
+    """For the chains that last until each of the times: their positions just before it, and at it."""
+    for time in times:
+        before, now, after = bounds[time - 1 : time + 2].tolist()
+        yield slice(before, before + after - now), slice(now, after)

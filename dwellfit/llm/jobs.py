@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from dwellfit.llm import sentence_pieces
 from dwellfit.llm.chat import ChatFormat, read_loss_text, read_turns
 from dwellfit.llm.jaccard import JaccardJoin
-from dwellfit.llm.language import LanguageLearner
+from dwellfit.llm.language import LanguageLearner, LanguageModel
 from dwellfit.llm.near_vectors import near_duplicate_vectors
 from dwellfit.llm.nn_descent import NeighbourDescent
 from dwellfit.llm.packing import pack
 from dwellfit.llm.piece_model import PieceModel
-from dwellfit.llm.quality import QualityLearner
+from dwellfit.llm.quality import QualityLearner, QualityModel
 from dwellfit.llm.samples import is_held_out
 from dwellfit.llm.sharding import ShardTable
 from dwellfit.llm.tables import read_corpus_table, tokenizer_file
@@ -58,11 +58,16 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_predictions(read_corpus_table(spark, data_dir, "documents"))
 
 
+def language_model(documents: DataFrame) -> LanguageModel:
+    """The model learned from the documents that are not held out."""
+    return LanguageLearner().fit(documents.where(~is_held_out("doc_id")))
+
+
 def language_predictions(documents: DataFrame) -> DataFrame:
     """Each document's language, and in how many stretches it changes; `held_out` rows were not learned from."""
-    model = LanguageLearner().fit(documents.where(~is_held_out("doc_id")))
     held_out, stretches = is_held_out("doc_id").alias("held_out"), F.size("spans").alias("n_spans")
-    return model.identify(documents).select("doc_id", held_out, "lang_pred", "score", stretches)
+    identified = language_model(documents).identify(documents)
+    return identified.select("doc_id", held_out, "lang_pred", "score", "certainty", stretches)
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -83,10 +88,15 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_scores(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
 
 
+def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model learned from the labels that are not held out."""
+    return QualityLearner().fit(documents, labels.where(~is_held_out("doc_id")))
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Each document's chance of being good; the labels of `held_out` rows were not learned from."""
-    model = QualityLearner().fit(documents, labels.where(~is_held_out("doc_id")))
-    return model.score(documents).select("doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted")
+    scores = quality_model(documents, labels).score(documents)
+    return scores.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted")
 
 
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

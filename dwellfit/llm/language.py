@@ -7,20 +7,22 @@ label a text, forward-backward gives every word a probability per language, and
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from dwellfit.functions.arrays import sums_by_code
 from dwellfit.functions.draws import DEFAULT_SEED
 from dwellfit.functions.sql import ident
 from dwellfit.llm.chains import forward_backward
 from dwellfit.llm.ragged import bounds_of, owners, portions, ranges, row_sums, run_starts
 from dwellfit.llm.samples import labelled_sample
-from dwellfit.llm.texts import BLOCK_BYTES, WordMemo, cut_strings, keyed_texts, map_texts
+from dwellfit.llm.texts import BLOCK_BYTES, WordMemo, cut_strings, filter_by_text, keyed_texts, map_texts
 from dwellfit.llm.word_features import FEATURE_BITS, Lexicon, Spellings, word_features
 
 UNDETERMINED = "und"
@@ -38,56 +40,97 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     shares: np.ndarray
+    alphabet: np.ndarray
     lexicon: Lexicon
     weights: np.ndarray
     transitions: np.ndarray
 
     def identify(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """Per row: the key, `lang_pred`, `score` and `spans`. The text is the only input of a prediction.
+        """Per row: the key, `lang_pred`, `score`, `certainty` and `spans`. The text is the only input.
 
         `score` is the expected share of the text's letters that are in `lang_pred`, the language with the largest
         share; ties go to the first in alphabetical order. `spans` are the stretches whose words are likeliest in one
-        language, as `start` and `length` in code points from 0, and `lang`. A text that is null or has no letter
-        gets `und`, 0 and no spans, and so does every text if there was no label to learn from.
+        language, as `start` and `length` in code points from 0, and `lang`. `certainty` is the expected share of
+        letters that the spans get right, where a letter outside the learned `alphabet` counts as wrong; so a text that
+        mixes known languages has a low score but a high certainty. A text that is null or has no letter gets `und`,
+        zeros and no spans, and so does every text if there was no label to learn from.
         """
         spans = "array<struct<start: bigint, length: bigint, lang: string>>"
-        schema = f"{ident(key)} bigint, lang_pred string, score double, spans {spans}"
-        block_bytes = 2 * BLOCK_BYTES // max(len(self.languages), 2)
-        return map_texts(keyed_texts(documents, key, text), self._identify_block, schema, block_bytes)
+        schema = f"{ident(key)} bigint, lang_pred string, score double, certainty double, spans {spans}"
+        return map_texts(keyed_texts(documents, key, text), self._identify_block, schema, self._block_bytes)
+
+    def keep(
+        self, documents: DataFrame, min_certainty: float, languages: Collection[str] | None = None, text: str = "text"
+    ) -> DataFrame:
+        """The rows of at least that certainty whose `lang_pred` is one of the given languages; by default, any."""
+        wanted = [languages is None or name in languages for name in self.languages]
+        return filter_by_text(documents, text, partial(self._accepts, min_certainty, wanted), self._block_bytes)
+
+    @property
+    def _block_bytes(self) -> int:
+        return 2 * BLOCK_BYTES // max(len(self.languages), 2)
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._describe, pa.list_(pa.float32(), len(self.languages) + 1), portion_bytes=2**17)
+        return WordMemo(self._describe, pa.list_(pa.float32(), len(self.languages) + 2), portion_bytes=2**17)
 
     def _describe(self, words: pa.Array) -> pa.Array:
-        """Per word: its potential for each language, and then its number of letters."""
+        """Per word: its potential for each language, its number of letters, and how many are in the alphabet."""
         spellings = Spellings.of(words)
         potentials = _potentials(self.weights, *word_features(spellings, self.lexicon), len(words))
-        rows = np.column_stack([potentials, spellings.lengths]).astype(np.float32)
+        familiar = row_sums(np.isin(spellings.letters, self.alphabet), bounds_of(spellings.lengths))
+        rows = np.column_stack([potentials, spellings.lengths, familiar]).astype(np.float32)
         return pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1])
 
-    def _identify_block(self, keys: pa.Array, strings: pa.Array) -> tuple:
+    def _label(self, strings: pa.Array) -> _Labelling:
         words, word_bounds = _words(strings)
-        described = self._memo(words).values.to_numpy().reshape(len(words), len(self.languages) + 1)
-        spelt = np.flatnonzero(described[:, -1] * (self.languages != (UNDETERMINED,)))
-        bounds, described = np.searchsorted(spelt, word_bounds), described[spelt]
-        chances, _ = forward_backward(described[:, :-1], np.diff(bounds), self.shares, np.exp(self.transitions))
-
-        names = pa.array([*self.languages, UNDETERMINED])
-        votes = row_sums(chances * described[:, -1:], bounds)
-        shares = (votes / np.maximum(votes.sum(axis=1, keepdims=True), 1e-9)).round(9)
-        winners = np.where(np.diff(bounds) > 0, shares.argmax(axis=1), len(self.languages))
-
-        text, label = owners(np.diff(bounds)), chances.argmax(axis=1)
-        firsts = run_starts(text * len(names) + label)
-        lasts = np.append(firsts, len(label))[1:] - 1
-        positions = bounds_of(pc.utf8_length(words).to_numpy())
-        opening = pc.utf8_length(pc.ascii_ltrim_whitespace(words.take(spelt[firsts]))).to_numpy()
-        starts, ends = positions[spelt[firsts] + 1] - opening, positions[spelt[lasts] + 1]
-        fields = starts - positions[word_bounds[text[firsts]]], ends - starts, names.take(label[firsts])
+        described = self._memo(words).values.to_numpy().reshape(len(words), len(self.languages) + 2)
+        has_learned = self.languages != (UNDETERMINED,)
+        spelt = np.flatnonzero(described[:, -2] * has_learned)
+        bounds, described = np.searchsorted(spelt, word_bounds), described.take(spelt, axis=0)
+        chances, _ = forward_backward(described[:, :-2], np.diff(bounds), self.shares, np.exp(self.transitions))
+        return _Labelling(words, word_bounds, spelt, bounds, described[:, -2], described[:, -1], chances)
+
+    def _identify_block(self, keys: pa.Array, strings: pa.Array) -> tuple:
+        labelling, names = self._label(strings), pa.array([*self.languages, UNDETERMINED])
+        winners, scores, certainties = labelling.vote()
+        return keys, names.take(winners), scores, certainties, labelling.spans(names)
+
+    def _accepts(self, min_certainty: float, wanted: list[bool], strings: pa.Array) -> np.ndarray:
+        winners, _, certainties = self._label(strings).vote()
+        return np.append(wanted, False)[winners] & (certainties >= min_certainty)
+
+
+@dataclass(frozen=True)
+class _Labelling:
+    """The `words` of some texts, and for those that are `spelt` with letters, their `letters` and their `chances`."""
+
+    words: pa.Array
+    word_bounds: np.ndarray
+    spelt: np.ndarray
+    spelt_bounds: np.ndarray
+    letters: np.ndarray
+    familiar_letters: np.ndarray
+    chances: np.ndarray
+
+    def vote(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: the number of the leading language, or one past the last, its share, and the certainty."""
+        letters = np.maximum(row_sums(self.letters.astype(np.float64), self.spelt_bounds), 1)
+        shares = (row_sums(self.chances * self.letters[:, None], self.spelt_bounds) / letters[:, None]).round(9)
+        right = row_sums(reduce(np.maximum, self.chances.T) * self.familiar_letters, self.spelt_bounds)
+        winners = np.where(shares.any(axis=1), shares.argmax(axis=1), shares.shape[1])
+        return winners, shares.max(axis=1), (right / letters).round(9)
+
+    def spans(self, names: pa.Array) -> pa.Array:
+        """Per text, its runs of words whose likeliest language is the same."""
+        text, label = owners(np.diff(self.spelt_bounds)), self.chances.argmax(axis=1)
+        runs = run_starts(text * len(names) + label)
+        first, last = self.spelt[runs], self.spelt[np.append(runs, len(label))[1:] - 1]
+        positions = bounds_of(pc.utf8_length(self.words).to_numpy())
+        starts = positions[first + 1] - pc.utf8_length(pc.ascii_ltrim_whitespace(self.words.take(first))).to_numpy()
+        fields = starts - positions[self.word_bounds[text[runs]]], positions[last + 1] - starts, names.take(label[runs])
         spans = pa.StructArray.from_arrays(fields, names=["start", "length", "lang"])
-        spans = pa.LargeListArray.from_arrays(np.searchsorted(firsts, bounds), spans)
-        return keys, names.take(winners), shares.max(axis=1), spans
+        return pa.LargeListArray.from_arrays(np.searchsorted(runs, self.spelt_bounds), spans)
 
 
 @dataclass(frozen=True)
@@ -122,7 +165,8 @@ class LanguageLearner:
         learned = self._learn(words, np.repeat(languages, np.diff(bounds)), len(sizes))
         return LanguageModel(tuple(sizes), shares, *learned)
 
-    def _learn(self, words: pa.Array, labels: np.ndarray, languages: int) -> tuple[Lexicon, np.ndarray, np.ndarray]:
+    def _learn(self, words: pa.Array, labels: np.ndarray, languages: int) -> tuple:
+        """The alphabet, the lexicon, and the weights of features and of transitions."""
         coded = words.dictionary_encode()
         spellings, words = Spellings.of(coded.dictionary), coded.indices.to_numpy()
         spelt = spellings.lengths[words] > 0
@@ -143,11 +187,11 @@ class LanguageLearner:
 
             chances[np.arange(len(word)), truth] -= 1
             touched, feature = np.unique(active, return_inverse=True)
-            weights.descend(touched, _sums_by(feature, chances[position], len(touched)), self.learning_rate)
+            weights.descend(touched, sums_by_code(feature, chances[position], len(touched)), self.learning_rate)
             follows = np.flatnonzero(ranges(0, lengths))
             np.subtract.at(expected, (truth[follows - 1], truth[follows]), 1)
             transitions.descend(slice(None), expected, 2 * self.learning_rate)
-        return lexicon, weights.values.astype(np.float32), transitions.values
+        return np.unique(spellings.letters), lexicon, weights.values.astype(np.float32), transitions.values
 
     def _spliced(self, labels: np.ndarray, random: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
         """All words once, in shuffled runs of one language, about two runs to a chain: per step, words and lengths."""
@@ -179,9 +223,5 @@ def _words(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _potentials(weights: np.ndarray, words: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
-    scores = _sums_by(words, weights.take(features, axis=0), count)
+    scores = sums_by_code(words, weights.take(features, axis=0), count)
     return np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -_STRONGEST_EVIDENCE))
-
-
-def _sums_by(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, count) for column in rows.T])

@@ -7,6 +7,7 @@ A truncated singular value decomposition of the labelled sample gives the space
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from dwellfit.functions.draws import DEFAULT_SEED
 from dwellfit.functions.sql import ident
 from dwellfit.llm.ragged import owners
 from dwellfit.llm.samples import labelled_sample
-from dwellfit.llm.texts import Words, keyed_texts, map_texts, scramble
+from dwellfit.llm.texts import Words, filter_by_text, keyed_texts, map_texts, scramble
 
 # How many terms there are of each family: hashed words, shapes, last bytes, word gaps and word pair gaps.
 FAMILY_SIZES = (1024, 256, 256, 32, 32)
@@ -26,6 +27,7 @@ TERMS = sum(FAMILY_SIZES)
 
 # Texts are compared with all labelled vectors this many at a time.
 TEXTS_PER_PRODUCT = 256
+BLOCK_BYTES = 2**20
 
 # The class of a byte in a word's shape: lower case or not ASCII, upper case, digit, or anything else.
 _BYTE_CLASS = np.array(
@@ -46,6 +48,7 @@ class QualityModel:
     labels: np.ndarray
     weights: np.ndarray
     neighbours: int
+    sharpness: float
 
     def score(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Per row: the key, `score` from 0 to 1, and `predicted`, which is 1 from 0.5 up. Only the text counts.
@@ -55,12 +58,22 @@ class QualityModel:
         0.5 if there were none.
         """
         schema = f"{ident(key)} bigint, score double"
-        scored = map_texts(keyed_texts(documents, key, text), self._score_block, schema, block_bytes=2**20)
+        scored = map_texts(keyed_texts(documents, key, text), self._score_block, schema, BLOCK_BYTES)
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
+    def keep(self, documents: DataFrame, min_score: float = 0.5, text: str = "text") -> DataFrame:
+        """The rows whose score is at least `min_score`."""
+        return filter_by_text(documents, text, partial(self._accepts, min_score), BLOCK_BYTES)
+
     def _score_block(self, keys: pa.Array, strings: pa.Array) -> tuple:
+        return keys, self._scores(strings)
+
+    def _accepts(self, min_score: float, strings: pa.Array) -> np.ndarray:
+        return self._scores(strings) >= min_score
+
+    def _scores(self, strings: pa.Array) -> np.ndarray:
         parts = (strings[first : first + TEXTS_PER_PRODUCT] for first in range(0, len(strings), TEXTS_PER_PRODUCT))
-        return keys, np.concatenate([self._vote(_unit(term_vectors(part) @ self.projection)) for part in parts])
+        return np.concatenate([self._vote(_unit(term_vectors(part) @ self.projection)) for part in parts])
 
     def _vote(self, vectors: np.ndarray) -> np.ndarray:
         if not len(self.voters):
@@ -70,7 +83,7 @@ class QualityModel:
         # The allowance lets equal voters tie, although their products may differ in the last bit.
         least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - 1e-12, 1e-9)
         text, voter = np.nonzero(cosines >= least[:, None])
-        votes = cosines[text, voter] * self.weights[voter]
+        votes = cosines[text, voter] ** self.sharpness * self.weights[voter]
         cast, good = np.bincount(text, votes, len(vectors)), np.bincount(text, votes * self.labels[voter], len(vectors))
         prior = np.full(len(vectors), np.average(self.labels, weights=self.weights))
         return np.divide(good, cast, out=prior, where=cast > 0).round(9)
@@ -80,12 +93,14 @@ class QualityModel:
 class QualityLearner:
     """Learns the space and the voters from up to `documents_per_label` random documents of each label.
 
-    That bound and `dimensions` fix the size of the model, and so of the broadcast: about 3 MB by default.
+    That bound and `dimensions` fix the size of the model, and so of the broadcast: about 3 MB by default. A vote
+    weighs its cosine to the power `sharpness`, so that a kind of text with few examples is not outvoted by remote ones.
     """
 
     documents_per_label: int = 2000
     dimensions: int = 64
     neighbours: int = 7
+    sharpness: float = 8.0
 
     def fit(
         self, documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality"
@@ -96,7 +111,7 @@ class QualityLearner:
         sample, sizes = labelled_sample(keyed_texts(documents, key, text), marks, self.documents_per_label)
         # The label takes the key's place, as nothing else about a voter matters.
         voters = keyed_texts(sample, "label", "text")
-        rows = map_texts(voters, _term_block, "label bigint, terms array<float>", block_bytes=2**20).toArrow()
+        rows = map_texts(voters, _term_block, "label bigint, terms array<float>", BLOCK_BYTES).toArrow()
         terms, marks = as_matrix(rows["terms"], TERMS), rows["label"].to_numpy()
         order = sorted(range(len(rows)), key=lambda row: (marks[row], terms[row].tobytes()))
         terms, marks = terms[order], marks[order]
@@ -104,7 +119,8 @@ class QualityLearner:
         rarity = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))) + 1
         projection = rarity[:, None] * _leading_directions(_unit(terms * rarity), self.dimensions)
         stands_for = np.array([sizes.get(0, 0), sizes.get(1, 0)]) / np.maximum(np.bincount(marks, minlength=2), 1)
-        return QualityModel(projection, _unit(terms @ projection), marks, stands_for[marks], self.neighbours)
+        voters = _unit(terms @ projection)
+        return QualityModel(projection, voters, marks, stands_for[marks], self.neighbours, self.sharpness)
 
 
 def term_vectors(strings: pa.Array) -> np.ndarray:

@@ -18,8 +18,7 @@ def without_keys(rows: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Drop rows with a null key, and all but one of the rows that share a key, chosen by their values alone."""
-    rows = rows.where(f"{ident(key)} IS NOT NULL")
+    """Drop all but one of the rows that share a key, chosen by their values alone. Rows with a null key all stay."""
     counts = rows.selectExpr(f"{ident(key)} AS key").groupBy("key").count()
     repeated = materialize(counts.where("count > 1").select("key"))
     if repeated.isEmpty():

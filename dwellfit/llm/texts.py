@@ -8,7 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,13 +30,12 @@ BlockWork = Callable[[pa.Array, pa.LargeStringArray], Sequence[pa.Array | np.nda
 
 def keyed_texts(frame: DataFrame, key: str, text: str) -> DataFrame:
     """Only the integer key and the text, as `key` and `text`. Null text is empty, and invalid UTF-8 is U+FFFD."""
-    return frame.selectExpr(f"BIGINT({ident(key)}) AS key", f"coalesce(make_valid_utf8({ident(text)}), '') AS text")
+    return frame.select(F.col(ident(key)).cast("bigint").alias("key"), _valid(text).alias("text"))
 
 
 def map_texts(texts: DataFrame, work: BlockWork, schema: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Turn blocks of `keyed_texts` into rows: `work(keys, strings)` returns the columns of `schema`.
 
-    Texts are never cut. A block holds texts of similar length, so that work done in step across them stays busy.
     `work` is broadcast, so it must be model-sized; what it caches lasts as long as a worker keeps using it.
     """
     ship_package(texts.sparkSession)
@@ -44,16 +44,31 @@ def map_texts(texts: DataFrame, work: BlockWork, schema: str, block_bytes: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            order = np.argsort(sizes, kind="stable")
-            for portion in portions(sizes[order], block_bytes):
-                block = batch.take(order[portion])
-                columns = shared.value(block["key"], block["text"].cast(pa.large_string()))
+            for rows, strings in _blocks(batch["text"], block_bytes):
+                columns = shared.value(batch["key"].take(rows), strings)
                 yield pa.record_batch(list(columns), names=arrow_schema.names).cast(arrow_schema)
 
     return spread(texts, "key").mapInArrow(run, schema)
 
 
+def filter_by_text(
+    frame: DataFrame, text: str, accepts: Callable[[pa.LargeStringArray], np.ndarray], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows whose text a model-sized function accepts. Only the text enters Python, and no key or join is needed."""
+    ship_package(frame.sparkSession)
+    shared = frame.sparkSession.sparkContext.broadcast(accepts)
+
+    @F.arrow_udf("boolean")
+    def accepted(texts: pa.Array) -> pa.Array:
+        verdicts = np.zeros(len(texts), bool)
+        for rows, strings in _blocks(texts, block_bytes):
+            verdicts[rows] = shared.value(strings)
+        return pa.array(verdicts)
+
+    # The mark keeps Spark from moving the costly test below the spreading of a small table.
+    return spread(frame, ident(text)).where(accepted.asNondeterministic()(_valid(text)))
+
+
 def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of large strings, without a copy, and the bounds of each string in them."""
     _, offsets, data = strings.buffers()
@@ -153,3 +168,15 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
         return hash_spans(self.data, self.starts, self.ends)
+
+
+def _valid(text: str) -> Column:
+    return F.coalesce(F.make_valid_utf8(F.col(ident(text)).cast("string")), F.lit(""))
+
+
+def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[tuple[np.ndarray, pa.LargeStringArray]]:
+    """Whole texts of similar length, so that work done in step across them stays busy, and their positions."""
+    sizes = pc.binary_length(texts).to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    for portion in portions(sizes[order], block_bytes):
+        yield order[portion], texts.take(order[portion]).cast(pa.large_string())

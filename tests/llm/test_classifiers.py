@@ -72,6 +72,13 @@ def test_only_texts_without_letters_are_undetermined(spark, two_languages):
     assert found["score"].between(0, 1).all()
 
 
+def test_rows_are_kept_by_language_and_certainty_without_a_key(spark, two_languages):
+    texts = ["kalo mika lomi", "trévu zhevu", "kalo mika trévu zhevu", "123", None, "слова другого письма"]
+    rows = documents(spark, texts, [None] * 6)
+    assert {row.text for row in two_languages.keep(rows, 0.9).collect()} == set(texts[:3])
+    assert two_languages.keep(rows, 0.9, ["north"]).collect() == rows.take(1)
+
+
 def test_held_out_languages_are_identified(sample, corpus):
     found = sample.run(jobs.identify_languages, "doc_id")
     assert found["held_out"].tolist() == [zlib.crc32(str(key).encode()) % 3 == 1 for key in corpus["doc_id"]]
@@ -104,7 +111,7 @@ def test_quality_scores_equal_a_vote_of_the_nearest_voters(spark):
 
     for text, score in zip([*texts, *ODD_TEXTS], found["score"], strict=True):
         cosines = model.voters @ (term_vectors(strings([text or ""]))[0] @ model.projection)
-        votes = np.where(cosines >= np.sort(cosines)[-5] - 1e-12, np.maximum(cosines, 0), 0)
+        votes = np.where(cosines >= np.sort(cosines)[-5] - 1e-12, np.maximum(cosines, 0) ** model.sharpness, 0)
         assert score == pytest.approx(np.average(model.labels, weights=votes) if votes.any() else 0.5)
 
 

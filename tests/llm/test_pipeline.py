@@ -55,4 +55,4 @@ def test_a_stage_carries_other_columns_along(sample, corpus, name, stage):
 
 def test_one_of_the_rows_that_share_a_key_stays(spark):
     rows = documents(spark, ["a", "b", "b", "c", "d"], [1, 1, 1, 2, None])
-    assert sorted(one_row_per_key(rows, "doc_id").select("doc_id", "text").collect()) == [(1, "b"), (2, "c")]
+    assert sorted(one_row_per_key(rows, "doc_id").select("text").collect()) == [("b",), ("c",), ("d",)]
