@@ -10,7 +10,7 @@ from dwellfit.__main__ import jobs, main
 from dwellfit.models.decision_tree import DecisionTree
 from dwellfit.models.linear import LeastSquares, Ridge
 from dwellfit.models.selection import parameter_grid
-from dwellfit.plans import ingest, study, tuning
+from dwellfit.plans import ingest, lineup, study, tuning
 from dwellfit.sources import model_store
 from dwellfit.sources.tables import dwellings, read_table
 from tests import brute_force
@@ -45,6 +45,22 @@ def test_a_study_chooses_by_cross_validation_and_stores_every_result(spark, awkw
     assert len(written) == 28 and all(len(pd.read_parquet(table)) for table in written)
 
 
+def test_the_full_study_measures_every_family_on_its_own_split(sample, tmp_path):
+    board = sample.run(study.full_study, "rank", output=tmp_path).set_index("model_name")
+    train, test = (pd.read_parquet(tmp_path / "data" / side).sort_values("line_id") for side in ("train", "test"))
+    assert set(board.index) == {*lineup.MODEL_FAMILIES, study.TUNED} and board.cv_rmse.is_monotonic_increasing
+    assert set(board.n_test) == {len(test)} and board.test_r2.drop("elastic_net_cv").min() > 0.2
+
+    encode = brute_force.Encoder(train)
+    exact = {
+        "fit_predict_linear": brute_force.linear_prices(train, test),
+        "decision_tree_predict": brute_force.tree_prices(train, test),
+        "knn_regression": train.price.to_numpy()[brute_force.neighbors(encode(train), encode(test), 5)[0]].mean(axis=1),
+    }
+    for name, predicted in exact.items():
+        assert board.test_rmse[name] == approx(brute_force.metrics(test.price, predicted)[1])
+
+
 def test_every_ensemble_beats_a_single_tree_on_shared_folds(sample):
     rows, found = sample.priced(), sample.run(tuning.compare_tree_ensembles, "rank", "fold")
     splits = [(rows.iloc[outside], rows.iloc[inside]) for outside, inside in brute_force.folds(len(rows))]
