@@ -13,10 +13,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellfit.functions.sql import named
 from dwellfit.llm.components import connected_components
 from dwellfit.llm.shingles import shingle_sets
 from dwellfit.llm.texts import keyed_texts
-from dwellfit.operators.joins import broadcast_if_small
+from dwellfit.operators.joins import broadcast_if_small, join_summary
 from dwellfit.runtime import materialize
 
 # Screening counts this many times as many of a text's shingles as fill its prefix.
@@ -51,7 +52,7 @@ class JaccardJoin:
         """
         loners, suspects, classes, records = self._index(keyed_texts(documents, key, text))
         postings = self._postings(records)
-        components = materialize(connected_components(self._verified(_hub_pairs(postings), records)))
+        components = connected_components(self._verified(_hub_pairs(postings), records))
         open_pairs = materialize(_pairs_across(_labelled(postings, components)))
         if not open_pairs.isEmpty():
             involved = broadcast_if_small(open_pairs.selectExpr("explode(array(a, b)) AS node").distinct())
@@ -60,10 +61,10 @@ class JaccardJoin:
                 components = connected_components(components.toDF("a", "b").union(further.select("a", "b")))
 
         classes = materialize(_labelled(classes, components))
-        names = classes.join(classes.groupBy("component").agg(F.min("first_key").alias("component_id")), "component")
-        named = suspects.join(names.select("digest", "component_id"), "digest", "left")
+        firsts = classes.groupBy("component").agg(*named(component_id="min(first_key)"))
         return (
-            named.selectExpr("key", "size", "coalesce(component_id, key)")
+            suspects.join(join_summary(classes, firsts, "component").select("digest", "component_id"), "digest", "left")
+            .selectExpr("key", "size", "coalesce(component_id, key)")
             .union(loners.select("key", "size", "key"))
             .toDF(key, "n_shingles", "component_id")
         )
@@ -101,7 +102,7 @@ class JaccardJoin:
         wanted = broadcast_if_small(keys.join(loners, "key", "left_anti").selectExpr("key AS wanted"))
         suspects = shingle_sets(texts.join(wanted, F.expr("key <=> wanted"), "left_semi"), self.shingle_words)
         suspects = materialize(suspects.withColumn("node", F.monotonically_increasing_id()))
-        firsts = F.min("node").alias("node"), F.min("key").alias("first_key")
+        firsts = named(node="min(node)", first_key="min(key)")
         classes = materialize(suspects.where("size > 0").groupBy("digest").agg(*firsts))
         distinct_sets = suspects.join(broadcast_if_small(classes.select("node")), "node", "left_semi")
         return loners, suspects.select("key", "size", "digest"), classes, materialize(self._records(distinct_sets))
@@ -113,9 +114,9 @@ class JaccardJoin:
         does not is simply passed on, so the share affects only the cost.
         """
         share = min(1.0, SCREENING_MARGIN * (1 - self.threshold))
-        postings = shingle_sets(texts, self.shingle_words, share).select("key", "size", F.explode("shingles"))
-        holders = postings.groupBy("col").agg(F.min("key").alias("key"), F.min("size").alias("size"), F.count("*"))
-        private = holders.where("`count(1)` = 1").groupBy("key", "size").count()
+        postings = shingle_sets(texts, self.shingle_words, share).selectExpr("*", "explode(shingles) AS shingle")
+        holders = postings.groupBy("shingle").agg(*named(holders="count(*)", key="min(key)", size="min(size)"))
+        private = holders.where("holders = 1").groupBy("key", "size").count()
         return private.where(f"size - count < {self._least_overlap}").select("key", "size")
 
     def _records(self, sets: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ class JaccardJoin:
             for order in range(1, self.orders)
         )
         return (
-            postings.join(frequencies, "shingle")
+            join_summary(postings, frequencies, "shingle")
             .groupBy("node", "size")
             .agg(entries)
             .withColumn("lead", F.expr(f"INT(size(entries) - {self._least_overlap} + 1)"))
@@ -181,8 +182,8 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
     """Pair each set with the hub of each of its prefix shingles: the holder with the fewest rarer shingles."""
     best = F.expr("max(struct(reach / size AS merit, node, size, reach)) AS hub")
     hubs = postings.groupBy("shingle").agg(best)
-    pairs = postings.join(hubs, "shingle").where("node != hub.node AND size <= hub.reach AND hub.size <= reach")
-    return pairs.selectExpr("hub.node AS a", "node AS b").distinct()
+    pairs = join_summary(postings, hubs, "shingle").where("node != hub.node")
+    return pairs.where("size <= hub.reach AND hub.size <= reach").selectExpr("hub.node AS a", "node AS b").distinct()
 
 
 def _pairs_across(postings: DataFrame) -> DataFrame:
@@ -198,14 +199,14 @@ def _pairs_across(postings: DataFrame) -> DataFrame:
         F.min("smallest").alias("smallest"),
         F.ceil(F.sum("sets") / BLOCK_SETS).alias("blocks"),
     )
-    holders = materialize(postings.join(mixed.where("components > 1"), "shingle").where("reach >= smallest"))
+    holders = materialize(join_summary(postings, mixed.where("components > 1"), "shingle").where("reach >= smallest"))
     visitors = holders.where("component != largest").selectExpr(
         "shingle", "explode(sequence(0, blocks - 1)) AS block", "struct(node, size, reach, component) AS visitor"
     )
     return (
         holders.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
         .join(visitors, ["shingle", "block"])
-        .where("(component = largest OR component < visitor.component)")
+        .where("component = largest OR component < visitor.component")
         .where("size <= visitor.reach AND visitor.size <= reach")
         .selectExpr("least(node, visitor.node) AS a", "greatest(node, visitor.node) AS b")
         .distinct()
