@@ -18,7 +18,7 @@ from dwellfit.llm.components import connected_components
 from dwellfit.llm.shingles import shingle_sets
 from dwellfit.llm.texts import keyed_texts
 from dwellfit.operators.joins import broadcast_if_small, join_summary
-from dwellfit.runtime import materialize
+from dwellfit.runtime import materialize, temporary_defaults
 
 # Screening counts this many times as many of a text's shingles as fill its prefix.
 SCREENING_MARGIN = 1.6
@@ -26,6 +26,9 @@ SCREENING_MARGIN = 1.6
 # The sets that share a prefix shingle are matched in blocks of about this many.
 BLOCK_SETS = 1000
 
+# Each large step ends in a checkpoint, after which its shuffle files only take up the executors' disks.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -97,15 +100,16 @@ class JaccardJoin:
 
     def _index(self, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """The rows that cannot link, the other rows, their distinct sets, and the records of sets that still can."""
-        keys = texts.groupBy("key").count()
-        loners = materialize(self._loners(texts).join(keys.where("count = 1"), "key", "left_semi"))
-        wanted = broadcast_if_small(keys.join(loners, "key", "left_anti").selectExpr("key AS wanted"))
-        suspects = shingle_sets(texts.join(wanted, F.expr("key <=> wanted"), "left_semi"), self.shingle_words)
-        suspects = materialize(suspects.withColumn("node", F.monotonically_increasing_id()))
-        firsts = named(node="min(node)", first_key="min(key)")
-        classes = materialize(suspects.where("size > 0").groupBy("digest").agg(*firsts))
-        distinct_sets = suspects.join(broadcast_if_small(classes.select("node")), "node", "left_semi")
-        return loners, suspects.select("key", "size", "digest"), classes, materialize(self._records(distinct_sets))
+        with temporary_defaults(texts.sparkSession, _FREE_SHUFFLES):
+            keys = texts.groupBy("key").count()
+            loners = materialize(self._loners(texts).join(keys.where("count = 1"), "key", "left_semi"))
+            wanted = broadcast_if_small(keys.join(loners, "key", "left_anti").selectExpr("key AS wanted"))
+            suspects = shingle_sets(texts.join(wanted, F.expr("key <=> wanted"), "left_semi"), self.shingle_words)
+            suspects = materialize(suspects.withColumn("node", F.monotonically_increasing_id()))
+            firsts = named(node="min(node)", first_key="min(key)")
+            classes = materialize(suspects.where("size > 0").groupBy("digest").agg(*firsts))
+            distinct_sets = suspects.join(broadcast_if_small(classes.select("node")), "node", "left_semi")
+            return loners, suspects.select("key", "size", "digest"), classes, materialize(self._records(distinct_sets))
 
     def _loners(self, texts: DataFrame) -> DataFrame:
         """Texts with a whole prefix of shingles that no other text holds.
