@@ -137,10 +137,10 @@ def test_losing_all_cached_blocks_before_every_pass_changes_nothing(spark, awkwa
     rows, total = listings.rows.toArrow(), Blocks.total
     expected = learner.fit(listings).predict_batch(rows)
 
-    def lose_caches_then_total(*arguments):
+    def lose_caches_then_total(*arguments, **options):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
             cached.unpersist(True)
-        return total(*arguments)
+        return total(*arguments, **options)
 
     monkeypatch.setattr(Blocks, "total", lose_caches_then_total)
     assert learner.fit(listings).predict_batch(rows) == approx(expected, rel=1e-9)
