@@ -20,6 +20,7 @@ from dwellfit.llm.tables import read_corpus_table, tokenizer_file
 from dwellfit.llm.token_counts import count_tokens
 from dwellfit.llm.tokenizing import TokenEncoder, token_pieces
 from dwellfit.llm.top_k import TopKSearch, quantized
+from dwellfit.operators.joins import broadcast_if_small
 from dwellfit.runtime import output_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -107,10 +108,31 @@ def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatting_audit(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and give checksums of their turns and of the text under the loss mask.
 
-    A checksum needs its whole conversation, so the segments, which are formatted and read apart, meet in the last step.
+    A checksum needs its whole conversation. A short one is therefore shuffled once, as a whole; the segments of a long
+    one are formatted and read apart, and meet only in the last step.
     """
+    chat, turns = ChatFormat(), turns.select("conv_id", "turn", "role", "text")
+    long = turns.groupBy("conv_id").count().where(F.col("count") > chat.turns_per_segment)
+    long, is_long = broadcast_if_small(long.selectExpr("conv_id AS long_id")), F.expr("conv_id <=> long_id")
+    whole = chat.format(turns.join(long, is_long, "left_anti").repartition("conv_id"))
+    return _read_back(whole).union(_read_back(chat.format(turns.join(long, is_long, "left_semi"))))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 largest inner products of every twentieth embedding among all the others, exactly."""
+    vectors = quantized(read_corpus_table(spark, data_dir, "embeddings"), scale=64)
+    return TopKSearch(k=20).search(vectors.where("id % 20 = 0"), vectors).withColumnRenamed("id", "vec_id")
+
+
+def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.93 or more, and mark one of each to keep."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(embeddings, NeighbourDescent(threshold=0.93), within="label")
+
+
+def _read_back(segments: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
-    read = ChatFormat().format(turns).withColumn("turns", read_turns(formatted))
+    read = segments.withColumn("turns", read_turns(formatted))
     segment = F.struct(
         F.isnull("segment"),
         "segment",
@@ -130,15 +152,3 @@ def formatting_audit(turns: DataFrame) -> DataFrame:
         "sha2(array_join(segments.loss, ''), 256) AS loss_sha256",
         "formatted_chars",
     )
-
-
-def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 20 largest inner products of every twentieth embedding among all the others, exactly."""
-    vectors = quantized(read_corpus_table(spark, data_dir, "embeddings"), scale=64)
-    return TopKSearch(k=20).search(vectors.where("id % 20 = 0"), vectors).withColumnRenamed("id", "vec_id")
-
-
-def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings of each label that are linked by a cosine of 0.93 or more, and mark one of each to keep."""
-    embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return near_duplicate_vectors(embeddings, NeighbourDescent(threshold=0.93), within="label")

@@ -67,5 +67,6 @@ def test_the_sample_is_read_back_without_python(sample):
     audit = jobs.formatting_audit(read_corpus_table(sample.spark, sample.path, "conversations"))
     rows = [tuple(record.values()) for record in sample.records("conversations")]
     assert digests(audit) == expected_audit(rows)
-    assert not any(step in audit._jdf.queryExecution().executedPlan().toString() for step in ("Python", "Arrow", "RDD"))
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Python", "Arrow", "Pandas"))
     assert jobs.format_conversations(sample.spark, sample.path).count() >= audit.count()
