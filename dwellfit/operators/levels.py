@@ -82,7 +82,7 @@ class PreparationTable:
         return coded.selectExpr(ident(data.key), "column_name", "width", "code - 1 AS hot_index", "feature")
 
     def describe(self) -> DataFrame:
-        """The learned state with one row per feature."""
+        """The learned state with one row per feature, in feature order."""
         spark, identity = self.levels.sparkSession, "feature_no int, feature string, column_name string"
         states = ((n, Feature(s.column).name, s.column, s.fill, s.mean, s.scale) for n, s in enumerate(self.numeric))
         numbers = small_table(spark, states, f"{identity}, fill_number double, mean double, scale double")
@@ -95,7 +95,7 @@ class PreparationTable:
         indicators = self.levels.join(F.broadcast(per_column), "column_name").selectExpr(
             "start + code - 1 AS feature_no", "feature", "column_name", "level", "fill_level", "dropped_level"
         )
-        return numbers.unionByName(indicators, allowMissingColumns=True)
+        return numbers.unionByName(indicators, allowMissingColumns=True).sort("feature_no")
 
     def fetch(self) -> Preparation:
         """The same state in the form that models and design matrices use."""
