@@ -18,7 +18,7 @@ from dwellfit.llm.ragged import bounds_of, owners, portions, ranges, row_sums
 from dwellfit.runtime import ship_package, spread
 
 BLOCK_BYTES = 4 * 2**20
-MEMO_BYTES = 32 * 2**20
+MEMO_BYTES = 12 * 2**20
 
 # Ends each word in `code_points`. It is a lone surrogate, which no valid text holds.
 SEPARATOR = "\ud800"
@@ -180,3 +180,5 @@ def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[tuple[np.ndarray, pa.
     order = np.argsort(sizes, kind="stable")
     for portion in portions(sizes[order], block_bytes):
         yield order[portion], texts.take(order[portion]).cast(pa.large_string())
+        # Workers outlive their tasks, and Arrow would keep every one of them at its largest size.
+        pa.default_memory_pool().release_unused()

@@ -35,7 +35,7 @@ def count_tokens(documents: DataFrame, model: PieceModel, key: str = "doc_id", t
     counts 0. Every row is counted by itself, even if its key is null or repeated.
     """
     counter, schema = _Counter(model, MergeRules.of(model)), f"{ident(key)} bigint, n_tokens bigint"
-    return map_texts(keyed_texts(documents, key, text), counter.count_block, schema, block_bytes=8 * 2**20)
+    return map_texts(keyed_texts(documents, key, text), counter.count_block, schema)
 
 
 @dataclass(frozen=True)

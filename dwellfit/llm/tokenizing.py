@@ -104,7 +104,7 @@ def token_pieces(
         raise ValueError("capacity must be positive")
     schema = f"{ident(key)} bigint, piece int, start bigint, length bigint, token_ids binary"
     work = partial(_cut_block, encoder, capacity, end_id)
-    return map_texts(keyed_texts(documents, key, text), work, schema, block_bytes=8 * 2**20)
+    return map_texts(keyed_texts(documents, key, text), work, schema)
 
 
 def _cut_block(encoder: TokenEncoder, capacity: int, end_id: int, keys: pa.Array, strings: pa.Array) -> tuple:
