@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellfit.functions.arrays import as_lists
-from dwellfit.functions.draws import DEFAULT_SEED, ticket
+from dwellfit.functions.draws import DEFAULT_SEED, random_bits, ticket
 from dwellfit.llm.ragged import run_starts
 from dwellfit.llm.vectors import unit_matrix, whole_groups
 from dwellfit.operators.joins import join_summary
@@ -54,7 +54,8 @@ class NeighbourDescent:
 
     A round joins `joined_neighbours` entries of each list and `seed_tables` buckets of about `bucket_rows` rows per
     node. `audit_rows` random nodes are compared with all rows by brute force. Rounds go on until the graph has
-    settled and holds `target_recall` of those nodes' links; if `max_rounds` are not enough, the search fails.
+    settled and holds `target_recall` of the links that their lists have room for; if `max_rounds` are not enough,
+    the search fails.
     """
 
     threshold: float
@@ -78,11 +79,11 @@ class NeighbourDescent:
         nodes = join_summary(nodes, nodes.groupBy("scope").agg(bits), "scope")
         nodes = materialize(nodes.select("node", "scope", "bits", "vector"))
 
-        lists = nodes.selectExpr("node", "node AS other", "0D AS cosine", "false AS joined", "0D AS bar").limit(0)
+        lists = nodes.selectExpr("node", "node AS other", "0D AS merit", "false AS joined", "0D AS bar").limit(0)
         found = 0
         for done in range(self.max_rounds):
             lists = materialize(self._refined(lists, nodes, panel, done))
-            links, before = lists.where(F.col("cosine") >= self.threshold), found
+            links, before = lists.where(F.col("merit") >= self.threshold), found
             found, recall = self._audit(links, expected)
             _log.info("round %d: %d list entries are links, audited recall %.4f", done + 1, found, recall)
             if done and recall >= self.target_recall and found <= before * (1 + SETTLED_GROWTH):
@@ -103,8 +104,8 @@ class NeighbourDescent:
         return counts.selectExpr("coalesce(sum(count), 0)", f"coalesce(avg({shares}), 1D)").first()
 
     def _refined(self, lists: DataFrame, nodes: DataFrame, panel: Broadcast[_Panel], done: int) -> DataFrame:
-        """One round. An entry is `joined` once it has been used, and `bar` is the last cosine of a full list."""
-        turn = F.row_number().over(Window.partitionBy("node").orderBy("joined", F.desc("cosine"), "other"))
+        """One round. An entry is `joined` once it has been used, and `bar` is the last merit in a full list."""
+        turn = F.row_number().over(Window.partitionBy("node").orderBy("joined", F.desc("merit"), "other"))
         lists = lists.withColumn("chosen", turn <= self.joined_neighbours)
         places = _neighbourhoods(lists.where("chosen")).union(self._buckets(nodes, panel, done))
         members = (
@@ -114,8 +115,8 @@ class NeighbourDescent:
         )
         compare = partial(self._compare_cells, panel.value.vectors.shape[1])
         cells = members.repartition("cell").sortWithinPartitions("cell", "node")
-        offers = cells.mapInArrow(compare, "node bigint, other bigint, cosine double")
-        known = lists.selectExpr("node", "other", "cosine", "joined OR chosen AS joined")
+        offers = cells.mapInArrow(compare, "node bigint, other bigint, merit double")
+        known = lists.selectExpr("node", "other", "merit", "joined OR chosen AS joined")
         return self._shortlisted(known.union(offers.withColumn("joined", F.lit(False))))
 
     def _buckets(self, nodes: DataFrame, panel: Broadcast[_Panel], done: int) -> DataFrame:
@@ -141,28 +142,41 @@ class NeighbourDescent:
             offers = []
             for size in np.unique(sizes):
                 rows = firsts[sizes == size, None] + np.arange(size)
-                cosines = vectors[rows] @ vectors[rows].mT
-                cosines[node[rows][:, :, None] == node[rows][:, None, :]] = -np.inf
-                ranked = np.sort(cosines, axis=2)
+                merits = self._merits(node[rows], vectors[rows])
+                ranked = np.sort(merits, axis=2)
                 near, farthest = (ranked[:, :, [-min(last, size)]] for last in (self.neighbours, self.max_neighbours))
-                wanted = cosines >= np.clip(self.threshold, farthest, near)
-                cell, one, other = np.nonzero(wanted & (cosines > bar[rows][:, :, None]))
-                offers.append((node[rows[cell, one]], node[rows[cell, other]], cosines[cell, one, other]))
-            yield pa.record_batch(list(map(np.concatenate, zip(*offers))), names=["node", "other", "cosine"])
+                wanted = merits >= np.clip(self.threshold, farthest, near)
+                cell, one, other = np.nonzero(wanted & (merits > bar[rows][:, :, None]))
+                offers.append((node[rows[cell, one]], node[rows[cell, other]], merits[cell, one, other]))
+            yield pa.record_batch(list(map(np.concatenate, zip(*offers))), names=["node", "other", "merit"])
+
+    def _merits(self, nodes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """For stacked cells, how much each member wants each other in its list: the cosine, or over 1 for a link.
+
+        Links compete only in a list that overflows. They are then drawn in proportion to their cosine distance
+        (Duffield, Lund and Thorup, 2007), since keeping the nearest would cut tight clumps off from each other.
+        """
+        merits = vectors @ vectors.mT
+        merits[nodes[:, :, None] == nodes[:, None, :]] = -np.inf
+        links = cell, one, other = np.nonzero(merits >= self.threshold)
+        scrambled = random_bits(nodes, self.seed, 0, 64)
+        draws = random_bits(scrambled[cell, one] ^ nodes[cell, other], self.seed, 1, 32) + 1
+        merits[links] = 2 + (1 + _ROUNDING - merits[links]) * 2**32 / draws
+        return merits
 
     def _shortlisted(self, entries: DataFrame) -> DataFrame:
         """Each node's best entries, in a list that is doubled until it has room beyond its links."""
         pairs = entries.repartition("node").groupBy("node", "other")
-        own = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
+        own = Window.partitionBy("node").orderBy(F.desc("merit"), "other")
         whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        links = F.count_if(F.col("cosine") >= self.threshold).over(whole)
+        links = F.count_if(F.col("merit") >= self.threshold).over(whole)
         doublings = F.ceil(F.log2(F.greatest((links + 1) / self.neighbours, F.lit(1))))
         return (
-            pairs.agg(F.max("cosine").alias("cosine"), F.bool_or("joined").alias("joined"))
+            pairs.agg(F.max("merit").alias("merit"), F.bool_or("joined").alias("joined"))
             .withColumn("place", F.row_number().over(own))
             .withColumn("places", F.least(self.neighbours * 2**doublings, F.lit(self.max_neighbours)))
             .where("place <= places")
-            .withColumn("bar", F.max(F.when(F.expr("place = places"), F.col("cosine"))).over(whole))
+            .withColumn("bar", F.max(F.when(F.expr("place = places"), F.col("merit"))).over(whole))
             .drop("place", "places")
         )
 
@@ -190,11 +204,16 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 def _sign_patterns(
     panel: Broadcast[_Panel], tables: int, seed: tuple[int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per table, the sides of random hyperplanes that a vector lies on. They pass through the panel's mean."""
+    """Per table, the sides of random hyperplanes that a vector lies on.
+
+    Every other table's planes pass through the origin, and so rarely part a linked pair. The rest pass through the
+    panel's mean, and so divide the vectors evenly even if they all point one way.
+    """
     mean = panel.value.vectors.sum(axis=0) / max(len(panel.value.nodes), 1)
     planes = np.random.default_rng(seed).standard_normal((len(mean), tables * SIGNATURE_BITS))
+    offsets = mean @ planes * np.repeat(np.arange(tables) % 2, SIGNATURE_BITS)
     for batch in batches:
-        sides = (unit_matrix(batch["vector"], len(mean)) - mean) @ planes > 0
+        sides = unit_matrix(batch["vector"], len(mean)) @ planes > offsets
         patterns = sides.reshape(len(batch), tables, SIGNATURE_BITS) @ (1 << np.arange(SIGNATURE_BITS))
         yield batch.drop_columns("vector").append_column("patterns", as_lists(patterns))
 

@@ -112,6 +112,14 @@ def test_groups_larger_than_any_list_are_counted_exactly(spark, monkeypatch):
     assert found["kept"].sum() == 102
 
 
+def test_tight_clumps_that_link_with_each_other_form_one_group(spark):
+    clumps = clusters(6, [4], spread=0.12).repeat(150, axis=0)
+    vectors = clumps + 0.002 * np.random.default_rng(7).normal(size=clumps.shape)
+    rows = embeddings(spark, ((n, vector, 0) for n, vector in enumerate(vectors.tolist())))
+    found = near_duplicate_vectors(rows, NeighbourDescent(0.93))
+    assert found.where("n_links = 599 AND component_id = 0").count() == 600
+
+
 def test_odd_vectors_and_labels_link_with_nothing(spark):
     lonely = [(vector, 0) for vector in [*UNUSABLE, [0.0, 0.0], []]] * 2 + [([1.0, 0.0], None)] * 2 + [([1.0, 0.0], 1)]
     rows = [(n, *row) for n, row in enumerate(lonely)]
