@@ -27,7 +27,7 @@ from dwellfit.models.base import Learner, Model, RowModel
 from dwellfit.models.blocks import Blocks
 from dwellfit.models.linear import LinearModel, measure_moments
 from dwellfit.models.moments import Moments
-from dwellfit.models.training import PartReader, Rows, TrainingSet
+from dwellfit.models.training import MIN_ROWS_PER_TASK, PartReader, Rows, TrainingSet
 from dwellfit.operators.preparation import Preparation
 
 # A fit has converged once so many passes in a row have changed its objective by less than this share.
@@ -48,6 +48,9 @@ KERNEL_ROWS = 1024
 KERNEL_JITTER = 1e-8
 DRAWS_PER_LANDMARK = 4
 
+# A row costs so much under a kernel that a task is worth starting for this few.
+KERNEL_ROWS_PER_TASK = 4096
+
 
 class _Terms(NamedTuple):
     """Some rows of a block, their dense terms, the last of which is a 1, and the code of their level, if any."""
@@ -172,7 +175,8 @@ class SupportVectors(Learner):
     @classmethod
     def fit_many(cls, learners: Sequence[SupportVectors], training: TrainingSet) -> list[list[Model]]:
         """All kernels, losses and parts share one cached copy of the rows, one draw of landmarks and every pass."""
-        with training.blocks(training.narrow_width).cached() as blocks:
+        rows_per_task = KERNEL_ROWS_PER_TASK if any(each._kernel for each in learners) else MIN_ROWS_PER_TASK
+        with training.blocks(training.narrow_width, rows_per_task).cached() as blocks:
             moments = [whole for (whole,) in measure_moments(training, blocks, [[]] * len(training.profiles))]
             drawn = cache(lambda count, seed: _draw_rows(training, count, seed))
 
