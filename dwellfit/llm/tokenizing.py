@@ -40,13 +40,13 @@ class TokenEncoder:
         if not self._splits_at_spaces:
             ids = pa.array(map(self._ids, strings.to_pylist()), pa.large_list(pa.uint32()))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words, bounds = cut_strings(strings, _word_starts)
+        words, bounds = cut_strings(strings, lambda data: _word_starts(data) | _word_ends(data))
         ids = self._memo(words)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
 
     @cached_property
     def _splits_at_spaces(self) -> bool:
-        """Whether a space before a word always starts a token, as in byte-level BPE. Words then encode alone."""
+        """Whether no token reaches across the start or the end of a word, as in byte-level BPE."""
         settings = json.loads(self.definition)
         splitter = settings["pre_tokenizer"] or {}
         return (
@@ -55,7 +55,8 @@ class TokenEncoder:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not any(settings["model"].get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
-            and not any(" " in item["content"] or item["lstrip"] or item["rstrip"] for item in settings["added_tokens"])
+            and not any(set(item["content"]) & set(" ,.") for item in settings["added_tokens"])
+            and not any(item["lstrip"] or item["rstrip"] for item in settings["added_tokens"])
         )
 
     @cached_property
@@ -125,3 +126,10 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(data[:-1] == 0x20)
     marks[spaces] = ~_MAY_BE_BLANK[data[spaces + 1]]
     return marks
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Marks each comma and full stop that follows a letter from a to z."""
+    marks = (data == ord(",")) | (data == ord("."))
+    marks[1:] &= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    return marks
