@@ -12,8 +12,21 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder. A file lists itself, and a path that does not exist lists nothing."""
+    location, file_system = _located(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a glob. PySpark has no such call, so this asks Hadoop directly."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    """The paths under a folder that match a glob."""
+    glob, file_system = _located(spark, f"{escape_glob(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+
+
+def _located(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's objects for a path and its file system, since PySpark has no call that lists files."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

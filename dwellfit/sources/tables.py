@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from dwellfit.dataset import Dataset, split_by_type
 from dwellfit.runtime import concurrently
-from dwellfit.sources.paths import matching_paths
+from dwellfit.sources.paths import folder_entries
 
 LABEL = "price"
 
@@ -51,8 +51,8 @@ SCHEMAS = {
     "price_guide": "term string, effect double, unit string",
 }
 
-# A glob for the names that start with none of "part-", "_" and ".".
-_NOT_FROM_SPARK = "{[!p_.],p[!a],pa[!r],par[!t],part[!-]}*"
+# Begins the name of every data file written here, which tells an earlier output from anybody else's table.
+OWN_FILE_PREFIX = "part-dwellfit"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -86,10 +86,12 @@ def read_appraisals(spark: SparkSession, data_dir: str) -> Dataset:
 
 
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at `path`. A folder that holds anything else is refused."""
-    if foreign := matching_paths(frame.sparkSession, path, _NOT_FROM_SPARK):
-        raise FileExistsError(f"will not replace {path}, which holds {foreign[0]}")
-    return (frame.coalesce(1) if frame.isLocal() else frame).write.mode("overwrite").option("path", path)
+    """A writer that replaces this library's earlier output at `path`. A path that holds anything else is refused."""
+    for found in folder_entries(frame.sparkSession, path):
+        if not found.startswith(OWN_FILE_PREFIX) and found not in ("_SUCCESS", "_temporary"):
+            raise FileExistsError(f"will not replace {path}, which holds {found}")
+    writer = (frame.coalesce(1) if frame.isLocal() else frame).write.mode("overwrite")
+    return writer.option("path", path).option("mapreduce.output.basename", OWN_FILE_PREFIX)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -98,6 +100,12 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_new_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table to a path that must not exist yet, and return the stored rows."""
+    frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write independent tables side by side, each to the subfolder of its name."""
     spark = next(iter(frames.values())).sparkSession

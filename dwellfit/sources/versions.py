@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dwellfit.operators.changes import latest_per_key
-from dwellfit.sources.paths import matching_paths
-from dwellfit.sources.tables import write_table
+from dwellfit.sources.paths import folder_entries, matching_paths
+from dwellfit.sources.tables import write_new_table, write_table
 
 CHANGES_PER_SNAPSHOT = 20
 
@@ -33,8 +33,9 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def write_next(frame: DataFrame, folder: str) -> DataFrame:
-    """Store a table as the version after the newest complete one, and return the stored rows."""
-    return write_table(frame, f"{folder}/{max(complete_versions(frame.sparkSession, folder), default=-1) + 1}")
+    """Store a table as the version after all that were begun, and return the stored rows."""
+    begun = [int(name) for name in folder_entries(frame.sparkSession, folder) if name.isdecimal()]
+    return write_new_table(frame, f"{folder}/{max(begun, default=-1) + 1}")
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ def test_csv_keeps_every_character_and_digit(spark, tmp_path):
     assert all(file.read_bytes().startswith(b"id,a,x,b\n") for file in (tmp_path / "export").glob("*.csv"))
 
 
-@pytest.mark.parametrize("name", ["notes.txt", "prices.csv", "partners"])
+@pytest.mark.parametrize("name", ["notes.txt", "prices.csv", "partners", "_notes", ".hidden"])
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, name):
     (tmp_path / name).write_text("keep me")
     with pytest.raises(FileExistsError):
@@ -42,6 +42,20 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, name):
     assert (tmp_path / name).exists()
 
 
+def test_a_single_file_is_never_replaced(spark, tmp_path):
+    (tmp_path / "listings.csv").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / "listings.csv"))
+    assert (tmp_path / "listings.csv").read_text() == "keep me"
+
+
+def test_a_table_that_another_spark_job_wrote_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / "theirs"))
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 3
+
+
 def test_lines_of_files_are_numbered_in_reading_order_across_splits(spark, tmp_path):
     texts = {"b.csv": [f"b{n}" for n in range(500)], "a.csv": ["header", "", *(f"a{n}" for n in range(900))]}
     for name, lines in texts.items():
