@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dwellfit.functions.sql import ident
 from dwellfit.llm.columns import carried
-from dwellfit.sources.tables import replacing
+from dwellfit.sources.tables import write_new_table
 
 DEFAULT_SLOTS = 65_537
 MAX_SLOTS = 2**22
@@ -54,13 +54,11 @@ class ShardTable:
         return rows.select(slot, carried(rows, ["shard"])).join(F.broadcast(table), "slot").select("carried.*", "shard")
 
     def write(self, rows: DataFrame, key: str, path: str) -> DataFrame:
-        """Store the rows as Parquet in one folder per shard, and return them as stored.
+        """Store the rows as Parquet in one folder per shard under a new path, and return them as stored.
 
         Spark cuts a large shard into several files, so a hot key does not fall to a single task.
         """
-        placed = self.assign(rows, key)
-        replacing(placed.hint("rebalance", "shard"), path).partitionBy("shard").save(format="parquet")
-        return rows.sparkSession.read.schema(placed.schema).parquet(path)
+        return write_new_table(self.assign(rows, key).hint("rebalance", "shard"), path, partition_by=["shard"])
 
 
 def _preferences(shard: int, slots: int) -> Iterator[int]:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from dwellfit.llm import jobs
 from dwellfit.llm.sharding import ShardTable
@@ -44,6 +45,13 @@ def test_stored_shards_hold_every_row(spark, tmp_path, texts):
     assert stored.select("doc_id", "shard").distinct().count() == rows.select("doc_id").distinct().count()
 
 
+def test_shards_are_never_written_over_existing_files(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("keep me")
+    with pytest.raises(AnalysisException):
+        ShardTable.fill(range(4), 101).write(spark.range(9), "id", str(tmp_path))
+    assert (tmp_path / "part-0.parquet").exists()
+
+
 def test_the_corpus_is_stored_whole_in_a_folder_per_shard(sample, corpus, tmp_path):
     stored = sample.run(jobs.shard_documents, "doc_id", output=tmp_path)
     assert stored.drop(columns="shard").equals(corpus)
