@@ -14,7 +14,7 @@ from dwellfit.llm.jobs import language_model, packing_manifest, quality_model
 from dwellfit.llm.selecting import one_row_per_key, without_keys
 from dwellfit.llm.tables import read_corpus_table
 from dwellfit.runtime import output_folder
-from dwellfit.sources.tables import write_table
+from dwellfit.sources.tables import write_new_table
 
 # Texts that switch between known languages lie far above this, and texts in an unknown script far below.
 MIN_LANGUAGE_CERTAINTY = 0.25
@@ -54,8 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, store each result under the stage's name, and return the last."""
+    """Apply the stages to `documents`, store each result under the stage's name, and return the last.
+
+    Nothing is replaced, so `output_dir` must not hold the results of an earlier run.
+    """
     folder, docs = output_folder(spark, "corpus_pipeline", output_dir), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = write_new_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
