@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellfit.functions.sql import ident
@@ -25,10 +25,11 @@ _REST_OF_MARKER = r"(?=\\*+(?:/?turn|say)>)"
 
 @dataclass(frozen=True)
 class ChatFormat:
-    """The roles whose texts are trained on, and how many turn numbers make a segment.
+    """The roles whose texts are trained on, and the most turns that one row of the output holds.
 
-    A conversation is formatted in segments of `turns_per_segment` consecutive turn numbers, so that a very long one
-    is never gathered in one task. Its segments, joined in order, are again valid text. With `None`, it is one segment.
+    A conversation is formatted in segments that cover `turns_per_segment` consecutive turn numbers, so that a very
+    long one is spread over the tasks. With `None`, it is one segment. Joined in order, its segments are the same text
+    either way: a block may begin in one segment and end in a later one.
     """
 
     loss_roles: Sequence[str] = ("assistant",)
@@ -37,35 +38,45 @@ class ChatFormat:
     def format(
         self, turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
     ) -> DataFrame:
-        """One row per segment: the key, `segment`, the `formatted` text and its `loss_spans`.
+        """One row per segment: the key, `segment` from 0, the `formatted` text, its `loss_spans` and `continued_role`.
 
-        A span is the `start`, from 0, and the `length` in code points of one text of a loss role. A null role or text
-        is empty. Turns without a number come last, in the segment numbered null. Turns with equal numbers are ordered
-        by role and text, and repeated rows are kept. Rows without a key form one conversation.
+        A span is the `start`, from 0, and the `length` in code points of one text of a loss role. `continued_role` is
+        the role of the block that the segment begins within, or null if it opens its own. A null role or text is
+        empty. Turns without a number come last. Turns with equal numbers are ordered by role and text, and repeated
+        rows are kept. Rows without a key form one conversation.
         """
         number = F.col(ident(turn))
-        segment = F.floor(number / self.turns_per_segment) if self.turns_per_segment else F.lit(0).cast("bigint")
         role_name, content = (F.coalesce(F.col(ident(name)).cast("string"), F.lit("")) for name in (role, text))
-        entry = F.struct(number.isNull(), number.alias("turn"), role_name.alias("role"), content.alias("text"))
+        entry = F.struct(
+            number.isNull().alias("unnumbered"), number.alias("turn"), role_name.alias("role"), content.alias("text")
+        )
+        entries = turns.select(F.col(ident(key)).alias("key"), entry.alias("entry"))
+        segments = _in_segments(entries, self.turns_per_segment) if self.turns_per_segment else _undivided(entries)
+        continued = F.when(F.col("before") == F.col("turns")[0]["role"], F.col("before")).alias("continued_role")
         return (
-            turns.select(F.col(ident(key)).alias("key"), segment.alias("segment"), entry.alias("entry"))
-            .groupBy("key", "segment")
-            .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
-            .select("key", "segment", F.flatten(F.transform(_blocks(F.col("turns")), self._parts)).alias("parts"))
+            segments.withColumn("blocks", _blocks(F.col("turns")))
+            .select("key", "segment", continued, F.flatten(F.transform("blocks", self._parts)).alias("parts"))
             .select(
                 F.col("key").alias(key),
                 "segment",
                 F.array_join("parts.text", "").alias("formatted"),
                 _loss_spans(F.col("parts")).alias("loss_spans"),
+                "continued_role",
             )
         )
 
-    def _parts(self, block: Column) -> Column:
-        """The strings that a block is written as, each marked as trained on or not."""
+    def _parts(self, block: Column, position: Column) -> Column:
+        """The strings that a block is written as, each marked as trained on or not.
+
+        It is left open towards a neighbouring segment whose nearest turn has the same role.
+        """
         trained = block["role"].isin(*self.loss_roles) if self.loss_roles else F.lit(False)
         said = F.transform(block["texts"], lambda text: F.array(_part(F.lit(SAY)), _part(escape(text), trained)))
-        opening, closing = _part(F.concat(F.lit(OPEN), escape(block["role"]))), _part(F.lit(CLOSE))
-        return F.concat(F.array(opening), F.flatten(said), F.array(closing))
+        began_earlier = (position == 0) & (block["role"] == F.col("before"))
+        goes_on = (position == F.size("blocks") - 1) & (block["role"] == F.col("after"))
+        opening = F.when(began_earlier, "").otherwise(_opening(block["role"]))
+        closing = F.when(goes_on, "").otherwise(CLOSE)
+        return F.concat(F.array(_part(opening)), F.flatten(said), F.array(_part(closing)))
 
 
 def escape(text: Column) -> Column:
@@ -78,14 +89,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _REST_OF_MARKER, "<")
 
 
-def read_turns(formatted: Column) -> Column:
-    """The `role` and `text` of every turn in a formatted text."""
+def read_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The `role` and `text` of every turn in a whole formatted text, or in a segment with its `continued_role`."""
 
     def turns_of(fields: Column) -> Column:
         texts = F.transform(F.slice(fields, 2, F.size(fields)), unescape)
         return F.arrays_zip(F.array_repeat(unescape(fields[0]), F.size(fields) - 1), texts)
 
-    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s){OPEN}(.*?){CLOSE}"), 1)
+    opened = formatted if continued_role is None else F.concat_ws("", _opening(continued_role), formatted)
+    blocks = F.regexp_extract_all(opened, F.lit(rf"(?s){OPEN}(.*?)(?:{CLOSE}|\z)"), 1)
     turns = F.flatten(F.transform(F.transform(blocks, lambda block: F.split(block, SAY)), turns_of))
     return turns.cast("array<struct<role: string, text: string>>")
 
@@ -96,6 +108,50 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
+def _undivided(entries: DataFrame) -> DataFrame:
+    """Each conversation's sorted `turns` as its only segment."""
+    whole = entries.groupBy("key").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    return whole.selectExpr("*", "0L AS segment", "STRING(NULL) AS before", "STRING(NULL) AS after")
+
+
+def _in_segments(entries: DataFrame, size: int) -> DataFrame:
+    """Per segment: up to `size` sorted `turns`, and the roles that speak just `before` and `after` them.
+
+    A stretch of `size` turn numbers is one segment, or several if equal numbers crowd it. Only a summary per
+    stretch, without any text, is ordered along the whole conversation.
+    """
+    stretch = F.struct("key", F.floor(F.col("entry.turn") / size).alias("number"))
+    entries, speaker = entries.withColumn("stretch", stretch), F.struct("entry.turn", "entry.role")
+    stretches = entries.groupBy("stretch").agg(
+        F.ceil(F.count("*") / size).alias("segments"), F.min(speaker).alias("first"), F.max(speaker).alias("last")
+    )
+    along = Window.partitionBy("stretch.key").orderBy(F.asc_nulls_last("stretch.number"))
+    surroundings = stretches.select(
+        "stretch",
+        (F.sum("segments").over(along) - F.col("segments")).alias("earlier"),
+        F.lag("last.role").over(along).alias("before"),
+        F.lead("first.role").over(along).alias("after"),
+    )
+    within = Window.partitionBy("stretch").orderBy("entry")
+    placed = entries.join(surroundings, "stretch").withColumns(
+        {
+            "place": F.row_number().over(within) - 1,
+            "before": F.coalesce(F.lag("entry.role").over(within), "before"),
+            "after": F.coalesce(F.lead("entry.role").over(within), "after"),
+        }
+    )
+    segments = placed.groupBy("stretch", F.expr(f"earlier + place DIV {size} AS segment")).agg(
+        F.sort_array(F.collect_list("entry")).alias("turns"),
+        F.min_by("before", "place").alias("before"),
+        F.max_by("after", "place").alias("after"),
+    )
+    return segments.withColumn("key", F.col("stretch.key"))
+
+
+def _opening(role: Column) -> Column:
+    return F.concat(F.lit(OPEN), escape(role))
+
+
 def _part(text: Column, trained: Column | None = None) -> Column:
     return F.struct(text.alias("text"), (F.lit(False) if trained is None else trained).alias("trained"))
 

@@ -102,7 +102,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format all conversations as training text, with the spans of the assistant's words."""
-    return ChatFormat().format(read_corpus_table(spark, data_dir, "conversations"))
+    whole, segments = _formatted_by_length(read_corpus_table(spark, data_dir, "conversations"))
+    return whole.union(segments)
 
 
 def formatting_audit(turns: DataFrame) -> DataFrame:
@@ -111,11 +112,8 @@ def formatting_audit(turns: DataFrame) -> DataFrame:
     A checksum needs its whole conversation. A short one is therefore shuffled once, as a whole; the segments of a long
     one are formatted and read apart, and meet only in the last step.
     """
-    chat, turns = ChatFormat(), turns.select("conv_id", "turn", "role", "text")
-    long = turns.groupBy("conv_id").count().where(F.col("count") > chat.turns_per_segment)
-    long, is_long = broadcast_if_small(long.selectExpr("conv_id AS long_id")), F.expr("conv_id <=> long_id")
-    whole = chat.format(turns.join(long, is_long, "left_anti").repartition("conv_id"))
-    return _read_back(whole).union(_read_back(chat.format(turns.join(long, is_long, "left_semi"))))
+    whole, segments = _formatted_by_length(turns)
+    return _read_back(whole).union(_read_back(segments))
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +128,19 @@ def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(embeddings, NeighbourDescent(threshold=0.93), within="label")
 
 
+def _formatted_by_length(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The conversations whose turns fit in one row, however they are numbered, and the segments of the others."""
+    chat, turns = ChatFormat(), turns.select("conv_id", "turn", "role", "text")
+    long = turns.groupBy("conv_id").count().where(F.col("count") > chat.turns_per_segment)
+    long, is_long = broadcast_if_small(long.selectExpr("conv_id AS long_id")), F.expr("conv_id <=> long_id")
+    whole = ChatFormat(turns_per_segment=None).format(turns.join(long, is_long, "left_anti").repartition("conv_id"))
+    return whole, chat.format(turns.join(long, is_long, "left_semi"))
+
+
 def _read_back(segments: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
-    read = segments.withColumn("turns", read_turns(formatted))
+    read = segments.withColumn("turns", read_turns(formatted, F.col("continued_role")))
     segment = F.struct(
-        F.isnull("segment"),
         "segment",
         F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')").alias("listing"),
         read_loss_text(formatted, F.col("loss_spans")).alias("loss"),

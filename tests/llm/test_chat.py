@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from dwellfit.llm import jobs
@@ -51,14 +52,31 @@ def test_hostile_null_tied_and_repeated_turns_are_read_back(spark):
     assert digests(jobs.formatting_audit(conversations(spark, rows))) == expected_audit(rows)
 
 
-def test_a_very_long_conversation_is_formatted_in_bounded_segments(spark):
-    rows = [(1, turn, ("user", "assistant")[turn % 3 > 0], f"turn {turn}") for turn in range(5000)]
-    turns = conversations(spark, rows)
-    assert ChatFormat().format(turns).agg(F.max(F.size(read_turns(F.col("formatted"))))).first()[0] == 512
+@pytest.mark.parametrize("numbers", [range(5000), [7] * 5000, [None] * 5000], ids=["counted", "tied", "unnumbered"])
+def test_a_very_long_conversation_is_formatted_in_bounded_segments(spark, numbers):
+    rows = [(1, turn, ("user", "assistant")[row % 3 > 0], f"turn {row}") for row, turn in enumerate(numbers)]
+    turns, read = conversations(spark, rows), read_turns(F.col("formatted"), F.col("continued_role"))
+    assert ChatFormat().format(turns).agg(F.max(F.size(read))).first()[0] == 512
     assert ChatFormat(turns_per_segment=None).format(turns).count() == 1
     assert digests(jobs.formatting_audit(turns)) == expected_audit(rows)
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_joined_segments_are_the_undivided_text(spark, size):
+    chance, numbers = random.Random(1), [None, *range(-4, 12), 1000, 2000, 10**12]
+    choices = [None, *range(20)], numbers, ["user", "assistant", "assistant", None], FRAGMENTS
+    turns = conversations(spark, [tuple(map(chance.choice, choices)) for _ in range(600)])
+    texts, spans, counts = defaultdict(str), defaultdict(list), defaultdict(int)
+    for row in ChatFormat(turns_per_segment=size).format(turns).orderBy("segment").collect():
+        assert row.segment == counts[row.conv_id]
+        counts[row.conv_id] += 1
+        spans[row.conv_id] += [(len(texts[row.conv_id]) + start, length) for start, length in row.loss_spans]
+        texts[row.conv_id] += row.formatted
+    whole = ChatFormat(turns_per_segment=None).format(turns).collect()
+    assert texts == {row.conv_id: row.formatted for row in whole}
+    assert spans == {row.conv_id: row.loss_spans for row in whole}
+
+
 def test_no_turns_give_no_conversations(spark):
     assert jobs.formatting_audit(conversations(spark, [])).count() == 0
 
