@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dwellfit.functions.sql import ident
+from dwellfit.llm.memory import prefer_small_batches, release_unused
 from dwellfit.llm.ragged import bounds_of, owners, portions, ranges, row_sums
 from dwellfit.runtime import ship_package, spread
 
@@ -39,6 +40,7 @@ def map_texts(texts: DataFrame, work: BlockWork, schema: str, block_bytes: int =
     `work` is broadcast, so it must be model-sized; what it caches lasts as long as a worker keeps using it.
     """
     ship_package(texts.sparkSession)
+    prefer_small_batches(texts.sparkSession)
     shared = texts.sparkSession.sparkContext.broadcast(work)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -56,6 +58,7 @@ def filter_by_text(
 ) -> DataFrame:
     """The rows whose text a model-sized function accepts. Only the text enters Python, and no key or join is needed."""
     ship_package(frame.sparkSession)
+    prefer_small_batches(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(accepts)
 
     @F.arrow_udf("boolean")
@@ -180,5 +183,4 @@ def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[tuple[np.ndarray, pa.
     order = np.argsort(sizes, kind="stable")
     for portion in portions(sizes[order], block_bytes):
         yield order[portion], texts.take(order[portion]).cast(pa.large_string())
-        # Workers outlive their tasks, and Arrow would keep every one of them at its largest size.
-        pa.default_memory_pool().release_unused()
+        release_unused()

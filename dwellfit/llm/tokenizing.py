@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from dwellfit.functions.sql import ident
+from dwellfit.llm.memory import release_unused
 from dwellfit.llm.ragged import bounds_of, owners, ranges
 from dwellfit.llm.texts import WordMemo, byte_slices, cut_strings, keyed_texts, map_texts, utf8_bytes
 
 WORDS_PER_CALL = 256
+BLOCK_BYTES = 2**20
 
 # The bytes that can begin a white space character in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -65,6 +67,7 @@ class TokenEncoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        release_unused()
         return tokenizer
 
     @cached_property
@@ -105,7 +108,7 @@ def token_pieces(
         raise ValueError("capacity must be positive")
     schema = f"{ident(key)} bigint, piece int, start bigint, length bigint, token_ids binary"
     work = partial(_cut_block, encoder, capacity, end_id)
-    return map_texts(keyed_texts(documents, key, text), work, schema)
+    return map_texts(keyed_texts(documents, key, text), work, schema, BLOCK_BYTES)
 
 
 def _cut_block(encoder: TokenEncoder, capacity: int, end_id: int, keys: pa.Array, strings: pa.Array) -> tuple:
