@@ -4,7 +4,7 @@ One aggregate counts the values in cells on a logarithmic scale, keeping each ce
 largest value. The counts show which cell holds a wanted rank. If that cell still spans several
 values, another aggregate cuts just that range into finer cells, until it holds a single value.
 Every pass combines on the map side, so a value that fills a third of the table costs nothing
-extra, and the number of cells follows the range of a double, not the number of rows.
+extra, and no pass fetches more than a fixed number of cells.
 """
 
 from __future__ import annotations
@@ -18,17 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellfit.functions.sql import named
-from dwellfit.runtime import small_table
+from dwellfit.runtime import TooLargeError, small_table
 
 # Cells per factor of e in the first pass. The fine scale tells apart whole numbers up to about
 # 2,000, so years, room counts and rounded measurements usually need no second pass.
 FINE_SCALE = 2048
 COARSE_SCALE = 32
 
+# Below this scale, all doubles of one sign share a cell.
+MIN_SCALE = 1 / 710
+
 # The cells that one refining pass may add in all, and how finely it may cut a single range.
 CELLS_PER_PASS = 2**18
 MIN_CUTS, MAX_CUTS = 16, 4096
 
+# A pass fetches at most so many pairs of cell and stratum, of about 60 bytes each.
+MAX_FETCHED_CELLS = 2**22
+
 
 @dataclass(frozen=True)
 class Histogram:
@@ -91,17 +97,10 @@ def histograms(
 
     `values` has the columns `series`, `stratum` and `value`, a finite double or a long. There must
     be only as many series and strata as a model has features and folds. Ranges are narrowed until
-    all those that `wanted` picks hold one value each.
+    all those that `wanted` picks hold one value each. If values are scattered over more cells than
+    may be fetched, the first pass is repeated with wider ones.
     """
-    weight = "weight" if "weight" in values.columns else "1L"
-    banded = values.where("value IS NOT NULL").selectExpr(
-        "series",
-        "stratum",
-        "value",
-        f"{weight} AS weight",
-        f"floor(signum(value) * log1p(abs(DOUBLE(value))) * {scale}) AS band",
-    )
-    cells = _count_cells(banded, [], first_cell=0)
+    banded, cells = _first_pass(values, scale)
     while True:
         cells = cells.sort_values(["series", "low"])
         found = {left_out: _per_series(cells, left_out) for left_out in leave_out}
@@ -113,6 +112,24 @@ def histograms(
         cells = pd.concat([cells[~too_wide], finer])
 
 
+def _first_pass(values: DataFrame, scale: float) -> tuple[DataFrame, pd.DataFrame]:
+    """The values with their logarithmic `band`, and the bands' cells, at the finest scale that can be fetched."""
+    weight = "weight" if "weight" in values.columns else "1L"
+    banded = values.where("value IS NOT NULL").selectExpr(
+        "series",
+        "stratum",
+        "value",
+        f"{weight} AS weight",
+        f"floor(signum(value) * log1p(abs(DOUBLE(value))) * {scale}D) AS band",
+    )
+    try:
+        return banded, _count_cells(banded, [], first_cell=0)
+    except TooLargeError:
+        if scale < MIN_SCALE:
+            raise
+    return _first_pass(values, scale / MIN_CUTS)
+
+
 def _count_cells(banded: DataFrame, within_band: list[str], first_cell: int) -> pd.DataFrame:
     """Aggregate by cell and stratum, and give the cells numbers that their strata share."""
     identity = ["series", "band", *within_band]
@@ -123,7 +140,9 @@ def _count_cells(banded: DataFrame, within_band: list[str], first_cell: int) ->
         mean="sum(DOUBLE(value) * weight) / sum(weight)",
         variance="var_pop(value)",
     )
-    cells = banded.groupBy(*identity, "stratum").agg(*summary).toArrow().to_pandas()
+    cells = banded.groupBy(*identity, "stratum").agg(*summary).limit(MAX_FETCHED_CELLS + 1).toArrow().to_pandas()
+    if len(cells) > MAX_FETCHED_CELLS:
+        raise TooLargeError(f"more than {MAX_FETCHED_CELLS:,} histogram cells")
     return cells.assign(cell=first_cell + cells.groupby(identity).ngroup()).drop(columns=within_band)
 
 

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from dwellfit.dataset import Dataset
+from dwellfit.operators import histograms
 from dwellfit.operators.histograms import middle_ranks, order_statistics
 from dwellfit.operators.ordering import Folds, number_into_folds, rows_at
-from dwellfit.runtime import small_table
+from dwellfit.runtime import TooLargeError, small_table
 from tests.helpers import dataset, fetch
 
 
@@ -35,6 +36,20 @@ def test_doubles_are_exact_however_they_are_spread(spark):
         assert found[number].values_at(ranks(len(values))) == np.sort(values)[ranks(len(values))].tolist()
 
 
+def test_widely_scattered_values_are_counted_in_fewer_cells_and_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "MAX_FETCHED_CELLS", 300)
+    values = np.exp(np.random.default_rng(0).uniform(0, 700, 2_001))
+    table = small_table(spark, ((0, value) for value in values), "series int, value double")
+    found = order_statistics(table, middle_ranks)[0]
+    assert found.median == np.median(values) and found.total == len(values) and len(found.cell) <= 300
+
+
+def test_more_series_than_cells_fail_rather_than_lose_any(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "MAX_FETCHED_CELLS", 2)
+    with pytest.raises(TooLargeError):
+        order_statistics(small_table(spark, [(0, 1.0), (1, 1.0), (2, 1.0)], "series int, value double"), middle_ranks)
+
+
 def test_weights_count_as_repeats(spark):
     counts = small_table(spark, [(0, 1.0, 3), (0, 1.0001, 1), (0, 5.0, 2)], "series int, value double, weight bigint")
     assert order_statistics(counts, middle_ranks)[0].median == statistics.median([1, 1, 1, 1.0001, 5, 5])
