@@ -1,8 +1,8 @@
 """Saving and loading fitted state on any file system that Spark can write to.
 
 The state is one JSON document. Tables and MLlib models that it refers to are stored beside it,
-under new names, so an earlier model stays whole until the document is replaced. Loading constructs
-only the classes listed here and runs no stored code.
+under new names, so an earlier model stays in force until the document has a new version. Loading
+constructs only the classes listed here and runs no stored code.
 """
 
 from __future__ import annotations
@@ -28,11 +28,11 @@ from dwellfit.operators.levels import CategorySummary, PreparationTable
 from dwellfit.operators.neighbors import NeighborSearch
 from dwellfit.operators.preparation import CategoryState, Feature, NumericState, Preparation
 from dwellfit.runtime import small_table
-from dwellfit.sources.paths import matching_paths
-from dwellfit.sources.tables import replacing, write_table
+from dwellfit.sources.paths import current_version, matching_paths, next_version
+from dwellfit.sources.tables import write_new_table
 
-# The last file that `save` writes, relative to its path.
-SAVED_MARKER = "state/_SUCCESS"
+# Matches the last file that `save` writes, relative to its path.
+SAVED_MARKER = "state/[0-9]*/_SUCCESS"
 
 _STORABLE = {
     storable.__name__: storable
@@ -58,14 +58,14 @@ _STORABLE = {
 
 
 def save(spark: SparkSession, fitted: Any, path: str) -> None:
-    """Store a preparation or a model in place of any earlier one at `path`."""
+    """Store a preparation or a model, which supersedes any earlier one at `path`."""
 
     def encode(value: Any) -> dict:
         if isinstance(value, np.ndarray):
             return {"type": "array", "dtype": value.dtype.name, "values": value.tolist()}
         if isinstance(value, DataFrame):
             name = f"rows-{uuid.uuid4().hex}"
-            write_table(value, f"{path}/{name}")
+            write_new_table(value, f"{path}/{name}")
             return {"type": "table", "name": name}
         if isinstance(value, PipelineModel):
             name = f"mllib-{uuid.uuid4().hex}"
@@ -76,11 +76,11 @@ def save(spark: SparkSession, fitted: Any, path: str) -> None:
         raise TypeError(f"cannot store a {type(value).__name__}")
 
     document = small_table(spark, [(json.dumps(fitted, default=encode),)], "value string")
-    replacing(document, f"{path}/state").save(format="text")
+    document.coalesce(1).write.text(next_version(spark, f"{path}/state"))
 
 
 def load(spark: SparkSession, path: str) -> Any:
-    """Load what `save` stored at `path`."""
+    """Load what `save` last stored at `path`."""
 
     def decode(stored: dict) -> Any:
         kind = stored.pop("type")
@@ -92,7 +92,7 @@ def load(spark: SparkSession, path: str) -> Any:
             return PipelineModel.load(f"{path}/{stored['name']}")
         return _STORABLE[kind](**{name: tuple(v) if isinstance(v, list) else v for name, v in stored.items()})
 
-    return json.loads(spark.read.text(f"{path}/state").first().value, object_hook=decode)
+    return json.loads(spark.read.text(current_version(spark, f"{path}/state")).first().value, object_hook=decode)
 
 
 def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], Any]) -> Any:

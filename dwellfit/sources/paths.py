@@ -1,4 +1,8 @@
-"""Looking for files on whichever file system a path names."""
+"""Looking for files, and for the numbered versions of an output, on whichever file system a path names.
+
+An output is replaced by adding a version, which counts only once Spark has put its success marker in it. So a stopped
+job leaves the previous version in force, and nothing is ever deleted; the storage's retention rules can expire the old.
+"""
 
 from __future__ import annotations
 
@@ -26,6 +30,29 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
+def complete_versions(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
+    """The numbers, ascending, of the subfolders in which a file matches the marker."""
+    names = (found.split("/")[-2 - marker.count("/")] for found in matching_paths(spark, folder, f"[0-9]*/{marker}"))
+    return sorted({int(name) for name in names if name.isdecimal()})
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest complete version under a path, or the path itself if it is a plain file or table."""
+    if versions := complete_versions(spark, path):
+        return f"{path}/{versions[-1]}"
+    if matching_paths(spark, path, "0"):
+        raise FileNotFoundError(f"no version of {path} was finished")
+    return path
+
+
+def next_version(spark: SparkSession, folder: str, exclusive: bool = True) -> str:
+    """The path after those of all versions that were begun. An `exclusive` folder must hold nothing but versions."""
+    names = folder_entries(spark, folder)
+    if exclusive and (others := [name for name in names if not name.isdecimal()]):
+        raise FileExistsError(f"will not add a version to {folder}, which holds {others[0]}")
+    return f"{folder}/{max((int(name) for name in names if name.isdecimal()), default=-1) + 1}"
+
+
 def _located(spark: SparkSession, path: str) -> tuple:
     """Hadoop's objects for a path and its file system, since PySpark has no call that lists files."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

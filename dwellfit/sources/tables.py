@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from dwellfit.dataset import Dataset, split_by_type
 from dwellfit.runtime import concurrently
-from dwellfit.sources.paths import folder_entries
+from dwellfit.sources.paths import complete_versions, current_version, next_version
 
 LABEL = "price"
 
@@ -51,18 +51,15 @@ SCHEMAS = {
     "price_guide": "term string, effect double, unit string",
 }
 
-# Begins the name of every data file written here, which tells an earlier output from anybody else's table.
-OWN_FILE_PREFIX = "part-dwellfit"
-
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies. The path may be one Parquet file or a folder of them."""
+    """Where a table lies. The path may be one Parquet file, a folder of them, or a folder of versions."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table against its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(current_version(spark, table_path(data_dir, name)))
 
 
 def dwellings(rows: DataFrame, key: str) -> Dataset:
@@ -77,7 +74,7 @@ def read_listings(spark: SparkSession, data_dir: str) -> Dataset:
 
 def read_listings_as_stored(spark: SparkSession, data_dir: str) -> Dataset:
     """The training set with the schema that its files really have, for jobs that inspect it."""
-    return Dataset.of(spark.read.parquet(table_path(data_dir, "listings")), "listing_id", LABEL)
+    return Dataset.of(spark.read.parquet(current_version(spark, table_path(data_dir, "listings"))), "listing_id", LABEL)
 
 
 def read_appraisals(spark: SparkSession, data_dir: str) -> Dataset:
@@ -85,19 +82,15 @@ def read_appraisals(spark: SparkSession, data_dir: str) -> Dataset:
     return dwellings(read_table(spark, data_dir, "appraisals"), "appraisal_id")
 
 
-def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces this library's earlier output at `path`. A path that holds anything else is refused."""
-    for found in folder_entries(frame.sparkSession, path):
-        if not found.startswith(OWN_FILE_PREFIX) and found not in ("_SUCCESS", "_temporary"):
-            raise FileExistsError(f"will not replace {path}, which holds {found}")
-    writer = (frame.coalesce(1) if frame.isLocal() else frame).write.mode("overwrite")
-    return writer.option("path", path).option("mapreduce.output.basename", OWN_FILE_PREFIX)
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table as the next version under `path`, and return the stored rows."""
+    return write_new_table(frame.coalesce(1) if frame.isLocal() else frame, next_version(frame.sparkSession, path))
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return the stored rows."""
-    replacing(frame, path).save(format="parquet")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """What `write_table` last finished writing under `path`, if anything."""
+    versions = complete_versions(spark, path)
+    return spark.read.parquet(f"{path}/{versions[-1]}") if versions else None
 
 
 def write_new_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

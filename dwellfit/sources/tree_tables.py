@@ -14,8 +14,8 @@ from dwellfit.functions.shapes import LEAF
 from dwellfit.models.trees import Tree, TreeEnsemble
 from dwellfit.operators.preparation import Feature
 from dwellfit.runtime import small_table
-from dwellfit.sources.tables import SCHEMAS, read_table, table_path, write_table
-from dwellfit.sources.versions import complete_versions
+from dwellfit.sources.paths import next_version
+from dwellfit.sources.tables import SCHEMAS, read_table, table_path, write_new_table
 
 # Trees are fetched about this many nodes at a time, and kept as arrays of 60 bytes a node.
 NODES_PER_FETCH = 1_000_000
@@ -55,8 +55,8 @@ def models_from_table(table: DataFrame, data: Dataset) -> StoredTrees:
 
 def publish_models(spark: SparkSession, models: Mapping[str, TreeEnsemble], folder: str) -> DataFrame:
     """Write `<folder>/<version>/saved_trees.parquet`, and return it as stored. Earlier versions stay whole."""
-    version = max(complete_versions(spark, folder, marker="saved_trees.parquet/_SUCCESS"), default=-1) + 1
-    return write_table(models_to_table(spark, models), table_path(f"{folder}/{version}", "saved_trees"))
+    version = next_version(spark, folder, exclusive=False)
+    return write_new_table(models_to_table(spark, models), table_path(version, "saved_trees"))
 
 
 def models_to_table(spark: SparkSession, models: Mapping[str, TreeEnsemble]) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Tables that change by gaining numbered folders, so that a stopped job never leaves half a change.
+"""Tables that a stream changes by adding a folder per batch, so that a stopped job never leaves half a change.
 
-A folder counts only once Spark has put its success marker in it. Nothing is ever deleted here;
-folders older than the latest snapshot can be expired by the storage's retention rules.
+A replayed batch adds a version to its own folder. Nothing is ever deleted here; folders older than the latest
+snapshot can be expired by the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -14,28 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dwellfit.operators.changes import latest_per_key
-from dwellfit.sources.paths import folder_entries, matching_paths
-from dwellfit.sources.tables import write_new_table, write_table
+from dwellfit.sources.paths import matching_paths
+from dwellfit.sources.tables import write_table
 
 CHANGES_PER_SNAPSHOT = 20
 
 
-def complete_versions(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
-    """The numbers, ascending, of the subfolders that hold the marker."""
-    markers = matching_paths(spark, folder, f"[0-9]*/{marker}")
-    return sorted(int(found.removesuffix(f"/{marker}").rpartition("/")[2]) for found in markers)
-
-
-def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest complete version of a table, if there is one."""
-    versions = complete_versions(spark, folder)
-    return spark.read.parquet(f"{folder}/{versions[-1]}") if versions else None
-
-
-def write_next(frame: DataFrame, folder: str) -> DataFrame:
-    """Store a table as the version after all that were begun, and return the stored rows."""
-    begun = [int(name) for name in folder_entries(frame.sparkSession, folder) if name.isdecimal()]
-    return write_new_table(frame, f"{folder}/{max(begun, default=-1) + 1}")
+def stored_batches(spark: SparkSession, folder: str, before: float = math.inf) -> dict[int, str]:
+    """By ascending batch number, the newest complete version of each table written to `<folder>/<batch>`."""
+    markers = matching_paths(spark, folder, "[0-9]*/[0-9]*/_SUCCESS")
+    written = sorted(tuple(map(int, marker.split("/")[-3:-1])) for marker in markers)
+    return {batch: f"{folder}/{batch}/{version}" for batch, version in written if batch < before}
 
 
 @dataclass(frozen=True)
@@ -68,7 +57,6 @@ class KeyedTable:
         return latest_per_key(stored, self.keys, ["batch_id"]) if len(folders) > 1 else stored
 
     def _live_folders(self, before: float = math.inf) -> list[str]:
-        snapshot = [n for n in complete_versions(self.spark, f"{self.folder}/snapshots") if n < before][-1:]
-        covered = max(snapshot, default=-1)
-        changes = [n for n in complete_versions(self.spark, f"{self.folder}/changes") if covered < n < before]
-        return [f"{self.folder}/snapshots/{n}" for n in snapshot] + [f"{self.folder}/changes/{n}" for n in changes]
+        snapshots = stored_batches(self.spark, f"{self.folder}/snapshots", before)
+        changes, covered = stored_batches(self.spark, f"{self.folder}/changes", before), max(snapshots, default=-1)
+        return [*snapshots.values()][-1:] + [path for batch, path in changes.items() if batch > covered]

@@ -20,7 +20,7 @@ from dwellfit.runtime import output_folder
 from dwellfit.sources import model_store
 from dwellfit.sources.tables import EVENT_ORDER, dwellings, read_listings, write_table
 from dwellfit.sources.tree_tables import read_saved_trees
-from dwellfit.sources.versions import KeyedTable, complete_versions
+from dwellfit.sources.versions import KeyedTable, stored_batches
 from dwellfit.streaming.runner import catch_up, first_deliveries, keep_updated, read_stream
 
 _PROFILE = "changed_on date, column_name string, n_events bigint, n_missing bigint, n_unseen bigint"
@@ -38,8 +38,7 @@ def stream_score_linear(spark: SparkSession, data_dir: str, output_dir: str | No
         write_table(batch, f"{folder}/scored/{batch_id}")
 
     catch_up(spark, {"scored": first_deliveries(predicted, "event_id").foreachBatch(store)}, folder)
-    batches = (f"{folder}/scored/{batch_id}" for batch_id in complete_versions(spark, f"{folder}/scored"))
-    return spark.read.schema(predicted.schema).parquet(*batches)
+    return spark.read.schema(predicted.schema).parquet(*stored_batches(spark, f"{folder}/scored").values())
 
 
 def stream_latest_tree_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from dwellfit.operators.preparation import EmptyColumnError
 from dwellfit.runtime import output_folder
 from dwellfit.sources import model_store
 from dwellfit.sources.csv_lines import accepted_rows, rejected_lines
-from dwellfit.sources.tables import DWELLING, dwellings, read_appraisals, write_table
-from dwellfit.sources.versions import complete_versions
+from dwellfit.sources.paths import complete_versions
+from dwellfit.sources.tables import DWELLING, dwellings, read_appraisals, read_latest, write_table
 from dwellfit.streaming.runner import append_to, catch_up, read_stream
 
 
@@ -48,7 +48,7 @@ def _refit(versions: str, rows: DataFrame, batch_id: int) -> None:
     batch = dwellings(rows, "line_id").labelled()
     batch.rows.persist()
     try:
-        earlier_counts = spark.read.parquet(f"{previous}/value_counts") if batch_id else None
+        earlier_counts = read_latest(spark, f"{previous}/value_counts")
         earlier = model_store.load(spark, f"{previous}/moments") if batch_id else RunningRegression.empty(batch)
         counts = write_table(count_values(batch, earlier_counts), f"{current}/value_counts")
         running = earlier.including(batch)

@@ -17,8 +17,8 @@ from dwellfit.plans import ingest
 from dwellfit.runtime import small_table
 from dwellfit.sources import model_store, tree_tables
 from dwellfit.sources.csv_files import read_csv, read_lines, write_csv
-from dwellfit.sources.tables import read_appraisals, read_listings
-from dwellfit.sources.versions import KeyedTable, read_latest
+from dwellfit.sources.tables import read_appraisals, read_latest, read_listings, read_table, table_path, write_table
+from dwellfit.sources.versions import KeyedTable
 from tests.helpers import Tables, fetch, settings
 
 
@@ -31,7 +31,7 @@ def test_csv_keeps_every_character_and_digit(spark, tmp_path):
     write_csv(table.limit(3), f"{tmp_path}/export")
     write_csv(table, f"{tmp_path}/export")
     assert sorted(read_csv(spark, f"{tmp_path}/export", table.schema).collect()) == table.collect()
-    assert all(file.read_bytes().startswith(b"id,a,x,b\n") for file in (tmp_path / "export").glob("*.csv"))
+    assert {file.read_bytes()[:9] for file in (tmp_path / "export").rglob("*.csv")} == {b"id,a,x,b\n"}
 
 
 @pytest.mark.parametrize("name", ["notes.txt", "prices.csv", "partners", "_notes", ".hidden"])
@@ -69,11 +69,39 @@ def test_a_repeated_load_replaces_its_output_and_accounts_for_every_line(awkward
     audit = awkward.run(ingest.csv_load_audit).sum(numeric_only=True)
     for _ in range(2):
         assert len(awkward.run(ingest.load_listings_csv, output=tmp_path)) == audit.accepted
-    reasons = pd.read_parquet(tmp_path / "quarantine").reason.value_counts()
+    reasons = fetch(read_latest(awkward.spark, f"{tmp_path}/quarantine")).reason.value_counts()
     assert reasons.to_dict() == {"bad_shape": audit.bad_shape, "bad_number": audit.bad_number}
     assert (audit.skipped, audit.bad_shape, audit.bad_number) == (3, 7, 10)
 
 
+def test_writing_again_supersedes_a_table_and_keeps_every_earlier_file(spark, tmp_path):
+    def guide(effect):
+        return small_table(spark, [("area", effect, None)], "term string, effect double, unit string")
+
+    path = table_path(tmp_path, "price_guide")
+    first = write_table(guide(1.0), path)
+    files = {file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
+    # Unfinished versions are skipped, and version 10 comes after version 9.
+    (tmp_path / "price_guide.parquet" / "8").mkdir()
+    write_table(guide(2.0), path)
+    write_table(guide(3.0), path)
+    (tmp_path / "price_guide.parquet" / "11").mkdir()
+    assert read_table(spark, tmp_path, "price_guide").collect() == guide(3.0).collect()
+    assert first.first().effect == 1 and all(file.read_bytes() == content for file, content in files.items())
+
+
+def test_a_table_without_a_finished_version_is_not_taken_for_empty(spark, tmp_path):
+    (tmp_path / "listings.parquet" / "0").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        read_listings(spark, str(tmp_path))
+
+
+def test_the_model_saved_last_is_the_one_loaded(spark, tmp_path):
+    for state in ([1], [2]):
+        model_store.save(spark, state, str(tmp_path))
+    assert model_store.load_or_fit(spark, str(tmp_path), lambda: [3]) == [2]
+
+
 def test_a_stored_preparation_is_the_same(spark, awkward, tmp_path):
     preparation = Preparation.learn(read_listings(spark, awkward.path))
     model_store.save(spark, preparation, str(tmp_path))

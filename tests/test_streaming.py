@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from dwellfit.operators.preparation import EmptyColumnError
 from dwellfit.plans import ingest, ingest_sql
 from dwellfit.sources import model_store
+from dwellfit.sources.tables import read_latest
 from dwellfit.sources.versions import KeyedTable
 from dwellfit.streaming import feed, feed_sql, lines, runner, valuations, valuations_sql
 from tests import brute_force
@@ -69,8 +70,8 @@ def test_rows_that_arrive_before_a_model_is_possible_still_count(spark, awkward,
 def test_rejected_lines_are_quarantined_once(spark, awkward, tmp_path):
     in_instalments(lines.stream_load_csv, awkward, "listing_lines", tmp_path)
     awkward.run(ingest.load_listings_csv, output=tmp_path / "batch")
-    streamed, loaded = (spark.read.parquet(f"{tmp_path}/{run}/quarantine").toArrow() for run in ("output", "batch"))
-    assert_same_rows(streamed, loaded)
+    streamed = spark.read.parquet(f"{tmp_path}/output/quarantine")
+    assert_same_rows(streamed.toArrow(), read_latest(spark, f"{tmp_path}/batch/quarantine").toArrow())
 
 
 @pytest.mark.parametrize(

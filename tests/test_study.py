@@ -12,7 +12,7 @@ from dwellfit.models.linear import LeastSquares, Ridge
 from dwellfit.models.selection import parameter_grid
 from dwellfit.plans import ingest, lineup, study, tuning
 from dwellfit.sources import model_store
-from dwellfit.sources.tables import dwellings, read_table
+from dwellfit.sources.tables import dwellings, read_latest, read_table
 from tests import brute_force
 from tests.helpers import fetch
 
@@ -37,11 +37,11 @@ def test_a_study_chooses_by_cross_validation_and_stores_every_result(spark, awkw
     expected = brute_force.linear_prices(train, test)
     measured = board.loc[0, ["test_mae", "test_rmse", "test_r2"]]
     assert measured.tolist() == approx(brute_force.metrics(test.price, expected))
-    held_out = dwellings(spark.read.parquet(f"{tmp_path}/data/test"), "line_id")
+    held_out = dwellings(read_latest(spark, f"{tmp_path}/data/test"), "line_id")
     predicted = fetch(model_store.load(spark, f"{tmp_path}/model").predict(held_out), "line_id")
     np.testing.assert_allclose(predicted.prediction, expected, atol=1e-4)
 
-    written = {marker.parent for marker in tmp_path.rglob("_SUCCESS")} - {tmp_path / "model" / "state"}
+    written = {marker.parent for marker in tmp_path.rglob("_SUCCESS")} - {tmp_path / "model" / "state" / "0"}
     assert len(written) == 28 and all(len(pd.read_parquet(table)) for table in written)
 
 
