@@ -23,7 +23,7 @@ from dwellfit.llm.merge_rules import MergeRules
 from dwellfit.llm.piece_model import SPACE, PieceModel, PieceType
 from dwellfit.llm.ragged import bounds_of, ranges
 from dwellfit.llm.suffix_array import SuffixArray
-from dwellfit.llm.texts import WordMemo, byte_slices, code_points, joined, keyed_texts, map_texts, utf8_bytes
+from dwellfit.llm.texts import WordMemo, byte_slices, code_points, joined_points, keyed_texts, map_texts, utf8_bytes
 from dwellfit.runtime import ship_package
 
 # Decoding with `surrogateescape` gives one of these per stray byte, which SentencePiece shows as U+FFFD.
@@ -75,7 +75,7 @@ class _Encoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words, pa.large_list(pa.int32()))
+        return WordMemo(self._encode_words, pa.large_list(pa.int32()), portion_bytes=2**17)
 
     @cached_property
     def _patterns(self) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +90,7 @@ class _Encoder:
         return np.array([found[f"<0x{byte:02X}>"] for byte in range(256)])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        model, points = self.model, code_points(joined(words))
+        model, points = self.model, joined_points(words)
         pattern_ids, pattern_points = self._patterns
         index = SuffixArray(points, model.lengths.max())
         starts, patterns = index.occurrences(pattern_points, model.lengths[pattern_ids])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from dwellfit.llm.ragged import bounds_of, owners, ranges
+from dwellfit.llm.ragged import bounds_of, owners, ranges, run_starts
 
 
 class SuffixArray:
@@ -20,7 +20,8 @@ class SuffixArray:
     def occurrences(self, points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the pattern number of every match. The patterns are given end to end, with their lengths.
 
-        Each pattern's range of suffixes is narrowed by binary search, one character at a time.
+        Each pattern's range of suffixes is narrowed by binary search, one character at a time. Neighbours that
+        begin alike share the search for that beginning, so patterns are best given in sorted order.
         """
         symbols, firsts = self._symbol_of.take(points, mode="clip"), bounds_of(lengths)[:-1]
         possible = np.bincount(owners(lengths), symbols == 0, len(lengths)) == 0
@@ -28,8 +29,11 @@ class SuffixArray:
         for offset in range(lengths.max(initial=0)):
             live = np.flatnonzero((lengths > offset) & (low < high))
             wanted = symbols[firsts[live] + offset]
-            low[live] = self._first_at_least(wanted, offset, low[live], high[live])
-            high[live] = self._first_at_least(wanted + 1, offset, low[live], high[live])
+            runs = run_starts(low[live] * len(self._symbol_of) + wanted)
+            leaders, alike = live[runs], np.diff(runs, append=len(live))
+            begin = self._first_at_least(wanted[runs], offset, low[leaders], high[leaders])
+            low[live] = begin.repeat(alike)
+            high[live] = self._first_at_least(wanted[runs] + 1, offset, begin, high[leaders]).repeat(alike)
         return self.order[ranges(low, high - low)], owners(high - low)
 
     def _first_at_least(self, wanted: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -95,7 +95,15 @@ def cut_strings(strings: pa.Array, cuts_before: Callable[[np.ndarray], np.ndarra
 
 def joined(words: pa.Array) -> str:
     """The words as one string, each followed by `SEPARATOR`."""
-    return SEPARATOR.join([*words.to_pylist(), ""])
+    points = joined_points(words)
+    return points.view(f"<U{len(points)}").item() if len(points) else ""
+
+
+def joined_points(words: pa.Array) -> np.ndarray:
+    """The characters of `joined` as numbers, without a Python string per word."""
+    words = words.cast(pa.large_string())
+    points = code_points(str(utf8_bytes(words)[0], "utf-8"))
+    return np.insert(points, bounds_of(pc.utf8_length(words).to_numpy())[1:], ord(SEPARATOR))
 
 
 def code_points(text: str) -> np.ndarray:

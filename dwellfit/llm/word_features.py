@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from dwellfit.llm.ragged import bounds_of, owners
-from dwellfit.llm.texts import SEPARATOR, code_points, hash_spans, joined, scramble
+from dwellfit.llm.texts import SEPARATOR, hash_spans, joined_points, scramble
 
 FEATURE_BITS = 18
 LONGEST_NGRAM = 3
@@ -32,7 +32,7 @@ class Spellings:
     @classmethod
     def of(cls, words: pa.Array) -> Spellings:
         """A word without letters has length 0."""
-        points = code_points(joined(pc.utf8_lower(words)))
+        points = joined_points(pc.utf8_lower(words))
         is_letter = np.strings.isalpha(points.view("<U1"))
         letters_before = bounds_of(is_letter)[np.flatnonzero(points == ord(SEPARATOR))]
         return cls(points[is_letter], np.diff(letters_before, prepend=0))

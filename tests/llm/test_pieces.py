@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from dwellfit.llm.piece_model import SPACE, PieceModel, PieceType
 from dwellfit.llm.sentence_pieces import decode, encode
 from dwellfit.llm.suffix_array import SuffixArray
 from dwellfit.llm.tables import tokenizer_file
-from dwellfit.llm.texts import code_points
+from dwellfit.llm.texts import SEPARATOR, code_points, joined, joined_points
 from dwellfit.llm.token_counts import count_tokens
 from dwellfit.runtime import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns
@@ -79,6 +80,13 @@ def test_ties_and_unknown_characters_follow_sentencepiece(spark, kind, byte_fall
     assert_like_sentencepiece(spark, tiny_model(byte_fallback, kind, byte_fallback), random_texts("aaabbb  é😀"))
 
 
+@settings(deadline=None, database=None)
+@given(words=st.lists(st.text()))
+def test_every_joined_word_is_whole_and_ends_in_a_separator(words):
+    expected, sliced = "".join(word + SEPARATOR for word in words), pa.array(["é", *words], pa.large_string())[1:]
+    assert joined(sliced) == expected and joined_points(sliced).tolist() == list(map(ord, expected))
+
+
 def test_counts_also_equal_those_of_the_tokenizers_library(spark):
     model, texts = tiny_model(7, TrainerSpec.UNIGRAM, byte_fallback=False), random_texts("aaabbb  😀")
     other = Unigram([(piece.piece, piece.score) for piece in model.proto.pieces], 0, False)
