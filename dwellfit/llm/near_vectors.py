@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,6 +20,9 @@ from dwellfit.runtime import materialize, ship_package
 
 TILE_ROWS = 2048
 
+# Bounds on angles are widened by this many radians, which is more than the rounding of any arc cosine.
+_ANGLE_SLACK = 1e-5
+
 _NORM = "sqrt(aggregate({0}, 0D, (total, x) -> total + DOUBLE(x) * x))"
 
 
@@ -31,10 +35,14 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per key: `n_links`, `component_id` (the smallest key it reaches), `kept` (it is that key) and `audited_recall`.
 
-    Every link has a cosine of at least the threshold, in double precision; the search may miss a few. With `within`,
-    only rows with equal values in that column can link. A row links with nothing if that value is null, or if its
-    vector is null, zero, or holds null or non-finite components. A short vector is filled up with zeros. Rows with a
-    null key are left out, and a repeated key counts once, with its largest value of `within` and then of the vector.
+    Every link has a cosine of at least the threshold, in double precision. The search may miss a few, but none of a
+    row whose neighbour list is full. `audited_recall` is the lower of the search's own recall and that of the final
+    counts, each measured by brute force on a sample.
+
+    With `within`, only rows with equal values in that column can link. A row links with nothing if that value is null,
+    or if its vector is null, zero, or holds null or non-finite components. A short vector is filled up with zeros.
+    Rows with a null key are left out, and a repeated key counts once, with its largest value of `within` and then of
+    the vector.
     """
     ship_package(rows.sparkSession)
     vectors = materialize(_usable_vectors(rows, key, vector, within))
@@ -44,16 +52,19 @@ def near_duplicate_vectors(
     width = nodes.selectExpr("coalesce(max(size(vector)), 1)").first()[0]
     graph = descent.run(nodes.select("node", "scope", "vector"), width)
 
-    nodes = materialize(nodes.join(_linked_nodes(graph.links, nodes), "node", "left"))
-    exact = _exact_link_counts(nodes.where("crowded"), descent.threshold, width)
-    outcome = named(n_links="copies - 1 + coalesce(counted, listed, 0)", first="coalesce(component_id, node)")
-    counted = nodes.join(exact, "node", "left").select("scope", "digest", *outcome)
+    nodes = _merge_touching(_listed_components(graph.links, nodes), descent.threshold, width)
+    groups = nodes.groupBy("component").agg(*named(first="min(node)", crowded="bool_or(saturated)"))
+    nodes = materialize(join_summary(nodes, groups, "component"))
+    exact = materialize(_exact_link_counts(nodes.where("crowded"), descent.threshold, width))
+    nodes = nodes.join(exact, "node", "left").withColumn("found", F.expr("coalesce(counted, listed, 0)"))
+    recall = min(graph.recall, descent.audit_counts(nodes, width))
+    counted = nodes.selectExpr("scope", "digest", "copies - 1 + found AS n_links", "first")
     return vectors.join(counted, ["scope", "digest"], "left").selectExpr(
         f"key AS {ident(key)}",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(first, key) AS component_id",
         "coalesce(first, key) = key AS kept",
-        f"{number(graph.recall)} AS audited_recall",
+        f"{number(recall)} AS audited_recall",
     )
 
 
@@ -75,14 +86,95 @@ def _usable_vectors(rows: DataFrame, key: str, vector: str, within: str | None)
     )
 
 
-def _linked_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per node with links: the copies that it is `listed` with, and its component, `crowded` if a list overflowed."""
+def _listed_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add to each node its `component` under these links, the copies that it is `listed` with, and `saturated`."""
     edges = materialize(links.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct())
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     listed = ends.join(nodes.selectExpr("node AS other", "copies"), "other").groupBy("node")
     members = connected_components(edges).join(links.select("node", "saturated").distinct(), "node", "left")
-    groups = members.groupBy("component").agg(*named(component_id="min(node)", crowded="bool_or(saturated)"))
-    return join_summary(members, groups, "component").join(listed.agg(*named(listed="sum(copies)")), "node")
+    members = members.join(listed.agg(*named(listed="sum(copies)")), "node")
+    filled = named(component="coalesce(component, node)", saturated="coalesce(saturated, false)")
+    return materialize(nodes.join(members, "node", "left").select(*nodes.columns, "listed", *filled))
+
+
+def _merge_touching(nodes: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Merge the components that are joined by any link of a saturated node, since its list may have dropped it.
+
+    The saturated nodes of a component lie in a ball. They are compared, tile by tile, with every node of another
+    component that is within the threshold's angle of that ball, and only pairs of components leave a task.
+    """
+    everyone = nodes.select("node", "scope", "component", "saturated", "vector")
+    saturated = everyone.where("saturated")
+    if saturated.isEmpty():
+        return nodes
+    balls, reach = _balls(saturated, width), partial(_reach_tile, threshold, width)
+    near = materialize(_map_all_pairs(balls, everyone, "scope", reach, "component bigint, node bigint"))
+    if near.isEmpty():
+        return nodes
+    near = materialize(near.join(nodes.selectExpr("node", "component AS home", "vector"), "node"))
+    bridge = partial(_bridge_tile, threshold, width)
+    bridges = _map_all_pairs(saturated, near, "component", bridge, "a bigint, b bigint").distinct()
+    merged = nodes.join(connected_components(bridges).toDF("component", "merged"), "component", "left")
+    return materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+
+
+def _balls(members: DataFrame, width: int) -> DataFrame:
+    """Per component, named as `node`: its `scope`, its `centre`, and the widest angle to a member as `radius`."""
+
+    def angles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cosines = np.einsum("ij,ij->i", unit_matrix(batch["vector"], width), unit_matrix(batch["centre"], width))
+            yield batch.select(["component", "scope"]).append_column("angle", pa.array(np.arccos(cosines.clip(-1, 1))))
+
+    centres = materialize(_centres(members))
+    measured = members.join(centres, "component").mapInArrow(angles, "component bigint, scope bigint, angle double")
+    radii = measured.groupBy("component", "scope").agg(F.max("angle").alias("radius"))
+    return materialize(radii.join(centres, "component").withColumnRenamed("component", "node"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each component's mean direction. Bounds hold around any `centre`, so one that vanishes gives way to an axis."""
+    scaled = members.selectExpr("component", "vector", f"{_NORM.format('vector')} AS norm")
+    sums = scaled.select("component", "norm", F.posexplode("vector")).groupBy("component", "pos")
+    sums = sums.agg(F.expr("coalesce(sum(try_divide(col, norm)), 0D) AS total")).groupBy("component")
+    centres = sums.agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"))
+    return centres.selectExpr("component", "IF(exists(centre, x -> x != 0), centre, array(1D)) AS centre")
+
+
+def _map_all_pairs(
+    left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Let every `node` on the left meet every one on the right that has the same key, in exactly one tile."""
+    rows, columns = (
+        side.groupBy(key).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS {name}"))
+        for side, name in ((left, "rows"), (right, "columns"))
+    )
+    sizes = rows.join(columns, key)
+    left = join_summary(left, sizes, key).selectExpr(
+        "*", "pmod(xxhash64(node), rows) AS row", "explode(sequence(0L, columns - 1)) AS column"
+    )
+    right = join_summary(right, sizes, key).selectExpr(
+        "*", "explode(sequence(0L, rows - 1)) AS row", "pmod(xxhash64(node), columns) AS column"
+    )
+    # Both sides may stem from one frame, whose columns Spark tells apart only under new aliases.
+    return map_tiles(left.toDF(*left.columns), right.toDF(*right.columns), (key, "row", "column"), work, schema)
+
+
+def _reach_tile(threshold: float, width: int, balls: pa.Table, nodes: pa.Table) -> pa.Table:
+    """The outside nodes that could link with a ball. Two saturated nodes meet only in the lower component's ball."""
+    component, home = balls["node"].to_numpy()[:, None], nodes["component"].to_numpy()
+    cosines = unit_matrix(balls["centre"], width) @ unit_matrix(nodes["vector"], width).T
+    reach = balls["radius"].to_numpy()[:, None] + math.acos(threshold) + _ANGLE_SLACK
+    outside = np.where(nodes["saturated"].to_numpy(), component < home, component != home)
+    ball, near = np.nonzero(outside & ((cosines >= np.cos(reach)) | (reach >= math.pi)))
+    return pa.table({"component": component[ball, 0], "node": nodes["node"].to_numpy()[near]})
+
+
+def _bridge_tile(threshold: float, width: int, members: pa.Table, near: pa.Table) -> pa.Table:
+    """An edge from the members' component to each other one that holds a partner of theirs."""
+    cosines = unit_matrix(members["vector"], width) @ unit_matrix(near["vector"], width).T
+    touched = np.unique(near["home"].to_numpy()[(cosines >= threshold).any(axis=0)])
+    return pa.table({"a": near["component"].to_numpy()[: len(touched)], "b": touched})
 
 
 def _exact_link_counts(members: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -94,13 +186,10 @@ def _exact_link_counts(members: DataFrame, threshold: float, width: int) -> Data
     if members.isEmpty():
         return members.selectExpr("node", "0L AS counted")
     members = members.selectExpr("node", "component", "copies", "vector", f"{_NORM.format('vector')} AS norm")
-    sums = members.select("component", "norm", F.posexplode("vector")).groupBy("component", "pos")
-    sums = sums.agg(F.expr("sum(try_divide(col, norm)) AS total")).groupBy("component")
-    centres = sums.agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"))
     product = "aggregate(zip_with(vector, centre, (x, y) -> coalesce(x * y, 0)), 0D, (total, x) -> total + x)"
     least_cosine = number(math.sqrt((1 + threshold) / 2) + 1e-9)
     is_core = f"{product} > {least_cosine} * norm * {_NORM.format('centre')} AND norm > 0 AS core"
-    members = join_summary(members, centres, "component")
+    members = join_summary(members, _centres(members), "component")
     members = materialize(members.selectExpr("node", "component", "copies", "vector", is_core))
 
     sizes = members.groupBy("component").agg(

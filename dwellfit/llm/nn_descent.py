@@ -72,9 +72,9 @@ class NeighbourDescent:
 
     def run(self, nodes: DataFrame, width: int) -> NeighbourGraph:
         """Find the links among rows of unique `node`, `scope` and non-zero `vector`. Only equal scopes can link."""
-        panel = nodes.orderBy(F.expr(ticket("node", "audit", self.seed))).limit(self.audit_rows).toArrow()
-        panel = nodes.sparkSession.sparkContext.broadcast(_Panel.of(panel, width))
-        expected = materialize(self._true_link_counts(nodes, panel))
+        panel = self._panel(nodes, width)
+        expected = self._true_link_counts(nodes.withColumn("copies", F.lit(1)), panel)
+        expected = materialize(expected.withColumn("expected", F.least("expected", F.lit(self.max_neighbours))))
         bits = F.ceil(F.log2(F.greatest(F.count("*") / self.bucket_rows, F.lit(1)))).alias("bits")
         nodes = join_summary(nodes, nodes.groupBy("scope").agg(bits), "scope")
         nodes = materialize(nodes.select("node", "scope", "bits", "vector"))
@@ -91,11 +91,20 @@ class NeighbourDescent:
                 return NeighbourGraph(links.select("node", "other", saturated), recall, done + 1)
         raise RuntimeError(f"the neighbour graph did not reach its target recall in {self.max_rounds} rounds")
 
+    def audit_counts(self, nodes: DataFrame, width: int) -> float:
+        """The mean share of all its links that an audited node has `found`, a partner counting for its `copies`."""
+        expected = self._true_link_counts(nodes, self._panel(nodes, width))
+        return _mean_share(nodes.select("node", "found"), expected)
+
+    def _panel(self, nodes: DataFrame, width: int) -> Broadcast[_Panel]:
+        drawn = nodes.select("node", "scope", "vector").orderBy(F.expr(ticket("node", "audit", self.seed)))
+        return nodes.sparkSession.sparkContext.broadcast(_Panel.of(drawn.limit(self.audit_rows).toArrow(), width))
+
     def _true_link_counts(self, nodes: DataFrame, panel: Broadcast[_Panel]) -> DataFrame:
-        """How many links each audited node should list."""
+        """Per audited node with links, the `copies` of all nodes that it links with."""
         count = partial(_count_panel_links, panel, self.threshold + _ROUNDING)
-        counts = nodes.mapInArrow(count, "node bigint, links bigint").groupBy("node")
-        return counts.agg(F.least(F.sum("links"), F.lit(self.max_neighbours)).alias("expected"))
+        counts = nodes.select("node", "scope", "vector", "copies").mapInArrow(count, "node bigint, links bigint")
+        return counts.groupBy("node").agg(F.sum("links").alias("expected"))
 
     def _audit(self, links: DataFrame, expected: DataFrame) -> tuple[int, float]:
         """The number of listed links, and the mean share that an audited node with links has found."""
@@ -194,6 +203,11 @@ class _Panel:
         return cls(rows["node"].to_numpy(), rows["scope"].to_numpy(), unit_matrix(rows["vector"], width))
 
 
+def _mean_share(found: DataFrame, expected: DataFrame) -> float:
+    shares = expected.join(found, "node", "left").selectExpr("least(coalesce(found, 0) / expected, 1) AS share")
+    return shares.selectExpr("coalesce(avg(share), 1D)").first()[0]
+
+
 def _neighbourhoods(entries: DataFrame) -> DataFrame:
     """Both ends of an entry go to the cells of both ends."""
     ends = entries.selectExpr("explode(array(node, other)) AS pivot", "array(node, other) AS ends", "joined")
@@ -223,9 +237,10 @@ def _count_panel_links(
 ) -> Iterator[pa.RecordBatch]:
     audited, links = panel.value, np.zeros(len(panel.value.nodes), np.int64)
     for batch in batches:
+        copies = batch["copies"].to_numpy().astype(np.int64)
         for first in range(0, len(batch), 1024):
             rows = _Panel.of(batch.slice(first, 1024), audited.vectors.shape[1])
             one, other = np.nonzero(audited.vectors @ rows.vectors.T >= threshold)
             linked = (audited.scopes[one] == rows.scopes[other]) & (audited.nodes[one] != rows.nodes[other])
-            links += np.bincount(one[linked], minlength=len(links))
+            np.add.at(links, one[linked], copies[first + other[linked]])
     yield pa.record_batch({"node": audited.nodes[links > 0], "links": links[links > 0]})

@@ -120,6 +120,31 @@ def test_tight_clumps_that_link_with_each_other_form_one_group(spark):
     assert found.where("n_links = 599 AND component_id = 0").count() == 600
 
 
+def touching_groups(groups, size, width=24):
+    """Tight groups along a circle. Each has a member 7 degrees to either side, and only those link across groups."""
+    angles = np.radians(np.add.outer(35 * np.arange(groups), [-7, 7, *[0] * (size - 2)])).ravel()
+    noise = 0.002 * np.random.default_rng(8).normal(size=(len(angles), width - 2))
+    return np.column_stack([np.cos(angles), np.sin(angles), noise])
+
+
+def test_large_groups_that_touch_through_one_pair_are_merged_within_their_label(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "TILE_ROWS", 400)
+    vectors, labels = touching_groups(4, 1000), np.repeat([0, 0, 0, 1], 1000)
+    linked = true_links(vectors, labels, 0.93)
+    assert linked[:1000, 1000:].sum() == linked[:2000, 2000:].sum() == 1
+    rows = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    found = fetch(near_duplicate_vectors(rows, NeighbourDescent(0.93), within="label"), "vec_id")
+    assert found["vec_id"][found["kept"]].tolist() == [0, 3000]
+    assert (found["component_id"] == 3000 * labels).all() and (found["n_links"] == linked.sum(axis=1)).all()
+    assert set(found["audited_recall"]) == {1.0}
+
+
+def test_counts_are_audited_against_all_links_however_short_the_lists(spark):
+    rows = ((n, 0, vector, 2, 100) for n, vector in enumerate(clusters(9, [201], spread=0.02).tolist()))
+    nodes = small_table(spark, rows, "node bigint, scope bigint, vector array<double>, copies bigint, found bigint")
+    assert NeighbourDescent(0.93).audit_counts(nodes, 24) == 0.25
+
+
 def test_odd_vectors_and_labels_link_with_nothing(spark):
     lonely = [(vector, 0) for vector in [*UNUSABLE, [0.0, 0.0], []]] * 2 + [([1.0, 0.0], None)] * 2 + [([1.0, 0.0], 1)]
     rows = [(n, *row) for n, row in enumerate(lonely)]
