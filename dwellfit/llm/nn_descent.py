@@ -40,7 +40,8 @@ _ROUNDING = 1e-12
 class NeighbourGraph:
     """The entries at or above the threshold as `node`, `other` and `saturated`, and the recall that was measured.
 
-    A node is saturated if even its longest list holds nothing but links, so that it may have more.
+    A node is saturated if even its longest list holds nothing but links, so that it may have more. The recall is that
+    of the links between unsaturated nodes; those of a saturated node are left to an exact comparison.
     """
 
     links: DataFrame
@@ -53,9 +54,9 @@ class NeighbourDescent:
     """Lists start with `neighbours` places, and double, up to `max_neighbours`, whenever links fill them.
 
     A round joins `joined_neighbours` entries of each list and `seed_tables` buckets of about `bucket_rows` rows per
-    node. `audit_rows` random nodes are compared with all rows by brute force. Rounds go on until the graph has
-    settled and holds `target_recall` of the links that their lists have room for; if `max_rounds` are not enough,
-    the search fails.
+    node. Rounds go on until the links between unsaturated nodes have settled, and `audit_rows` random ones of these
+    nodes list `target_recall` of what brute force finds among them; if `max_rounds` are not enough, the search fails.
+    Saturated nodes count in neither test, so a large group of near copies cannot end the search for the other rows.
     """
 
     threshold: float
@@ -73,22 +74,34 @@ class NeighbourDescent:
     def run(self, nodes: DataFrame, width: int) -> NeighbourGraph:
         """Find the links among rows of unique `node`, `scope` and non-zero `vector`. Only equal scopes can link."""
         panel = self._panel(nodes, width)
-        expected = self._true_link_counts(nodes.withColumn("copies", F.lit(1)), panel)
-        expected = materialize(expected.withColumn("expected", F.least("expected", F.lit(self.max_neighbours))))
         bits = F.ceil(F.log2(F.greatest(F.count("*") / self.bucket_rows, F.lit(1)))).alias("bits")
         nodes = join_summary(nodes, nodes.groupBy("scope").agg(bits), "scope")
         nodes = materialize(nodes.select("node", "scope", "bits", "vector"))
 
         lists = nodes.selectExpr("node", "node AS other", "0D AS merit", "false AS joined", "0D AS bar").limit(0)
-        found = 0
+        is_link = F.col("merit") >= self.threshold
+        is_saturated = F.coalesce(F.col("bar") >= self.threshold, F.lit(False))
+        expected, audited_without = None, None
         for done in range(self.max_rounds):
-            lists = materialize(self._refined(lists, nodes, panel, done))
-            links, before = lists.where(F.col("merit") >= self.threshold), found
-            found, recall = self._audit(links, expected)
-            _log.info("round %d: %d list entries are links, audited recall %.4f", done + 1, found, recall)
-            if done and recall >= self.target_recall and found <= before * (1 + SETTLED_GROWTH):
-                saturated = F.coalesce(F.col("bar") >= self.threshold, F.lit(False)).alias("saturated")
-                return NeighbourGraph(links.select("node", "other", saturated), recall, done + 1)
+            earlier, lists = lists, materialize(self._refined(lists, nodes, panel, done))
+            if not done:
+                continue
+            saturated = materialize(lists.where(is_saturated).select("node").distinct())
+            links, known = (_links_outside(each.where(is_link), saturated) for each in (lists, earlier))
+            found, before = links.count(), known.count()
+            _log.info("round %d: %d list entries link unsaturated nodes, %d before", done + 1, found, before)
+            if found > before * (1 + SETTLED_GROWTH):
+                continue
+            # A saturated node stays so, which makes an audit valid for as long as their number is the same.
+            if (left_out := saturated.count()) != audited_without:
+                rest = nodes.join(saturated, "node", "left_anti").withColumn("copies", F.lit(1))
+                expected = materialize(self._true_link_counts(rest, self._panel(rest, width) if left_out else panel))
+                audited_without = left_out
+            recall = _mean_share(links.groupBy("node").agg(F.count("*").alias("found")), expected)
+            _log.info("round %d: audited recall %.4f", done + 1, recall)
+            if recall >= self.target_recall:
+                entries = lists.where(is_link).select("node", "other", is_saturated.alias("saturated"))
+                return NeighbourGraph(entries, recall, done + 1)
         raise RuntimeError(f"the neighbour graph did not reach its target recall in {self.max_rounds} rounds")
 
     def audit_counts(self, nodes: DataFrame, width: int) -> float:
@@ -106,12 +119,6 @@ class NeighbourDescent:
         counts = nodes.select("node", "scope", "vector", "copies").mapInArrow(count, "node bigint, links bigint")
         return counts.groupBy("node").agg(F.sum("links").alias("expected"))
 
-    def _audit(self, links: DataFrame, expected: DataFrame) -> tuple[int, float]:
-        """The number of listed links, and the mean share that an audited node with links has found."""
-        shares = "IF(expected IS NOT NULL, least(coalesce(count, 0) / expected, 1), NULL)"
-        counts = links.groupBy("node").count().join(expected, "node", "full")
-        return counts.selectExpr("coalesce(sum(count), 0)", f"coalesce(avg({shares}), 1D)").first()
-
     def _refined(self, lists: DataFrame, nodes: DataFrame, panel: Broadcast[_Panel], done: int) -> DataFrame:
         """One round. An entry is `joined` once it has been used, and `bar` is the last merit in a full list."""
         turn = F.row_number().over(Window.partitionBy("node").orderBy("joined", F.desc("merit"), "other"))
@@ -203,6 +210,11 @@ class _Panel:
         return cls(rows["node"].to_numpy(), rows["scope"].to_numpy(), unit_matrix(rows["vector"], width))
 
 
+def _links_outside(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links with neither end among the given nodes."""
+    return links.join(nodes, "node", "left_anti").join(nodes.toDF("other"), "other", "left_anti")
+
+
 def _mean_share(found: DataFrame, expected: DataFrame) -> float:
     shares = expected.join(found, "node", "left").selectExpr("least(coalesce(found, 0) / expected, 1) AS share")
     return shares.selectExpr("coalesce(avg(share), 1D)").first()[0]

@@ -145,6 +145,17 @@ def test_counts_are_audited_against_all_links_however_short_the_lists(spark):
     assert NeighbourDescent(0.93).audit_counts(nodes, 24) == 0.25
 
 
+def test_a_large_group_of_near_copies_does_not_end_the_search_for_other_pairs(spark):
+    planes = np.linalg.qr(np.random.default_rng(10).normal(size=(40, 24, 2))).Q
+    pairs = np.vstack([planes[:, :, 0], planes @ [0.94, math.sqrt(1 - 0.94**2)]])
+    vectors = np.vstack([pairs, clusters(11, [3000], spread=0.001)])
+    rows = ((n, int(n < len(pairs)), vector) for n, vector in enumerate(vectors.tolist()))
+    nodes = small_table(spark, rows, "node bigint, scope bigint, vector array<double>")
+    graph = NeighbourDescent(0.93, seed_tables=1, bucket_rows=1).run(nodes, 24)
+    share = graph.links.where(f"node < {len(pairs)}").count() / true_links(pairs, np.zeros(len(pairs)), 0.93).sum()
+    assert share >= 0.98 and graph.recall == pytest.approx(share)
+
+
 def test_odd_vectors_and_labels_link_with_nothing(spark):
     lonely = [(vector, 0) for vector in [*UNUSABLE, [0.0, 0.0], []]] * 2 + [([1.0, 0.0], None)] * 2 + [([1.0, 0.0], 1)]
     rows = [(n, *row) for n, row in enumerate(lonely)]
