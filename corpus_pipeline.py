@@ -19,10 +19,16 @@ from dwellfit.sources.tables import write_new_table
 # Texts that switch between known languages lie far above this, and texts in an unknown script far below.
 MIN_LANGUAGE_CERTAINTY = 0.25
 
+# Clean texts lie near 1, or somewhat lower if they are short and hold codes. Random letters lie near 0.3.
+MIN_LANGUAGE_FAMILIARITY = 0.65
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is null or has no letter, and those whose words fit no learned language."""
-    return language_model(docs).keep(docs, MIN_LANGUAGE_CERTAINTY)
+    """Drop documents whose text is null or has no letter, and those whose script or spelling fits no learned language.
+
+    A text of a few letters stays, and so may one in another language that is spelt much like the learned ones.
+    """
+    return language_model(docs).keep(docs, MIN_LANGUAGE_CERTAINTY, min_familiarity=MIN_LANGUAGE_FAMILIARITY)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from dwellfit.llm.chains import forward_backward
 from dwellfit.llm.ragged import bounds_of, owners, portions, ranges, row_sums, run_starts
 from dwellfit.llm.samples import labelled_sample
 from dwellfit.llm.texts import BLOCK_BYTES, WordMemo, cut_strings, filter_by_text, keyed_texts, map_texts
-from dwellfit.llm.word_features import FEATURE_BITS, Lexicon, Spellings, word_features
+from dwellfit.llm.word_features import FEATURE_BITS, Lexicon, Orthography, Spellings, word_features
 
 UNDETERMINED = "und"
 
@@ -33,6 +33,9 @@ _PASSAGE = r"(?s).{1,200}\S{0,40}"
 # No word rules a language out by more than this, in natural logarithms, so that probabilities never vanish.
 _STRONGEST_EVIDENCE = 60.0
 
+# Every text is credited with this many familiar letters, so that one odd word cannot condemn a short one.
+_CREDITED_LETTERS = 10
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -44,6 +47,7 @@ class LanguageModel:
     lexicon: Lexicon
     weights: np.ndarray
     transitions: np.ndarray
+    orthography: Orthography
 
     def identify(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Per row: the key, `lang_pred`, `score`, `certainty` and `spans`. The text is the only input.
@@ -60,11 +64,22 @@ class LanguageModel:
         return map_texts(keyed_texts(documents, key, text), self._identify_block, schema, self._block_bytes)
 
     def keep(
-        self, documents: DataFrame, min_certainty: float, languages: Collection[str] | None = None, text: str = "text"
+        self,
+        documents: DataFrame,
+        min_certainty: float,
+        languages: Collection[str] | None = None,
+        text: str = "text",
+        min_familiarity: float = 0.0,
     ) -> DataFrame:
-        """The rows of at least that certainty whose `lang_pred` is one of the given languages; by default, any."""
+        """The rows of at least that certainty whose `lang_pred` is one of the given languages; by default, any.
+
+        Certainty only weighs the learned languages against each other, so it stays high for any text in their script.
+        Familiarity does fall for such a text: it is the share of letters that end a learned trigram, divided by the
+        floor that held-out documents of the text's languages reach. Clean text has about 1 or more.
+        """
         wanted = [languages is None or name in languages for name in self.languages]
-        return filter_by_text(documents, text, partial(self._accepts, min_certainty, wanted), self._block_bytes)
+        accepts = partial(self._accepts, min_certainty, min_familiarity, wanted)
+        return filter_by_text(documents, text, accepts, self._block_bytes)
 
     @property
     def _block_bytes(self) -> int:
@@ -72,33 +87,36 @@ class LanguageModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._describe, pa.list_(pa.float32(), len(self.languages) + 2), portion_bytes=2**17)
+        return WordMemo(self._describe, pa.list_(pa.float32(), len(self.languages) + 3), portion_bytes=2**17)
 
     def _describe(self, words: pa.Array) -> pa.Array:
-        """Per word: its potential for each language, its number of letters, and how many are in the alphabet."""
+        """Per word: its potential for each language, and its letters: in known trigrams, in all, in the alphabet."""
         spellings = Spellings.of(words)
         potentials = _potentials(self.weights, *word_features(spellings, self.lexicon), len(words))
         familiar = row_sums(np.isin(spellings.letters, self.alphabet), bounds_of(spellings.lengths))
-        rows = np.column_stack([potentials, spellings.lengths, familiar]).astype(np.float32)
+        covered = self.orthography.covered_letters(spellings)
+        rows = np.column_stack([potentials, covered, spellings.lengths, familiar]).astype(np.float32)
         return pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1])
 
     def _label(self, strings: pa.Array) -> _Labelling:
         words, word_bounds = _words(strings)
-        described = self._memo(words).values.to_numpy().reshape(len(words), len(self.languages) + 2)
+        described = self._memo(words).values.to_numpy().reshape(len(words), len(self.languages) + 3)
         has_learned = self.languages != (UNDETERMINED,)
         spelt = np.flatnonzero(described[:, -2] * has_learned)
         bounds, described = np.searchsorted(spelt, word_bounds), described.take(spelt, axis=0)
-        chances, _ = forward_backward(described[:, :-2], np.diff(bounds), self.shares, np.exp(self.transitions))
-        return _Labelling(words, word_bounds, spelt, bounds, described[:, -2], described[:, -1], chances)
+        chances, _ = forward_backward(described[:, :-3], np.diff(bounds), self.shares, np.exp(self.transitions))
+        return _Labelling(words, word_bounds, spelt, bounds, *described[:, -3:].T, chances)
 
     def _identify_block(self, keys: pa.Array, strings: pa.Array) -> tuple:
         labelling, names = self._label(strings), pa.array([*self.languages, UNDETERMINED])
         winners, scores, certainties = labelling.vote()
         return keys, names.take(winners), scores, certainties, labelling.spans(names)
 
-    def _accepts(self, min_certainty: float, wanted: list[bool], strings: pa.Array) -> np.ndarray:
-        winners, _, certainties = self._label(strings).vote()
-        return np.append(wanted, False)[winners] & (certainties >= min_certainty)
+    def _accepts(self, certainty: float, familiarity: float, wanted: list[bool], strings: pa.Array) -> np.ndarray:
+        labelling = self._label(strings)
+        winners, _, certainties = labelling.vote()
+        is_familiar = labelling.familiarity(self.orthography.floors) >= familiarity
+        return np.append(wanted, False)[winners] & (certainties >= certainty) & is_familiar
 
 
 @dataclass(frozen=True)
@@ -109,6 +127,7 @@ class _Labelling:
     word_bounds: np.ndarray
     spelt: np.ndarray
     spelt_bounds: np.ndarray
+    covered_letters: np.ndarray
     letters: np.ndarray
     familiar_letters: np.ndarray
     chances: np.ndarray
@@ -121,6 +140,12 @@ class _Labelling:
         winners = np.where(shares.any(axis=1), shares.argmax(axis=1), shares.shape[1])
         return winners, shares.max(axis=1), (right / letters).round(9)
 
+    def familiarity(self, floors: np.ndarray) -> np.ndarray:
+        """Per text: its letters in known trigrams, against the number that the floors of its words' languages give."""
+        covered = row_sums(self.covered_letters.astype(np.float64), self.spelt_bounds)
+        expected = row_sums(self.chances @ floors * self.letters, self.spelt_bounds)
+        return ((covered + _CREDITED_LETTERS) / (expected + _CREDITED_LETTERS)).round(9)
+
     def spans(self, names: pa.Array) -> pa.Array:
         """Per text, its runs of words whose likeliest language is the same."""
         text, label = owners(np.diff(self.spelt_bounds)), self.chances.argmax(axis=1)
@@ -155,15 +180,17 @@ class LanguageLearner:
         sample, sizes = labelled_sample(keyed_texts(documents, key, text), labels, self.documents_per_language)
         drawn = f"transform(regexp_extract_all(text, r'{_PASSAGE}', 0), part -> struct(xxhash64(key, part), part))"
         chosen = f"explode(slice(sort_array({drawn}).part, 1, {self.passages_per_document})) AS passage"
-        passages = sample.selectExpr("label", chosen).toArrow()
+        passages = sample.selectExpr("key", "label", chosen).toArrow()
         passages = passages.sort_by([("label", "ascending"), ("passage", "ascending")])
 
         sizes = sizes or {UNDETERMINED: 1}
         words, bounds = _words(passages["passage"].cast(pa.large_string()).combine_chunks())
         languages = pc.index_in(passages["label"], pa.array(list(sizes), passages["label"].type)).to_numpy()
         shares = np.array(list(sizes.values())) / sum(sizes.values())
-        learned = self._learn(words, np.repeat(languages, np.diff(bounds)), len(sizes))
-        return LanguageModel(tuple(sizes), shares, *learned)
+        _, sources = np.unique(passages["key"].to_numpy(), return_inverse=True)
+        sources, languages = (np.repeat(each, np.diff(bounds)) for each in (sources, languages))
+        orthography = Orthography.learn(words, sources, languages, len(sizes))
+        return LanguageModel(tuple(sizes), shares, *self._learn(words, languages, len(sizes)), orthography)
 
     def _learn(self, words: pa.Array, labels: np.ndarray, languages: int) -> tuple:
         """The alphabet, the lexicon, and the weights of features and of transitions."""

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dwellfit.llm.ragged import bounds_of, owners
+from dwellfit.llm.ragged import bounds_of, owners, ranges
 from dwellfit.llm.texts import SEPARATOR, hash_spans, joined_points, scramble
 
 FEATURE_BITS = 18
@@ -19,6 +19,11 @@ LONGEST_AFFIX = 4
 LEXICON_MIN_COUNT = 3
 PURITY_LEVELS = 4
 
+# The share of a language's own documents that may be spelt more oddly than its floor.
+FLOOR_QUANTILE = 0.01
+
+_CODE_POINT_BITS = 21
+
 _NGRAM, _PREFIX, _SUFFIX, _LEXICON = np.arange(1, 5, dtype=np.uint64) << np.uint64(40)
 
 
@@ -42,6 +47,46 @@ class Spellings:
         bounds = self.letters.itemsize * bounds_of(self.lengths)
         return hash_spans(self.letters.view(np.uint8), bounds[:-1], bounds[1:])
 
+    def trigrams(self) -> np.ndarray:
+        """Each letter with up to two before it in its word, as one integer."""
+        letters, place = self.letters.astype(np.int64), ranges(0, self.lengths)
+        return sum((np.roll(letters, back) * (place >= back)) << (_CODE_POINT_BITS * back) for back in range(3))
+
+
+@dataclass(frozen=True)
+class Orthography:
+    """The letter trigrams that were seen, and per language a floor for the share of a text's letters that they cover.
+
+    A floor is calibrated by holding out each document in turn, so it is low for a language with few examples or a
+    large script, whose clean texts are full of new trigrams.
+    """
+
+    trigrams: np.ndarray
+    floors: np.ndarray
+
+    @classmethod
+    def learn(cls, words: pa.Array, documents: np.ndarray, labels: np.ndarray, languages: int) -> Orthography:
+        """From the occurrences of words, and the number of the document and the language of each."""
+        seen, floors = [], np.zeros(languages)
+        for language in range(languages):
+            own = np.flatnonzero(labels == language)
+            spellings = Spellings.of(words.take(own))
+            distinct, trigram = np.unique(spellings.trigrams(), return_inverse=True)
+            seen.append(distinct)
+            if len(distinct):
+                document = np.repeat(documents[own], spellings.lengths)
+                users = np.bincount(np.unique(document * len(distinct) + trigram) % len(distinct))
+                letters, covered = np.bincount(document), np.bincount(document, users[trigram] > 1)
+                shares = covered[letters > 0] / letters[letters > 0]
+                floors[language] = np.quantile(shares, FLOOR_QUANTILE, method="lower")
+        return cls(np.unique(np.concatenate(seen)), floors)
+
+    def covered_letters(self, spellings: Spellings) -> np.ndarray:
+        """How many letters of each word end a trigram that was seen."""
+        trigrams = spellings.trigrams()
+        is_seen = np.append(self.trigrams, -1)[np.searchsorted(self.trigrams, trigrams)] == trigrams
+        return np.diff(bounds_of(is_seen)[bounds_of(spellings.lengths)])
+
 
 @dataclass(frozen=True)
 class Lexicon:

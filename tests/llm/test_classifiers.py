@@ -79,6 +79,14 @@ def test_rows_are_kept_by_language_and_certainty_without_a_key(spark, two_langua
     assert two_languages.keep(rows, 0.9, ["north"]).collect() == rows.take(1)
 
 
+def test_a_language_with_a_large_script_is_not_rejected_for_its_new_trigrams(spark):
+    # A made-up language of 500 characters.
+    chance, script = random.Random(2), [chr(0x4E00 + n) for n in range(500)]
+    rows = documents(spark, ["".join(chance.choices(script, k=150)) for _ in range(60)]).withColumn("lang", F.lit("x"))
+    model = LanguageLearner().fit(rows.where(~is_held_out("doc_id")))
+    assert model.keep(rows, 0.25, min_familiarity=0.65).count() == 60
+
+
 def test_held_out_languages_are_identified(sample, corpus):
     found = sample.run(jobs.identify_languages, "doc_id")
     assert found["held_out"].tolist() == [zlib.crc32(str(key).encode()) % 3 == 1 for key in corpus["doc_id"]]

@@ -1,6 +1,7 @@
 """The corpus pipeline, on the sample corpus with a few made-up documents added."""
 
 import random
+import string
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,8 @@ import pytest
 
 import corpus_pipeline
 from dwellfit.llm.selecting import one_row_per_key
-from tests.llm.made_up import documents
+from dwellfit.llm.tables import read_corpus_table
+from tests.llm.made_up import documents, prose
 
 
 def copy_tables(sample, folder, change):
@@ -41,6 +43,19 @@ def test_each_stage_removes_what_it_should_and_nothing_comes_back(sample, corpus
     assert good["doc_id"].isin(kept[1]).mean() >= 0.98
 
 
+def test_unknown_languages_in_a_known_script_go_and_no_clean_document_does(sample, corpus, tmp_path):
+    # The gibberish and the unlearned language are made up for the test.
+    chance = random.Random(0)
+    gibberish = " ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(60))
+    unlearned = prose(chance, 60, ("kyy", "sso", "uk", "pii", "hjo", "lma"))
+    rows = [{"doc_id": -1, "text": gibberish}, {"doc_id": -2, "text": unlearned}]
+    copy_tables(sample, tmp_path, lambda name, records: records + rows * (name == "documents"))
+    docs = read_corpus_table(sample.spark, str(tmp_path), "documents")
+    kept = corpus_pipeline.keep_known_languages(sample.spark, docs, str(tmp_path))
+    has_letters = [any(map(str.isalpha, text)) for text in corpus["text"].fillna("")]
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == corpus["doc_id"][has_letters].tolist()
+
+
 def test_empty_tables_pass_through_every_stage(sample, tmp_path):
     copy_tables(sample, tmp_path, lambda name, records: [])
     assert corpus_pipeline.run(sample.spark, str(tmp_path)).count() == 0
