@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether a job holds up on a large cluster."""
 
+import pickle
 import re
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pytest import approx
 
 from dwellfit.dataset import Dataset
 from dwellfit.functions import arrays
-from dwellfit.models import blocks, training
+from dwellfit.models import blocks, growth, training
 from dwellfit.models.blocks import Blocks
 from dwellfit.models.boosting import GradientBoosting
 from dwellfit.models.decision_tree import DecisionTree
@@ -150,3 +151,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_histograms_of_deep_forest_levels_stay_on_the_executors(spark, monkeypatch):
+    columns = [f"DOUBLE(pmod(xxhash64(id, {n}), 1000)) AS x{n}" for n in range(4)]
+    rows = spark.range(20_000).selectExpr("id", *columns).selectExpr("*", "x0 + x1 + x2 + x3 AS y")
+    whole, fetched, collect = training.TrainingSet.whole(Dataset.of(rows, "id", "y")), [], type(rows).collect
+
+    def collect_and_weigh(frame):
+        found = collect(frame)
+        fetched.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", collect_and_weigh)
+    monkeypatch.setattr(growth, "MAX_KEPT_CELLS", 2**12, raising=False)
+    ((model,),) = RandomForest.fit_many([RandomForest(trees=4, max_depth=9, max_bins=64)], whole)
+    assert sum(fetched) < 100 * sum(map(len, model.trees))
