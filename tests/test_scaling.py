@@ -2,6 +2,7 @@
 
 import pickle
 import re
+from functools import reduce
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,6 +20,7 @@ from dwellfit.models.decision_tree import DecisionTree
 from dwellfit.models.forest import RandomForest
 from dwellfit.models.linear import TunedLasso, TunedRidge
 from dwellfit.models.selection import cross_validate
+from dwellfit.models.splitting import Bins
 from dwellfit.models.support_vectors import SupportVectors
 from dwellfit.operators import joins
 from dwellfit.operators.diagnostics import pair_with_labels
@@ -167,3 +169,21 @@ def test_the_histograms_of_deep_forest_levels_stay_on_the_executors(spark, monke
     monkeypatch.setattr(growth, "MAX_KEPT_CELLS", 2**12, raising=False)
     ((model,),) = RandomForest.fit_many([RandomForest(trees=4, max_depth=9, max_bins=64)], whole)
     assert sum(fetched) < 100 * sum(map(len, model.trees))
+
+
+def test_boosting_sums_up_only_the_smaller_side_of_each_split(spark, monkeypatch):
+    data = Dataset.of(spark.range(1000).selectExpr("id", "id % 37 AS a", "id % 11 AS b", "sqrt(id) AS y"), "id", "y")
+    summed, histogram = [], Bins.histogram
+
+    def count_rows(bins, codes, slot, *more):
+        summed.append(len(slot))
+        return histogram(bins, codes, slot, *more)
+
+    def total_here(self, measure, combine=np.add, size=None):
+        measured = map(measure, self.read(self.source.collect()))
+        return [reduce(combine, items) for items in zip(*measured)]
+
+    monkeypatch.setattr(Bins, "histogram", count_rows)
+    monkeypatch.setattr(Blocks, "total", total_here)
+    assert GradientBoosting(trees=1, max_depth=3).fit(data).trees[1].depths.max() == 3
+    assert 1000 < sum(summed) <= 1000 + 2 * 500

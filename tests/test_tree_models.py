@@ -174,3 +174,15 @@ def test_sampling_follows_the_seed_and_not_the_row_order(spark, awkward, learner
 def test_one_training_row_is_enough(spark, learner):
     data = dataset(spark, "x double, kind string, y double", [(1.0, "a", 4.0), (None, "b", None)])
     assert fetch(learner.fit(data).predict(data)).prediction.tolist() == approx([4.0, 4.0])
+
+
+@pytest.mark.parametrize("rows, slots", [(0, 2), (50, 1), (30_000, 1), (30_000, 5)])
+def test_columns_counted_together_give_the_histogram_of_each(rows, slots):
+    rng, sizes = np.random.default_rng(0), [256, 10, 1, 33, 7, 3, 2]
+    starts, codes = np.cumsum([0, *sizes]), np.array([rng.integers(size, size=rows) for size in sizes], np.uint8)
+    slot, amount, expected = rng.integers(slots, size=rows), rng.normal(size=rows), np.zeros((2, slots, starts[-1]))
+    for start, line in zip(starts, codes):
+        np.add.at(expected, (0, slot, start + line), 1)
+        np.add.at(expected, (1, slot, start + line), amount)
+    bins = Bins(None, starts, *np.zeros((2, starts[-1])))
+    assert bins.histogram(codes, slot, slots, [None, amount]) == approx(expected, abs=1e-9)
