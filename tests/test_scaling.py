@@ -187,3 +187,12 @@ def test_boosting_sums_up_only_the_smaller_side_of_each_split(spark, monkeypatch
     monkeypatch.setattr(Blocks, "total", total_here)
     assert GradientBoosting(trees=1, max_depth=3).fit(data).trees[1].depths.max() == 3
     assert 1000 < sum(summed) <= 1000 + 2 * 500
+
+
+def test_stored_blocks_fill_whole_waves_of_tasks(spark):
+    slots = spark.sparkContext.defaultParallelism
+    numbers = Blocks.scan(spark.range(0, 200_000, 1, slots + 1), tasks=slots + 1, width=40_000)
+    with numbers.map(len).materialized().cached() as stored:
+        per_task = stored.source.mapPartitions(lambda sizes: [sum(sizes)]).collect()
+    assert len(per_task) == stored.tasks and len(per_task) % slots == 0
+    assert sum(per_task) == 200_000 and max(per_task) < 1.5 * min(per_task)
