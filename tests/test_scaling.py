@@ -13,7 +13,7 @@ from pytest import approx
 
 from dwellfit.dataset import Dataset
 from dwellfit.functions import arrays
-from dwellfit.models import blocks, growth, training
+from dwellfit.models import blocks, growth, support_vectors, training
 from dwellfit.models.blocks import Blocks
 from dwellfit.models.boosting import GradientBoosting
 from dwellfit.models.decision_tree import DecisionTree
@@ -196,3 +196,26 @@ def test_stored_blocks_fill_whole_waves_of_tasks(spark):
         per_task = stored.source.mapPartitions(lambda sizes: [sum(sizes)]).collect()
     assert len(per_task) == stored.tasks and len(per_task) % slots == 0
     assert sum(per_task) == 200_000 and max(per_task) < 1.5 * min(per_task)
+
+
+def test_kernel_fits_on_many_rows_reuse_their_curvature_and_reach_the_same_minimum(spark, monkeypatch):
+    draws = [f"pmod(xxhash64(id, {n}), 1000) / 250D AS {name}" for n, name in enumerate(["a", "b", "noise"])]
+    rows = spark.range(8000).selectExpr("id", *draws).selectExpr("id", "a", "b", "10 * sin(a) + b * b + noise AS y")
+    whole, table = training.TrainingSet.whole(Dataset.of(rows, "id", "y")), rows.toArrow()
+    learners = [SupportVectors(gamma=gamma, landmarks=16) for gamma in (0.1, 1.0)]
+    curvatures, measure = [], support_vectors._measure_bounds
+
+    def count_curvatures(*arguments):
+        measured = measure(*arguments)
+        curvatures.extend(sums[0].size > 0 for sums in measured)
+        return measured
+
+    def errors() -> list[float]:
+        fitted = SupportVectors.fit_many(learners, whole)
+        return [np.abs(model.predict_batch(table) - table["y"].to_numpy()).mean() for (model,) in fitted]
+
+    monkeypatch.setattr(support_vectors, "_measure_bounds", count_curvatures)
+    found = errors()
+    assert not all(curvatures)
+    monkeypatch.setattr(support_vectors, "STEADY_AFTER_PASSES", support_vectors.MAX_PASSES)
+    assert found == approx(errors(), rel=1e-3)
