@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,8 @@ class MllibRegressor(Learner):
         """One part at a time is prepared and cached, and all candidates are fitted on it side by side."""
         scaled, label, models = learners[0].scaled, f"DOUBLE({ident(training.data.label)}) AS label", []
         for part, preparation in enumerate(training.preparations):
-            examples = _with_features(training.part(part), preparation, scaled).selectExpr("features", label).persist()
+            prepared = _compressed(_with_features(training.part(part), preparation, scaled), preparation.width)
+            examples = prepared.selectExpr("features", label).persist()
             try:
                 fits = [partial(learner.estimator.copy().fit, examples) for learner in learners]
                 fitted = concurrently(training.data.spark, fits)
@@ -70,3 +72,10 @@ class MllibRegressor(Learner):
 
 def _with_features(data: Dataset, preparation: Preparation, scaled: bool) -> DataFrame:
     return data.rows.withColumn("features", array_to_vector(F.expr(preparation.feature_array(scaled))))
+
+
+def _compressed(rows: DataFrame, width: int) -> DataFrame:
+    """Make the `features` sparse where that is smaller, so that no pass of a fit reads or multiplies the zeros."""
+    sized = rows.withMetadata("features", {"ml_attr": {"num_attrs": width}})
+    assembler = VectorAssembler(inputCols=["features"], handleInvalid="keep")
+    return assembler.transform(sized).drop("features").withColumnRenamed(assembler.getOutputCol(), "features")

@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pytest import approx
 
 from dwellfit.models.boosting import GradientBoosting
+from dwellfit.models.mllib import MllibRegressor
 from dwellfit.models.selection import holdout_metrics, parameter_grid
 from dwellfit.models.training import TrainingSet
 from dwellfit.plans import lineup, tuning
@@ -13,7 +14,7 @@ from dwellfit.sources import model_store
 from dwellfit.sources.tables import read_appraisals, read_listings
 from tests import brute_force
 from tests.brute_force import Encoder
-from tests.helpers import fetch
+from tests.helpers import dataset, fetch
 
 
 def fold_error(learner, tables, fold: int) -> float:
@@ -79,3 +80,12 @@ def test_another_regressor_needs_only_other_arguments(spark, awkward):
     assert found.chosen.tolist() == [True, False]
     train, test = awkward.priced().query("price > 0"), awkward.priced("appraisals")
     assert found.test_rmse[0] == approx(brute_force.metrics(test.price, brute_force.linear_prices(train, test))[1])
+
+
+def test_a_supplied_regressor_is_not_handed_the_zeros_of_wide_categories(spark, monkeypatch):
+    data = dataset(spark, "x double, town string, y double", [(float(n), f"t{n % 30}", 2.0 * n) for n in range(90)])
+    handed, fit = [], LinearRegression.fit
+    monkeypatch.setattr(LinearRegression, "fit", lambda self, rows: handed.extend(rows.collect()) or fit(self, rows))
+    model = MllibRegressor(LinearRegression()).fit(data)
+    assert len(handed) == 90 and all(len(row.features) == 30 and len(row.features.values) <= 2 for row in handed)
+    assert fetch(model.predict(data), "x").prediction.to_numpy() == approx(2.0 * np.arange(90), abs=1e-6)
