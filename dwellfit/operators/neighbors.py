@@ -31,7 +31,8 @@ from dwellfit.functions.sql import ident, named, number_array
 from dwellfit.operators.preparation import Preparation
 from dwellfit.runtime import materialize, task_slots
 
-ROWS_PER_GROUP = 2**19
+# A task holds one group at a time, of about so many points and so many probes at most, and needs several copies of it.
+ROWS_PER_GROUP = 2**17
 GROUPS_PER_TASK = 4
 MIN_CELLS, MAX_CELLS = 16, 2**17
 SAMPLE_PER_CELL = 32
@@ -111,10 +112,10 @@ class NeighborSearch:
 
     @cached_property
     def _cells(self) -> KdTree:
-        """Cells from a bounded sample of distinct places. Every cell holds at least one point."""
+        """Cells from the distinct places of a bounded sample of rows. Every cell holds at least one point."""
         cells = min(max(2 * self.count // ROWS_PER_GROUP, MIN_CELLS), MAX_CELLS)
         size = max(cells * SAMPLE_PER_CELL, MIN_SAMPLE)
-        drawn = f"shiftrightunsigned(xxhash64(place), 11) < {min(size / self.count, 1.0) * 2**53:.0f}L"
+        drawn = f"shiftrightunsigned(xxhash64(id), 11) < {min(size / self.count, 1.0) * 2**53:.0f}L"
         sample = self._placed(self.points).where(drawn).select("place").distinct().toArrow()
         places = as_matrix(sample["place"], len(self.preparation.columns)).T
         if not places.size:

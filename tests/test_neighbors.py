@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
+from dwellfit.dataset import Dataset
 from dwellfit.functions.kd_tree import PointIndex
 from dwellfit.models.nearest_neighbors import NearestNeighbors
 from dwellfit.operators import neighbors
@@ -82,3 +83,9 @@ def test_the_index_inside_a_task_agrees_with_indicator_distances(seed, count, k,
     index = PointIndex(places[:, 40:], np.arange(count), np.zeros(count), numbers=2, k=k)
     _, found, _ = index.search(places[:, :40], np.full(40, np.inf))
     assert index.ids[found].tolist() == brute_force.neighbors(dense[40:], dense[:40], k)[0].ravel().tolist()
+
+
+def test_cells_stay_even_when_every_place_has_many_copies(spark):
+    points = Dataset.of(spark.range(100_000).selectExpr("id", "id % 1000 AS x", "1D AS y"), "id", "y")
+    _, layout = NearestNeighbors().fit(points).search._route(points, 5)
+    assert layout.probe_counts.sum() == 100_000 and layout.probe_counts.max() < 25_000
