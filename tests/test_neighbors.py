@@ -89,3 +89,12 @@ def test_cells_stay_even_when_every_place_has_many_copies(spark):
     points = Dataset.of(spark.range(100_000).selectExpr("id", "id % 1000 AS x", "1D AS y"), "id", "y")
     _, layout = NearestNeighbors().fit(points).search._route(points, 5)
     assert layout.probe_counts.sum() == 100_000 and layout.probe_counts.max() < 25_000
+
+
+def test_finished_probes_are_stored_without_their_neighbours(spark, monkeypatch):
+    points = dataset(spark, "x double, y double", [(float(n), float(n)) for n in range(600)])
+    stored, materialize = [], neighbors.materialize
+    monkeypatch.setattr(neighbors, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    found = fetch(NearestNeighbors(3).fit(points).predict(points), "x")
+    assert found.prediction.tolist() == [1, *range(1, 599), 598]
+    assert 0 < stored[-1].where("neighbors IS NOT NULL").count() < 60
