@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 
@@ -21,6 +22,10 @@ REACH = 2 * 10.0**-DECIMALS
 
 POINTS_PER_LEAF = 160
 
+# A search measures so many pairs at a time, and ranks what it has found once so many pairs more have piled up.
+PAIRS_AT_ONCE = 2**17
+SPARE_PAIRS = 2**18
+
 
 @dataclass(frozen=True)
 class KdTree:
@@ -83,22 +88,28 @@ class PointIndex:
 
     def search(self, places: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each place's k nearest points within its radius, as `(place, point, distance)` in rank order."""
-        radius, nearest, found = radius.copy(), np.full((len(radius), self.k), np.inf), []
-
-        def compare(leaf: int, rows: np.ndarray) -> None:
+        radius, nearest, found, piled_up = radius.copy(), np.full((len(radius), self.k), np.inf), [], 0
+        for leaf, rows in self._meetings(places, radius):
             distances = self._distances(places.take(rows, axis=1), leaf)
             nearest[rows] = np.partition(np.hstack([nearest[rows], distances]), self.k - 1, axis=1)[:, : self.k]
             radius[rows] = np.minimum(radius[rows], nearest[rows, -1])
             row, member = np.nonzero(distances <= radius[rows, None] + REACH)
             found.append((rows[row], self.members[leaf][member], distances[row, member]))
+            piled_up += len(row)
+            if piled_up > 2 * nearest.size + SPARE_PAIRS:
+                found, piled_up = [self._best(found, radius)], 0
+        return self._best(found, radius)
 
+    def _meetings(self, places: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the places that lie in it, then with those that reach it, a bounded number at a time."""
         home = self.tree.shape.route(places)
-        for leaf, rows in _grouped(home):
-            compare(leaf, rows)
-        for leaf, rows in self.tree.leaves_within(places, radius):
-            if len(visitors := rows[home[rows] != leaf]):
-                compare(leaf, visitors)
+        visits = ((leaf, rows[home[rows] != leaf]) for leaf, rows in self.tree.leaves_within(places, radius))
+        for leaf, rows in chain(_grouped(home), visits):
+            step = max(PAIRS_AT_ONCE // len(self.members[leaf]), 1)
+            yield from ((leaf, rows[start : start + step]) for start in range(0, len(rows), step))
 
+    def _best(self, found: list[tuple], radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the pairs found so far, the first k of each place."""
         place, point, distance = map(np.concatenate, zip(*found))
         kept = np.flatnonzero(distance <= radius[place] + REACH)
         kept = kept[np.lexsort((self.ids[point[kept]], distance[kept].round(DECIMALS), place[kept]))]

@@ -1,5 +1,7 @@
 """The neighbour join against a comparison of all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -98,3 +100,19 @@ def test_finished_probes_are_stored_without_their_neighbours(spark, monkeypatch)
     found = fetch(NearestNeighbors(3).fit(points).predict(points), "x")
     assert found.prediction.tolist() == [1, *range(1, 599), 598]
     assert 0 < stored[-1].where("neighbors IS NOT NULL").count() < 60
+
+
+def test_the_memory_of_a_search_does_not_grow_with_the_points_that_tie():
+    """Each point has a level of its own, so all are equally far from a probe of the baseline level."""
+
+    def peak(count: int) -> int:
+        index = PointIndex(np.arange(1.0, count + 1)[None], np.arange(count), np.zeros(count), numbers=0, k=5)
+        tracemalloc.start()
+        try:
+            _, found, _ = index.search(np.zeros((1, 1000)), np.full(1000, np.inf))
+            assert index.ids[found].tolist() == [0, 1, 2, 3, 4] * 1000
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(4000) < 1.5 * peak(1000)
