@@ -116,3 +116,21 @@ def test_the_memory_of_a_search_does_not_grow_with_the_points_that_tie():
             tracemalloc.stop()
 
     assert peak(4000) < 1.5 * peak(1000)
+
+
+def test_few_pairs_are_measured_exactly_even_far_from_the_origin(monkeypatch):
+    places = np.random.default_rng(0).normal(1e6, size=(4, 5200))
+    measured, distances = [], PointIndex._distances
+    monkeypatch.setattr(PointIndex, "_distances", lambda *given: measured.append(distances(*given)) or measured[-1])
+    index = PointIndex(places[:, 200:], np.arange(5000), np.zeros(5000), numbers=4, k=20)
+    _, found, _ = index.search(places[:, :200], np.full(200, np.inf))
+    assert index.ids[found].tolist() == brute_force.neighbors(places.T[200:], places.T[:200], 20)[0].ravel().tolist()
+    assert sum(each.size for each in measured) < 2 * len(found)
+
+
+@pytest.mark.parametrize("far", [1e30, 1e200, np.inf])
+def test_a_probe_too_far_away_to_tell_the_points_apart_gets_the_lowest_ids(far):
+    points = np.random.default_rng(0).normal(size=(2, 2000))
+    index = PointIndex(points, np.arange(2000), np.zeros(2000), numbers=2, k=3)
+    _, found, _ = index.search(np.array([[far], [0.0]]), np.array([np.inf]))
+    assert index.ids[found].tolist() == [0, 1, 2]
