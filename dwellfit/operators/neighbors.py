@@ -158,7 +158,7 @@ class _Layout:
             points, (cell, shard, share) = _points_of(group), (group[name][0].as_py() for name in _GROUP)
             index = self._index(points) if len(points) else None
             if index is not None and share == 0:
-                yield _findings(cell=[cell], shard=[shard], index=[pickle.dumps(index)])
+                yield _findings(cell=[cell], shard=[shard], index=[_packed(index)])
             for probes in _probes_of(group):
                 places = _coordinates(probes["place"], self.cells)
                 neighbors, radius = _search(index, places, np.full(len(probes), np.inf))
@@ -173,7 +173,7 @@ class _Layout:
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             group = pa.Table.from_batches(batches)
-            for index in (pickle.loads(stored.as_buffer()) for stored in _points_of(group)["index"]):
+            for index in map(_unpacked, _points_of(group)["index"]):
                 for probes in _probes_of(group):
                     places, radius = _coordinates(probes["place"], self.cells), probes["radius"].to_numpy()
                     yield _findings(id=probes["id"], neighbors=_search(index, places, radius)[0])
@@ -253,6 +253,19 @@ def _search(index: PointIndex | None, places: np.ndarray, radius: np.ndarray) ->
     return _lists_by_row(probe, pa.StructArray.from_arrays(fields, fields=list(_NEIGHBOR)), len(radius)), farthest
 
 
+def _packed(index: PointIndex) -> bytes:
+    """An index is copied several times on its way to the visitors, and most of its coordinates repeat."""
+    packed = pa.BufferOutputStream()
+    with pa.output_stream(packed, compression="zstd") as stream:
+        pickle.dump(index, stream, pickle.HIGHEST_PROTOCOL)
+    return packed.getvalue().to_pybytes()
+
+
+def _unpacked(stored: pa.BinaryScalar) -> PointIndex:
+    with pa.input_stream(stored.as_buffer(), compression="zstd") as stream:
+        return pickle.loads(stream.read())
+
+
 def _points_of(group: pa.Table) -> pa.Table:
     return group.filter(pc.invert(group["is_probe"]))
 

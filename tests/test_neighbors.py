@@ -134,3 +134,12 @@ def test_a_probe_too_far_away_to_tell_the_points_apart_gets_the_lowest_ids(far):
     index = PointIndex(points, np.arange(2000), np.zeros(2000), numbers=2, k=3)
     _, found, _ = index.search(np.array([[far], [0.0]]), np.array([np.inf]))
     assert index.ids[found].tolist() == [0, 1, 2]
+
+
+def test_indexes_travel_in_less_than_half_the_bytes_of_their_points(spark, monkeypatch):
+    columns = [f"pmod(xxhash64(id, {n}), 50) AS x{n}" for n in range(4)]
+    points = Dataset.of(spark.range(20_000).selectExpr("id", *columns, "DOUBLE(id % 1000) AS y"), "id", "y")
+    stored, materialize = [], neighbors.materialize
+    monkeypatch.setattr(neighbors, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    assert len(fetch(NearestNeighbors().fit(points).predict(points.where("id < 100")))) == 100
+    assert stored[-1].selectExpr("sum(length(index))").first()[0] < 20_000 * 6 * 8 / 2
