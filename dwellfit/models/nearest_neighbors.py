@@ -20,17 +20,25 @@ from dwellfit.runtime import concurrently, materialize
 
 @dataclass(frozen=True)
 class NeighborModel(Model):
-    """The training rows themselves, which stay a distributed table."""
+    """The training rows themselves, which stay a distributed table.
+
+    A model that leaves out a fold also knows the search that serves it together with those of the other folds.
+    """
 
     search: NeighborSearch
     k: int
+    across_folds: NeighborSearch | None = None
 
     def predict(self, data: Dataset) -> DataFrame:
         return _one_row_per_candidate(data, _predictions(self.search, data, {0: self.k})).drop("candidate")
 
     @classmethod
     def predict_many(cls, models: Sequence[Sequence[NeighborModel]], data: Dataset) -> DataFrame:
-        """Candidates that differ only in k share one search, for the largest of them."""
+        """Candidates that differ only in k share one search, for the largest of them, and so do all folds."""
+        if shared := _shared_search(models):
+            sizes = {candidate: per_fold[0].k for candidate, per_fold in enumerate(models)}
+            probes = data.where(f"fold BETWEEN 0 AND {len(shared.folds) - 1}")
+            return _one_row_per_candidate(data, _predictions(shared, probes, sizes))
         searches, sizes = {}, defaultdict(dict)
         for candidate, per_fold in enumerate(models):
             for fold, model in enumerate(per_fold):
@@ -68,7 +76,20 @@ class NearestNeighbors(Learner):
             NeighborSearch(training.part(part), profile.preparation, profile.rows)
             for part, profile in enumerate(training.profiles)
         ]
-        return [[NeighborModel(search, learner.k) for search in searches] for learner in learners]
+        folds, shared = training.held_out[: len(set(training.held_out) - {None})], [None] * len(searches)
+        if len(folds) > 1 and folds == tuple(range(len(folds))):
+            rows = sum(search.count for search in searches[: len(folds)]) // (len(folds) - 1)
+            preparations = tuple(training.preparations[: len(folds)])
+            shared[: len(folds)] = [NeighborSearch(training.data, preparations[0], rows, preparations)] * len(folds)
+        return [[NeighborModel(own, each.k, joint) for own, joint in zip(searches, shared)] for each in learners]
+
+
+def _shared_search(models: Sequence[Sequence[NeighborModel]]) -> NeighborSearch | None:
+    """The search across folds, if every candidate has just its folds, in their order and with one k."""
+    shared = models[0][0].across_folds
+    alike = all(model.across_folds is shared and model.k == per_fold[0].k for per_fold in models for model in per_fold)
+    in_order = (tuple(model.search.preparation for model in per_fold) == shared.folds for per_fold in models)
+    return shared if shared and alike and all(in_order) else None
 
 
 def _predictions(search: NeighborSearch, data: Dataset, k_by_candidate: dict[int, int]) -> DataFrame:

@@ -12,8 +12,11 @@ from pytest import approx
 from dwellfit.dataset import Dataset
 from dwellfit.functions.kd_tree import PointIndex
 from dwellfit.models.nearest_neighbors import NearestNeighbors
+from dwellfit.models.selection import out_of_fold
+from dwellfit.models.training import TrainingSet
 from dwellfit.operators import neighbors
 from dwellfit.plans import comparables
+from dwellfit.sources.tables import read_listings
 from tests import brute_force
 from tests.brute_force import Encoder
 from tests.helpers import dataset, fetch
@@ -143,3 +146,18 @@ def test_indexes_travel_in_less_than_half_the_bytes_of_their_points(spark, monke
     monkeypatch.setattr(neighbors, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
     assert len(fetch(NearestNeighbors().fit(points).predict(points.where("id < 100")))) == 100
     assert stored[-1].selectExpr("sum(length(index))").first()[0] < 20_000 * 6 * 8 / 2
+
+
+@pytest.mark.parametrize("rows_per_group", [neighbors.ROWS_PER_GROUP, 15], ids=["roomy", "crowded"])
+def test_folds_share_one_search_and_keep_their_own_preparations(spark, awkward, monkeypatch, rows_per_group):
+    searches, summarized = [], neighbors.NeighborSearch.summarized
+    monkeypatch.setattr(neighbors.NeighborSearch, "summarized", lambda *given: searches.append(1) or summarized(*given))
+    monkeypatch.setattr(neighbors, "ROWS_PER_GROUP", rows_per_group)
+    monkeypatch.setattr(neighbors, "MAX_CELLS", 20)
+    training, priced = TrainingSet.folded(read_listings(spark, awkward.path)), awkward.priced()
+    found = fetch(out_of_fold([NearestNeighbors(3)], training), "listing_id")
+    assert len(searches) == 1 and found.listing_id.tolist() == priced.listing_id.tolist()
+    for inside in (found.fold.to_numpy() == fold for fold in range(5)):
+        train, encode = priced[~inside], Encoder(priced[~inside])
+        positions, _ = brute_force.neighbors(encode(train), encode(priced[inside]), 3)
+        assert found.prediction[inside].to_numpy() == approx(train.price.to_numpy()[positions].mean(axis=1), rel=1e-12)
