@@ -14,6 +14,7 @@ from pytest import approx
 from dwellfit.dataset import Dataset
 from dwellfit.functions import arrays
 from dwellfit.models import blocks, growth, support_vectors, training
+from dwellfit.models.binned import BinnedPart
 from dwellfit.models.blocks import Blocks
 from dwellfit.models.boosting import GradientBoosting
 from dwellfit.models.decision_tree import DecisionTree
@@ -219,3 +220,30 @@ def test_kernel_fits_on_many_rows_reuse_their_curvature_and_reach_the_same_minim
     assert not all(curvatures)
     monkeypatch.setattr(support_vectors, "STEADY_AFTER_PASSES", support_vectors.MAX_PASSES)
     assert found == approx(errors(), rel=1e-3)
+
+
+@pytest.fixture(scope="module")
+def smooth(spark) -> training.TrainingSet:
+    columns = [f"DOUBLE(pmod(xxhash64(id, {n}), 40)) AS x{n}" for n in range(3)]
+    rows = spark.range(4000).selectExpr("id", *columns).selectExpr("*", "x0 * x1 + 9 * x2 + sin(id) AS y")
+    return training.TrainingSet.whole(Dataset.of(rows, "id", "y"))
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list[Blocks]:
+    """Measures the blocks of every pass in this process, where the work can be watched, and lists the passes."""
+    made = []
+
+    def total_here(self, measure, combine=np.add, size=None):
+        made.append(self)
+        return [reduce(combine, items) for items in zip(*map(measure, self.read(self.source.collect())))]
+
+    monkeypatch.setattr(Blocks, "total", total_here)
+    return made
+
+
+def test_boosting_on_all_rows_looks_up_no_bins_in_its_passes(smooth, passes, monkeypatch):
+    lookups, own = [], BinnedPart.own
+    monkeypatch.setattr(BinnedPart, "own", lambda *given: lookups.append(1) or own(*given))
+    GradientBoosting.fit_many([GradientBoosting(trees=1, max_bins=bins) for bins in (8, 64)], smooth)
+    assert passes and not lookups
