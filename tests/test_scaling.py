@@ -247,3 +247,14 @@ def test_boosting_on_all_rows_looks_up_no_bins_in_its_passes(smooth, passes, mon
     monkeypatch.setattr(BinnedPart, "own", lambda *given: lookups.append(1) or own(*given))
     GradientBoosting.fit_many([GradientBoosting(trees=1, max_bins=bins) for bins in (8, 64)], smooth)
     assert passes and not lookups
+
+
+def test_boosting_updates_its_residuals_without_storing_the_rows_again(spark, smooth, monkeypatch):
+    stored, materialize, caches = [], blocks.materialize, spark.sparkContext._jsc.getPersistentRDDs
+    monkeypatch.setattr(blocks, "materialize", lambda frame: stored.append(1) or materialize(frame))
+    before = set(caches())
+    ((model,),) = GradientBoosting.fit_many([GradientBoosting(trees=17, max_depth=1)], smooth)
+    rows = smooth.data.rows.toArrow()
+    left_over = rows["y"].to_numpy() - model.first(17).predict_batch(rows)
+    assert model.trees[17].squared_error[0] == approx(left_over.var(), rel=1e-9)
+    assert len(stored) == 1 and set(caches()) <= before
