@@ -13,7 +13,7 @@ from pytest import approx
 
 from dwellfit.dataset import Dataset
 from dwellfit.functions import arrays
-from dwellfit.models import blocks, growth, support_vectors, training
+from dwellfit.models import blocks, boosting, growth, support_vectors, training
 from dwellfit.models.binned import BinnedPart
 from dwellfit.models.blocks import Blocks
 from dwellfit.models.boosting import GradientBoosting
@@ -258,3 +258,12 @@ def test_boosting_updates_its_residuals_without_storing_the_rows_again(spark, sm
     left_over = rows["y"].to_numpy() - model.first(17).predict_batch(rows)
     assert model.trees[17].squared_error[0] == approx(left_over.var(), rel=1e-9)
     assert len(stored) == 1 and set(caches()) <= before
+
+
+def test_likely_roots_spare_passes_and_change_no_tree(smooth, passes, monkeypatch):
+    ((found,),) = GradientBoosting.fit_many([GradientBoosting(trees=6)], smooth)
+    assert len(passes) < 3 * 6
+    monkeypatch.setattr(boosting, "LIKELY_ROOTS", 0)
+    ((expected,),) = GradientBoosting.fit_many([GradientBoosting(trees=6)], smooth)
+    for tree, wanted in zip(found.trees, expected.trees, strict=True):
+        assert found.rules(tree) == expected.rules(wanted) and tree.value == approx(wanted.value, abs=1e-9)
