@@ -13,7 +13,7 @@ from pytest import approx
 
 from dwellfit.dataset import Dataset
 from dwellfit.functions import arrays
-from dwellfit.models import blocks, boosting, growth, support_vectors, training
+from dwellfit.models import blocks, boosting, forest, growth, support_vectors, training
 from dwellfit.models.binned import BinnedPart
 from dwellfit.models.blocks import Blocks
 from dwellfit.models.boosting import GradientBoosting
@@ -267,3 +267,17 @@ def test_likely_roots_spare_passes_and_change_no_tree(smooth, passes, monkeypatc
     ((expected,),) = GradientBoosting.fit_many([GradientBoosting(trees=6)], smooth)
     for tree, wanted in zip(found.trees, expected.trees, strict=True):
         assert found.rules(tree) == expected.rules(wanted) and tree.value == approx(wanted.value, abs=1e-9)
+
+
+def test_a_forest_draws_copies_only_for_the_rows_that_a_pass_sums_up(smooth, monkeypatch):
+    drawn, counts, sums = [], forest.poisson_counts, Blocks.sums
+
+    def also_here(self, measure, tasks):
+        for block in self.read(self.source.collect()):
+            measure(block)
+        return sums(self, measure, tasks)
+
+    monkeypatch.setattr(forest, "poisson_counts", lambda keys, *more: drawn.append(len(keys)) or counts(keys, *more))
+    monkeypatch.setattr(Blocks, "sums", also_here)
+    RandomForest.fit_many([RandomForest(trees=1, max_depth=4)], smooth)
+    assert 4000 < sum(drawn) < 4000 + 3 * 2100
