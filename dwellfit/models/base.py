@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial, reduce
 from typing import Self, TypeVar
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellfit.dataset import Dataset
-from dwellfit.functions.arrays import Batch, as_lists
-from dwellfit.functions.sql import ident, text_array
+from dwellfit.functions.arrays import Batch, as_floats, as_lists, in_blocks
+from dwellfit.functions.metrics import residual
+from dwellfit.functions.sql import ident, named, text_array
 from dwellfit.models.training import TrainingSet
 from dwellfit.runtime import concurrently
 
@@ -43,6 +44,12 @@ class Model(ABC):
         )
         return reduce(DataFrame.unionByName, predictions)
 
+    @classmethod
+    def mean_squared_errors(cls, models: Sequence[Self], data: Dataset) -> DataFrame:
+        """Per `candidate`, the `mean_square` of its errors on the labelled rows, if there are any."""
+        error, predicted = residual(data.label, "prediction"), predict_all(models, data.labelled())
+        return predicted.groupBy("candidate").agg(*named(mean_square=f"avg({error} * {error})"))
+
 
 class RowModel(Model):
     """A model that predicts each row from that row alone: without a shuffle, and on streams too."""
@@ -86,6 +93,21 @@ class RowModel(Model):
         predicted = data.rows.withColumn("predictions", predict("fold", F.struct(*map(ident, data.predictors))))
         return predicted.selectExpr("*", "posexplode_outer(predictions) AS (candidate, prediction)").drop("predictions")
 
+    @classmethod
+    def mean_squared_errors(cls, models: Sequence[Self], data: Dataset) -> DataFrame:
+        """Tasks sum up the errors block by block, so that no prediction has to become a row."""
+        label = data.label
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in in_blocks(batches, len(models)):
+                actual, numbers = as_floats(block[label]), np.arange(len(models), dtype=np.int32)
+                squares = [np.square(actual - predicted).sum() for predicted in cls.predict_batch_many(models, block)]
+                yield pa.record_batch({"candidate": numbers, "n": [len(block)] * len(models), "squares": squares})
+
+        rows = data.labelled().rows.select(*map(ident, data.values))
+        sums = rows.mapInArrow(add_up, "candidate int, n bigint, squares double")
+        return sums.groupBy("candidate").agg(*named(mean_square="sum(squares) / sum(n)"))
+
 
 class Learner(ABC):
     """The settings of a regressor, as a frozen dataclass."""

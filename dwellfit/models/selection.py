@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellfit.dataset import Dataset
-from dwellfit.functions.sql import named
+from dwellfit.functions.metrics import r_squared
+from dwellfit.functions.sql import ident, named, number
 from dwellfit.models.base import Learner, Model, fit_all, predict_all, predict_held_out
 from dwellfit.models.training import TrainingSet
 from dwellfit.operators.diagnostics import Errors
@@ -188,8 +189,10 @@ def validation_curve(learner: Learner, setting: str, values: Sequence, train: Da
     models = [model for (model,) in fitted]
 
     def scores(side: str, data: Dataset) -> DataFrame:
-        metrics = Errors(predict_all(models, data.labelled()), data.label, by=("candidate",)).metrics()
-        return metrics.select("candidate", *named({f"{side}_rmse": "rmse", f"{side}_r2": "r2"}))
+        label, errors = ident(data.label), models[0].mean_squared_errors(models, data)
+        variance, same = data.labelled().rows.selectExpr(f"var_pop({label})", f"min({label}) = max({label})").first()
+        r2 = r_squared("mean_square", number(variance or 0), constant=str(bool(same)))
+        return errors.select("candidate", *named({f"{side}_rmse": "sqrt(mean_square)", f"{side}_r2": r2}))
 
     both = scores("train", train.spread()).join(scores("test", test), "candidate", "left")
     value = F.lit(list(values))[F.col("candidate")].alias(setting)

@@ -20,7 +20,7 @@ from dwellfit.models.boosting import GradientBoosting
 from dwellfit.models.decision_tree import DecisionTree
 from dwellfit.models.forest import RandomForest
 from dwellfit.models.linear import TunedLasso, TunedRidge
-from dwellfit.models.selection import cross_validate
+from dwellfit.models.selection import cross_validate, validation_curve
 from dwellfit.models.splitting import Bins
 from dwellfit.models.support_vectors import SupportVectors
 from dwellfit.operators import joins
@@ -281,3 +281,13 @@ def test_a_forest_draws_copies_only_for_the_rows_that_a_pass_sums_up(smooth, mon
     monkeypatch.setattr(Blocks, "sums", also_here)
     RandomForest.fit_many([RandomForest(trees=1, max_depth=4)], smooth)
     assert 4000 < sum(drawn) < 4000 + 3 * 2100
+
+
+def test_a_curve_makes_no_row_per_prediction(smooth, capsys):
+    learner, rows = GradientBoosting(trees=2, max_depth=1), smooth.data.rows.toArrow()
+    curve = validation_curve(learner, "trees", range(3), smooth.data, smooth.data.where("false"))
+    assert "Generate" not in plan_of(curve, capsys)
+    ((model,),), labels, found = learner.fit_many([learner], smooth), rows["y"].to_numpy(), fetch(curve, "trees")
+    squares = np.array([np.square(labels - model.first(count).predict_batch(rows)).mean() for count in (1, 2, 3)])
+    assert found.train_rmse.to_numpy() == approx(np.sqrt(squares), rel=1e-12) and found.test_rmse.isna().all()
+    assert found.train_r2.to_numpy() == approx(1 - squares / labels.var(), abs=1e-12)
